@@ -1,0 +1,13 @@
+"""Control over how often a column expression is evaluated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that is filtered on afterwards.
+
+    Catalyst copies a projected expression into every filter that uses it, and so would parse the same
+    text three or four times. A filter is never moved below a generator, here one of a single element.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,0 +1,32 @@
+"""The curated tables and marts as plans over the raw logs, for queries that run without a lakehouse."""
+
+from pyspark.sql import DataFrame
+
+from trendlake.sources.inputs import InputTables
+from trendlake.sources.scratch import cut_lineage
+from trendlake.warehouse import curation, marts
+
+
+class DerivedTables(InputTables):
+    """The input tables and what follows from them. Each plan reads only the columns that it needs."""
+
+    def fact(self, *columns: str) -> DataFrame:
+        return curation.fact_columns(self.raw_statistics(), *columns)
+
+    def shared_fact(self, *columns: str) -> DataFrame:
+        """``fact`` for a plan that reads it several times: the raw log is curated only once."""
+        return cut_lineage(self.fact(*columns))
+
+    def dimension(self) -> DataFrame:
+        return curation.curate_categories(self.raw_categories())
+
+    def trending_mart(self, *measures: str) -> DataFrame:
+        """The daily mart, by default with all of its measures."""
+        measures = measures or tuple(marts.DAILY_MEASURES)
+        return marts.trending_analytics(self.fact(*(marts.DAILY_MEASURES[name][1] for name in measures)), measures)
+
+    def category_mart(self) -> DataFrame:
+        return marts.category_analytics(self.fact("views", "category_id"), self.dimension())
+
+    def unranked_marts(self) -> marts.Marts:
+        return marts.unranked_marts(self.shared_fact(*marts.MART_INPUTS), self.dimension())
