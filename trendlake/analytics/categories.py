@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.numbers import count_or_zero, percent
 from trendlake.functions.times import ingestion_instant, week_start
-from trendlake.operators.columns import with_evaluated
+from trendlake.operators.execution import with_evaluated
 from trendlake.operators.keyed import latest_per_key
 from trendlake.operators.timeline import as_of_join, versions
 from trendlake.schemas import DAY, UNKNOWN_CATEGORY

@@ -7,8 +7,8 @@ from trendlake.analytics.videos import video_profiles
 from trendlake.functions.numbers import count_or_zero
 from trendlake.functions.text import tag_set
 from trendlake.functions.times import week_start
-from trendlake.operators.columns import with_evaluated
 from trendlake.operators.cooccurrence import frequent_pairs
+from trendlake.operators.execution import with_evaluated
 from trendlake.operators.graph import page_rank, propagate_labels
 from trendlake.operators.ranking import top_per_group
 from trendlake.operators.similarity import similar_sets

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.times import hours_between, instant, utc_date, utc_hour
-from trendlake.operators.columns import with_evaluated
+from trendlake.operators.execution import with_evaluated
 from trendlake.operators.ranking import exact_percentiles
 from trendlake.operators.timeline import versions, with_neighbours
 from trendlake.schemas import DAY, FACT_KEY

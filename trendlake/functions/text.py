@@ -21,8 +21,8 @@ def strip(text: Column) -> Column:
 
 
 def normalize_region(region: Column) -> Column:
-    """A region code in the one spelling that the fact uses: stripped and in lower case."""
-    return F.lower(strip(region))
+    """A region code as the fact spells it: stripped and in lower case, never null."""
+    return F.coalesce(F.lower(strip(region)), F.lit(UNKNOWN_REGION))
 
 
 def decode_path(path: Column) -> Column:

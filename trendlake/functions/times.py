@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendlake.functions.reuse import built_once
 from trendlake.schemas import API_SOURCE, HISTORY_SOURCE
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -29,6 +30,7 @@ def instant(text: Column) -> Column:
     )
 
 
+@built_once
 def ingestion_instant() -> Column:
     """When a raw or curated row was pulled."""
     return instant(F.col("_ingestion_timestamp"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.numbers import coerce_count, count_or_zero
+from trendlake.functions.reuse import built_once
 from trendlake.functions.text import category_key, decode_path, join_tags, region_from_path
 from trendlake.functions.times import iso_text
 from trendlake.schemas import API_SOURCE, CATEGORIES, HISTORY_SOURCE, STATISTICS
@@ -48,6 +49,7 @@ _DOCUMENTS = {
 }
 
 
+@built_once
 def is_kind(kind: tuple[str, str]) -> Column:
     """Whether a file is of the given kind."""
     dataset, suffix = kind
@@ -60,39 +62,37 @@ def parse_files(files: DataFrame, loaded_at: Column) -> DataFrame:
     One row per file with its ``status``, ``error``, ``rows_loaded`` and, if it loads, its parsed content.
     The verdict is reached within the file's own row, so no row of a broken file can get out.
     """
-    content = F.col("content")
-    readings = {
-        name: F.when(is_kind(kind), json_documents.parse_document(content, schema))
-        for name, (kind, schema) in _DOCUMENTS.items()
+    parsed = reduce(DataFrame.withColumns, _parsing_steps(), files).withColumn("loaded_at", loaded_at)
+    return parsed.select(*schemas.FILE_REPORT.names, "error", "loaded_at", *_DOCUMENTS, "layout", "records")
+
+
+@built_once
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The columns of ``parse_files`` step by step; each step may use those of the steps before."""
+    content, header, records = F.col("content"), F.col("header"), F.col("records")
+    readings = {"text": F.when(is_kind(HISTORY_EXPORT), csv_exports.decode_text(content))}
+    error = F.when(is_kind(HISTORY_EXPORT), csv_exports.export_error(records))
+    payloads = {
+        "layout": csv_exports.column_positions(header, EXPORT_COLUMNS),
+        "records": F.slice(records, 2, F.array_size(records)),
     }
-    error = F.when(is_kind(HISTORY_EXPORT), csv_exports.export_error(F.col("records")))
     for name, (kind, schema) in _DOCUMENTS.items():
+        readings[name] = F.when(is_kind(kind), json_documents.parse_document(content, schema))
         fault = json_documents.document_error(content, F.col(name), schema, _DOCUMENT_COUNTERS)
         error = error.when(is_kind(kind), fault)
-    known = is_kind(VIDEO_DOCUMENT) | is_kind(HISTORY_EXPORT) | is_kind(CATEGORY_DOCUMENT)
-    judged = (
-        files.withColumns({**readings, "text": F.when(is_kind(HISTORY_EXPORT), csv_exports.decode_text(content))})
-        .withColumn("header", csv_exports.header_names(F.col("text")))
-        .withColumn("records", csv_exports.split_records(F.col("text"), F.col("header")))
-        .withColumn("error", error)
-        .withColumn("status", F.when(~known, IGNORED).when(F.col("error").isNull(), LOADED).otherwise(FAILED))
-    )
+        payloads[name] = json_documents.document_value(F.col(name), schema)
 
-    payloads = {
-        **{name: json_documents.document_value(F.col(name), schema) for name, (_, schema) in _DOCUMENTS.items()},
-        "layout": csv_exports.column_positions(F.col("header"), EXPORT_COLUMNS),
-        "records": F.slice("records", 2, F.array_size("records")),
-    }
-    parsed = judged.select(
-        "dataset",
-        "path",
-        "status",
-        "error",
-        loaded_at.alias("loaded_at"),
-        *(F.when(F.col("status") == LOADED, payload).alias(name) for name, payload in payloads.items()),
-    )
-    sizes = (F.array_size(rows) for rows in ("videos.items", "categories.items", "records"))
-    return parsed.withColumn("rows_loaded", count_or_zero(F.coalesce(*sizes)))
+    known = is_kind(VIDEO_DOCUMENT) | is_kind(HISTORY_EXPORT) | is_kind(CATEGORY_DOCUMENT)
+    sizes = [F.array_size(rows) for rows in ("videos.items", "categories.items", "records")]
+    return [
+        readings,
+        {"header": csv_exports.header_names(F.col("text"))},
+        {"records": csv_exports.split_records(F.col("text"), header)},
+        {"error": error},
+        {"status": F.when(~known, IGNORED).when(F.col("error").isNull(), LOADED).otherwise(FAILED)},
+        {name: F.when(F.col("status") == LOADED, payload) for name, payload in payloads.items()},
+        {"rows_loaded": count_or_zero(F.coalesce(*sizes))},
+    ]
 
 
 def file_verdicts(files: DataFrame, loaded_at: Column) -> DataFrame:
@@ -116,24 +116,51 @@ def load_summary(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("dataset").agg(*files, F.sum("rows_loaded").alias("rows"))
 
 
-def attach_lineage(parsed: DataFrame, metadata: Column) -> DataFrame:
-    """Add where and when a file's rows come from: as its ``metadata`` says, else by its path and the load."""
-    source_file = decode_path(F.col("path"))
-    load_text = F.replace(iso_text(F.col("loaded_at")), F.lit(".000000"))
-    return parsed.withColumns(
-        {
-            "region": F.coalesce(F.nullif(metadata["region"], F.lit("")), region_from_path(source_file)),
-            "_ingestion_timestamp": F.coalesce(metadata["ingestion_timestamp"], load_text),
-            "_source_file": source_file,
-        }
+def header_drift(files: DataFrame) -> DataFrame:
+    """The columns that history exports lack or have in excess. A load mentions neither."""
+    exports = files.where(is_kind(HISTORY_EXPORT)).select(
+        "path", csv_exports.header_names(csv_exports.decode_text(F.col("content"))).alias("header")
+    )
+    layouts = exports.groupBy("header").agg(F.count("*").alias("files"), F.min("path").alias("first_path"))
+    expected = F.lit(list(EXPORT_COLUMNS))
+    differences = F.create_map(
+        F.lit("missing"), F.array_except(expected, "header"), F.lit("extra"), F.array_except("header", expected)
+    )
+    return (
+        layouts.select("files", "first_path", F.explode(differences).alias("drift", "names"))
+        .withColumn("column_name", F.explode("names"))
+        .groupBy("column_name", "drift")
+        .agg(F.sum("files").alias("files"), F.min("first_path").alias("first_path"))
     )
 
 
+def attach_lineage(parsed: DataFrame, document: str | None = None) -> DataFrame:
+    """Add where and when a file's rows come from: as its ``document`` says, else by path and load time."""
+    return parsed.withColumns(_lineage(document))
+
+
+@built_once
+def _lineage(document: str | None) -> dict[str, Column]:
+    source_file = decode_path(F.col("path"))
+    region = region_from_path(source_file)
+    ingested = F.replace(iso_text(F.col("loaded_at")), F.lit(".000000"))
+    if document:
+        metadata = F.col(document)["_pipeline_metadata"]
+        region = F.coalesce(F.nullif(metadata["region"], F.lit("")), region)
+        ingested = F.coalesce(metadata["ingestion_timestamp"], ingested)
+    return {"region": region, "_ingestion_timestamp": ingested, "_source_file": source_file}
+
+
 def normalize_api_statistics(parsed: DataFrame) -> DataFrame:
     """One raw row per item of a video document. A chart has no date of its own, so it takes the pull's."""
-    documents = attach_lineage(parsed, F.col("videos._pipeline_metadata"))
+    items = attach_lineage(parsed, "videos").withColumn("item", F.explode("videos.items"))
+    return items.withColumns(_video_columns()).select(*schemas.RAW_STATISTICS.names)
+
+
+@built_once
+def _video_columns() -> dict[str, Column]:
     snippet, counters = F.col("item.snippet"), F.col("item.statistics")
-    columns = {
+    return {
         "video_id": F.col("item.id"),
         "title": snippet["title"],
         "channel_title": snippet["channelTitle"],
@@ -148,8 +175,6 @@ def normalize_api_statistics(parsed: DataFrame) -> DataFrame:
         "description": snippet["description"],
         "source": F.lit(API_SOURCE),
     }
-    items = documents.withColumn("item", F.explode("videos.items"))
-    return items.withColumns(columns).select(*schemas.RAW_STATISTICS.names)
 
 
 def normalize_history_statistics(parsed: DataFrame) -> DataFrame:
@@ -157,32 +182,37 @@ def normalize_history_statistics(parsed: DataFrame) -> DataFrame:
 
     Exports are very uneven in size, so their records are dealt out evenly before they are split up.
     """
-    exports = attach_lineage(parsed, F.lit(None).cast(schemas.RUN_METADATA))
-    lineage = ["region", "_ingestion_timestamp", "_source_file", "loaded_at"]
-    records = exports.select(*lineage, "layout", F.explode("records").alias("record")).hint("rebalance")
-    values = [
-        csv_exports.unquote(F.get("fields", F.get("layout", index))).alias(name)
-        for index, name in enumerate(EXPORT_COLUMNS)
+    records = attach_lineage(parsed).withColumn("record", F.explode("records"))
+    dealt = records.select(*_lineage(None), "loaded_at", "layout", "record").hint("rebalance")
+    return reduce(DataFrame.withColumns, _record_steps(), dealt).select(*schemas.RAW_STATISTICS.names)
+
+
+@built_once
+def _record_steps() -> list[dict[str, Column]]:
+    return [
+        {"fields": csv_exports.split_fields(F.col("record"))},
+        {
+            name: csv_exports.unquote(F.get("fields", F.get("layout", index)))
+            for index, name in enumerate(EXPORT_COLUMNS)
+        },
+        {
+            **{name: coerce_count(F.col(name)) for name in _EXPORT_COUNTERS},
+            "category_id": category_key(F.col("category_id")),
+            "trending_date_raw": F.col("trending_date"),
+            "source": F.lit(HISTORY_SOURCE),
+        },
     ]
-    columns = {
-        **{name: coerce_count(F.col(name)) for name in _EXPORT_COUNTERS},
-        "category_id": category_key(F.col("category_id")),
-        "trending_date_raw": F.col("trending_date"),
-        "source": F.lit(HISTORY_SOURCE),
-    }
-    fields = records.withColumn("fields", csv_exports.split_fields(F.col("record"))).select(*lineage, *values)
-    return fields.withColumns(columns).select(*schemas.RAW_STATISTICS.names)
 
 
 def normalize_categories(parsed: DataFrame) -> DataFrame:
     """One raw row per item of a category document. Only live pulls are stamped, which tells the source."""
-    metadata = F.col("categories._pipeline_metadata")
+    stamped = F.col("categories._pipeline_metadata").isNotNull()
     columns = {
         "id": F.col("item.id"),
         "title": F.col("item.snippet.title"),
-        "source": F.when(metadata.isNotNull(), API_SOURCE).otherwise(HISTORY_SOURCE),
+        "source": F.when(stamped, API_SOURCE).otherwise(HISTORY_SOURCE),
     }
-    items = attach_lineage(parsed, metadata).withColumn("item", F.explode("categories.items"))
+    items = attach_lineage(parsed, "categories").withColumn("item", F.explode("categories.items"))
     return items.withColumns(columns).select(*schemas.RAW_REFERENCE_DATA.names)
 
 

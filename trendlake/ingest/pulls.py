@@ -19,7 +19,8 @@ CATEGORIES_FAILED = "categories_failed"
 
 
 def _item_count() -> Column:
-    return count_or_zero(F.array_size("response.items"))
+    """Counted on the list of ids, so that the rest of a response is not read."""
+    return count_or_zero(F.array_size("response.items.id"))
 
 
 def match_pulls(trending_pulls: DataFrame, category_pulls: DataFrame) -> DataFrame:
@@ -76,15 +77,14 @@ def ingestion_summary(outcomes: DataFrame) -> DataFrame:
 def stamp_envelopes(pulls: DataFrame, dataset: str) -> DataFrame:
     """Add the ``document`` to stage: the response's items followed by the metadata of the run."""
     run = F.col("run_ts")
-    metadata = [
+    metadata = F.struct(
         ingestion_keys(run)["id"].alias("ingestion_id"),
         normalize_region(F.col("region_code")).alias("region"),
         iso_text(run).alias("ingestion_timestamp"),
         *([_item_count().alias("video_count")] if dataset == STATISTICS else []),
         F.lit(METADATA_SOURCE).alias("source"),
-    ]
-    document = F.struct(F.col("response.items").alias("items"), F.struct(*metadata).alias("_pipeline_metadata"))
-    return pulls.withColumn("document", document)
+    )
+    return pulls.withColumn("document", F.struct("response.items", metadata.alias("_pipeline_metadata")))
 
 
 def staged_documents(trending_pulls: DataFrame, category_pulls: DataFrame) -> DataFrame:

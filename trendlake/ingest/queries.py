@@ -61,6 +61,11 @@ def quarantine_files(spark: SparkSession, data_dir: str, load_time: datetime = L
     return files.quarantine_files(materialize(verdicts)).drop("loaded_at")
 
 
+def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns the staged CSV exports lack or add, so that a renamed column does not go unnoticed."""
+    return files.header_drift(InputTables(spark, data_dir).statistics_files())
+
+
 def append_raw_tables(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Append the staged files to stored copies of both raw logs, and account for what the load added."""
     inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)

@@ -55,5 +55,5 @@ def with_probability(training: DataFrame, scored: DataFrame, outcome: str, penal
     if training.select(outcome).distinct().count() < 2:
         return scored.withColumn("probability", F.lit(0.5))
     labelled = training.select("features", F.col(outcome).cast("double").alias("label"))
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=penalty, tol=1e-3).fit(labelled)
     return model.transform(scored).withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -23,8 +23,8 @@ def segment_channels(channels: DataFrame, segments: int = 5) -> DataFrame:
         F.log("total_videos"),
         clamp(F.col("avg_engagement_rate"), 0.0, 1.0),
     ]
-    count, *scales = rows.agg(F.count("*"), *(F.struct(F.avg(t), F.stddev_pop(t)) for t in traits)).first()
-    if count == 0:
+    scales = rows.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
+    if not any(spread for _, spread in scales):
         return rows.withColumn("segment", F.lit(1))
 
     point = F.array(*((t - mean) / spread if spread else F.lit(0.0) for t, (mean, spread) in zip(traits, scales)))

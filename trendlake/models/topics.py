@@ -36,11 +36,10 @@ def video_topics(fact: DataFrame, topics: int = 24) -> DataFrame:
     counting = CountVectorizer(minDF=_MIN_VIDEOS, maxDF=max_videos, vocabSize=_VOCABULARY_SIZE, binary=True)
     counter = counting.setInputCol("terms").setOutputCol("counts").fit(texts)
     vocabulary = counter.vocabulary
-    if not vocabulary:
-        return texts.select("video_id", *unplaced)
-
     counts = cut_lineage(counter.transform(texts).drop("terms"))
     has_terms = F.array_max(F.unwrap_udt("counts")["values"]).isNotNull()
+    if counts.where(has_terms).select("counts").distinct().limit(2).count() < 2:
+        return texts.select("video_id", *unplaced)
     weighted = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(has_terms))
     model = KMeans(k=topics, distanceMeasure="cosine", tol=0.002, seed=0).fit(weighted)
     names = [

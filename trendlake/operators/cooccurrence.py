@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.execution import spread
 from trendlake.sources.scratch import materialize
 
 # A longer list is cut into blocks of this many items, and each two blocks are combined in a task of their own.
@@ -32,17 +33,12 @@ def item_combinations(lists: DataFrame) -> DataFrame:
     )
     rest_of_block = F.slice("firsts", F.col("index") + 2, BLOCK_ITEMS)
     return (
-        spread_for_expansion(tiles, "firsts", "seconds")
+        spread(tiles, "firsts", "seconds")
         .select("*", F.posexplode("firsts").alias("index", "first"))
         .select("first", F.explode(F.coalesce(F.col("seconds"), rest_of_block)).alias("second"), "weight")
     )
 
 
-def spread_for_expansion(rows: DataFrame, *columns: str) -> DataFrame:
-    """Partition rows that are about to multiply, which adaptive execution would pack into too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     """The pairs of items that at least ``min_support`` baskets (``id``, distinct ``items``) hold together.
 

@@ -59,10 +59,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes = cut_lineage(arcs.groupBy("node").agg(*totals))
     share = 1.0 / max(nodes.count(), 1)
 
+    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    score = ((1.0 - damping) * share + damping * inflow).alias("score")
+
     def receive(messages: DataFrame) -> DataFrame:
-        inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-        score = (1.0 - damping) * share + damping * inflow
-        return messages.groupBy(F.col("neighbour").alias("node")).agg(*totals, score.alias("score"))
+        return messages.groupBy(F.col("neighbour").alias("node")).agg(*totals, score)
 
     return _pass_messages(arcs, nodes.withColumn("score", F.lit(share)), receive, iterations)
 

@@ -7,8 +7,7 @@ from its rarest to its commonest item, two similar sets must share one of their
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.columns import with_evaluated
-from trendlake.operators.cooccurrence import spread_for_expansion
+from trendlake.operators.execution import spread, with_evaluated
 from trendlake.sources.scratch import materialize
 
 # The sets that share an item, and the rows that share a set, are split into shards of about this size.
@@ -72,7 +71,7 @@ def _match(ordered: DataFrame, threshold: float) -> DataFrame:
     larger = postings.where(F.col("remaining") >= (threshold - _SLACK) * F.col("size")).withColumn(
         "shard", F.pmod(F.xxhash64("set"), shards)
     )
-    a, b = (spread_for_expansion(side, "token", "shard") for side in (smaller, larger))
+    a, b = (spread(side, "token", "shard") for side in (smaller, larger))
 
     sizes = F.col("a.size") + F.col("b.size")
     in_order = (F.col("a.size") < F.col("b.size")) | (
@@ -109,7 +108,7 @@ def _expand(matches: DataFrame, members: DataFrame, sets: DataFrame) -> DataFram
     for side in "ab":
         matches = matches.join(bundles.toDF(f"set_{side}", f"ids_{side}"), f"set_{side}")
     return (
-        spread_for_expansion(matches, "ids_a", "ids_b")
+        spread(matches, "ids_a", "ids_b")
         .withColumn("one", F.explode("ids_a"))
         .withColumn("other", F.explode("ids_b"))
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))

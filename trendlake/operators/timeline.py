@@ -7,13 +7,22 @@ must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.times import utc_date
 from trendlake.sources.scratch import cut_lineage
 
 
+def _day_of(time: str) -> Column:
+    """The day as a join key that cannot be null.
+
+    Spark would otherwise infer a null filter on one side of the join only, and the two sides could no
+    longer share the work of computing their input.
+    """
+    return F.coalesce(F.unix_date(utc_date(F.col(time))), F.lit(0))
+
+
 def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str]) -> DataFrame:
     """Place each row on its key's timeline, on which times are unique.
 
@@ -21,7 +30,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, carry: Sequ
     row's ``position`` from 1 and the timeline's ``length``. Whatever is not selected is not computed.
     """
     entry = F.struct(time, *carry)
-    dated = rows.withColumn("_day", utc_date(F.col(time)))
+    dated = rows.withColumn("_day", _day_of(time))
     days = dated.groupBy(*keys, "_day").agg(
         F.count("*").alias("_rows"), F.min(entry).alias("_first"), F.max(entry).alias("_last")
     )
@@ -77,7 +86,7 @@ def as_of_join(events: DataFrame, changes: DataFrame, keys: Sequence[str], time:
         .unionByName(
             changes.select(*keys, time, F.struct(time, *attached).alias("_change")), allowMissingColumns=True
         )
-        .withColumn("_day", utc_date(F.col(time)))
+        .withColumn("_day", _day_of(time))
     )
     timeline = cut_lineage(timeline)
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,12 +18,9 @@ class Interrupted(Exception):
 class HalfWritingTable(KeyedTable):
     """A table whose writer stops after the later half of a change's days, which hold its newest rows."""
 
-    def staged_rows(self, change: StagedChange) -> DataFrame:
+    def _publish(self, staged: DataFrame, change: StagedChange) -> None:
         later_half = change.days[len(change.days) // 2 :]
-        return super().staged_rows(change).where(on_days(F.col(self.spec.day), later_half))
-
-    def _apply(self, change: StagedChange) -> None:
-        super()._apply(change)
+        super()._publish(staged.where(on_days(F.col(self.spec.day), later_half)), change)
         raise Interrupted
 
 

@@ -3,14 +3,12 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.times import instant_literal
-from trendlake.ingest import pulls
 from trendlake.plans import ingestion, refresh
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.literals import literal_rows
@@ -24,6 +22,13 @@ CRASHED = "crashed"
 SKIPPED = "skipped"
 
 
+class Verdict(Protocol):
+    """What a stage that can fail returns; as text it gives the details."""
+
+    @property
+    def ok(self) -> bool: ...
+
+
 class StageOutcome(NamedTuple):
     stage: str
     status: str
@@ -34,27 +39,14 @@ def run_hourly(
     lake: Lakehouse, staging_root: str, trending_pulls: DataFrame, category_pulls: DataFrame, now: datetime
 ) -> list[StageOutcome]:
     """Run the stages until one fails, and record how each ended in the lakehouse's audit layer."""
-
-    def ingest() -> tuple[bool, str]:
-        ingestion.land_staging(trending_pulls, category_pulls, staging_root)
-        attempts = pulls.attempt_outcomes(trending_pulls, category_pulls)
-        succeeded, total = attempts.agg(F.count_if(F.col("outcome") == pulls.SUCCEEDED), F.count("*")).first()
-        return succeeded > 0, f"{succeeded} of {total} attempts succeeded"
-
-    def load() -> tuple[bool, str]:
-        result = ingestion.load_staging(lake, staging_root, now)
-        return result.ok, "; ".join(f"{dataset}: {tally}" for dataset, tally in result.tallies.items())
-
-    def build() -> tuple[bool, str]:
-        refresh.publish_tables(lake)
-        return True, "fact, dimension and marts published"
-
-    def check() -> tuple[bool, str]:
-        verdict = refresh.check_lakehouse(lake, now)
-        return verdict.passed, ", ".join(verdict.failed_rules) or "all rules passed"
-
+    stages = {
+        "ingest": lambda: ingestion.ingest_pulls(trending_pulls, category_pulls, staging_root),
+        "load": lambda: ingestion.load_staging(lake, staging_root, now),
+        "refresh": lambda: refresh.publish_tables(lake),
+        "quality": lambda: refresh.check_lakehouse(lake, now),
+    }
     outcomes: list[StageOutcome] = []
-    for name, stage in (("ingest", ingest), ("load", load), ("refresh", build), ("quality", check)):
+    for name, stage in stages.items():
         if all(outcome.status == SUCCEEDED for outcome in outcomes):
             outcomes.append(_attempt(name, stage))
         else:
@@ -66,10 +58,12 @@ def run_hourly(
     return outcomes
 
 
-def _attempt(name: str, stage: Callable[[], tuple[bool, str]]) -> StageOutcome:
+def _attempt(name: str, stage: Callable[[], Verdict | None]) -> StageOutcome:
     try:
-        ok, detail = stage()
+        verdict = stage()
     except Exception as error:
         log.exception("stage %s crashed", name)
         return StageOutcome(name, CRASHED, f"{type(error).__name__}: {error}")
-    return StageOutcome(name, SUCCEEDED if ok else FAILED, detail)
+    if verdict is None:
+        return StageOutcome(name, SUCCEEDED, "done")
+    return StageOutcome(name, SUCCEEDED if verdict.ok else FAILED, str(verdict))

@@ -19,6 +19,20 @@ from trendlake.sources.scratch import materialized
 from trendlake.sources.staging import land_files, scan_staging
 
 
+class IngestResult(NamedTuple):
+    """How many attempts at a region succeeded. One is enough for the run to go on."""
+
+    succeeded: int
+    attempts: int
+
+    @property
+    def ok(self) -> bool:
+        return self.succeeded > 0
+
+    def __str__(self) -> str:
+        return f"{self.succeeded} of {self.attempts} attempts succeeded"
+
+
 class Tally(NamedTuple):
     """What a load did with the files of one dataset."""
 
@@ -51,12 +65,22 @@ class LoadResult:
         reports = self.lake.loaded_files.read_with_load_ids()
         return reports.where(F.col("load_id") == self.load_id).drop("load_id")
 
+    def __str__(self) -> str:
+        return "; ".join(f"{dataset}: {tally}" for dataset, tally in self.tallies.items())
+
 
 def land_staging(trending_pulls: DataFrame, category_pulls: DataFrame, staging_root: str) -> DataFrame:
     """Write the successful pulls into staging and return the list of files. A rerun writes the same files."""
     return land_files(pulls.staged_documents(trending_pulls, category_pulls), staging_root)
 
 
+def ingest_pulls(trending_pulls: DataFrame, category_pulls: DataFrame, staging_root: str) -> IngestResult:
+    """Land the pulls and judge the run."""
+    land_staging(trending_pulls, category_pulls, staging_root)
+    attempts = pulls.attempt_outcomes(trending_pulls, category_pulls)
+    return IngestResult(*attempts.agg(F.count_if(F.col("outcome") == pulls.SUCCEEDED), F.count("*")).first())
+
+
 def load_staging(lake: Lakehouse, staging_root: str, load_time: datetime) -> LoadResult:
     """Append everything in staging to the raw logs, whether or not it was loaded before."""
     return load_files(lake, scan_staging(lake.spark, staging_root), instant_literal(load_time))

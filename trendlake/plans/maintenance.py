@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from trendlake.concurrency import run_together
 from trendlake.functions.times import ingestion_instant
-from trendlake.schemas import DAY, FACT_KEY
+from trendlake.schemas import DAY, FACT_KEY, RAW_STATISTICS
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import materialize, materialized
-from trendlake.sources.tables import Table, on_days
+from trendlake.sources.tables import KeyedTable, Table, TableSpec, on_days
 from trendlake.warehouse import curation, marts
 from trendlake.warehouse.marts import CHANNEL_KEY
 
+COMPACTED_LOG = TableSpec("raw", "raw_statistics_compacted", RAW_STATISTICS)
+
 _REGION_DAY = ("region", DAY)
 
 
@@ -49,37 +51,37 @@ def apply_new_rows(lake: Lakehouse, new_raw_rows: DataFrame) -> None:
     therefore updated from the staged change, and the fact is published last: a run that stops anywhere can
     simply be repeated.
     """
-    lake.fact.recover()
+    for table in lake.published():
+        table.recover()
     with materialized(curation.curate_statistics(new_raw_rows)) as batch:
         days = lake.fact.days_of(batch)
         if not days:
             return
         stored, in_batch = lake.fact.read(), on_days(F.col(DAY), days)
-        change = lake.fact.stage(curation.keep_latest(stored.where(in_batch), batch), days)
-        changed_days = lake.fact.staged_rows(change)
-        dimension = lake.dimension.read()
-
-        region_days = batch.select(*_REGION_DAY).distinct()
-        daily_rows = changed_days.join(region_days, list(_REGION_DAY), "left_semi")
-
-        def update_trending() -> None:
-            fresh = marts.trending_analytics(daily_rows)
-            lake.trending_mart.rewrite(_patched(lake.trending_mart.read(), region_days, fresh))
-
-        def update_categories() -> None:
-            fresh = marts.category_analytics(daily_rows, dimension)
-            lake.category_mart.rewrite(_patched(lake.category_mart.read(), region_days, fresh))
-
-        def update_channels() -> None:
-            challenged = stored.where(in_batch).join(batch, list(FACT_KEY), "left_semi")
-            with materialized(batch.unionByName(challenged).select(*CHANNEL_KEY).distinct()) as channels:
-                fact = stored.where(~in_batch).unionByName(changed_days)
-                fresh = marts.channel_profiles(fact.join(channels, list(CHANNEL_KEY), "left_semi"), dimension)
-                unranked = _patched(lake.channel_mart.read().drop("rank_in_region"), channels, fresh)
-                lake.channel_mart.rewrite(marts.rank_in_region(unranked))
-
-        run_together(lake.spark, update_trending, update_categories, update_channels)
-        lake.fact.publish(change)
+        challenged = stored.where(in_batch).join(batch, list(FACT_KEY), "left_semi")
+        with lake.fact.changing(curation.keep_latest(stored.where(in_batch), batch), days) as changed_days:
+            region_days = batch.select(*_REGION_DAY).distinct()
+            daily_rows = changed_days.join(region_days, list(_REGION_DAY), "left_semi")
+            category_rows = marts.category_analytics(daily_rows, lake.dimension.read())
+            new_fact = stored.where(~in_batch).unionByName(changed_days)
+            run_together(
+                lake.spark,
+                lambda: _patch(lake.trending_mart, region_days, marts.trending_analytics(daily_rows)),
+                lambda: _patch(lake.category_mart, region_days, category_rows),
+                lambda: _patch_channels(lake, batch.unionByName(challenged), new_fact),
+            )
+
+
+def _patch(mart: KeyedTable, affected: DataFrame, fresh: DataFrame) -> None:
+    mart.rewrite(_patched(mart.read(), affected, fresh))
+
+
+def _patch_channels(lake: Lakehouse, affected_rows: DataFrame, fact: DataFrame) -> None:
+    """Total the channels of ``affected_rows`` anew. All others keep their totals but may change rank."""
+    with materialized(affected_rows.select(*CHANNEL_KEY).distinct()) as channels:
+        fresh = marts.channel_profiles(fact.join(channels, list(CHANNEL_KEY), "left_semi"), lake.dimension.read())
+        unranked = _patched(lake.channel_mart.read().drop("rank_in_region"), channels, fresh)
+        lake.channel_mart.rewrite(marts.rank_in_region(unranked))
 
 
 def _patched(mart: DataFrame, affected: DataFrame, fresh: DataFrame) -> DataFrame:

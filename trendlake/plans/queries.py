@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake import schemas
 from trendlake.concurrency import run_together
 from trendlake.defaults import AS_OF, EARLIER_MART_BUILD, EARLIER_MERGES, EARLIER_REFRESH, LOAD_TIME
 from trendlake.plans import drills, hourly, ingestion, maintenance, refresh
@@ -16,11 +15,9 @@ from trendlake.sources.inputs import InputTables, RawLogs
 from trendlake.sources.lakehouse import RAW_CATEGORIES, RAW_STATISTICS, Lakehouse
 from trendlake.sources.scratch import materialize, scratch_path
 from trendlake.sources.staging import land_files
-from trendlake.sources.tables import Table, TableSpec
+from trendlake.sources.tables import Table
 from trendlake.warehouse.marts import CHANNEL_KEY
 
-COMPACTED_LOG = TableSpec("raw", "raw_statistics_compacted", schemas.RAW_STATISTICS)
-
 
 def merge_curated_statistics(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_MERGES
@@ -93,7 +90,7 @@ def refresh_marts_incrementally(
 
 def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw log without the copies that reloads appended, and show the saving per file."""
-    target = Lakehouse.temporary(spark).table(COMPACTED_LOG)
+    target = Lakehouse.temporary(spark).table(maintenance.COMPACTED_LOG)
     return maintenance.compact_raw_log(InputTables(spark, data_dir).raw_statistics(), target)
 
 

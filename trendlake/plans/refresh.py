@@ -29,9 +29,12 @@ class QualityVerdict:
     failed_rules: list[str]
 
     @property
-    def passed(self) -> bool:
+    def ok(self) -> bool:
         return not self.failed_rules
 
+    def __str__(self) -> str:
+        return "all rules passed" if self.ok else f"failed rules: {', '.join(self.failed_rules)}"
+
 
 def refresh_lakehouse(lake: Lakehouse, as_of: datetime, raw: RawLogs | None = None) -> QualityVerdict:
     """Publish the five tables and check them as of the clock ``as_of``. Failed checks roll nothing back.

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.numbers import count_or_zero, percent
 from trendlake.functions.text import normalize_region
-from trendlake.functions.times import EPOCH, hour_number, hour_start, ingestion_instant, instant_literal, utc_date
+from trendlake.functions.times import (
+    EPOCH,
+    hour_number,
+    hour_start,
+    hours_between,
+    ingestion_instant,
+    instant_literal,
+    utc_date,
+)
+from trendlake.operators.ranking import exact_percentiles
+from trendlake.operators.timeline import with_neighbours
 from trendlake.quality.checks import MIN_ROWS, check_row_count
 from trendlake.schemas import API_SOURCE, DAY, FACT_KEY, HISTORY_SOURCE
 from trendlake.sources.scratch import cut_lineage, materialize
@@ -67,6 +77,50 @@ def ingestion_gaps(raw: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_hours") > 0)
 
 
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """Per region, how many hours pass between a live pull and the first load of its file.
+
+    A merge passes over late files, so this tells how often a backfill is due and how far back it reaches.
+    """
+    files = (
+        raw.where(F.col("source") == API_SOURCE)
+        .groupBy(normalize_region(F.col("region")).alias("region"), "_source_file", "_ingestion_timestamp")
+        .agg(F.min("loaded_at").alias("loaded_at"))
+    )
+    hours = F.col("hours")
+    delays = cut_lineage(
+        files.select("region", hours_between(ingestion_instant(), F.col("loaded_at")).alias("hours"))
+    ).where(hours.isNotNull())
+    totals = delays.groupBy("region").agg(
+        F.count("*").alias("files"),
+        F.count_if(hours > 1).alias("over_an_hour"),
+        F.count_if(hours > 24).alias("over_a_day"),
+        F.max(hours).alias("max_hours"),
+    )
+    typical = exact_percentiles(delays, ["region"], hours, {"median_hours": 0.5, "p99_hours": 0.99})
+    return totals.join(typical, "region")
+
+
+def counter_faults(snapshots: DataFrame) -> DataFrame:
+    """Per region and day, how often a video's view counter stood still, fell or vanished between snapshots.
+
+    Views are a running total, so each of these is a fault of the source that no range check can see.
+    """
+    steps = with_neighbours(snapshots, ["video_id", "region"], INGESTED, ["views"])
+    views, before = F.col("views"), F.col("previous.views")
+    return (
+        steps.where(before > 0)
+        .groupBy("region", utc_date(F.col(INGESTED)).alias("observed_on"))
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(views == before).alias("stuck"),
+            F.count_if((views > 0) & (views < before)).alias("fallen"),
+            F.count_if(views <= 0).alias("vanished"),
+            percent(F.count_if(views <= before), F.count("*")).alias("faulty_pct"),
+        )
+    )
+
+
 def unmatched_categories(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """The category ids that end up as ``Unknown`` in a region, with the cause and what is at stake."""
     used = (

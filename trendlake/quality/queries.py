@@ -12,7 +12,7 @@ from trendlake.quality import audits, checks, rules, suite
 from trendlake.schemas import FACT_KEY
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import TableSpec
-from trendlake.warehouse import marts
+from trendlake.warehouse import curation, marts
 from trendlake.warehouse.derived import DerivedTables
 
 REJECTED_ROWS = TableSpec("quarantine", "rows", schemas.extended(schemas.RAW_STATISTICS, reason=schemas.TEXT))
@@ -135,6 +135,16 @@ def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingestion_gaps(DerivedTables(spark, data_dir).raw_statistics())
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each region's pulls reach the raw log."""
+    return audits.arrival_delays(DerivedTables(spark, data_dir).raw_statistics())
+
+
+def counter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the view counters that stand still, fall or vanish, per region and day."""
+    return audits.counter_faults(curation.snapshots(DerivedTables(spark, data_dir).raw_statistics(), "views"))
+
+
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the history exports against the live pulls where their days overlap."""
     return audits.compare_sources(DerivedTables(spark, data_dir).raw_statistics())

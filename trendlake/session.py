@@ -17,6 +17,16 @@ SETTINGS = {
 }
 
 
+def single_machine_settings(cores: int) -> dict[str, str]:
+    """Overrides for running on one machine, where Spark's defaults for a cluster only add overhead."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists a few thousand folders faster than a job that lists them can be scheduled.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
+
+
 def build_session(app_name: str = "trendlake", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()

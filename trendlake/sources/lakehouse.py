@@ -78,6 +78,10 @@ class Lakehouse:
         """The five tables that a refresh maintains."""
         return [self.fact, self.dimension, *self.marts()]
 
+    def layered(self) -> list[Table]:
+        """The seven tables of the raw, curated and enriched layers."""
+        return [self.raw_statistics, self.raw_categories, *self.published()]
+
     def progress_path(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables, since the two only make sense together."""
         return f"{self.root}/progress/{stream}"

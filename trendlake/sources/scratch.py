@@ -6,11 +6,11 @@ They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.sources.storage import Location
+from trendlake.sources.storage import work_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,10 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/trendlake-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = f"trendlake-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Such a path for the length of a block."""
+    return work_folder(spark, _application_folder(spark))
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -61,11 +69,8 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
     The rows can be read back in another session: that of a stateful stream has adaptive execution off.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    try:
+    with scratch_folder(rows.sparkSession) as path:
         yield _written(rows, path, spark or rows.sparkSession)
-    finally:
-        Location(rows.sparkSession, path).remove()
 
 
 @contextmanager

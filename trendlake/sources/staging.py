@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
+from trendlake.operators.execution import spread
 from trendlake.schemas import STAGING_FOLDERS
 from trendlake.sources import file_tasks
 from trendlake.sources.literals import literal_rows
@@ -26,7 +27,7 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
     spark = files.sparkSession
     confined = files.withColumn("path", F.regexp_replace("path", r"(?<![^/])\.\.(?![^/])", "%2E%2E"))
     write = partial(file_tasks.write_files, Location(spark, root).uri)
-    return materialize(_spread(confined).mapInArrow(write, confined.drop("content").schema))
+    return materialize(spread(confined, "path").mapInArrow(write, confined.drop("content").schema))
 
 
 def list_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -40,13 +41,13 @@ def list_staging(spark: SparkSession, root: str) -> DataFrame:
     walk_folders = partial(file_tasks.list_folders, uri, True)
     datasets = literal_rows(spark, _LISTING, [(folder, None) for folder in STAGING_FOLDERS.values()])
     days = datasets.mapInArrow(lambda entries: open_folders(open_folders(entries)), _LISTING)
-    return _spread(days).mapInArrow(walk_folders, _LISTING)
+    return spread(days, "path").mapInArrow(walk_folders, _LISTING)
 
 
 def fetch_files(listing: DataFrame, root: str) -> DataFrame:
     """The listed files as ``dataset``, ``path`` and ``content``."""
     read = partial(file_tasks.read_files, Location(listing.sparkSession, root).uri)
-    files = _spread(listing.select("path")).mapInArrow(read, "path string, content binary")
+    files = spread(listing.select("path"), "path").mapInArrow(read, "path string, content binary")
     return files.select(_dataset_of(F.col("path")).alias("dataset"), "path", "content")
 
 
@@ -80,8 +81,3 @@ def watch_staging(spark: SparkSession, root: str, files_per_batch: int | None =
 def _dataset_of(path: Column) -> Column:
     pairs = [F.lit(text) for dataset, folder in STAGING_FOLDERS.items() for text in (folder, dataset)]
     return F.try_element_at(F.create_map(*pairs), F.substring_index(path, "/", 1))
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    """Deal entries out to all cores: their cost is in file system calls, which their size does not show."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")

@@ -1,5 +1,9 @@
 """Folder operations on whichever Hadoop file system a path lies."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +52,16 @@ class Location:
         if not self._files.rename(self._path, folder._path):
             raise OSError(f"could not move {self.uri} into {folder.uri}")
 
-    def remove(self) -> None:
-        """Delete a working folder. Callers pass only folders that they made in the same run."""
-        self._files.delete(self._path, True)
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
+    """A new folder under ``parent`` that is deleted after the block. The library deletes nothing else."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    folder = Location(spark, path)
+    finished = False
+    try:
+        yield path
+        finished = True
+    finally:
+        if finished or not keep_on_error:
+            folder._files.delete(folder._path, True)

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from trendlake import schemas
 from trendlake.operators.keyed import merge_rows
 from trendlake.sources.literals import literal_rows
 from trendlake.sources.scratch import cached
-from trendlake.sources.storage import Location
+from trendlake.sources.storage import Location, work_folder
 
 # Day partitions as yyyy-MM-dd text; None stands for the whole table.
 Days = Sequence[str] | None
@@ -166,53 +166,55 @@ class KeyedTable(Table):
                 return []
             stored = self.read(days)
             merged = merge(stored, batch) if merge else merge_rows(stored, batch, self.spec.keys)
-            self.publish(self.stage(merged, days))
+            self.rewrite(merged, days)
         return days
 
     def exchange(self, outdated: DataFrame, current: DataFrame) -> None:
         """Take the stored rows ``outdated`` out and put ``current`` in, which may lie on other days."""
         days = self.days_of(outdated.unionByName(current))
-        if days == []:
-            return
-        rows = self.read(days).join(outdated, list(self.spec.keys), "left_anti").unionByName(current)
-        change = self.stage(rows, days)
-        if days is not None:
-            filled = self.days_of(self.staged_rows(change))
-            change = StagedChange(change.folder, days, sorted(set(days) - set(filled)))
-        self.publish(change)
-
-    def rewrite(self, rows: DataFrame, days: Days = None) -> None:
+        if days != []:
+            rows = self.read(days).join(outdated, list(self.spec.keys), "left_anti").unionByName(current)
+            self.rewrite(rows, days, shrinking=True)
+
+    def rewrite(self, rows: DataFrame, days: Days = None, shrinking: bool = False) -> None:
         """Make ``rows``, which may be computed from the table itself, the content of ``days``."""
-        if self.exists():
-            self.publish(self.stage(rows, days))
-        else:
+        if not self.exists():
             self.replace(rows)
+            return
+        with self.changing(rows, days, shrinking):
+            pass
 
-    def stage(self, rows: DataFrame, days: Days) -> StagedChange:
-        """Write the new content of ``days`` without touching the table."""
-        change = StagedChange(uuid.uuid4().hex, days if self.spec.day and self.exists() else None)
-        self._clustered(rows).write.parquet(self._journal(change.folder))
-        return change
-
-    def staged_rows(self, change: StagedChange) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self._journal(change.folder))
+    @contextmanager
+    def changing(self, rows: DataFrame, days: Days, shrinking: bool = False) -> Iterator[DataFrame]:
+        """Stage ``rows`` as the new content of ``days``, and publish them once the block has succeeded.
 
-    def publish(self, change: StagedChange) -> None:
-        """Put a change that this run has staged into the table, and clear its working folder."""
-        with self._announced(json.dumps(asdict(change))):
-            self._apply(change)
-        Location(self.spark, self._journal(change.folder)).remove()
+        The block gets the staged rows and still sees the old table. ``shrinking`` says that some of the
+        days may be left without rows.
+        """
+        with work_folder(self.spark, self._journal, keep_on_error=True) as folder:
+            self._clustered(rows if self.spec.day else rows.hint("rebalance")).write.parquet(folder)
+            change = StagedChange(folder.rpartition("/")[2], days if self.spec.day and self.exists() else None)
+            staged = self._staged_rows(change)
+            if shrinking and change.days:
+                change = replace(change, emptied_days=sorted(set(days) - set(self.days_of(staged))))
+            yield staged
+            with self._announced(json.dumps(asdict(change))):
+                self._publish(staged, change)
 
     def recover(self) -> None:
         """Finish the change that an earlier writer was publishing, if any. Its folder is left in place."""
         intent = self._intent.read_text()
         if intent not in ("", self._REPLACING):
-            self._apply(StagedChange(**json.loads(intent)))
+            change = StagedChange(**json.loads(intent))
+            self._publish(self._staged_rows(change), change)
             self._intent.write_text("")
 
-    def _apply(self, change: StagedChange) -> None:
+    def _staged_rows(self, change: StagedChange) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(f"{self._journal}/{change.folder}")
+
+    def _publish(self, staged: DataFrame, change: StagedChange) -> None:
         scope = "static" if change.days is None else "dynamic"
-        self._writer(self.staged_rows(change)).option("partitionOverwriteMode", scope).save(mode="overwrite")
+        self._writer(staged).option("partitionOverwriteMode", scope).save(mode="overwrite")
         # A dynamic overwrite passes over the days that it has no rows for.
         for day in change.emptied_days:
             nothing = literal_rows(self.spark, self.spec.schema).drop(self.spec.day)
@@ -227,7 +229,8 @@ class KeyedTable(Table):
 
     @property
     def _intent(self) -> Location:
-        return Location(self.spark, self._journal("intent"))
+        return Location(self.spark, f"{self._journal}/intent")
 
-    def _journal(self, name: str) -> str:
-        return f"{self.path}.journal/{name}"
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}.journal"

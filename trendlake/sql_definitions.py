@@ -22,6 +22,10 @@ def _dependencies(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in (*_dependencies(used), used)))
 
 
+def definition_names() -> list[str]:
+    return sorted(_statements())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables."""
     parts = ",\n".join(f"{part} AS (\n{_statements()[part]}\n)" for part in (*_dependencies(name), name))

@@ -13,16 +13,14 @@ from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import scratch_path
 from trendlake.sources.staging import land_files
 from trendlake.streaming import loading, monitoring, sightings, warehouse
-from trendlake.streaming.replay import DELIVERIES, delivery_number, replay
+from trendlake.streaming.replay import cut_into_deliveries, replay
 
 
 def stream_staging_to_raw(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load staged files into the raw logs as they arrive, each exactly once."""
     lake, staging_root = Lakehouse.temporary(spark), scratch_path(spark, "staging")
-    staged = InputTables(spark, data_dir).staged_files()
-    delivery = delivery_number(staged, "modified_at")
-    for number in range(DELIVERIES):
-        land_files(staged.where(delivery == number).select("path", "content"), staging_root)
+    for delivery in cut_into_deliveries(InputTables(spark, data_dir).staged_files(), "modified_at"):
+        land_files(delivery, staging_root)
         loading.stream_to_raw(lake, staging_root, load_time).awaitTermination()
     loading.quarantine_empty_files(lake, staging_root, load_time)
     return lake.raw_statistics.read().drop("loaded_at")

@@ -5,25 +5,31 @@ job is started for each delivery, catches up from its saved progress and stops.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.concurrency import run_together
-from trendlake.sources.scratch import scratch_path
+from trendlake.sources.scratch import scratch_folder
 from trendlake.sources.storage import Location
 from trendlake.streaming.runner import watch_table
 
 DELIVERIES = 3
 
 
-def delivery_number(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
-    """Cuts ``rows`` into deliveries of about equal size, numbered from 0, by a time or a serial number."""
-    position = F.col(arrival).cast("double")
+def cut_into_deliveries(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """``rows`` in parts of about equal size, in order of the time or serial number ``arrival``."""
+    position = F.col(arrival).cast("long")
     fractions = [part / deliveries for part in range(1, deliveries)]
     bounds = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
-    return sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
+    parts = []
+    for bound in bounds:
+        limit = F.lit(int(bound)).cast(rows.schema[arrival].dataType)
+        parts.append(rows.where(F.col(arrival).isNull() | (F.col(arrival) < limit)))
+        rows = rows.where(F.col(arrival) >= limit)
+    return [*parts, rows]
 
 
 def replay(
@@ -31,21 +37,18 @@ def replay(
 ) -> None:
     """Run ``start``, which takes one stream per table, over each of the tables' deliveries in turn."""
     spark = tables[0].sparkSession
-    root = scratch_path(spark, "replay")
-
-    def prepare(index: int, rows: DataFrame) -> Callable[[], None]:
-        def write() -> None:
-            numbered = rows.withColumn("delivery", F.coalesce(delivery_number(rows, arrival, deliveries), F.lit(0)))
-            numbered.write.partitionBy("delivery").parquet(f"{root}/waiting/{index}")
-
-        return write
-
-    run_together(spark, *(prepare(index, rows) for index, rows in enumerate(tables)))
-    streams = [watch_table(spark, f"{root}/arrived/{index}", rows.schema) for index, rows in enumerate(tables)]
-    for delivery in range(deliveries):
-        for index in range(len(tables)):
-            waiting = Location(spark, f"{root}/waiting/{index}/delivery={delivery}")
-            if waiting.exists():
-                waiting.move_into(Location(spark, f"{root}/arrived/{index}"))
-        start(*streams).awaitTermination()
-    Location(spark, root).remove()
+    with scratch_folder(spark) as root:
+        parts = {
+            (table, delivery): part
+            for table, rows in enumerate(tables)
+            for delivery, part in enumerate(cut_into_deliveries(rows, arrival, deliveries))
+        }
+        waiting = {(table, delivery): f"{root}/waiting/{table}/{delivery}" for table, delivery in parts}
+        run_together(spark, *(partial(part.write.parquet, waiting[key]) for key, part in parts.items()))
+
+        streams = [watch_table(spark, f"{root}/arrived/{table}", rows.schema) for table, rows in enumerate(tables)]
+        for due in range(deliveries):
+            for (table, delivery), path in waiting.items():
+                if delivery == due:
+                    Location(spark, path).move_into(Location(spark, f"{root}/arrived/{table}"))
+            start(*streams).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.concurrency import run_together
 from trendlake.schemas import DAY
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.tables import Days, on_days
+from trendlake.sources.tables import Days, KeyedTable, on_days
 from trendlake.streaming.runner import start_batches
 from trendlake.warehouse import curation, marts
 
@@ -61,14 +61,19 @@ def upsert_dimension(lake: Lakehouse, raw_categories: DataFrame) -> None:
 def update_trending_mart(lake: Lakehouse, days: Days) -> None:
     """Recompute ``days`` from the stored fact, which takes back whatever superseded rows had contributed."""
     if days != []:
-        lake.trending_mart.recover()
-        kept = lake.trending_mart.read().where(~on_days(F.col(DAY), days))
-        lake.trending_mart.rewrite(kept.unionByName(marts.trending_analytics(lake.fact.read(days))))
+        kept, fact_rows = _split_work(lake, lake.trending_mart, days)
+        lake.trending_mart.rewrite(kept.unionByName(marts.trending_analytics(fact_rows)))
 
 
 def update_category_mart(lake: Lakehouse, days: Days) -> None:
     """Recompute ``days`` from the stored fact, and label the rows of all days with the current names."""
-    lake.category_mart.recover()
-    kept = lake.category_mart.read().where(~on_days(F.col(DAY), days)).drop("category_name")
-    totals = kept.unionByName(marts.category_totals(lake.fact.read(days)))
+    kept, fact_rows = _split_work(lake, lake.category_mart, days)
+    totals = kept.drop("category_name").unionByName(marts.category_totals(fact_rows))
     lake.category_mart.rewrite(marts.with_category_name(totals, lake.dimension.read()))
+
+
+def _split_work(lake: Lakehouse, mart: KeyedTable, days: Days) -> tuple[DataFrame, DataFrame]:
+    """The mart rows that stay, and the fact rows to aggregate anew: all of them if the mart is missing."""
+    mart.recover()
+    stale = days if mart.exists() else None
+    return mart.read().where(~on_days(F.col(DAY), stale)), lake.fact.read(stale)

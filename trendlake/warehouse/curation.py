@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.numbers import count_or_zero, engagement_rate, like_ratio
+from trendlake.functions.reuse import built_once
 from trendlake.functions.text import normalize_region
 from trendlake.functions.times import EPOCH, ingestion_instant, instant_literal, parse_trending_date, utc_date
-from trendlake.operators.columns import with_evaluated
+from trendlake.operators.execution import with_evaluated
 from trendlake.operators.keyed import latest_per_key, merge_rows
 from trendlake.schemas import API_SOURCE, DAY, FACT_KEY, HISTORY_SOURCE
 
@@ -38,10 +39,15 @@ _RATIO_INPUTS = {"like_ratio": "likes", "engagement_rate": "comment_count"}
 
 def with_parsed_times(raw: DataFrame) -> DataFrame:
     """Add the ingestion instant and the trending day; either is null if its text is unreadable."""
+    return with_evaluated(with_evaluated(raw, INGESTED, ingestion_instant()), DAY, _trending_day())
+
+
+@built_once
+def _trending_day() -> Column:
+    """A live row's date text usually is its ingestion time, which has been parsed already."""
     source, date_text = F.col("source"), F.col("trending_date_raw")
     dated_by_pull = (source == API_SOURCE) & (date_text == F.col("_ingestion_timestamp"))
-    day = F.when(dated_by_pull, utc_date(F.col(INGESTED))).otherwise(parse_trending_date(source, date_text))
-    return with_evaluated(with_evaluated(raw, INGESTED, ingestion_instant()), DAY, day)
+    return F.when(dated_by_pull, utc_date(F.col(INGESTED))).otherwise(parse_trending_date(source, date_text))
 
 
 def filter_valid_videos(rows: DataFrame) -> DataFrame:
@@ -89,12 +95,16 @@ def latest_rows(valid: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     depth = max((place for place, name in enumerate(TIE_ORDER, 1) if name in needed), default=0)
     order = [name for name in (INGESTED, *TIE_ORDER[:depth]) if name not in keys]
     latest = latest_per_key(valid.select(*keys, *order), keys, order)
+    return latest.select(*keys, *(_ratios().get(name, name) for name in columns))
+
+
+@built_once
+def _ratios() -> dict[str, Column]:
     likes, views = F.col("likes"), F.col("views")
-    ratios = {
-        "like_ratio": like_ratio(likes, views),
-        "engagement_rate": engagement_rate(likes, F.col("comment_count"), views),
+    return {
+        "like_ratio": like_ratio(likes, views).alias("like_ratio"),
+        "engagement_rate": engagement_rate(likes, F.col("comment_count"), views).alias("engagement_rate"),
     }
-    return latest.select(*keys, *(ratios[name].alias(name) if name in ratios else name for name in columns))
 
 
 def fact_columns(raw: DataFrame, *columns: str) -> DataFrame:
