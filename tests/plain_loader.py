@@ -14,7 +14,8 @@ LOAD_TEXT = "2024-02-19T00:00:00+00:00"
 COUNTER = (str, int, Fraction)
 METADATA = dict.fromkeys(("ingestion_id", "region", "ingestion_timestamp", "source"), str)
 SNIPPET = dict.fromkeys(("title", "channelTitle", "categoryId", "publishedAt", "description"), str) | {"tags": [str]}
-VIDEO = {"id": str, "snippet": SNIPPET, "statistics": dict.fromkeys(("viewCount", "likeCount", "commentCount"), COUNTER)}
+COUNTERS = dict.fromkeys(("viewCount", "likeCount", "commentCount"), COUNTER)
+VIDEO = {"id": str, "snippet": SNIPPET, "statistics": COUNTERS}
 SHAPES = {
     "statistics": {"items": [VIDEO], "_pipeline_metadata": METADATA | {"video_count": COUNTER}},
     "categories": {"items": [{"id": str, "snippet": {"title": str}}], "_pipeline_metadata": METADATA},
@@ -79,7 +80,8 @@ def _document_rows(dataset: str, path: str, content: bytes) -> list[dict]:
     if dataset == "categories":
         source = "historical" if written.get("_pipeline_metadata") is None else "api_v3"
         return [{"id": item["id"], **item["snippet"], "source": source, **lineage} for item in document["items"]]
-    return [_video_row(**item) | lineage | {"trending_date_raw": lineage["_ingestion_timestamp"]} for item in document["items"]]
+    dated = lineage | {"trending_date_raw": lineage["_ingestion_timestamp"]}
+    return [_video_row(**item) | dated for item in document["items"]]
 
 
 def _video_row(id: str, snippet: dict, statistics: dict) -> dict:

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import january, pull, write_inputs
 from trendlake import cli
+from trendlake.quality.rules import Rule
 from trendlake.registry import named_queries
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming.sightings import HOURLY_TOTALS
@@ -32,7 +33,7 @@ def run(spark, folder):
         folder / "in",
         trending_pulls=[pull(n, january(1, 9), chart, region) for n, region in enumerate(["US", "KR"])],
         category_pulls=[pull(0, january(1, 9), names)],
-        quality_rules=[{"rule_name": "one", "table_name": "channel_analytics", "check_type": "row_count", "max_value": 1}],
+        quality_rules=[Rule("one channel", "channel_analytics", None, "row_count", max_value=1)._asdict()],
     )
     assert run_command(f"hourly --pulls @/in --staging @/staging --lake @/lake {SOON_AFTER}") == 0
     return run_command
@@ -72,6 +73,7 @@ def test_streams_follow_staging_and_the_raw_log(run, spark, folder):
         "load --staging @/staging --lake @/loaded",
         "import --data @/in --lake @/imported",
         "rebuild --lake @/lake",
+        "update --lake @/lake --since 2024-01-01",
         "backfill --lake @/lake",
         "compact --lake @/lake --target @/compacted",
         "query chart_positions --data @/in",

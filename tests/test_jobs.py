@@ -72,7 +72,10 @@ def test_the_marts_of_a_worked_example(built):
 def test_a_repeated_refresh_leaves_the_fact_alone_and_failed_checks_roll_nothing_back(built):
     fact_files = files_under(built.fact.path)
     verdict = refresh.refresh_lakehouse(built, january(5))
-    assert verdict.failed_rules == ["curated_statistics.* row_count", "curated_statistics.channel_title null_percentage"]
+    assert verdict.failed_rules == [
+        "curated_statistics.* row_count",
+        "curated_statistics.channel_title null_percentage",
+    ]
     assert not verdict.ok and verdict.report.count() == 18
     assert files_under(built.fact.path) == fact_files
     assert built.channel_mart.read().count() == 2
@@ -141,7 +144,8 @@ def test_the_hourly_run_equals_its_stages_done_by_hand(spark, data_root, tmp_pat
 
     def enlarged(log: str, dataset: str, packed: str) -> list[dict]:
         contents = {file["path"]: file["content"] for file in read_input(inputs.folder, packed)}
-        contents |= {path: text for path, text in landed.items() if path.split("/")[0] == schemas.STAGING_FOLDERS[dataset]}
+        folder = f"{schemas.STAGING_FOLDERS[dataset]}/"
+        contents |= {path: text for path, text in landed.items() if path.startswith(folder)}
         files = [{"path": path, "content": content} for path, content in contents.items()]
         return read_input(inputs.folder, log) + plain_loader.load_files(dataset, files).rows
 

@@ -13,7 +13,7 @@ from trendlake.models.features import STANDING_INPUTS, TEXT_INPUTS
 from trendlake.schemas import DAY
 from trendlake.sql_definitions import sql_definition
 from trendlake.warehouse import curation
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse.access import DerivedTables
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +118,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 def test_segments_are_tight_and_ordered_by_size(spark, sample):
     found = queries.segment_channels(spark, sample).toPandas()
-    traits = np.c_[np.log1p(found.total_views.clip(0)), np.log(found.total_videos), found.avg_engagement_rate.clip(0, 1)]
+    size, output = np.log1p(found.total_views.clip(0)), np.log(found.total_videos)
+    traits = np.c_[size, output, found.avg_engagement_rate.clip(0, 1)]
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(1, 6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -160,6 +161,7 @@ def test_texts_with_nothing_to_tell_apart_have_no_topic(spark, twins):
 
 def test_topic_shares_account_for_all_views(spark, sample):
     found = queries.discover_video_topics(spark, sample).toPandas()
-    assert found.total_views.sum() == run_sql(sample, sql_definition("executive_kpis"))["total_trending_views"][0].as_py()
+    (overall,) = run_sql(sample, sql_definition("executive_kpis")).to_pylist()
+    assert found.total_views.sum() == overall["total_trending_views"]
     assert np.allclose(found.dropna().groupby(["region", "week_start"]).view_share_pct.sum(), 100)
     assert found.topic.nunique() > 10

@@ -66,10 +66,11 @@ def test_exact_percentiles_with_heavy_ties(wide_spark, draw):
 
 
 def test_versions_run_across_days_and_gaps(wide_spark, draw):
-    sightings = [(january(1, hour), draw.choice(["a"] * 5 + ["b", None])) for hour in range(0, 900, 7) if hour % 200 < 90]
+    hours = [hour for hour in range(0, 900, 7) if hour % 200 < 90]
+    sightings = [(january(1, hour), draw.choice(["a"] * 5 + ["b", None])) for hour in hours]
     runs = [(value, [at.replace(tzinfo=None) for at, _ in run]) for value, run in groupby(sightings, lambda s: s[1])]
     ends = [times[0] for _, times in runs[1:]] + [None]
-    expected = [("k", n, value, times[0], end, len(times)) for n, ((value, times), end) in enumerate(zip(runs, ends), 1)]
+    expected = [("k", n + 1, value, times[0], ends[n], len(times)) for n, (value, times) in enumerate(runs)]
     table = tuples(wide_spark, [("k", *sighting) for sighting in sightings], "k string, at timestamp, v string")
     assert records(timeline.versions(table, ["k"], "at", "v")) == expected
 

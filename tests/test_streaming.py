@@ -78,7 +78,8 @@ def test_a_late_sighting_joins_two_sessions_across_midnight(lake, tmp_path):
     day_long = [january(1, hour) for hour in range(22, 48)]
     deliveries = [seen(*day_long, january(3, 2), january(3, 3, 31)), seen(january(3, 0, 30))]
     deliver(lake, tmp_path, sightings.stream_chart_sessions, deliveries)
-    stays = [(start.isoformat(), end.isoformat(), count) for _, _, start, end, count, _ in records(lake.keyed(sightings.CHART_SESSIONS).read())]
+    stored = lake.keyed(sightings.CHART_SESSIONS).read().select("session_start", "session_end", "sightings")
+    stays = [(start.isoformat(), end.isoformat(), count) for start, end, count in records(stored)]
     assert stays == [
         ("2024-01-01T22:00:00", "2024-01-03T02:00:00", 28),
         ("2024-01-03T03:31:00", "2024-01-03T03:31:00", 1),

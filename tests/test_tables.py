@@ -22,6 +22,10 @@ def notes(spark, *rows: tuple[str, int, str | None]):
     return tuples(spark, dated, "key string, day date, note string")
 
 
+def failing(rows):
+    return rows.withColumn("note", F.raise_error("made-up failure").cast("string"))
+
+
 def content(table) -> dict[str, str | None]:
     return {key: note for key, _, note in records(table.read())}
 
@@ -72,7 +76,7 @@ def test_the_next_writer_finishes_an_interrupted_change(table):
 
 def test_a_change_that_fails_while_it_is_computed_leaves_the_table_alone(table):
     with pytest.raises(PySparkException):
-        table.rewrite(table.read().withColumn("note", F.raise_error("made-up failure").cast("string")))
+        table.rewrite(failing(table.read()))
     table.recover()
     assert content(table) == {"a": "old", "b": "old", "c": "old"}
 
@@ -80,7 +84,7 @@ def test_a_change_that_fails_while_it_is_computed_leaves_the_table_alone(table):
 def test_a_half_created_table_counts_as_missing(lake):
     fresh = lake.keyed(TableSpec("test", "flat", NOTES.schema, NOTES.keys))
     with pytest.raises(PySparkException):
-        fresh.replace(notes(lake.spark, ("a", 1, "x")).withColumn("note", F.raise_error("made-up failure").cast("string")))
+        fresh.replace(failing(notes(lake.spark, ("a", 1, "x"))))
     assert not fresh.exists()
     fresh.upsert(notes(lake.spark, ("b", 1, "new")))
     assert content(fresh) == {"b": "new"}
@@ -93,7 +97,8 @@ def test_replacing_drops_the_days_that_have_no_new_rows(table):
 
 def test_registering_again_shows_new_partitions(lake):
     for day in (1, 2):
-        lake.raw_statistics.append(frame(lake.spark, [raw_row("a", january(day)), raw_row("b", january(day), _ingestion_timestamp="?")]))
+        rows = [raw_row("a", january(day)), raw_row("b", january(day), _ingestion_timestamp="?")]
+        lake.raw_statistics.append(frame(lake.spark, rows))
         catalog.register_tables(lake.root, lake.layered())
         counts = {row.table_name: row.row_count for row in catalog.table_row_counts(lake.layered()).collect()}
         assert counts.pop("raw_statistics") == 2 * day

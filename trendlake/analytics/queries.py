@@ -1,4 +1,4 @@
-"""Named analytical queries. Each takes a session and a folder of input tables."""
+"""Named analytical queries. Each takes a session and a lakehouse or a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import TableSpec
 from trendlake.warehouse import curation, marts
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse.access import open_tables
 
 CATEGORY_NAME_HISTORY = TableSpec(
     "curated",
@@ -19,121 +19,121 @@ CATEGORY_NAME_HISTORY = TableSpec(
 
 def chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each video's chart positions from the order of the API's responses."""
-    return charts.chart_positions(DerivedTables(spark, data_dir).trending_pulls())
+    return charts.chart_positions(open_tables(spark, data_dir).trending_pulls())
 
 
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each video's unbroken runs of days on a region's chart, and its comebacks."""
-    return charts.trending_streaks(DerivedTables(spark, data_dir).fact("views"))
+    return charts.trending_streaks(open_tables(spark, data_dir).fact("views"))
 
 
 def daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each region's ten most viewed videos of every day, with their movement."""
-    return charts.daily_top_videos(DerivedTables(spark, data_dir).shared_fact("views", "title"))
+    return charts.daily_top_videos(open_tables(spark, data_dir).shared_fact("views", "title"))
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each region's chart changes from one day to the next."""
-    return charts.chart_turnover(DerivedTables(spark, data_dir).fact())
+    return charts.chart_turnover(open_tables(spark, data_dir).fact())
 
 
 def trending_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each week's new chart entries to see how long they last."""
-    return charts.trending_retention(DerivedTables(spark, data_dir).fact())
+    return charts.trending_retention(open_tables(spark, data_dir).fact())
 
 
 def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each video's time on the charts in one row."""
-    fact = DerivedTables(spark, data_dir).fact("views", "title", "channel_title", "category_id")
+    fact = open_tables(spark, data_dir).fact("views", "title", "channel_title", "category_id")
     return videos.video_lifecycle(fact)
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how videos were retitled while they trended."""
-    return videos.title_history(curation.snapshots(DerivedTables(spark, data_dir).raw_statistics(), "title"))
+    return videos.title_history(curation.snapshots(open_tables(spark, data_dir).raw_statistics(), "title"))
 
 
 def hourly_view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast each video gains views from one hourly snapshot to the next."""
-    return videos.view_velocity(curation.snapshots(DerivedTables(spark, data_dir).raw_statistics(), "views"))
+    return videos.view_velocity(curation.snapshots(open_tables(spark, data_dir).raw_statistics(), "views"))
 
 
 def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long videos take from publication to the chart, by region and category."""
-    tables = DerivedTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return videos.time_to_trend(tables.fact("category_id", "publish_time"), tables.dimension())
 
 
 def publish_slot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weekdays and hours of publication by how well their videos did."""
-    return videos.publish_slot_performance(DerivedTables(spark, data_dir).fact("views", "publish_time"))
+    return videos.publish_slot_performance(open_tables(spark, data_dir).fact("views", "publish_time"))
 
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rows with suspiciously high engagement for their region and category."""
-    fact = DerivedTables(spark, data_dir).shared_fact("views", "category_id", "engagement_rate")
+    fact = open_tables(spark, data_dir).shared_fact("views", "category_id", "engagement_rate")
     return videos.engagement_outliers(fact)
 
 
 def region_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which regions share videos, and which of them leads."""
-    return regions.region_overlap(DerivedTables(spark, data_dir).fact())
+    return regions.region_overlap(open_tables(spark, data_dir).fact())
 
 
 def rolling_region_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each region's views, reach and engagement over seven days."""
-    fact = DerivedTables(spark, data_dir).shared_fact("views", "channel_title", "likes", "comment_count")
+    fact = open_tables(spark, data_dir).shared_fact("views", "channel_title", "likes", "comment_count")
     return regions.rolling_trends(fact)
 
 
 def channel_net_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank channels worldwide, counting each video's views only once."""
-    return channels.net_views(DerivedTables(spark, data_dir).fact("views", "channel_title"))
+    return channels.net_views(open_tables(spark, data_dir).fact("views", "channel_title"))
 
 
 def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far a few channels dominate each region."""
-    fact = DerivedTables(spark, data_dir).fact("views", "channel_title")
+    fact = open_tables(spark, data_dir).fact("views", "channel_title")
     return channels.concentration(marts.channel_views(fact))
 
 
 def channel_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reunite the titles of renamed channels under one key."""
-    return channels.identities(curation.valid_rows(DerivedTables(spark, data_dir).raw_statistics()))
+    return channels.identities(curation.valid_rows(open_tables(spark, data_dir).raw_statistics()))
 
 
 def category_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every name that a category has had, with its period, and return the table."""
     history = Lakehouse.temporary(spark).table(CATEGORY_NAME_HISTORY)
-    history.replace(categories.name_history(DerivedTables(spark, data_dir).raw_categories()))
+    history.replace(categories.name_history(open_tables(spark, data_dir).raw_categories()))
     return history.read()
 
 
 def category_views_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report views under the category names of their time instead of today's."""
-    tables = DerivedTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     fact = tables.fact(curation.INGESTED, "views", "category_id")
     return categories.views_as_of(fact, categories.name_history(tables.raw_categories()))
 
 
 def category_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categories win and lose view share from week to week."""
-    return categories.share_shifts(DerivedTables(spark, data_dir).category_mart())
+    return categories.share_shifts(open_tables(spark, data_dir).category_mart())
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each region's 20 most carried tags."""
-    return tags.top_tags(DerivedTables(spark, data_dir).fact("views", *TAG_INPUTS))
+    return tags.top_tags(open_tables(spark, data_dir).fact("views", *TAG_INPUTS))
 
 
 def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's ten fastest growing tags."""
-    return tags.rising_tags(DerivedTables(spark, data_dir).fact(*TAG_INPUTS))
+    return tags.rising_tags(open_tables(spark, data_dir).fact(*TAG_INPUTS))
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tags that are used together, and how much more often than by chance."""
-    return tags.tag_pairs(DerivedTables(spark, data_dir).fact(*TAG_INPUTS))
+    return tags.tag_pairs(open_tables(spark, data_dir).fact(*TAG_INPUTS))
 
 
 def tag_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,19 +148,19 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the videos that share at least half of their tags."""
-    return tags.related_videos(DerivedTables(spark, data_dir).fact(*TAG_INPUTS))
+    return tags.related_videos(open_tables(spark, data_dir).fact(*TAG_INPUTS))
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct videos and channels by region and week, with subtotals that do not double count."""
-    return sketches.distinct_reach(DerivedTables(spark, data_dir).fact("channel_title"))
+    return sketches.distinct_reach(open_tables(spark, data_dir).fact("channel_title"))
 
 
 def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 90th and 99th percentile of views per region and category."""
-    return sketches.view_percentiles(DerivedTables(spark, data_dir).fact("views", "category_id"))
+    return sketches.view_percentiles(open_tables(spark, data_dir).fact("views", "category_id"))
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the counts of the most frequent tags without counting the long tail."""
-    return sketches.frequent_tags(DerivedTables(spark, data_dir).fact(*TAG_INPUTS))
+    return sketches.frequent_tags(open_tables(spark, data_dir).fact(*TAG_INPUTS))

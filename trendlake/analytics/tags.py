@@ -24,30 +24,29 @@ def row_tags() -> Column:
     return tag_set(F.col("source"), F.col("tags"))
 
 
+def _tag_totals(fact: DataFrame, group: str, *amounts: str) -> DataFrame:
+    """Per ``group`` and tag: distinct ``videos``, ``video_days`` and summed ``amounts``; no tags are a null tag.
+
+    A video's few rows in a group are brought together first. Its tag text, which seldom changes, is then
+    parsed once, and its tags are made distinct without being shuffled one by one.
+    """
+    sums = [F.sum(name).alias(name) for name in ("video_days", *amounts)]
+    rows = fact.repartition(group, "video_id").withColumn("video_days", F.lit(1))
+    texts = rows.groupBy(group, "video_id", *TAG_INPUTS).agg(*sums)
+    uses = texts.withColumn("tag", F.explode_outer(row_tags())).groupBy(group, "video_id", "tag").agg(*sums)
+    return uses.groupBy(group, "tag").agg(F.count("*").alias("videos"), *sums)
+
+
 def top_tags(fact: DataFrame, count: int = 20) -> DataFrame:
     """The tags that the most videos carry in each region."""
-    totals = (
-        fact.select("region", "video_id", "views", F.explode(row_tags()).alias("tag"))
-        .groupBy("region", "tag")
-        .agg(
-            F.count_distinct("video_id").alias("videos"),
-            F.count("*").alias("video_days"),
-            F.sum("views").alias("total_views"),
-        )
-    )
+    totals = _tag_totals(fact.withColumnRenamed("views", "total_views"), "region", "total_views").dropna()
     leaders = top_per_group(totals, ["region"], [F.desc("videos"), F.asc("tag")], "tag_rank", count)
     return leaders.select("region", "tag_rank", "tag", "videos", "video_days", "total_views")
 
 
 def rising_tags(fact: DataFrame, count: int = 10) -> DataFrame:
     """The tags that gained the most videos in each week whose previous week has any data."""
-    # Rows without tags stay in as a null tag, so that a week with only such rows still counts as present.
-    uses = fact.select(week_start(F.col(DAY)), "video_id", F.explode_outer(row_tags()))
-    weekly = cut_lineage(
-        uses.toDF("week_start", "video_id", "tag")
-        .groupBy("week_start", "tag")
-        .agg(F.count_distinct("video_id").alias("videos"))
-    )
+    weekly = cut_lineage(_tag_totals(fact.withColumn("week_start", week_start(F.col(DAY))), "week_start"))
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     gains = (
         weekly.where(F.col("tag").isNotNull())

@@ -102,6 +102,13 @@ def run_rebuild(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def run_update(spark: SparkSession, options: Namespace) -> bool:
+    """Apply the rows loaded since a given time, recomputing only the mart rows that they affect."""
+    lake = Lakehouse(spark, options.lake)
+    maintenance.apply_new_rows(lake, lake.raw_logs().loaded_since(options.since).statistics)
+    return True
+
+
 def run_backfill(spark: SparkSession, options: Namespace) -> bool:
     """Put the late rows that merges passed over into the fact."""
     lake = Lakehouse(spark, options.lake)
@@ -150,7 +157,7 @@ def run_stream(spark: SparkSession, options: Namespace) -> bool:
 
 
 def run_query(spark: SparkSession, options: Namespace) -> bool:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables; those that only read also take a lakehouse."""
     return _deliver(named_queries()[options.query](spark, options.data), options)
 
 
@@ -170,6 +177,7 @@ _COMMANDS = {
     "import": (run_import, "--data --lake"),
     "refresh": (run_refresh, "--lake --now"),
     "rebuild": (run_rebuild, "--lake"),
+    "update": (run_update, "--lake --since"),
     "backfill": (run_backfill, "--lake --output --format --rows"),
     "compact": (run_compact, "--lake --target --output --format --rows"),
     "check": (run_check, "--lake --now --rules --output --format --rows"),
@@ -193,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         "--target": {"required": True, "help": "path of the new table"},
         "--rules": {"help": "Parquet table of rules"},
         "--now": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "the clock"},
+        "--since": {"type": datetime.fromisoformat, "required": True, "help": "load time of the oldest new rows"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise catch up and stop"},
         "--regions": {"nargs": "+"},
         "--first-day": {"type": date.fromisoformat},

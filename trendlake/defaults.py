@@ -5,7 +5,7 @@ They are fixed, not taken from the wall clock, so that a query gives the same an
 
 from datetime import date, datetime, timezone
 
-# When staged files are loaded, and the moment at which freshness is judged.
+# When staged files are loaded, and the moment at which freshness is measured.
 LOAD_TIME = datetime(2024, 2, 19, tzinfo=timezone.utc)
 AS_OF = datetime(2024, 2, 12, tzinfo=timezone.utc)
 

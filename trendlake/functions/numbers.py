@@ -12,19 +12,21 @@ _LONG_DIGITS = 19
 def coerce_count(text: Column) -> Column:
     """The value of numeric text such as ``12``, ``7.0`` or ``12e3``, if it is whole and fits 64 bits.
 
-    The point is moved in the text because a cast through double or decimal would round: it would
-    accept long fractions, change large counters and raise on extreme exponents.
+    The rare notations are handled inside a lambda. Written out, they would make the generated code of a
+    few counters too long for the JVM to compile.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, part) for part in (1, 2, 3, 4))
+    decimals = F.regexp_extract_all(text, F.lit(_DECIMAL), F.lit(0))
+    rewritten = F.get(F.transform(decimals, _as_integer_text), 0)
+    return F.when(text.rlike(_INTEGER), text).otherwise(rewritten).try_cast("long")
+
+
+def _as_integer_text(decimal: Column) -> Column:
+    """Move the point in the text itself: a cast through double or decimal would round, or raise on overflow."""
+    sign, whole, fraction, exponent = (F.regexp_extract(decimal, _DECIMAL, part) for part in (1, 2, 3, 4))
     digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
     zeros = F.coalesce(exponent.try_cast("double"), F.lit(0.0)) + F.length(whole) - F.length(digits)
-    return (
-        F.when(text.rlike(_INTEGER), text)
-        .when(~text.rlike(_DECIMAL), F.lit(None))
-        .when(digits == "", F.lit("0"))
-        .when(zeros.between(0, _LONG_DIGITS), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
-        .try_cast("long")
-    )
+    padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(digits == "", "0").when(zeros.between(0, _LONG_DIGITS), padded)
 
 
 def count_or_zero(count: Column) -> Column:

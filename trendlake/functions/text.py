@@ -22,7 +22,8 @@ def strip(text: Column) -> Column:
 
 def normalize_region(region: Column) -> Column:
     """A region code as the fact spells it: stripped and in lower case, never null."""
-    return F.coalesce(F.lower(strip(region)), F.lit(UNKNOWN_REGION))
+    already_clean = F.when(region.rlike(r"\A[a-z]*+\z"), region)
+    return F.coalesce(already_clean, F.lower(strip(region)), F.lit(UNKNOWN_REGION))
 
 
 def decode_path(path: Column) -> Column:
@@ -48,12 +49,14 @@ def join_tags(tags: Column) -> Column:
 
 def tag_set(source: Column, tags: Column) -> Column:
     """The distinct lower-case tags of a row, from ``a,b`` (API) or ``"a"|"b"`` (history) notation."""
-    text = F.lower(strip(F.replace(F.coalesce(tags, F.lit("")), F.lit('"'))))
-    padding = r"\p{IsWhite_Space}*+"
-    at_bars = F.split(text, f"{padding}[|]{padding}")
-    at_commas = F.split(text, f"{padding},{padding}")
-    pieces = F.when(source == HISTORY_SOURCE, at_bars).otherwise(at_commas)
-    return F.array_except(pieces, F.array(F.lit(""), F.lit(NO_TAGS)))
+    text = F.lower(F.replace(F.coalesce(tags, F.lit("")), F.lit('"')))
+
+    def stripped_pieces(separator: str) -> Column:
+        edge = rf"[^{separator}\p{{IsWhite_Space}}]"
+        return F.regexp_extract_all(text, F.lit(f"{edge}(?:[^{separator}]*{edge})?"), F.lit(0))
+
+    pieces = F.when(source == HISTORY_SOURCE, stripped_pieces("|")).otherwise(stripped_pieces(","))
+    return F.array_except(pieces, F.array(F.lit(NO_TAGS)))
 
 
 def words(text: Column) -> Column:

@@ -57,7 +57,7 @@ def is_kind(kind: tuple[str, str]) -> Column:
 
 
 def parse_files(files: DataFrame, loaded_at: Column) -> DataFrame:
-    """Judge and parse each file (``dataset``, ``path``, ``content``) without a shuffle.
+    """Validate and parse each file (``dataset``, ``path``, ``content``) without a shuffle.
 
     One row per file with its ``status``, ``error``, ``rows_loaded`` and, if it loads, its parsed content.
     The verdict is reached within the file's own row, so no row of a broken file can get out.
@@ -191,10 +191,7 @@ def normalize_history_statistics(parsed: DataFrame) -> DataFrame:
 def _record_steps() -> list[dict[str, Column]]:
     return [
         {"fields": csv_exports.split_fields(F.col("record"))},
-        {
-            name: csv_exports.unquote(F.get("fields", F.get("layout", index)))
-            for index, name in enumerate(EXPORT_COLUMNS)
-        },
+        {name: F.get("fields", F.get("layout", index)) for index, name in enumerate(EXPORT_COLUMNS)},
         {
             **{name: coerce_count(F.col(name)) for name in _EXPORT_COUNTERS},
             "category_id": category_key(F.col("category_id")),

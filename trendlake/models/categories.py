@@ -1,4 +1,4 @@
-"""A video's category, judged by its title, tags and description."""
+"""A video's category, told from its title, tags and description."""
 
 from datetime import date
 

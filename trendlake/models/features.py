@@ -12,6 +12,7 @@ from trendlake.functions.numbers import clamp
 from trendlake.functions.text import words
 from trendlake.functions.times import SECONDS_PER_DAY, instant
 from trendlake.schemas import API_SOURCE, DAY
+from trendlake.sources.scratch import cut_lineage
 from trendlake.warehouse.curation import INGESTED
 
 # The columns of the fact that a video's text, and its standing on a day, are read from.
@@ -52,8 +53,8 @@ def with_probability(training: DataFrame, scored: DataFrame, outcome: str, penal
 
     Training rows that show only one outcome teach nothing, and leave the chances even.
     """
-    if training.select(outcome).distinct().count() < 2:
+    labelled = cut_lineage(training.select("features", F.col(outcome).cast("double").alias("label")))
+    if labelled.select("label").distinct().count() < 2:
         return scored.withColumn("probability", F.lit(0.5))
-    labelled = training.select("features", F.col(outcome).cast("double").alias("label"))
     model = LogisticRegression(regParam=penalty, tol=1e-3).fit(labelled)
     return model.transform(scored).withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -1,4 +1,4 @@
-"""Named queries that train a model and apply it. Each takes a session and a folder of input tables."""
+"""Named queries that train a model and apply it. Each takes a session and a lakehouse or a folder of input tables."""
 
 from datetime import date
 
@@ -8,36 +8,36 @@ from trendlake.defaults import FIRST_SCORED_DAY
 from trendlake.models import categories, next_day, segments, spread, topics
 from trendlake.models.features import STANDING_INPUTS, TEXT_INPUTS
 from trendlake.warehouse import marts
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse.access import open_tables
 
 
 def predict_video_category(spark: SparkSession, data_dir: str, scored_from: date = FIRST_SCORED_DAY) -> DataFrame:
     """Guess the category of new videos from their text, to fill in or question the one that they state."""
-    return categories.predict_category(DerivedTables(spark, data_dir).fact("category_id", *TEXT_INPUTS), scored_from)
+    return categories.predict_category(open_tables(spark, data_dir).fact("category_id", *TEXT_INPUTS), scored_from)
 
 
 def predict_chart_survival(spark: SparkSession, data_dir: str, scored_from: date = FIRST_SCORED_DAY) -> DataFrame:
     """Estimate each video's chance of still being on its region's chart the next day."""
-    return next_day.predict_survival(DerivedTables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
+    return next_day.predict_survival(open_tables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
 
 
 def forecast_video_views(spark: SparkSession, data_dir: str, scored_from: date = FIRST_SCORED_DAY) -> DataFrame:
     """Forecast each video's view count for the next day, beside the count that it then had."""
-    return next_day.forecast_views(DerivedTables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
+    return next_day.forecast_views(open_tables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
 
 
 def predict_region_spread(spark: SparkSession, data_dir: str, scored_from: date = FIRST_SCORED_DAY) -> DataFrame:
     """Estimate a new video's chance of reaching each other region within three days."""
-    return spread.predict_spread(DerivedTables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
+    return spread.predict_spread(open_tables(spark, data_dir).fact(*STANDING_INPUTS), scored_from)
 
 
 def segment_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the channels into five segments by size, output and engagement."""
-    fact = DerivedTables(spark, data_dir).fact("views", "channel_title", "engagement_rate")
+    fact = open_tables(spark, data_dir).fact("views", "channel_title", "engagement_rate")
     return segments.segment_channels(marts.channel_totals(fact))
 
 
 def discover_video_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find topics in the videos' text, and follow each topic's share of views by region and week."""
-    tables = DerivedTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return topics.topic_shares(tables.fact("views"), topics.video_topics(tables.fact(*TEXT_INPUTS)))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.numbers import clamp
 from trendlake.models import features
+from trendlake.operators.ranking import with_rank
 from trendlake.schemas import DAY
-from trendlake.sources.scratch import cut_lineage
+from trendlake.sources.scratch import cut_lineage, materialize
 
 HORIZON_DAYS = 3
-# Every video is set beside every region, which is only sensible for a list of countries.
-MAX_REGIONS = 1_000
 _ROUTE_FEATURES = 1 << 12
 
 
@@ -25,16 +24,16 @@ def predict_spread(fact: DataFrame, first_scored_day: date, horizon_days: int =
     """
     videos = cut_lineage(_launches(fact))
     sightings = videos.select(F.explode(F.map_keys("debuts")).alias("region"), "last_day")
-    regions = sightings.groupBy("region").agg(F.max("last_day")).take(MAX_REGIONS + 1)
-    if len(regions) > MAX_REGIONS:
-        raise ValueError(f"the fact has more than {MAX_REGIONS} regions; clean its region codes first")
-    last_day = F.lit(max((day for _, day in regions), default=None)).cast("date")
+    regions = sightings.groupBy("region").agg(F.max("last_day").alias("last_day"))
+    regions = materialize(with_rank(regions, [], ["region"], "region_no"))
+    region_count, last_day = map(F.lit, regions.agg(F.count("*"), F.max("last_day")).first())
 
     target = F.col("region")
     delay = F.datediff(F.try_element_at("debuts", target), "first_day")
     routes = F.transform("origins", lambda origin: F.concat_ws(">", origin, target))
     examples = (
-        videos.withColumn("region", F.explode(F.lit([region for region, _ in regions]).cast("array<string>")))
+        videos.withColumn("region_no", F.explode(F.sequence(F.lit(1), region_count)))
+        .join(regions.select("region_no", "region"), "region_no")
         .where(~F.array_contains("origins", target))
         .withColumns(
             {

@@ -75,7 +75,7 @@ def land_staging(trending_pulls: DataFrame, category_pulls: DataFrame, staging_r
 
 
 def ingest_pulls(trending_pulls: DataFrame, category_pulls: DataFrame, staging_root: str) -> IngestResult:
-    """Land the pulls and judge the run."""
+    """Land the pulls and count how the attempts ended."""
     land_staging(trending_pulls, category_pulls, staging_root)
     attempts = pulls.attempt_outcomes(trending_pulls, category_pulls)
     return IngestResult(*attempts.agg(F.count_if(F.col("outcome") == pulls.SUCCEEDED), F.count("*")).first())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlake.concurrency import run_together
 from trendlake.functions.times import ingestion_instant
+from trendlake.plans import refresh
 from trendlake.schemas import DAY, FACT_KEY, RAW_STATISTICS
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import materialize, materialized
@@ -53,6 +54,8 @@ def apply_new_rows(lake: Lakehouse, new_raw_rows: DataFrame) -> None:
     """
     for table in lake.published():
         table.recover()
+    if not all(mart.exists() for mart in lake.marts()):
+        refresh.rebuild_marts(lake)
     with materialized(curation.curate_statistics(new_raw_rows)) as batch:
         days = lake.fact.days_of(batch)
         if not days:

@@ -28,8 +28,8 @@ from trendlake.warehouse.marts import Marts
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that curation turns down, unchanged and with the ``reason``."""
-    judged = curation.with_parsed_times(raw).select(*raw.columns, curation.rejection_reason().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    classified = curation.with_parsed_times(raw).select(*raw.columns, curation.rejection_reason().alias("reason"))
+    return classified.where(F.col("reason").isNotNull())
 
 
 def row_accounting(raw: DataFrame, rejected: DataFrame) -> DataFrame:

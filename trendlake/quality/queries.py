@@ -1,4 +1,4 @@
-"""Named queries on data quality. Each takes a session and a folder of input tables."""
+"""Named queries on data quality. Each takes a session and a lakehouse or a folder of input tables."""
 
 from datetime import datetime
 
@@ -12,8 +12,8 @@ from trendlake.quality import audits, checks, rules, suite
 from trendlake.schemas import FACT_KEY
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import TableSpec
-from trendlake.warehouse import curation, marts
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse import curation
+from trendlake.warehouse.access import open_tables
 
 REJECTED_ROWS = TableSpec("quarantine", "rows", schemas.extended(schemas.RAW_STATISTICS, reason=schemas.TEXT))
 
@@ -48,31 +48,31 @@ DECLARED_WIDTHS = {
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Check the raw log, the curated tables and the marts against the standard rules."""
-    derived = DerivedTables(spark, data_dir)
-    fact, dimension = derived.shared_fact("title", *marts.MART_INPUTS), derived.dimension()
-    tables = {
-        "raw_statistics": derived.raw_statistics(),
+    tables = open_tables(spark, data_dir)
+    fact, marts = tables.fact_and_marts(ranked=True)
+    by_name = {
+        "raw_statistics": tables.raw_statistics(),
         "curated_statistics": fact,
-        "curated_reference_data": dimension,
-        "trending_analytics": marts.trending_analytics(fact),
-        "category_analytics": marts.category_analytics(fact, dimension),
-        "channel_analytics": marts.rank_in_region(marts.channel_views(fact)),
+        "curated_reference_data": tables.dimension(),
+        "trending_analytics": marts.trending,
+        "category_analytics": marts.category,
+        "channel_analytics": marts.channel,
     }
-    return suite.quality_report(spark, tables, as_of)
+    return suite.quality_report(spark, by_name, as_of)
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the user's own table of rules on the raw logs and the fact."""
-    derived = DerivedTables(spark, data_dir)
-    own_rules = rules.read_rules(derived.quality_rules())
+    tables = open_tables(spark, data_dir)
+    own_rules = rules.read_rules(tables.quality_rules())
     checked = {rule.column_name for rule in own_rules if rule.table_name == "curated_statistics"}
     fact_columns = [name for name in schemas.CURATED_STATISTICS.names if name in checked - set(FACT_KEY)]
-    tables = {
-        "raw_statistics": derived.raw_statistics(),
-        "raw_reference_data": derived.raw_categories(),
-        "curated_statistics": derived.fact(*fact_columns),
+    by_name = {
+        "raw_statistics": tables.raw_statistics(),
+        "raw_reference_data": tables.raw_categories(),
+        "curated_statistics": tables.fact(*fact_columns),
     }
-    return rules.evaluate_rules(spark, tables, own_rules).select("rule_name", "status", "observed", "run_passed")
+    return rules.evaluate_rules(spark, by_name, own_rules).select("rule_name", "status", "observed", "run_passed")
 
 
 def check_freshness(
@@ -83,35 +83,35 @@ def check_freshness(
     error_after: float = checks.ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """Tell the age of the newest raw data, per region and overall, so that a stalled region shows."""
-    raw = DerivedTables(spark, data_dir).raw_statistics().withColumn("region", normalize_region(F.col("region")))
+    raw = open_tables(spark, data_dir).raw_statistics().withColumn("region", normalize_region(F.col("region")))
     return checks.check_freshness(raw, "_ingestion_timestamp", as_of, warn_after, error_after, by="region")
 
 
 def check_null_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the missing values in each source's payload columns."""
-    raw = DerivedTables(spark, data_dir).raw_statistics()
+    raw = open_tables(spark, data_dir).raw_statistics()
     return checks.check_null_percentage(raw, raw.drop(*LINEAGE_COLUMNS).columns, by=["source"])
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the implausible counters and ratios in the fact."""
-    return checks.check_value_range(DerivedTables(spark, data_dir).fact(*FACT_BOUNDS), FACT_BOUNDS, FACT_KEY)
+    return checks.check_value_range(open_tables(spark, data_dir).fact(*FACT_BOUNDS), FACT_BOUNDS, FACT_KEY)
 
 
 def check_daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every region and day whether the fact is complete, thin or missing."""
-    return audits.daily_row_counts(DerivedTables(spark, data_dir).fact())
+    return audits.daily_row_counts(open_tables(spark, data_dir).fact())
 
 
 def check_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find raw text that would not fit the columns of a SQL consumer."""
-    raw = DerivedTables(spark, data_dir).raw_statistics()
+    raw = open_tables(spark, data_dir).raw_statistics()
     return checks.check_column_widths(raw, DECLARED_WIDTHS, origin="_source_file")
 
 
 def curation_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that curation rejects, and account for every raw row by its fate."""
-    raw = DerivedTables(spark, data_dir).raw_statistics()
+    raw = open_tables(spark, data_dir).raw_statistics()
     quarantine = Lakehouse.temporary(spark).table(REJECTED_ROWS)
     quarantine.replace(audits.rejected_rows(raw))
     return audits.row_accounting(raw, quarantine.read())
@@ -119,37 +119,35 @@ def curation_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain what lies behind the category ``Unknown``."""
-    derived = DerivedTables(spark, data_dir)
-    return audits.unmatched_categories(derived.fact("views", "category_id"), derived.dimension())
+    tables = open_tables(spark, data_dir)
+    return audits.unmatched_categories(tables.fact("views", "category_id"), tables.dimension())
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove per region that the views in the three marts add up to those in the fact."""
-    derived = DerivedTables(spark, data_dir)
-    fact = derived.shared_fact(*marts.MART_INPUTS)
-    return audits.reconcile_marts(fact, marts.unranked_marts(fact, derived.dimension()))
+    return audits.reconcile_marts(*open_tables(spark, data_dir).fact_and_marts())
 
 
 def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours for which a region's pull never reached the raw log."""
-    return audits.ingestion_gaps(DerivedTables(spark, data_dir).raw_statistics())
+    return audits.ingestion_gaps(open_tables(spark, data_dir).raw_statistics())
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each region's pulls reach the raw log."""
-    return audits.arrival_delays(DerivedTables(spark, data_dir).raw_statistics())
+    return audits.arrival_delays(open_tables(spark, data_dir).raw_statistics())
 
 
 def counter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the view counters that stand still, fall or vanish, per region and day."""
-    return audits.counter_faults(curation.snapshots(DerivedTables(spark, data_dir).raw_statistics(), "views"))
+    return audits.counter_faults(curation.snapshots(open_tables(spark, data_dir).raw_statistics(), "views"))
 
 
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the history exports against the live pulls where their days overlap."""
-    return audits.compare_sources(DerivedTables(spark, data_dir).raw_statistics())
+    return audits.compare_sources(open_tables(spark, data_dir).raw_statistics())
 
 
 def merge_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day what incremental merging writes, and how many late rows it passes over."""
-    return audits.merge_ledger(DerivedTables(spark, data_dir).raw_statistics())
+    return audits.merge_ledger(open_tables(spark, data_dir).raw_statistics())

@@ -1,15 +1,13 @@
-"""Named report queries, computed straight from a folder of input tables."""
+"""Named report queries. Each takes a session and a lakehouse or a folder of input tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlake.reports import measures, pages
 from trendlake.reports.measures import Slicers
 from trendlake.sources.scratch import cut_lineage
-from trendlake.warehouse import marts
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse.access import open_tables
 from trendlake.warehouse.marts import Marts
 
 DEFAULT_SLICERS = Slicers(("us", "in", "kr", "mx"), date(2024, 1, 15), date(2024, 2, 4))
@@ -17,84 +15,80 @@ DEFAULT_SLICERS = Slicers(("us", "in", "kr", "mx"), date(2024, 1, 15), date(2024
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard: the ten leading channels per region, as far as 50 rows reach."""
-    channels = _channel_engagement(DerivedTables(spark, data_dir))
-    return pages.top_channels(Marts(channel=marts.rank_in_region(channels, top=pages.TOP_CHANNELS_PER_REGION)))
+    leaders = open_tables(spark, data_dir).channel_ranking(top=pages.TOP_CHANNELS_PER_REGION)
+    return pages.top_channels(Marts(channel=leaders))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard: the 20 strongest days that any category has had in any region."""
-    return pages.top_categories(Marts(category=DerivedTables(spark, data_dir).category_mart()))
+    return pages.top_categories(Marts(category=open_tables(spark, data_dir).category_mart()))
 
 
 def trending_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard: the 20 most recent region-days."""
-    trending = DerivedTables(spark, data_dir).trending_mart("total_views", "avg_engagement_rate")
+    trending = open_tables(spark, data_dir).trending_mart("total_views", "avg_engagement_rate")
     return pages.trending_summary(Marts(trending))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive page: all overall measures in one row."""
-    return pages.executive_kpis(DerivedTables(spark, data_dir).unranked_marts())
+    _, marts = open_tables(spark, data_dir).fact_and_marts()
+    return pages.executive_kpis(marts)
 
 
 def region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive page: views, engagement, channels and categories per region."""
-    return pages.region_overview(DerivedTables(spark, data_dir).unranked_marts())
+    _, marts = open_tables(spark, data_dir).fact_and_marts()
+    return pages.region_overview(marts)
 
 
 def daily_views_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive page: worldwide views per day, with growth since the day before."""
-    return pages.daily_views_trend(Marts(DerivedTables(spark, data_dir).trending_mart("total_views")))
+    return pages.daily_views_trend(Marts(open_tables(spark, data_dir).trending_mart("total_views")))
 
 
 def views_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's views per day, with growth since the day before."""
-    trending = DerivedTables(spark, data_dir).trending_mart("total_views")
+    trending = open_tables(spark, data_dir).trending_mart("total_views")
     return measures.views_day_over_day(Marts(trending), ["region"])
 
 
 def region_engagement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the regions by mean engagement, in each week and over all of them."""
-    trending = DerivedTables(spark, data_dir).trending_mart("avg_engagement_rate")
+    trending = open_tables(spark, data_dir).trending_mart("avg_engagement_rate")
     return measures.region_engagement_rank(Marts(trending), ["week"], subtotals=["week"])
 
 
 def kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily measures by region and week, with subtotals and a grand total."""
-    return pages.kpi_matrix(Marts(DerivedTables(spark, data_dir).trending_mart()))
+    return pages.kpi_matrix(Marts(open_tables(spark, data_dir).trending_mart()))
 
 
 def sliced_report_measures(spark: SparkSession, data_dir: str, slicers: Slicers = DEFAULT_SLICERS) -> DataFrame:
     """Growth and engagement rank for the regions and days that ``slicers`` select."""
-    trending = DerivedTables(spark, data_dir).trending_mart("total_views", "avg_engagement_rate")
+    trending = open_tables(spark, data_dir).trending_mart("total_views", "avg_engagement_rate")
     return pages.region_day_comparison(Marts(cut_lineage(trending)), slicers)
 
 
 def category_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category page: views, videos and mean share of each category, per region and overall."""
-    return pages.category_share_report(Marts(category=DerivedTables(spark, data_dir).category_mart()))
+    return pages.category_share_report(Marts(category=open_tables(spark, data_dir).category_mart()))
 
 
 def top_performing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category page: the most viewed category, per region and overall."""
-    category = DerivedTables(spark, data_dir).category_mart()
+    category = open_tables(spark, data_dir).category_mart()
     return measures.top_performing_category(Marts(category=category), ["region"], subtotals=["region"])
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str, region: str | None = "us") -> DataFrame:
     """Creator page: the full ranking of one region's channels, or with ``None`` of every region's."""
-    where = Slicers(None if region is None else [region])
-    channels = where.apply(_channel_engagement(DerivedTables(spark, data_dir)))
-    return pages.channel_leaderboard(Marts(channel=marts.rank_in_region(channels)))
+    regions = None if region is None else [region]
+    channels = open_tables(spark, data_dir).channel_ranking(regions)
+    return pages.channel_leaderboard(Marts(channel=channels), Slicers(regions))
 
 
 def top_channel_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creator page: each region's number one channel, and what the card shows without a slicer."""
-    channels = marts.channel_views(DerivedTables(spark, data_dir).fact("views", "channel_title"))
-    leaders = Marts(channel=marts.rank_in_region(channels, top=1))
-    return measures.top_channel_in_region(leaders, ["region"], subtotals=["region"])
-
-
-def _channel_engagement(tables: DerivedTables) -> DataFrame:
-    fact = tables.fact("views", "channel_title", "engagement_rate")
-    return marts.channel_views(fact, F.avg("engagement_rate").alias("avg_engagement_rate"))
+    leaders = open_tables(spark, data_dir).channel_ranking(top=1)
+    return measures.top_channel_in_region(Marts(channel=leaders), ["region"], subtotals=["region"])

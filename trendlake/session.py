@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key over several tasks even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint's files once no DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has several hundred generated classes; keeping them lets later steps reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of wide plans.

@@ -26,7 +26,7 @@ def decode_text(content: Column) -> Column:
 def header_names(text: Column) -> Column:
     """The column names in a file's first record; null if it has none."""
     header = F.regexp_extract(text, rf"\A{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+){_END}", 1)
-    return F.when(header != "", F.transform(split_fields(header), unquote))
+    return F.when(header != "", split_fields(header))
 
 
 def split_records(text: Column, header: Column) -> Column:
@@ -55,12 +55,11 @@ def column_positions(header: Column, names: Sequence[str]) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), F.lit(1))
+    """A record's values; an empty field is null, quoted or not."""
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """A field's value; null if it is empty."""
+def _unquote(field: Column) -> Column:
     unwrapped = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
     return (
         F.when(field.isin("", '""'), F.lit(None))

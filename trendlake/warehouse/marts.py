@@ -132,8 +132,3 @@ def rank_in_region(channels: DataFrame, top: int | None = None) -> DataFrame:
 def channel_analytics(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per channel and region, over all days: totals, the list of categories and the rank by views."""
     return rank_in_region(channel_profiles(fact, dimension)).select(*schemas.CHANNEL_ANALYTICS.names)
-
-
-def unranked_marts(fact: DataFrame, dimension: DataFrame) -> Marts:
-    """All three marts, the channel mart with its totals only, for reports that need no ranks."""
-    return Marts(trending_analytics(fact), category_analytics(fact, dimension), channel_totals(fact))

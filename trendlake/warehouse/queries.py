@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import refresh
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.warehouse.derived import DerivedTables
+from trendlake.warehouse.access import DerivedTables
 from trendlake.warehouse.marts import MART_INPUTS
 
 
