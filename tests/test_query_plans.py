@@ -70,8 +70,9 @@ def test_files_are_parsed_once_in_the_jvm_without_a_shuffle(spark, data_root):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_a_merge_opens_only_the_raw_partitions_from_its_mark_on(lake):
+def test_a_merge_opens_only_the_partitions_that_it_needs(lake):
     lake.raw_statistics.append(frame(lake.spark, [raw_row("a", january(day, 12)) for day in range(1, 6)]))
     refresh.merge_fact(lake)
     recent = lake.raw_statistics.read_since(utc_date(refresh.stored_mark(lake)))
     assert re.search(r"PartitionFilters: \[.*ingestion_date#\d+ >= 2024-01-05", final_plan(recent))
+    assert re.search(r"PartitionFilters: \[.*2024-01-02", final_plan(lake.fact.read(["2024-01-02", "2024-01-04"])))

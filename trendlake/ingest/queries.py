@@ -90,6 +90,6 @@ def append_raw_tables(spark: SparkSession, data_dir: str, load_time: datetime =
 
 
 def _raw_rows(staged: DataFrame, normalize: Callable[[DataFrame], DataFrame], load_time: datetime) -> DataFrame:
-    parsed = materialize(files.parse_files(staged, instant_literal(load_time)))
+    parsed = materialize(files.parse_files(staged, instant_literal(load_time)), large_rows=True)
     Lakehouse.temporary(staged.sparkSession).quarantined_files.append(files.quarantine_files(parsed))
     return normalize(parsed).drop("loaded_at")

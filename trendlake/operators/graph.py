@@ -1,7 +1,6 @@
 """Algorithms on undirected graphs, given as one row per edge with the ends ``a`` and ``b``."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ EDGES_PER_SHARD = 100_000
 _STATE_ROW_BYTES = 64
 _ITERATIONS_PER_CHECKPOINT = 5
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that has an edge to another node to a ``component``, named by one of its members.
@@ -94,29 +95,12 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*arcs)), "weight")
 
 
-def _pass_messages(
-    arcs: DataFrame, state: DataFrame, receive: Callable[[DataFrame], DataFrame], iterations: int
-) -> DataFrame:
+def _pass_messages(arcs: DataFrame, state: DataFrame, receive: Step, iterations: int) -> DataFrame:
     """Repeatedly join each node's state (with its ``degree``) to its arcs and ``receive`` the next state."""
-    if _fits_broadcast(state):
-        held = nullcontext(arcs)
-
-        def send(current: DataFrame) -> DataFrame:
-            return arcs.join(F.broadcast(current), "node")
-
-    else:
-        shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
-        sharded = arcs.join(state, "node").select(
-            *arcs.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard")
-        )
-        placed = sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")
-        held = cached(placed)
-
-        def send(current: DataFrame) -> DataFrame:
-            copies = current.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
-            return placed.join(copies, ["node", "shard"])
-
-    with held:
+    placed, send = _routed_by_broadcast(arcs) if _fits_broadcast(state) else _routed_by_shuffle(arcs, state)
+    with cached(placed):
+        # The planner sees how a cached table is partitioned only once it has been filled.
+        placed.count()
         for done in range(1, iterations + 1):
             state = receive(send(state))
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
@@ -124,6 +108,21 @@ def _pass_messages(
     return state
 
 
+def _routed_by_broadcast(arcs: DataFrame) -> tuple[DataFrame, Step]:
+    """Keep arcs with their receiver, so that no iteration shuffles. A hub has at most one arc per node."""
+    placed = arcs.repartition(max(arcs.rdd.getNumPartitions(), 1), "neighbour")
+    return placed, lambda state: placed.join(F.broadcast(state), "node")
+
+
+def _routed_by_shuffle(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Step]:
+    """Keep arcs with their sender, a hub's in several shards that each get a copy of its state."""
+    shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
+    sharded = arcs.join(nodes, "node").select(*arcs.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard"))
+    placed = sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    return placed, lambda state: placed.join(state.withColumn("shard", every_shard), ["node", "shard"])
+
+
 def _fits_broadcast(nodes: DataFrame) -> bool:
     """Whether a state with two node names and a few numbers per node is sure to stay under the limit."""
     count, longest = nodes.agg(F.count("*"), F.max(F.octet_length(F.col("node").cast("string")))).first()

@@ -92,7 +92,7 @@ def load_files(lake: Lakehouse, staged: DataFrame, loaded_at: Column, load_id: s
     A table that gets no rows is not touched. Repeating a load under its ``load_id`` adds nothing twice.
     """
     load_id = load_id or uuid.uuid4().hex
-    with materialized(files.parse_files(staged, loaded_at)) as parsed:
+    with materialized(files.parse_files(staged, loaded_at), large_rows=True) as parsed:
         counted = {dataset: Tally(*counts) for dataset, *counts in files.load_summary(parsed).collect()}
         tallies = {dataset: counted.get(dataset, Tally()) for dataset in (STATISTICS, CATEGORIES)}
         outputs = [

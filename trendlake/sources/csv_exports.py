@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted section, a field, the end of a record, and any blank lines.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+# The text inside and outside of quotes, a field, the end of a record, and any blank lines.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 _END = r"(?:\r?\n|\z)"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
 
@@ -60,7 +61,7 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    unwrapped = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    unwrapped = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
     return (
         F.when(field.isin("", '""'), F.lit(None))
         .when(field.startswith('"'), F.replace(unwrapped, F.lit('""'), F.lit('"')))

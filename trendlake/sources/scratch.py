@@ -14,6 +14,9 @@ from trendlake.sources.storage import work_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet buffers a hundred rows or more before it looks at their size: too many if each is a whole file.
+_CHECK_SIZE_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -48,29 +51,29 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, spark: SparkSession, large_rows: bool) -> DataFrame:
+    rows.write.options(**(_CHECK_SIZE_EVERY_ROW if large_rows else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet table.
 
     Use this for the lookup side of a join. Spark then knows its true size and broadcasts it only if it is
     under ``spark.sql.autoBroadcastJoinThreshold``. A larger one is shuffled, and adaptive execution can
     split the join's hot keys, which it cannot do while that side is still an aggregate on the join key.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession, large_rows)
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, spark: SparkSession | None = None, large_rows: bool = False) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that recurring jobs leave nothing behind.
 
     The rows can be read back in another session: that of a stateful stream has adaptive execution off.
     """
     with scratch_folder(rows.sparkSession) as path:
-        yield _written(rows, path, spark or rows.sparkSession)
+        yield _written(rows, path, spark or rows.sparkSession, large_rows)
 
 
 @contextmanager
