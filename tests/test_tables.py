@@ -68,6 +68,8 @@ def test_the_next_writer_finishes_an_interrupted_change(table):
     with pytest.raises(Interrupted):
         HalfWritingTable(table.spark, NOTES, table.path).upsert(notes(table.spark, ("b", 2, "new"), ("d", 3, "new")))
     assert content(table) == {"a": "old", "b": "old", "c": "old", "d": "new"}
+    with pytest.raises(RuntimeError, match="half written"):
+        table.rewrite(table.read())
     # The worst case: the crash came after a day was taken out and before its successor was put in.
     notes(table.spark).drop("day").write.parquet(f"{table.path}/day=2024-01-02", mode="overwrite")
     table.upsert(notes(table.spark, ("e", 4, "new")))

@@ -1,6 +1,7 @@
 """The staging area: one file per API response or history export, written and scanned by the executors."""
 
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,10 @@ from trendlake.sources.storage import Location
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
+FILES_PER_BATCH = 100_000
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = schemas.record(path=schemas.TEXT, size=schemas.LONG)
 
 
@@ -56,26 +61,25 @@ def scan_staging(spark: SparkSession, root: str) -> DataFrame:
     return fetch_files(list_staging(spark, root), root)
 
 
-def watch_staging(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """``scan_staging`` as a stream of newly arrived files. Spark leaves out empty and hidden ones."""
-    streams = []
-    for dataset, folder in STAGING_FOLDERS.items():
+def watch_staging(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``scan_staging`` as a stream of newly arrived files. Spark leaves out empty and hidden ones.
+
+    Spark would start a task for each file of a batch just to look it up, which takes far longer than
+    loading it. Unless the session has its own setting, this limits the session's listings to a task per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+    def watch(dataset: str, folder: str) -> DataFrame:
         location = Location(spark, f"{root}/{folder}")
         location.make_folder()
-        reader = spark.readStream.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length long, content binary"
-        )
         # By default a file is passed over if it was modified a week before the newest one seen.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        below_folder = F.substr(F.col("path"), F.lit(len(location.qualified) + 1))
-        streams.append(
-            reader.load(f"{root}/{folder}").select(
-                F.lit(dataset).alias("dataset"), F.concat(F.lit(folder), below_folder).alias("path"), "content"
-            )
-        )
-    return reduce(DataFrame.unionByName, streams)
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        files = spark.readStream.load(f"{root}/{folder}", "binaryFile", _BINARY_FILE, **options)
+        path = F.concat(F.lit(folder), F.substr(F.col("path"), F.lit(len(location.qualified) + 1)))
+        return files.select(F.lit(dataset).alias("dataset"), path.alias("path"), "content")
+
+    return reduce(DataFrame.unionByName, starmap(watch, STAGING_FOLDERS.items()))
 
 
 def _dataset_of(path: Column) -> Column:

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -191,24 +191,28 @@ class KeyedTable(Table):
         The block gets the staged rows and still sees the old table. ``shrinking`` says that some of the
         days may be left without rows.
         """
+        if self._unfinished_change():
+            raise RuntimeError(f"{self.path} is half written; recover it before computing changes from it")
         with work_folder(self.spark, self._journal, keep_on_error=True) as folder:
             self._clustered(rows if self.spec.day else rows.hint("rebalance")).write.parquet(folder)
             change = StagedChange(folder.rpartition("/")[2], days if self.spec.day and self.exists() else None)
             staged = self._staged_rows(change)
             if shrinking and change.days:
-                change = replace(change, emptied_days=sorted(set(days) - set(self.days_of(staged))))
+                change = StagedChange(change.folder, days, sorted(set(days) - set(self.days_of(staged))))
             yield staged
             with self._announced(json.dumps(asdict(change))):
                 self._publish(staged, change)
 
     def recover(self) -> None:
         """Finish the change that an earlier writer was publishing, if any. Its folder is left in place."""
-        intent = self._intent.read_text()
-        if intent not in ("", self._REPLACING):
-            change = StagedChange(**json.loads(intent))
+        if change := self._unfinished_change():
             self._publish(self._staged_rows(change), change)
             self._intent.write_text("")
 
+    def _unfinished_change(self) -> StagedChange | None:
+        intent = self._intent.read_text()
+        return None if intent in ("", self._REPLACING) else StagedChange(**json.loads(intent))
+
     def _staged_rows(self, change: StagedChange) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(f"{self._journal}/{change.folder}")
 

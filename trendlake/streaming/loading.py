@@ -29,18 +29,14 @@ PULL_OUTCOMES = TableSpec(
 
 
 def stream_to_raw(
-    lake: Lakehouse,
-    staging_root: str,
-    load_time: datetime | None = None,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
+    lake: Lakehouse, staging_root: str, load_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Load each staged file once, as it arrives. A corrected file therefore needs a new name.
 
     Without a ``load_time`` rows carry the time of their batch, which Spark keeps the same on a retry.
     """
     progress = lake.progress_path("staging_to_raw")
-    arrivals = watch_staging(lake.spark, staging_root, files_per_batch).withColumn("loaded_at", _clock(load_time))
+    arrivals = watch_staging(lake.spark, staging_root).withColumn("loaded_at", _clock(load_time))
 
     # Batch numbers start anew with new progress, and must not then take the place of earlier loads.
     series = Location(lake.spark, f"{progress}/series")

@@ -11,15 +11,14 @@ from trendlake.sources.storage import Location
 from trendlake.sources.tables import KeyedTable
 
 
-def watch_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that are, or come to be, anywhere under ``path``."""
+def watch_table(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """The rows of the Parquet files that are, or come to be, anywhere under ``path``.
+
+    A backlog is worked off in batches of limited size, so that a failure costs no more than one of them.
+    """
     Location(spark, path).make_folder()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(schema).parquet(path)
 
 
 def start_batches(

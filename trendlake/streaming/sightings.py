@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.functions.times import hour_number, hour_start, utc_date
 from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.scratch import materialized
+from trendlake.sources.scratch import cached, materialized
 from trendlake.sources.tables import Days, KeyedTable, TableSpec, on_days
 from trendlake.streaming.runner import start_batches
 from trendlake.warehouse.curation import INGESTED, api_rows
@@ -52,7 +52,7 @@ def stream_hourly_totals(lake: Lakehouse, raw: DataFrame, interval: str | None =
     totals, seen = lake.keyed(HOURLY_TOTALS), _sightings_table(lake, HOURLY_TOTALS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        days = _remember(seen, batch)
+        days = _remember(seen, _distinct(batch))
         if days != []:
             totals.recover()
             kept = totals.read().where(~on_days(utc_date(F.col("hour_start")), days))
@@ -71,30 +71,34 @@ def hourly_totals(sightings: DataFrame) -> DataFrame:
 
 
 def stream_chart_sessions(lake: Lakehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each video's uninterrupted stays on a chart in a table. A late sighting can join two stays.
-
-    Only the stays of the batch's videos that end within reach of its earliest sighting can change. They are
-    rebuilt from the remembered sightings, which are read no further back than the oldest of them began.
-    """
+    """Keep each video's uninterrupted stays on a chart in a table. A late sighting can join two stays."""
     sessions, seen = lake.keyed(CHART_SESSIONS), _sightings_table(lake, CHART_SESSIONS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        if _remember(seen, batch) == []:
-            return
-        sessions.recover()
-        horizon = F.timestamp_micros(F.unix_micros(F.min(INGESTED)) - _GAP_MICROS).alias("horizon")
-        with materialized(batch.groupBy(*_ENTRY).agg(horizon), lake.spark) as touched:
+        with cached(_distinct(batch)) as sightings:
+            if _remember(seen, sightings) != []:
+                _rebuild_sessions(sessions, seen, sightings)
+
+    return start_batches(_sightings(raw), apply, lake.progress_path(sessions.spec.name), interval)
 
-            def within_reach(stays: DataFrame) -> DataFrame:
-                return stays.join(touched, _ENTRY).where(F.col("session_end") >= F.col("horizon")).drop("horizon")
 
-            first_day = _earliest_day(touched, "horizon")
-            outdated = within_reach(sessions.read_since(first_day))
-            history = seen.read_since(F.least(first_day, _earliest_day(outdated, "session_start")))
-            with materialized(within_reach(chart_sessions(history.join(touched, _ENTRY, "left_semi")))) as current:
-                sessions.exchange(outdated, current)
+def _rebuild_sessions(sessions: KeyedTable, seen: KeyedTable, new_sightings: DataFrame) -> None:
+    """Rebuild the stays that can have changed: those that end within reach of their video's new sightings.
 
-    return start_batches(_sightings(raw), apply, lake.progress_path(sessions.spec.name), interval)
+    The remembered sightings are read no further back than the oldest of these stays began.
+    """
+    sessions.recover()
+    horizon = F.timestamp_micros(F.unix_micros(F.min(INGESTED)) - _GAP_MICROS).alias("horizon")
+    with materialized(new_sightings.groupBy(*_ENTRY).agg(horizon), sessions.spark) as touched:
+
+        def within_reach(stays: DataFrame) -> DataFrame:
+            return stays.join(touched, _ENTRY).where(F.col("session_end") >= F.col("horizon")).drop("horizon")
+
+        first_day = _earliest_day(touched, "horizon")
+        outdated = within_reach(sessions.read_since(first_day))
+        history = seen.read_since(F.least(first_day, _earliest_day(outdated, "session_start")))
+        with materialized(within_reach(chart_sessions(history.join(touched, _ENTRY, "left_semi")))) as current:
+            sessions.exchange(outdated, current)
 
 
 def chart_sessions(sightings: DataFrame) -> DataFrame:
@@ -176,11 +180,12 @@ def _sightings_table(lake: Lakehouse, result: TableSpec) -> KeyedTable:
     return lake.keyed(TableSpec("state", name, schema, _SIGHTING, "date", lambda: utc_date(F.col(INGESTED))))
 
 
-def _remember(seen: KeyedTable, sightings: DataFrame) -> Days:
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_SIGHTING).agg(F.max("views").alias("views"))
+def _distinct(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SIGHTING).agg(F.max("views").alias("views"))
 
-    return seen.upsert(distinct(sightings), lambda stored, batch: distinct(stored.unionByName(batch)))
+
+def _remember(seen: KeyedTable, sightings: DataFrame) -> Days:
+    return seen.upsert(sightings, lambda stored, batch: _distinct(stored.unionByName(batch)))
 
 
 def _earliest_day(rows: DataFrame, time: str) -> Column:

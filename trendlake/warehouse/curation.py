@@ -139,7 +139,8 @@ def snapshots(raw: DataFrame, *columns: str) -> DataFrame:
 
 def high_water_mark(fact: DataFrame) -> DataFrame:
     """One row with the fact's latest ingestion instant as ``mark``; the epoch if the fact is empty."""
-    return fact.agg(F.coalesce(F.max(ingestion_instant()), instant_literal(EPOCH)).alias("mark"))
+    stamps = fact.select("_ingestion_timestamp").distinct()
+    return stamps.agg(F.coalesce(F.max(ingestion_instant()), instant_literal(EPOCH)).alias("mark"))
 
 
 def incremental_curate(raw: DataFrame, fact: DataFrame) -> DataFrame:
