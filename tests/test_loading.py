@@ -92,7 +92,7 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     if request.param == "sample":
         return str(data_root / "sf0.01")
     documents = {f"region=us/{n}.json": text for n, text in enumerate(SOUND_DOCUMENTS + BROKEN_DOCUMENTS)}
-    odd_names = ["a.JSON", "a.json.gz", "region%3DKR/re+sent%2Ejson", "100%/region=/é [1].json"]
+    odd_names = ["a.JSON", "a.json.gz", "region%3DKR/re+sent%2Ejson", "100%/region=/é [1].json", "_x/.a.json"]
     documents |= dict.fromkeys(odd_names, GOOD_DOCUMENT)
     videos = {f"videos/{n}.json": json.dumps({"items": [part]}).encode() for n, part in enumerate(VIDEO_PARTS)}
     exports = {f"region=DE/export/{n}.csv": text for n, text in enumerate(EXPORTS + random_exports(80))}

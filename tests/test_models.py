@@ -149,7 +149,7 @@ def test_planted_topics_are_recovered(spark):
     fact = curation.fact_columns(frame(spark, rows), *TEXT_INPUTS)
     found = {(video.split()[0], *topic) for video, *topic in records(topics.video_topics(fact, topics=3))}
     assert sorted(topic for _, topic, _ in found) == [topics.NO_TOPIC, 1, 2, 3]
-    assert all(set(terms.replace("#", "").split(", ")) == set(themes.get(theme, [""])) for theme, _, terms in found)
+    assert all(sorted(terms.split(", ")) == sorted(themes.get(theme, [""])) for theme, _, terms in found)
 
 
 @pytest.mark.parametrize("twins", [0, 3])

@@ -92,7 +92,7 @@ def test_files_load_once_and_broken_ones_do_not_stop_the_stream(lake, tmp_path,
     arrivals = [
         {"raw_statistics/a.json": b'{"items": [{"id": "a"}]}', "raw_statistics/empty.json": b""},
         {"raw_statistics/b.csv": b"video_id\nb\nb\n", "raw_statistics/cut.json": b"{"},
-        {"raw_statistics_reference_data/c.json": b'{"items": [{"id": "10"}]}'},
+        {f"raw_statistics_reference_data/{name}.json": b'{"items": [{"id": "10"}]}' for name in ("c", "_d", "_e=1")},
     ]
     for files in arrivals:
         for name, content in files.items():
@@ -100,9 +100,9 @@ def test_files_load_once_and_broken_ones_do_not_stop_the_stream(lake, tmp_path,
             (root / name).write_bytes(content)
         catch_up(partial(loading.stream_to_raw, lake, str(root)))
     for _ in range(2):
-        loading.quarantine_empty_files(lake, str(root))
+        loading.sweep_staging(lake, str(root))
     loaded = records(lake.raw_statistics.read().select("video_id", "_source_file"))
     assert loaded == [("a", "raw_statistics/a.json"), *[("b", "raw_statistics/b.csv")] * 2]
-    assert records(lake.raw_categories.read().select("id")) == [("10",)]
+    assert records(lake.raw_categories.read().select("id")) == [("10",)] * 3
     quarantined = records(lake.quarantined_files.read().select("path"))
     assert quarantined == [("raw_statistics/cut.json",), ("raw_statistics/empty.json",)]

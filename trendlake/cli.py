@@ -25,20 +25,18 @@ from trendlake.streaming import loading, monitoring, sightings, warehouse
 from trendlake.streaming.runner import watch_table
 from trendlake.warehouse.marts import Marts
 
+# The reports, each with the columns that it is sorted by unless it has an order of its own.
 REPORTS = {
-    page.__name__: page
-    for page in (
-        pages.top_channels,
-        pages.top_categories,
-        pages.trending_summary,
-        pages.executive_kpis,
-        pages.region_overview,
-        pages.daily_views_trend,
-        pages.kpi_matrix,
-        pages.region_day_comparison,
-        pages.category_share_report,
-        pages.channel_leaderboard,
-    )
+    "top_channels": (pages.top_channels, []),
+    "top_categories": (pages.top_categories, []),
+    "trending_summary": (pages.trending_summary, []),
+    "executive_kpis": (pages.executive_kpis, []),
+    "region_overview": (pages.region_overview, ["region"]),
+    "daily_views_trend": (pages.daily_views_trend, [schemas.DAY]),
+    "kpi_matrix": (pages.kpi_matrix, ["region", "week"]),
+    "region_day_comparison": (pages.region_day_comparison, ["region", schemas.DAY]),
+    "category_share_report": (pages.category_share_report, ["region", "category_name"]),
+    "channel_leaderboard": (pages.channel_leaderboard, ["region", "rank_in_region"]),
 }
 
 # The jobs that follow a lakehouse's own raw logs, each with the number of logs that it reads.
@@ -79,7 +77,7 @@ def run_watch(spark: SparkSession, options: Namespace) -> bool:
     """Append only the staged files that have not been loaded yet."""
     lake = Lakehouse(spark, options.lake)
     loading.stream_to_raw(lake, options.staging, interval=options.every).awaitTermination()
-    loading.quarantine_empty_files(lake, options.staging)
+    loading.sweep_staging(lake, options.staging)
     return True
 
 
@@ -136,8 +134,9 @@ def run_check(spark: SparkSession, options: Namespace) -> bool:
 def run_report(spark: SparkSession, options: Namespace) -> bool:
     """Evaluate a report on the stored marts."""
     marts = Marts(*(mart.read() for mart in Lakehouse(spark, options.lake).marts()))
-    slicers = Slicers(options.regions, options.first_day, options.last_day)
-    return _deliver(REPORTS[options.report](marts, slicers), options)
+    page, order = REPORTS[options.report]
+    rows = page(marts, Slicers(options.regions, options.first_day, options.last_day))
+    return _deliver(rows.orderBy(*order) if order else rows, options)
 
 
 def run_sql(spark: SparkSession, options: Namespace) -> bool:

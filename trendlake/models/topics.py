@@ -1,5 +1,8 @@
 """Topics found in the videos' text, and their share of views over time."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
@@ -42,16 +45,19 @@ def video_topics(fact: DataFrame, topics: int = 24) -> DataFrame:
         return texts.select("video_id", *unplaced)
     weighted = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(has_terms))
     model = KMeans(k=topics, distanceMeasure="cosine", tol=0.002, seed=0).fit(weighted)
-    names = [
-        ", ".join(vocabulary[term] for term in (-centre).argsort()[:_NAMING_TERMS] if centre[term] > 0)
-        for centre in model.clusterCenters()
-    ]
+    names = [_describe(centre, vocabulary) for centre in model.clusterCenters()]
     placed = model.transform(weighted).select(
         "video_id", (F.col("prediction") + 1).alias("topic"), F.get(F.lit(names), "prediction").alias("top_terms")
     )
     return placed.unionByName(counts.where(~has_terms).select("video_id", *unplaced))
 
 
+def _describe(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
+    """A topic's heaviest terms; a tag and the word that it consists of are named once."""
+    terms = (vocabulary[term].removeprefix("#") for term in (-centre).argsort() if centre[term] > 0)
+    return ", ".join(list(dict.fromkeys(terms))[:_NAMING_TERMS])
+
+
 def topic_shares(fact: DataFrame, topics: DataFrame) -> DataFrame:
     """Per region, week and topic: its videos, their views, and its percentage of that week's views."""
     entries = fact.groupBy("video_id", "region", week_start(F.col(DAY)).alias("week_start")).agg(

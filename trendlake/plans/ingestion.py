@@ -90,6 +90,7 @@ def load_files(lake: Lakehouse, staged: DataFrame, loaded_at: Column, load_id: s
     """Append the rows of ``staged`` files to the raw logs, and quarantine the files that are broken.
 
     A table that gets no rows is not touched. Repeating a load under its ``load_id`` adds nothing twice.
+    The report on the files is written last, so it lists only finished loads.
     """
     load_id = load_id or uuid.uuid4().hex
     with materialized(files.parse_files(staged, loaded_at), large_rows=True) as parsed:
@@ -99,10 +100,11 @@ def load_files(lake: Lakehouse, staged: DataFrame, loaded_at: Column, load_id: s
             (lake.raw_statistics, files.normalize_statistics, tallies[STATISTICS].rows),
             (lake.raw_categories, files.normalize_categories, tallies[CATEGORIES].rows),
             (lake.quarantined_files, files.quarantine_files, sum(t.failed_files for t in tallies.values())),
-            (lake.loaded_files, files.file_report, len(counted)),
         ]
         appends = [partial(log.append, rows_of(parsed), load_id) for log, rows_of, size in outputs if size]
         run_together(lake.spark, *appends)
+        if counted:
+            lake.loaded_files.append(files.file_report(parsed), load_id)
     return LoadResult(lake, load_id, tallies)
 
 

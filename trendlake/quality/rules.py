@@ -141,7 +141,7 @@ def evaluate_rules(
 
     results = [_errors(spark, broken), *_evaluate_isolated(spark, tables, usable)]
     all_passed = F.bool_and(F.col("status") == PASS).over(Window.partitionBy())
-    return reduce(DataFrame.unionByName, results).coalesce(1).withColumn("run_passed", all_passed)
+    return reduce(DataFrame.unionByName, results).withColumn("run_passed", all_passed)
 
 
 def _evaluate_isolated(

@@ -4,12 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # Results do not depend on these settings, so the library also works on a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Split a hot join key over several tasks even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state never expires here, so it is kept on disk rather than in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     # Let Spark remove a checkpoint's files once no DataFrame refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has several hundred generated classes; keeping them lets later steps reuse compiled code.
@@ -23,6 +27,7 @@ def single_machine_settings(cores: int) -> dict[str, str]:
     """Overrides for running on one machine, where Spark's defaults for a cluster only add overhead."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{cores}g",
         "spark.sql.shuffle.partitions": str(cores),
         # A local disk lists a few thousand folders faster than a job that lists them can be scheduled.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

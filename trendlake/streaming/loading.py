@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.times import instant_literal, utc_date
-from trendlake.ingest import files, pulls
+from trendlake.ingest import pulls
 from trendlake.plans.ingestion import load_files
 from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.scratch import materialized
 from trendlake.sources.staging import fetch_files, list_staging, watch_staging
 from trendlake.sources.storage import Location
 from trendlake.sources.tables import TableSpec
 from trendlake.streaming.runner import start_batches, start_upserts
 
+# The names that Spark's file sources take for metadata or for copies in progress.
+_HIDDEN = r"/[_.]|\._COPYING_(/|\z)"
+
 PULL_OUTCOMES = TableSpec(
     "audit",
     "pull_outcomes",
@@ -50,11 +52,14 @@ def stream_to_raw(
     return start_batches(arrivals, load, progress, interval)
 
 
-def quarantine_empty_files(lake: Lakehouse, staging_root: str, load_time: datetime | None = None) -> None:
-    """Record the staged files of no bytes, which a file stream never delivers. It can be run repeatedly."""
-    empty = fetch_files(list_staging(lake.spark, staging_root).where(F.col("size") == 0), staging_root)
-    with materialized(files.file_verdicts(empty, _clock(load_time))) as verdicts:
-        lake.quarantined_files.append(files.quarantine_files(verdicts), load_id="empty-files")
+def sweep_staging(lake: Lakehouse, staging_root: str, load_time: datetime | None = None) -> None:
+    """Load or quarantine, once each, the files that a file stream never delivers: empty and hidden ones."""
+    passed_over = list_staging(lake.spark, staging_root).where((F.col("size") == 0) | F.col("path").rlike(_HIDDEN))
+    handled = lake.loaded_files.read_with_load_ids()
+    # The count moves on only when a sweep has finished, so an interrupted one is retried under its own id.
+    load_id = f"sweep-{handled.where(F.col('load_id').startswith('sweep-')).count()}"
+    fresh = passed_over.join(handled, "path", "left_anti")
+    load_files(lake, fetch_files(fresh, staging_root), _clock(load_time), load_id)
 
 
 def _clock(load_time: datetime | None) -> Column:

@@ -22,7 +22,7 @@ def stream_staging_to_raw(spark: SparkSession, data_dir: str, load_time: datetim
     for delivery in cut_into_deliveries(InputTables(spark, data_dir).staged_files(), "modified_at"):
         land_files(delivery, staging_root)
         loading.stream_to_raw(lake, staging_root, load_time).awaitTermination()
-    loading.quarantine_empty_files(lake, staging_root, load_time)
+    loading.sweep_staging(lake, staging_root, load_time)
     return lake.raw_statistics.read().drop("loaded_at")
 
 
