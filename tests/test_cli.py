@@ -1,6 +1,8 @@
 """The command line, from pulls to a report."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
@@ -88,3 +90,9 @@ def test_every_query_is_listed_with_a_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_query_guide_is_up_to_date():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    described = dict(re.findall(r"^- `(\w+)`: (.+)$", guide, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in named_queries().items()}

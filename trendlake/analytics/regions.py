@@ -1,12 +1,11 @@
 """Regions over time and in relation to each other."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.numbers import count_or_zero, engagement_rate
 from trendlake.operators.cooccurrence import item_combinations
+from trendlake.operators.unions import stack
 from trendlake.schemas import DAY
 from trendlake.sources.scratch import cut_lineage
 
@@ -52,8 +51,7 @@ def rolling_trends(fact: DataFrame) -> DataFrame:
         F.lit(WINDOW_DAYS).alias("reach"), *(F.sum(name).alias(name) for name in ("views", "likes", "comment_count"))
     )
     channel_days = fact.where(F.col("channel_title").isNotNull()).select("region", "channel_title", DAY).distinct()
-    parts = [daily, _latest_sightings(fact, "video_id"), _latest_sightings(channel_days, "channel_title")]
-    figures = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    figures = stack(daily, _latest_sightings(fact, "video_id"), _latest_sightings(channel_days, "channel_title"))
 
     carried = figures.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
     views, days = F.sum("views"), F.count("views")

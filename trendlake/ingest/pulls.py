@@ -7,6 +7,7 @@ from trendlake.functions.numbers import count_or_zero
 from trendlake.functions.text import normalize_region
 from trendlake.functions.times import ingestion_keys, iso_text
 from trendlake.operators.keyed import latest_per_key
+from trendlake.operators.unions import stack
 from trendlake.schemas import CATEGORIES, STAGING_FOLDERS, STATISTICS
 
 METADATA_SOURCE = "data_api_v3"
@@ -32,10 +33,9 @@ def match_pulls(trending_pulls: DataFrame, category_pulls: DataFrame) -> DataFra
     gist = F.struct(
         "run_ts", normalize_region(F.col("region_code")).alias("region"), "error", _item_count().alias("items")
     )
-    both = trending_pulls.select("pull_id", gist.alias("chart")).unionByName(
-        category_pulls.select("pull_id", gist.alias("names")), allowMissingColumns=True
-    )
-    return both.groupBy("pull_id").agg(F.max("chart").alias("chart"), F.max("names").alias("names"))
+    charts = trending_pulls.select("pull_id", gist.alias("chart"))
+    names = category_pulls.select("pull_id", gist.alias("names"))
+    return stack(charts, names).groupBy("pull_id").agg(F.max("chart").alias("chart"), F.max("names").alias("names"))
 
 
 def attempt_outcomes(trending_pulls: DataFrame, category_pulls: DataFrame) -> DataFrame:

@@ -43,18 +43,24 @@ def log_views() -> Column:
     return F.log1p(F.greatest("views", F.lit(0)))
 
 
+def engagement() -> Column:
+    """The engagement rate in tenths, without its absurd values."""
+    return clamp(F.col("engagement_rate"), 0.0, 0.5) * 10
+
+
 def numeric_vector(values: Sequence[Column]) -> Column:
     """A feature vector in which a missing value is 0."""
     return array_to_vector(F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)))
 
 
-def with_probability(training: DataFrame, scored: DataFrame, outcome: str, penalty: float) -> DataFrame:
+def with_probability(training: DataFrame, scored: DataFrame, outcome: str) -> DataFrame:
     """Learn the boolean ``outcome`` from ``features`` and add its ``probability`` to the ``scored`` rows.
 
-    Training rows that show only one outcome teach nothing, and leave the chances even.
+    Training rows that show only one outcome teach nothing, and leave the chances even. Features
+    should be of about unit scale: standardizing them would free rarely set flags from the penalty.
     """
     labelled = cut_lineage(training.select("features", F.col(outcome).cast("double").alias("label")))
     if labelled.select("label").distinct().count() < 2:
         return scored.withColumn("probability", F.lit(0.5))
-    model = LogisticRegression(regParam=penalty, tol=1e-3).fit(labelled)
+    model = LogisticRegression(regParam=0.0005, standardization=False, tol=1e-3).fit(labelled)
     return model.transform(scored).withColumn("probability", vector_to_array(F.col("probability"))[1])

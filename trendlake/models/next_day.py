@@ -16,13 +16,22 @@ _GROWTH_RANGE = (-0.25, 1.5)
 
 
 def daily_examples(fact: DataFrame) -> DataFrame:
-    """Each fact row with ``features`` from its past in the region, and the following day's ``next_views``.
+    """Each fact row with ``features`` from its video's past, and the following day's ``next_views``.
 
     Views tend to grow as a power of a video's age. The main features are therefore the step in log age up to
     the middle of tomorrow, and that step times the power that the video showed since it was last seen.
+    A video has at most one row per region and day, which bounds the windows.
     """
+    so_far = Window.partitionBy("video_id").orderBy(DAY)
+    worldwide = {
+        "age": features.age_in_days(),
+        "ahead": 1.5 - features.time_of_day(),
+        "days_since_launch": F.datediff(DAY, F.min(DAY).over(so_far)),
+        "regions_today": F.count("*").over(so_far.rangeBetween(Window.currentRow, Window.currentRow)),
+        "peak_log_views": F.max(features.log_views()).over(so_far),
+    }
     in_time = Window.partitionBy("video_id", "region").orderBy(DAY)
-    rows = fact.withColumns({"age": features.age_in_days(), "ahead": 1.5 - features.time_of_day()}).withColumns(
+    rows = fact.withColumns(worldwide).withColumns(
         {
             "days_on_chart": F.row_number().over(in_time),
             "pause": F.datediff(DAY, F.lag(DAY).over(in_time)),
@@ -47,8 +56,11 @@ def daily_examples(fact: DataFrame) -> DataFrame:
         F.col("pause") > 1,
         F.log1p(age),
         age.isNull(),
+        F.log1p("days_since_launch"),
+        F.log("regions_today"),
+        F.col("peak_log_views"),
         features.log_views(),
-        clamp(F.col("engagement_rate"), 0.0, 0.5),
+        features.engagement(),
         F.col("source") == API_SOURCE,
     ]
     return rows.select(*FACT_KEY, "views", "next_views", features.numeric_vector(inputs).alias("features"))
@@ -65,7 +77,7 @@ def predict_survival(fact: DataFrame, first_scored_day: date) -> DataFrame:
     rows = cut_lineage(daily_examples(fact))
     followed = materialize(rows.select("region", F.date_sub(DAY, 1).alias(DAY)).distinct())
     examples = rows.join(followed, ["region", DAY]).withColumn("stays", F.col("next_views").isNotNull())
-    scored = features.with_probability(*_split(examples, first_scored_day), "stays", penalty=0.003)
+    scored = features.with_probability(*_split(examples, first_scored_day), "stays")
     return scored.select(*FACT_KEY, "stays", "probability")
 
 

@@ -6,7 +6,6 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.numbers import clamp
 from trendlake.models import features
 from trendlake.operators.ranking import with_rank
 from trendlake.schemas import DAY
@@ -43,13 +42,12 @@ def predict_spread(fact: DataFrame, first_scored_day: date, horizon_days: int =
         )
     )
     hashed = HashingTF(inputCol="routes", outputCol="route_flags", numFeatures=_ROUTE_FEATURES).transform(examples)
-    inputs = ["route_flags", "log_views", "engagement", "log_age", "log_origins"]
-    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(hashed)
+    examples = VectorAssembler(inputCols=["route_flags", "start"], outputCol="features").transform(hashed)
 
     first_day = F.col("first_day")
     training = examples.where(first_day < first_scored_day - timedelta(days=horizon_days))
     scored = examples.where((first_day >= first_scored_day) & (F.datediff(last_day, first_day) >= horizon_days))
-    chances = features.with_probability(training, scored, "reached", penalty=0.01)
+    chances = features.with_probability(training, scored, "reached")
     return chances.select("video_id", "region", "first_day", "reached", "probability")
 
 
@@ -58,8 +56,8 @@ def _launches(fact: DataFrame) -> DataFrame:
     standing = F.struct(
         (-F.unix_date(DAY)).alias("earliness"),
         features.log_views().alias("log_views"),
-        clamp(F.col("engagement_rate"), 0.0, 0.5).alias("engagement"),
-        F.coalesce(F.log1p(features.age_in_days()), F.lit(0.0)).alias("log_age"),
+        features.engagement().alias("engagement"),
+        F.log1p(features.age_in_days()).alias("log_age"),
     )
     entries = fact.groupBy("video_id", "region").agg(
         F.min(DAY).alias("debut"), F.max(DAY).alias("last_day"), F.max(standing).alias("standing")
@@ -71,5 +69,6 @@ def _launches(fact: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("region", "debut"))).alias("debuts"),
     )
     origins = F.map_keys(F.map_filter("debuts", lambda _, debut: debut == F.col("first_day")))
-    breadth = F.log(F.array_size(origins)).alias("log_origins")
-    return videos.select("*", "standing.*", origins.alias("origins"), breadth).drop("standing", "earliness")
+    views, engagement, age = (F.col("standing")[name] for name in ("log_views", "engagement", "log_age"))
+    start = features.numeric_vector([views, views == 0, engagement, age, F.log(F.array_size(origins))])
+    return videos.withColumns({"origins": origins, "start": start}).drop("standing")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.execution import spread, with_evaluated
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import cut_lineage, materialize
 
 # The sets that share an item, and the rows that share a set, are split into shards of about this size.
 SHARD_ROWS = 2_000
@@ -42,7 +42,7 @@ def _shards(rows: Column) -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``size`` and its ``entries`` (``uses``, ``token``), rarest first.
+    """Each set's ``size`` and its items as numeric ``tokens``, rarest first.
 
     Items of only one set would come first and can match nothing, so they count in the size alone.
     """
@@ -53,24 +53,30 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         .where(F.col("uses") > 1)
         .withColumn("token", F.monotonically_increasing_id())
     )
-    entries = F.sort_array(F.collect_list(F.struct("uses", "token")))
-    return uses.join(vocabulary, "item").groupBy("set", "size").agg(entries.alias("entries"))
+    tokens = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
+    return cut_lineage(uses.join(vocabulary, "item").groupBy("set", "size").agg(tokens.alias("tokens")))
+
+
+def _prefix_postings(ordered: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and leading ``token``, with the tokens ``remaining`` from it on and the token's ``shards``."""
+    postings = (
+        ordered.select("*", F.posexplode("tokens").alias("index", "token"))
+        .withColumn("remaining", F.array_size("tokens") - F.col("index"))
+        .where(F.col("remaining") >= (threshold - _SLACK) * F.col("size"))
+    )
+    crowded = postings.groupBy("token").agg(_shards(F.count("*")).alias("shards")).where(F.col("shards") > 1)
+    return postings.join(materialize(crowded), "token", "left").fillna({"shards": 1})
 
 
 def _match(ordered: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of different sets, each found once: under the rarest item that the two share."""
-    postings = ordered.select(
-        "set", "size", F.col("entries.token").alias("tokens"), F.posexplode("entries").alias("index", "entry")
-    ).select("set", "size", "tokens", "entry.*", (F.array_size("tokens") - F.col("index")).alias("remaining"))
+    postings, shards = _prefix_postings(ordered, threshold), F.col("shards")
     # Two sets are similar if they share at least this fraction of their sizes added together.
     overlap = threshold / (1 + threshold) - _SLACK
-    shards = _shards(F.col("uses"))
     smaller = postings.where(F.col("remaining") >= 2 * overlap * F.col("size")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1))
-    )
-    larger = postings.where(F.col("remaining") >= (threshold - _SLACK) * F.col("size")).withColumn(
-        "shard", F.pmod(F.xxhash64("set"), shards)
+        "shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
+    larger = postings.withColumn("shard", F.pmod(F.xxhash64("set"), shards))
     a, b = (spread(side, "token", "shard") for side in (smaller, larger))
 
     sizes = F.col("a.size") + F.col("b.size")

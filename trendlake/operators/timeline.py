@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.times import utc_date
+from trendlake.operators.unions import stack
 from trendlake.sources.scratch import cut_lineage
 
 
@@ -81,14 +82,8 @@ def as_of_join(events: DataFrame, changes: DataFrame, keys: Sequence[str], time:
     Events that share a key and a day share a task: aggregate them by key and time first.
     """
     attached = [name for name in changes.columns if name not in (*keys, time)]
-    timeline = (
-        events.withColumn("_is_event", F.lit(True))
-        .unionByName(
-            changes.select(*keys, time, F.struct(time, *attached).alias("_change")), allowMissingColumns=True
-        )
-        .withColumn("_day", _day_of(time))
-    )
-    timeline = cut_lineage(timeline)
+    packed = changes.select(*keys, time, F.struct(time, *attached).alias("_change"))
+    timeline = cut_lineage(stack(events.withColumn("_is_event", F.lit(True)), packed).withColumn("_day", _day_of(time)))
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         timeline.groupBy(*keys, "_day")

@@ -1,7 +1,5 @@
 """Audits that explain the numbers: where rows and views go between the raw log and the marts."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from trendlake.functions.times import (
 )
 from trendlake.operators.ranking import exact_percentiles
 from trendlake.operators.timeline import with_neighbours
+from trendlake.operators.unions import stack
 from trendlake.quality.checks import MIN_ROWS, check_row_count
 from trendlake.schemas import API_SOURCE, DAY, FACT_KEY, HISTORY_SOURCE
 from trendlake.sources.scratch import cut_lineage, materialize
@@ -163,7 +162,6 @@ def reconcile_marts(fact: DataFrame, marts: Marts) -> DataFrame:
         ),
         *(mart.select("region", F.col("total_views").alias(f"{name}_views")) for name, mart in marts._asdict().items()),
     ]
-    ledger = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
     amounts = (
         "fact_views",
         "trending_views",
@@ -172,7 +170,7 @@ def reconcile_marts(fact: DataFrame, marts: Marts) -> DataFrame:
         "views_without_category",
         "views_without_channel",
     )
-    totals = ledger.groupBy("region").agg(*(count_or_zero(F.sum(name)).alias(name) for name in amounts))
+    totals = stack(*parts).groupBy("region").agg(*(count_or_zero(F.sum(name)).alias(name) for name in amounts))
     expected = F.col("fact_views")
     return totals.withColumn(
         "balanced",

@@ -7,7 +7,6 @@ several at once with one pass per mart. Means are means of the marts' own means,
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.numbers import count_or_zero, growth
 from trendlake.functions.times import week_label
 from trendlake.operators.subtotals import with_subtotals
+from trendlake.operators.unions import stack
 from trendlake.schemas import DAY
 from trendlake.warehouse.marts import Marts
 
@@ -51,13 +51,17 @@ class Aggregate(NamedTuple):
     sql: str
 
 
+def _unchanged(value: Column) -> Column:
+    return value
+
+
 @dataclass(frozen=True)
 class Measure:
-    """A named formula over one or more aggregates."""
+    """A named formula over one or more aggregates; by default the single aggregate as it is."""
 
     name: str
     inputs: Sequence[Aggregate]
-    formula: Callable[..., Column] = F.coalesce
+    formula: Callable[..., Column] = _unchanged
 
     def __call__(self, marts: Marts, by: Sequence[str] = (), where: Slicers = EVERYTHING) -> DataFrame:
         return evaluate(marts, [self], by, where)
@@ -122,8 +126,7 @@ def evaluate(
 
     values, *others = map(over_mart, dict.fromkeys(aggregate.mart for aggregate in slots))
     if others:
-        stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), others, values)
-        values = stacked.groupBy(*by).agg(*(F.max(slot).alias(slot) for slot in slots.values()))
+        values = stack(values, *others).groupBy(*by).agg(*(F.max(slot).alias(slot) for slot in slots.values()))
     results = [m.formula(*(F.col(slots[aggregate]) for aggregate in m.inputs)).alias(m.name) for m in measures]
     return values.select(*by, *results)
 

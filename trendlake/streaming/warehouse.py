@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.concurrency import run_together
+from trendlake.operators.unions import stack
 from trendlake.schemas import DAY
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import Days, KeyedTable, on_days
@@ -33,8 +34,8 @@ def stream_to_category_mart(
 
     Both logs feed one query, so that the mart has a single writer and a single record of progress.
     """
-    arrivals = raw_statistics.select(F.struct("*").alias("statistic")).unionByName(
-        raw_categories.select(F.struct("*").alias("category")), allowMissingColumns=True
+    arrivals = stack(
+        raw_statistics.select(F.struct("*").alias("statistic")), raw_categories.select(F.struct("*").alias("category"))
     )
 
     def apply(batch: DataFrame, _: int) -> None:
