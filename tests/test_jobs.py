@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import plain_loader
@@ -91,6 +93,14 @@ def test_steps_without_input_keep_their_old_output(built):
     assert [len(rows) for rows in before] == [table.read().count() for table in built.published()] == [5, 1, 3, 4, 2]
 
 
+def test_a_mart_that_fails_to_compute_keeps_its_old_rows(built):
+    before = records(built.category_mart.read())
+    unusable = built.category_mart.read().withColumn("total_views", F.raise_error("made-up failure").cast("long"))
+    with pytest.raises(PySparkException):
+        built.category_mart.renew(unusable)
+    assert records(built.category_mart.read()) == before
+
+
 def test_a_merge_ignores_rows_at_the_mark_until_they_are_backfilled(built):
     late = raw_row("late", january(4, 10))
     built.raw_statistics.append(frame(built.spark, [late, *NEWER_ROWS]))

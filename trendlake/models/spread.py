@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,5 +70,6 @@ def _launches(fact: DataFrame) -> DataFrame:
     )
     origins = F.map_keys(F.map_filter("debuts", lambda _, debut: debut == F.col("first_day")))
     views, engagement, age = (F.col("standing")[name] for name in ("log_views", "engagement", "log_age"))
-    start = features.numeric_vector([views, views == 0, engagement, age, F.log(F.array_size(origins))])
-    return videos.withColumns({"origins": origins, "start": start}).drop("standing")
+    start = [views, views == 0, engagement, age, F.log(F.array_size(origins))]
+    launches = videos.withColumns({"origins": origins, "start": features.numeric_vector(start)}).drop("standing")
+    return VectorSizeHint(inputCol="start", size=len(start), handleInvalid="optimistic").transform(launches)

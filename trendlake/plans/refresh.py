@@ -1,7 +1,7 @@
 """The build job: from the raw logs to the fact, the dimension, the marts and a quality verdict.
 
-A step whose input is empty leaves its earlier output in place, so an outage upstream does not blank the
-reports.
+A step whose input is empty leaves its earlier output in place, as does a mart that fails to compute, so an
+outage does not blank the reports.
 """
 
 from dataclasses import dataclass
@@ -93,22 +93,22 @@ def rebuild_fact(lake: Lakehouse, raw_statistics: DataFrame) -> None:
 
 def rebuild_dimension(lake: Lakehouse, raw_categories: DataFrame) -> None:
     if not raw_categories.isEmpty():
-        lake.dimension.replace(curation.curate_categories(raw_categories))
+        lake.dimension.renew(curation.curate_categories(raw_categories))
 
 
 def rebuild_trending_mart(lake: Lakehouse, fact: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.trending_mart.replace(marts.trending_analytics(fact))
+        lake.trending_mart.renew(marts.trending_analytics(fact))
 
 
 def rebuild_category_mart(lake: Lakehouse, fact: DataFrame, dimension: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.category_mart.replace(marts.category_analytics(fact, dimension))
+        lake.category_mart.renew(marts.category_analytics(fact, dimension))
 
 
 def rebuild_channel_mart(lake: Lakehouse, fact: DataFrame, dimension: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.channel_mart.replace(marts.channel_analytics(fact, dimension))
+        lake.channel_mart.renew(marts.channel_analytics(fact, dimension))
 
 
 def rebuild_marts(lake: Lakehouse) -> None:

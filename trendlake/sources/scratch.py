@@ -62,6 +62,7 @@ def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     Use this for the lookup side of a join. Spark then knows its true size and broadcasts it only if it is
     under ``spark.sql.autoBroadcastJoinThreshold``. A larger one is shuffled, and adaptive execution can
     split the join's hot keys, which it cannot do while that side is still an aggregate on the join key.
+    Set ``large_rows`` if a single row can run to megabytes.
     """
     return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession, large_rows)
 

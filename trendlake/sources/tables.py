@@ -148,6 +148,11 @@ class KeyedTable(Table):
         with self._announced(self._REPLACING):
             super().replace(rows)
 
+    def renew(self, rows: DataFrame) -> None:
+        """``replace`` for a table that is being served: the old rows stay until the new ones are complete."""
+        self.recover()
+        self.rewrite(rows)
+
     def upsert(self, batch: DataFrame, merge: Merge | None = None) -> Days:
         """Merge in a batch of unique keys and return the days that were written.
 
