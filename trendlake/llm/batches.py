@@ -25,7 +25,7 @@ def batch_function(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, _slices(batches))
+        yield from map(compute, _slices(batches, SLICE_BYTES))
 
     ship_package(spark)
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()
@@ -39,21 +39,24 @@ def row_function(
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: pa.Schema
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: pa.Schema,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Let ``compute`` turn the slices of each partition into any number of rows."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: compute(_slices(batches)), from_arrow_schema(schema))
+    return rows.mapInArrow(lambda batches: compute(_slices(batches, slice_bytes)), from_arrow_schema(schema))
 
 
 def as_batch(records: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(schema)))
 
 
-def _slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+def _slices(batches: Iterable[Batch], limit: int) -> Iterator[Batch]:
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
+        if len(batch) > 1 and batch.nbytes > limit:
             middle = len(batch) // 2
-            yield from _slices((batch[:middle], batch[middle:]))
+            yield from _slices((batch[:middle], batch[middle:]), limit)
         elif len(batch):
             yield batch

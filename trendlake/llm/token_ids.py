@@ -2,14 +2,18 @@
 
 import json
 import re
-from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from trendlake.llm.vocabularies import byte_letters, is_word_end_bpe
 
-REMEMBERED_WORDS = 400_000
+TOKEN_IDS = pa.list_(pa.int32())
+# A remembered word takes about 40 bytes.
+REMEMBERED_WORDS = 1_500_000
 
 # Latin-1 letters followed by punctuation that can begin neither a contraction nor a special token. For such a
 # word, normalising and splitting come down to lower-casing these two parts.
@@ -17,36 +21,53 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;?]*)")
 
 
 class Encoder:
-    """Encodes texts without added tokens, truncation or padding, as the bytes of native 32-bit integers.
+    """Encodes texts without added tokens, truncation or padding.
 
     Most of the library's time goes into tracking offsets through normalisation. A word-end BPE tokenizer treats
-    every word by itself, so with one of those a word is encoded once and then remembered.
+    every word by itself, so with one of those only words that were not seen before go through the library.
     """
 
-    def __init__(self, definition: bytes) -> None:
+    def __init__(self, definition: bytes, remembered_words: int = REMEMBERED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._word_by_word = is_word_end_bpe(json.loads(definition))
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
-
-    def encode(self, text: bytes) -> bytes:
-        if self._word_by_word:
-            return b"".join(map(self._remembered, text.split()))
-        return self._encode_text(text.decode())
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            return self._encode_text(text)
-        letters, punctuation = plain.groups()
-        if letters and punctuation:
-            return self._remembered(letters.encode()) + self._remembered(punctuation.encode())
-        return array("i", [token.id for token in self._merge(byte_letters(text.lower()))]).tobytes()
-
-    def _encode_text(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self._remembered_words = remembered_words
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        """The ids of each text, followed by ``end_id``."""
+        if not self._word_by_word:
+            return pa.array([[*self._encode_text(text), end_id] for text in texts.to_pylist()], TOKEN_IDS)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        word_ids = self._look_up(coded.dictionary).take(coded.indices)
+        bounds = word_ids.offsets.take(words.offsets).to_numpy()
+        ids = np.insert(word_ids.flatten().to_numpy(), bounds[1:], end_id)
+        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
+        """The ids of each word. These words move to the front of the memory, and the longest unused drop out."""
+        places = pc.index_in(self._words, distinct)
+        seen, unused = places.is_valid(), places.is_null()
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        encoded = pa.array(map(self._encode_word, distinct.take(new).to_pylist()), TOKEN_IDS, size=len(new))
+        ids = pa.concat_arrays([self._word_ids.filter(seen), encoded]).take(np.argsort(np.concatenate([known, new])))
+        self._words, self._word_ids = (
+            pa.concat_arrays([latest, earlier.filter(unused)])[: self._remembered_words]
+            for latest, earlier in ((distinct, self._words), (ids, self._word_ids))
+        )
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_text(word)
+        return [token.id for part in plain.groups() if part for token in self._merge(byte_letters(part.lower()))]
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.batches import map_batches
 from trendlake.llm.columns import text_or_empty
-from trendlake.llm.token_ids import encoder
+from trendlake.llm.token_ids import TOKEN_IDS, encoder
 from trendlake.llm.vocabularies import broadcast_vocabulary
 
 # A list of this many shards, 16 bytes each, is still broadcast. A longer one is joined by shuffle.
 BROADCAST_SHARDS = 4_000_000
 
-_ENCODED = pa.schema(
-    {"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.list_(pa.int32())}
-)
+# The more text is encoded at once, the smaller is the share of its words that are distinct.
+_SLICE_BYTES = 8 << 20
+_ENCODED = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64(), "token_ids": TOKEN_IDS})
 
 
 @dataclass(frozen=True)
@@ -69,20 +69,19 @@ class TokenStore:
         their text. An empty table gives an empty store.
         """
         definition = broadcast_vocabulary(self.spark, tokenizer_file)
-        end = np.int32(end_id).tobytes()
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode, written = encoder(definition.value).encode, 0
             for batch in batches:
-                encoded = [encode(content) + end for content in batch["content"].to_pylist()]
-                bounds = np.cumsum([0, *map(len, encoded)]) // len(end)
-                ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.int32))
+                ids = encode(batch["text"].cast(pa.string()), end_id)
+                bounds = ids.offsets.to_numpy().astype(np.int64)
                 yield pa.record_batch([batch["doc_id"], written + bounds[:-1], np.diff(bounds), ids], schema=_ENCODED)
                 written += bounds[-1]
 
-        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty(text).cast("binary").alias("content"))
-        order = F.col("doc_id"), F.xxhash64("content")
-        encoded = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode_shard, _ENCODED)
+        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty(text).alias("text"))
+        order = F.col("doc_id"), F.xxhash64("text")
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        encoded = map_batches(ordered, encode_shard, _ENCODED, _SLICE_BYTES)
         sharded = encoded.withColumn("shard", F.spark_partition_id())
         sharded.write.options(**layout.writer_options()).parquet(f"{self.folder}/tokens")
 

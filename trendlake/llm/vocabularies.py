@@ -44,7 +44,7 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 def byte_letters(text: str) -> str:
     """The UTF-8 bytes of a text, spelled as in a byte-level vocabulary."""
-    return text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return text if text.isascii() and text.isalnum() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
 def is_word_end_bpe(definition: dict) -> bool:
