@@ -152,6 +152,26 @@ def test_planted_topics_are_recovered(spark):
     assert all(sorted(terms.split(", ")) == sorted(themes.get(theme, [""])) for theme, _, terms in found)
 
 
+@pytest.mark.parametrize("videos", [14, 200])
+def test_two_equal_themes_give_two_topics(spark, videos):
+    themes = ["oven salt soup", "boss level speedrun"]
+    rows = [raw_row(f"v{n}", january(1), title=themes[n % 2]) for n in range(videos)]
+    found = topics.video_topics(curation.fact_columns(frame(spark, rows), *TEXT_INPUTS))
+    sizes = records(found.groupBy("topic", "top_terms").count().drop("topic"))
+    assert sizes == [("boss, level, speedrun", videos // 2), ("oven, salt, soup", videos // 2)]
+
+
+@pytest.mark.parametrize("labels", [20, 500])
+def test_more_categories_do_not_blur_the_terms(spark, tmp_path, labels):
+    rows = [
+        raw_row(f"{day} {n}", january(day), title=f"clip word{n}", category_id=str(n))
+        for n in range(labels)
+        for day in (1, 30)
+    ]
+    found = queries.predict_video_category(spark, write_inputs(tmp_path, raw_statistics=rows))
+    assert found.where("category_id = predicted_category_id").count() == labels
+
+
 @pytest.mark.parametrize("twins", [0, 3])
 def test_texts_with_nothing_to_tell_apart_have_no_topic(spark, twins):
     rows = [raw_row(f"v{n}", january(1), title="same" if n < twins else f"unique{n}") for n in range(20)]

@@ -2,36 +2,54 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.videos import video_profiles
 from trendlake.models.features import TEXT_INPUTS, video_terms
-from trendlake.sources.scratch import cut_lineage
+from trendlake.operators.joins import join_splitting_hot_keys
+from trendlake.sources.scratch import cut_lineage, materialize
 
-# The classifier has a weight per category and hashed term. With very many categories it gets fewer terms.
-_MAX_TERM_FEATURES = 1 << 16
-_MAX_WEIGHTS = 1 << 23
+SMOOTHING = 0.05
 
 
-def predict_category(fact: DataFrame, first_scored_day: date) -> DataFrame:
-    """Guess the category of each video that is new from ``first_scored_day`` on, by naive Bayes."""
+def predict_category(fact: DataFrame, first_scored_day: date, smoothing: float = SMOOTHING) -> DataFrame:
+    """Guess the category of each video that is new from ``first_scored_day`` on, by naive Bayes.
+
+    The model is a table with a row for each term, so it limits neither terms nor categories. A video is given one
+    of the categories that it shares a term with, or the commonest if there is none.
+    """
     profiles = video_profiles(fact, ["category_id", *TEXT_INPUTS])
-    videos = cut_lineage(profiles.select("video_id", "category_id", "first_day", video_terms().alias("terms")))
+    terms = F.array_distinct(video_terms()).alias("terms")
+    videos = cut_lineage(profiles.select("video_id", "category_id", "first_day", terms))
     is_new = F.col("first_day") >= first_scored_day
-    training, scored = videos.where(~is_new & F.col("category_id").isNotNull()), videos.where(is_new)
-
-    categories = StringIndexer(inputCol="category_id", outputCol="label").fit(training)
-    labels = categories.labels
-    if len(labels) < 2:
-        only = F.lit(labels[0] if labels else None).cast("string")
-        return scored.select("video_id", "category_id", only.alias("predicted_category_id"))
-
-    width = max(min(_MAX_TERM_FEATURES, _MAX_WEIGHTS // len(labels)), 1)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.05)]).fit(categories.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category_id", labels=labels)
-    return naming.transform(model.transform(scored)).select("video_id", "category_id", "predicted_category_id")
+    training = videos.where(~is_new).select(F.col("category_id").alias("label"), "terms").dropna()
+    scored = videos.where(is_new)
+
+    labels = materialize(
+        training.groupBy("label").agg(F.count("*").alias("videos"), F.sum(F.array_size("terms")).alias("all_uses"))
+    )
+    uses = training.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count()
+    model = materialize(
+        join_splitting_hot_keys(uses, labels, ["label"], "all_uses", ["term"])
+        .groupBy("term")
+        .agg(F.sum("count").alias("uses"), F.collect_list(F.struct("count", *labels.columns)).alias("evidence"))
+    )
+    vocabulary = model.count()
+
+    postings = scored.select("video_id", F.explode("terms").alias("term"))
+    known = join_splitting_hot_keys(postings, model, ["term"], "uses", ["video_id"])
+    # Every known term first counts as unseen in a category; those that it has seen then add their excess.
+    unseen = F.log(smoothing / (F.col("all_uses") + smoothing * vocabulary))
+    score = F.log("videos") + F.col("known_terms") * unseen + F.sum(F.log1p(F.col("count") / smoothing))
+    guesses = (
+        known.withColumn("known_terms", F.count("*").over(Window.partitionBy("video_id")))
+        .select("video_id", "known_terms", F.inline("evidence"))
+        .groupBy("video_id", "known_terms", *labels.columns)
+        .agg(score.alias("score"))
+        .groupBy("video_id")
+        .agg(F.max(F.struct("score", "label"))["label"].alias("guess"))
+    )
+    commonest = labels.agg(F.max(F.struct("videos", "label"))["label"]).scalar()
+    predicted = F.coalesce("guess", commonest).alias("predicted_category_id")
+    return scored.join(guesses, "video_id", "left").select("video_id", "category_id", predicted)

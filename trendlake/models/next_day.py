@@ -12,7 +12,7 @@ from trendlake.schemas import API_SOURCE, DAY, FACT_KEY
 from trendlake.sources.scratch import cut_lineage, materialize
 
 # Counters are sometimes reset or absurd. Log growth is limited to this range so that they cannot steer a fit.
-_GROWTH_RANGE = (-0.25, 1.5)
+GROWTH_RANGE = (-0.25, 1.5)
 
 
 def daily_examples(fact: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def daily_examples(fact: DataFrame) -> DataFrame:
             "next_views": F.when(F.datediff(F.lead(DAY).over(in_time), DAY) == 1, F.lead("views").over(in_time)),
         }
     )
-    age, days, growth = F.col("age"), F.col("days_on_chart"), clamp(F.col("last_growth"), *_GROWTH_RANGE)
+    age, days, growth = F.col("age"), F.col("days_on_chart"), clamp(F.col("last_growth"), *GROWTH_RANGE)
     ageing = F.log1p(F.col("ahead") / age)
     power = clamp(F.try_divide(growth, F.col("last_ageing")), 0.0, 2.0)
     inputs = [
@@ -81,16 +81,21 @@ def predict_survival(fact: DataFrame, first_scored_day: date) -> DataFrame:
     return scored.select(*FACT_KEY, "stays", "probability")
 
 
-def forecast_views(fact: DataFrame, first_scored_day: date) -> DataFrame:
-    """Tomorrow's views, by a ridge regression of log growth that takes one pass over the examples."""
+def forecast_views(
+    fact: DataFrame, first_scored_day: date, growth_range: tuple[float, float] = GROWTH_RANGE
+) -> DataFrame:
+    """Tomorrow's views, by a ridge regression of log growth that takes one pass over the examples.
+
+    Observed and forecast log growth are held within ``growth_range``: by default 0.78 to 4.5 times today's views.
+    """
     examples = cut_lineage(daily_examples(fact).where((F.col("views") > 0) & (F.col("next_views") > 0)))
     training, scored = _split(examples, first_scored_day)
-    growth = clamp(F.log("next_views") - F.log("views"), *_GROWTH_RANGE)
+    growth = clamp(F.log("next_views") - F.log("views"), *growth_range)
     least, most = training.agg(F.min(growth), F.max(growth)).first()
     if least == most:
         predicted = scored.withColumn("prediction", F.lit(least or 0.0))
     else:
         model = LinearRegression(solver="normal", regParam=0.001).fit(training.withColumn("label", growth))
         predicted = model.transform(scored)
-    views = F.col("views") * F.exp(clamp(F.col("prediction"), *_GROWTH_RANGE))
+    views = F.col("views") * F.exp(clamp(F.col("prediction"), *growth_range))
     return predicted.select(*FACT_KEY, "views", "next_views", views.alias("predicted_views"))

@@ -12,14 +12,17 @@ from trendlake.schemas import DAY
 from trendlake.sources.scratch import cut_lineage, materialize
 
 HORIZON_DAYS = 3
-_ROUTE_FEATURES = 1 << 12
+ROUTE_FEATURES = 1 << 12
 
 
-def predict_spread(fact: DataFrame, first_scored_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def predict_spread(
+    fact: DataFrame, first_scored_day: date, horizon_days: int = HORIZON_DAYS, route_features: int = ROUTE_FEATURES
+) -> DataFrame:
     """For each region that a video did not start in, the chance that it is ``reached`` within the horizon.
 
     The model learns a weight for every route from one region to another, and for how strongly the video
-    started. Videos whose horizon runs past the end of the fact are not scored.
+    started. Videos whose horizon runs past the end of the fact are not scored. Routes are hashed to
+    ``route_features`` weights, which should be well above the square of the number of regions.
     """
     videos = cut_lineage(_launches(fact))
     sightings = videos.select(F.explode(F.map_keys("debuts")).alias("region"), "last_day")
@@ -41,7 +44,7 @@ def predict_spread(fact: DataFrame, first_scored_day: date, horizon_days: int =
             }
         )
     )
-    hashed = HashingTF(inputCol="routes", outputCol="route_flags", numFeatures=_ROUTE_FEATURES).transform(examples)
+    hashed = HashingTF(inputCol="routes", outputCol="route_flags", numFeatures=route_features).transform(examples)
     examples = VectorAssembler(inputCols=["route_flags", "start"], outputCol="features").transform(hashed)
 
     first_day = F.col("first_day")

@@ -1,61 +1,71 @@
 """Topics found in the videos' text, and their share of views over time."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.analytics.videos import video_profiles
 from trendlake.functions.numbers import percent
 from trendlake.functions.times import week_start
 from trendlake.models.features import TEXT_INPUTS, video_terms
+from trendlake.operators.ranking import top_per_group
 from trendlake.schemas import DAY
 from trendlake.sources.scratch import cut_lineage, materialize
 
-# The topic of videos whose text has nothing in common with that of others.
+# The topic of videos whose text has nothing in common with that of others, or only what all have.
 NO_TOPIC = 0
+# Every term is hashed to one of this many features, however many terms there are.
+TERM_FEATURES = 1 << 17
 
-# A term tells topics apart if a few videos use it but no more than one in five; the rest is noise or filler.
-_MIN_VIDEOS = 3
-_MAX_SHARE = 0.2
-_VOCABULARY_SIZE = 1 << 16
 _NAMING_TERMS = 5
 
 
-def video_topics(fact: DataFrame, topics: int = 24) -> DataFrame:
+def video_topics(fact: DataFrame, topics: int = 24, term_features: int = TERM_FEATURES) -> DataFrame:
     """Give every video a ``topic`` from 1, described by its ``top_terms``.
 
     This is spherical k-means on TF-IDF vectors. A video's text is short and about one thing, which suits
-    one topic per video better than a mixture such as LDA.
+    one topic per video better than a mixture such as LDA. No term is cut off: one that ``n`` videos use weighs
+    its IDF times ``1 - 1 / n``, which fades both for filler and for terms that link few videos.
     """
-    texts = cut_lineage(video_profiles(fact, TEXT_INPUTS).select("video_id", video_terms().alias("terms")))
+    texts = video_profiles(fact, TEXT_INPUTS).select("video_id", video_terms().alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="flags", numFeatures=term_features, binary=True)
+    videos = cut_lineage(hashing.transform(texts))
     unplaced = [F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("top_terms")]
-    max_videos = int(texts.count() * _MAX_SHARE)
-    if max_videos < _MIN_VIDEOS:
-        return texts.select("video_id", *unplaced)
-    counting = CountVectorizer(minDF=_MIN_VIDEOS, maxDF=max_videos, vocabSize=_VOCABULARY_SIZE, binary=True)
-    counter = counting.setInputCol("terms").setOutputCol("counts").fit(texts)
-    vocabulary = counter.vocabulary
-    counts = cut_lineage(counter.transform(texts).drop("terms"))
-    has_terms = F.array_max(F.unwrap_udt("counts")["values"]).isNotNull()
-    if counts.where(has_terms).select("counts").distinct().limit(2).count() < 2:
-        return texts.select("video_id", *unplaced)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(has_terms))
-    model = KMeans(k=topics, distanceMeasure="cosine", tol=0.002, seed=0).fit(weighted)
-    names = [_describe(centre, vocabulary) for centre in model.clusterCenters()]
-    placed = model.transform(weighted).select(
-        "video_id", (F.col("prediction") + 1).alias("topic"), F.get(F.lit(names), "prediction").alias("top_terms")
-    )
-    return placed.unionByName(counts.where(~has_terms).select("video_id", *unplaced))
+    if videos.isEmpty():
+        return videos.select("video_id", *unplaced)
+    rarity = IDF(inputCol="flags", outputCol="unused").fit(videos)
+    weights = rarity.idf.toArray()
+    users = np.rint((rarity.numDocs + 1) / np.exp(weights) - 1)
+    weighing = ElementwiseProduct(inputCol="flags", outputCol="features")
+    videos = weighing.setScalingVec(weights * (1 - 1 / np.maximum(users, 1))).transform(videos)
+
+    vector = F.unwrap_udt("features")
+    weighty = F.filter(vector["indices"], lambda _, place: vector["values"][place] > 0)
+    linked = F.array_size(weighty) > 0
+    if videos.where(linked).select(weighty).distinct().limit(2).count() < 2:
+        return videos.select("video_id", *unplaced)
+    model = KMeans(k=topics, distanceMeasure="cosine", tol=0.002, seed=0).fit(videos.where(linked))
+    topic = (F.col("prediction") + 1).alias("topic")
+    placed = materialize(model.transform(videos.where(linked)).select("video_id", "terms", topic))
+    named = placed.join(materialize(_topic_names(placed, rarity.numDocs)), "topic", "left").fillna({"top_terms": ""})
+    return named.select("video_id", "topic", "top_terms").union(videos.where(~linked).select("video_id", *unplaced))
+
+
+def _topic_names(placed: DataFrame, all_videos: int) -> DataFrame:
+    """Each topic's heaviest terms; a tag and the word that it consists of are named once."""
 
+    def without_mark(term: Column) -> Column:
+        return F.regexp_replace(term, "^#", "")
 
-def _describe(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    """A topic's heaviest terms; a tag and the word that it consists of are named once."""
-    terms = (vocabulary[term].removeprefix("#") for term in (-centre).argsort() if centre[term] > 0)
-    return ", ".join(list(dict.fromkeys(terms))[:_NAMING_TERMS])
+    terms = F.explode(F.array_distinct(F.transform("terms", without_mark))).alias("term")
+    users = F.sum("count").over(Window.partitionBy("term"))
+    weight = F.col("count") * F.log((all_videos + 1) / (users + 1)) * (1 - 1 / users)
+    weighed = placed.select("topic", terms).groupBy("topic", "term").count().withColumn("weight", weight)
+    best = top_per_group(weighed.where("weight > 0"), ["topic"], [F.desc("weight"), "term"], "place", _NAMING_TERMS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
 
 def topic_shares(fact: DataFrame, topics: DataFrame) -> DataFrame:
