@@ -1,10 +1,8 @@
 """A loader of staged files in plain Python, one file at a time, for the Spark loader to be held against."""
 
-import csv
-import io
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 from urllib.parse import unquote_plus
@@ -17,7 +15,7 @@ SNIPPET = dict.fromkeys(("title", "channelTitle", "categoryId", "publishedAt", "
 COUNTERS = dict.fromkeys(("viewCount", "likeCount", "commentCount"), COUNTER)
 VIDEO = {"id": str, "snippet": SNIPPET, "statistics": COUNTERS}
 SHAPES = {
-    "statistics": {"items": [VIDEO], "_pipeline_metadata": METADATA | {"video_count": COUNTER}},
+    "statistics": {"items": [VIDEO], "_pipeline_metadata": METADATA | {"video_count": (int, Fraction)}},
     "categories": {"items": [{"id": str, "snippet": {"title": str}}], "_pipeline_metadata": METADATA},
 }
 
@@ -38,7 +36,7 @@ def load_files(dataset: str, files: Iterable[dict]) -> Loaded:
                 status, rows = "loaded", _export_rows(path, file["content"])
             else:
                 status, rows = "ignored", []
-        except (ValueError, csv.Error):
+        except ValueError:
             status, rows = "failed", []
         loaded.report.append((dataset, file["path"], status, len(rows)))
         loaded.rows.extend(rows)
@@ -100,9 +98,32 @@ def _video_row(id: str, snippet: dict, statistics: dict) -> dict:
     }
 
 
+def _csv_records(text: str) -> Iterator[list[str]]:
+    """Character by character. A quote opens only at the start of a field, and a line of spaces is blank."""
+    fields, state, blank = [[]], "start", True
+    for character, following in zip(text + "\n", text[1:] + "  "):
+        if state == "quoted" and character == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and character == '"'):
+            state = "quoted"
+            fields[-1].append(character)
+        elif character == "\n":
+            if not blank:
+                yield ["".join(field) for field in fields]
+            fields, state, blank = [[]], "start", True
+        elif character == ",":
+            fields, state, blank = [*fields, []], "start", False
+        elif state == "start" and character == '"':
+            state, blank = "quoted", False
+        elif character + following != "\r\n":
+            state, blank = "plain", blank and character in " \t"
+            fields[-1].append(character)
+    if state == "quoted":
+        raise ValueError("unclosed quote")
+
+
 def _export_rows(path: str, content: bytes) -> list[dict]:
-    lines = io.StringIO(content.decode("utf-8-sig", errors="replace"), newline="")
-    header, *body = filter(None, csv.reader(lines, strict=True))
+    header, *body = _csv_records(content.decode("utf-8-sig", errors="replace"))
     if any(len(record) > len(header) for record in body):
         raise ValueError("record wider than the header")
     rows = [{name: field or None for name, field in zip(header, record)} for record in body]

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.builders import january, pull, write_inputs
+from tests.comparison import records
 from trendlake import cli
 from trendlake.quality.rules import Rule
 from trendlake.registry import named_queries
+from trendlake.reports.publishing import PUBLISHED_REPORT
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming.sightings import HOURLY_TOTALS
 
@@ -48,6 +50,26 @@ def test_a_sliced_report_is_exported(run, folder):
     assert found == [("ALL", "Music", "600"), ("us", "Music", "600")]
 
 
+@pytest.mark.parametrize(
+    ("card", "leader"), [("top_performing_category", "Unknown"), ("top_channel_in_region", "Alpha")]
+)
+def test_the_cards_take_slicers(run, spark, folder, card, leader):
+    assert run(f"report {card} --lake @/lake --regions kr --last-day 2024-01-01 --output @/{card}") == 0
+    assert records(spark.read.parquet(str(folder / card))) == [("ALL", leader, 600), ("kr", leader, 600)]
+
+
+def test_a_published_report_replaces_the_previous_one(run, spark, folder):
+    for region in ("us", "kr"):
+        assert run(f"publish --lake @/lake --regions {region}") == 0
+    report = Lakehouse(spark, str(folder / "lake")).keyed(PUBLISHED_REPORT).read()
+    assert records(report.select("region").distinct()) == [("ALL",), ("kr",)]
+
+
+def test_recent_runs_are_shown_with_their_quality_result(run, capsys):
+    assert run("runs --lake @/lake") == 0
+    assert re.search(r"SUCCEEDED\| +NULL\| +true\| +0\| +12\|", capsys.readouterr().out)
+
+
 def test_sql_sees_the_layers(run, capsys):
     assert run("sql --lake @/lake", "SELECT sum(views) FROM curated.curated_statistics") == 0
     assert "1200" in capsys.readouterr().out
@@ -77,6 +99,7 @@ def test_streams_follow_staging_and_the_raw_log(run, spark, folder):
         "rebuild --lake @/lake",
         "update --lake @/lake --since 2024-01-01",
         "backfill --lake @/lake",
+        "rollback --lake @/lake --since 2023-01-01 --until 2023-02-01",
         "compact --lake @/lake --target @/compacted",
         "query chart_positions --data @/in",
     ],

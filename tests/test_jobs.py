@@ -1,6 +1,8 @@
 """The refresh, the hourly run and the maintenance jobs, on cases small enough to work out by hand."""
 
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,9 +13,10 @@ from tests import plain_loader
 from tests.builders import category_row, files_under, frame, january, pull, raw_row, read_input, write_inputs
 from tests.comparison import assert_same_rows, records, run_sql
 from trendlake import schemas
-from trendlake.plans import drills, hourly, ingestion, maintenance, queries, refresh
+from trendlake.plans import drills, hourly, ingestion, maintenance, queries, refresh, updates
 from trendlake.sources.inputs import InputTables, RawLogs
 from trendlake.sources.lakehouse import Lakehouse
+from trendlake.sources.tables import LogTable
 from trendlake.sql_definitions import sql_definition
 from trendlake.warehouse import curation
 
@@ -45,6 +48,19 @@ def assert_equals_rebuild(lake, rows) -> None:
         assert_same_rows(table.read(), expected.read())
 
 
+@contextmanager
+def unreadable(table, *days: str):
+    """Fills the files of some days with junk made up for the test, so that any job that opens one fails."""
+    paths = [path for day in days for path in Path(table.path, f"{table.spec.day}={day}").rglob("*.parquet")]
+    contents = [path.read_bytes() for path in paths]
+    assert paths
+    for path, content in zip(paths, contents):
+        path.write_bytes(b"x" * len(content))
+    yield
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+
+
 @pytest.fixture
 def built(lake) -> Lakehouse:
     ingestion.import_raw_logs(lake, logs(lake.spark, ROWS))
@@ -97,7 +113,7 @@ def test_a_mart_that_fails_to_compute_keeps_its_old_rows(built):
     before = records(built.category_mart.read())
     unusable = built.category_mart.read().withColumn("total_views", F.raise_error("made-up failure").cast("long"))
     with pytest.raises(PySparkException):
-        built.category_mart.renew(unusable)
+        built.category_mart.replace(unusable)
     assert records(built.category_mart.read()) == before
 
 
@@ -119,7 +135,7 @@ def test_a_merge_ignores_rows_at_the_mark_until_they_are_backfilled(built):
 def test_a_half_written_merge_does_not_make_the_restart_skip_rows(built):
     built.raw_statistics.append(frame(built.spark, NEWER_ROWS))
     for _ in range(2):
-        assert drills.interrupt_refresh(built, january(7))
+        assert drills.interrupt_refresh(built)
     half_written = built.fact.read().select("video_id", "channel_title")
     assert {("b", "Beta"), ("e", "Alpha")} <= set(records(half_written))
     refresh.refresh_lakehouse(Lakehouse(built.spark, built.root), january(7))
@@ -138,11 +154,78 @@ def test_an_incremental_update_equals_a_rebuild_even_after_a_crash(built, monkey
     assert_equals_rebuild(built, ROWS + NEWER_ROWS)
 
 
+def test_the_drill_also_interrupts_the_first_write_of_the_fact(lake):
+    ingestion.import_raw_logs(lake, logs(lake.spark, ROWS))
+    assert drills.interrupt_refresh(lake)
+    assert 0 < lake.fact.read().count() < 5
+    refresh.publish_tables(lake)
+    assert_equals_rebuild(lake, ROWS)
+
+
+def test_a_failed_rebuild_keeps_the_fact(built):
+    failure = F.raise_error("made-up failure").cast("string")
+    with pytest.raises(PySparkException):
+        refresh.rebuild_fact(built, built.raw_statistics.read().withColumn("description", failure))
+    assert built.fact.read().count() == 5
+    built.fact.upsert(curation.curate_statistics(frame(built.spark, NEWER_ROWS[1:])))
+    assert built.fact.read().count() == 6
+
+
+def test_a_merge_opens_no_other_day_and_a_check_no_raw_file(built):
+    built.raw_statistics.append(frame(built.spark, [raw_row("f", january(4, 11))]))
+    with unreadable(built.raw_statistics, "2024-01-01", "2024-01-02"):
+        with unreadable(built.fact, "2024-01-01", "2024-01-02"):
+            refresh.merge_fact(built)
+        report = refresh.check_lakehouse(built, january(5)).report.where("table_name = 'raw_statistics'")
+    assert built.fact.read().count() == 6
+    assert records(report.select("check_type", "observed")) == [("freshness", 13.0), ("has_timestamp", 8.0)]
+
+
+def test_updates_open_only_the_changed_days_of_the_fact(built):
+    updates.prepare_updates(built)
+    with unreadable(built.fact, "2024-01-02", "2024-01-04"):
+        for row in NEWER_ROWS:
+            maintenance.apply_new_rows(built, frame(built.spark, [row]))
+    assert_equals_rebuild(built, ROWS + NEWER_ROWS)
+
+
+def test_a_rollback_restores_superseded_rows_and_lasts(built):
+    built.raw_statistics.append(frame(built.spark, NEWER_ROWS))
+    refresh.publish_tables(built)
+    raw_files = files_under(built.raw_statistics.path)
+    changes = maintenance.roll_back_loads(built, january(5), january(7))
+    found = records(changes.select("video_id", "change_type", "old_views", "new_views"))
+    assert found == [("b", "restore", 100, 300), ("e", "delete", 100, None)]
+    assert_equals_rebuild(built, ROWS)
+    assert maintenance.roll_back_loads(built, january(5), january(7)).isEmpty()
+    refresh.merge_fact(built)
+    assert built.fact.read().count() == 5 and files_under(built.raw_statistics.path) == raw_files
+
+
+def test_rolling_back_everything_empties_the_fact_and_the_marts(built):
+    assert maintenance.roll_back_loads(built, january(1), january(9)).count() == 5
+    assert [table.read().count() for table in built.published()] == [0, 1, 0, 0, 0]
+
+
+def test_the_run_history_keeps_every_runs_outcome(spark, tmp_path):
+    chart = [{"id": f"v{n}", "snippet": {"title": "Clip", "channelTitle": "Alpha"}} for n in range(6)]
+    pulls = [pull(1, january(1, 9), chart), pull(2, january(2, 9), None, error="made-up"), pull(3, january(3), chart)]
+    folder = write_inputs(tmp_path, trending_pulls=pulls, category_pulls=[pull(n, january(n), []) for n in (1, 3)])
+    history = queries.recent_runs(spark, folder, [january(day) for day in (2, 3, 4)])
+    assert [(run_time.day, *rest) for run_time, *rest in records(history)] == [
+        (2, "FAILED", "quality", False, 1, 6, 6, 1, 0, 1),
+        (3, "FAILED", "ingest", None, None, 6, 6, 1, 0, 1),
+        (4, "SUCCEEDED", None, True, 0, 18, 12, 2, 0, 1),
+    ]
+
+
 def test_compaction_keeps_the_first_copy_and_never_overwrites(lake):
     raw = frame(lake.spark, ROWS + [row | {"loaded_at": january(9)} for row in ROWS])
-    target = lake.table(maintenance.COMPACTED_LOG)
+    target = lake.log(maintenance.COMPACTED_LOG)
     maintenance.compact_raw_log(raw, target)
     assert_same_rows(target.read(), frame(lake.spark, ROWS))
+    as_raw_log = LogTable(lake.spark, lake.raw_statistics.spec, target.path)
+    assert records(as_raw_log.read(["2024-01-04"]).select("video_id")) == [("d",)]
     with pytest.raises(FileExistsError):
         maintenance.compact_raw_log(raw, target)
 
@@ -180,7 +263,8 @@ def test_the_hourly_run_stops_at_the_first_failed_stage(lake, tmp_path, chart, s
     pulls = (frame(lake.spark, [chart], schema) for schema in (schemas.TRENDING_PULLS, schemas.CATEGORY_PULLS))
     outcomes = hourly.run_hourly(lake, str(tmp_path / "staging"), *pulls, january(1, 1))
     assert [outcome.status for outcome in outcomes] == statuses
-    assert records(lake.stage_outcomes.read().drop("run_at")) == sorted(outcomes)
+    assert records(lake.stage_outcomes.read().select(*hourly.StageOutcome._fields)) == sorted(outcomes)
+    assert lake.stage_outcomes.read().where("started_at <= stopped_at").count() == len(outcomes)
     assert lake.fact.exists() == (statuses[2] == "succeeded")
 
 

@@ -1,5 +1,6 @@
 """Staged files to raw rows."""
 
+import io
 import json
 import random
 
@@ -11,8 +12,9 @@ from tests.comparison import assert_same_rows, records
 from trendlake import schemas
 from trendlake.defaults import LOAD_TIME
 from trendlake.functions.times import instant_literal
-from trendlake.ingest import queries
+from trendlake.ingest import files, queries
 from trendlake.plans import ingestion
+from trendlake.sources import file_tasks, staging
 from trendlake.sources.inputs import InputTables
 from trendlake.streaming.queries import stream_staging_to_raw
 
@@ -64,6 +66,7 @@ EXPORTS = [
     b'\xef\xbb\xbf\r\n"views",note,video_id\r\n1e3,x,a\r\n\r\n7.5\r\n,,\r\n""',
     b'video_id,title,tags\nNA,"line\r\n\nbreak, ""quoted"" \\",5" disk\ncaf\xe9, padded ,""""\n',
     b"video_id,views\na,1\nb,2,\n",
+    b'video_id,title\na,"q"x\n  \t\nb,plain\n',
     b'video_id,title\na,fine\nb,"never closed\nc,lost\n',
     b'video_id,description\na,"' + b'long ""text"",\n' * 7000 + b'"\n',
 ]
@@ -152,8 +155,8 @@ def test_an_append_is_accounted_for(spark, data_dir):
 
 def test_the_plain_loader_agrees_on_what_is_broken():
     for documents, status in ((SOUND_DOCUMENTS, "loaded"), (BROKEN_DOCUMENTS, "failed")):
-        files = [{"path": "a.json", "content": content} for content in documents]
-        assert {row[2] for row in plain_loader.load_files("statistics", files).report} == {status}
+        listed = [{"path": "a.json", "content": content} for content in documents]
+        assert {row[2] for row in plain_loader.load_files("statistics", listed).report} == {status}
 
 
 def test_header_drift_names_missing_and_extra_columns(spark, tmp_path):
@@ -164,8 +167,8 @@ def test_header_drift_names_missing_and_extra_columns(spark, tmp_path):
         "c.csv": f'{usual},"view_count",view_count\n',
         "empty.csv": "",
     }
-    files = staged("raw_statistics", {name: text.encode() for name, text in contents.items()})
-    assert records(queries.export_header_drift(spark, write_inputs(tmp_path, staged_statistics_files=files))) == [
+    packed = staged("raw_statistics", {name: text.encode() for name, text in contents.items()})
+    assert records(queries.export_header_drift(spark, write_inputs(tmp_path, staged_statistics_files=packed))) == [
         ("description", "missing", 1, "raw_statistics/c.csv"),
         ("view_count", "extra", 2, "raw_statistics/b.csv"),
         ("views", "missing", 2, "raw_statistics/b.csv"),
@@ -189,8 +192,8 @@ def test_a_load_of_nothing_fails(lake, tmp_path):
 
 
 def test_a_reload_appends_but_a_retry_does_not(lake, tmp_path):
-    files = staged("raw_statistics", {"a.json": GOOD_DOCUMENT})
-    table = InputTables(lake.spark, write_inputs(tmp_path / "in", staged_statistics_files=files)).staged_files()
+    packed = staged("raw_statistics", {"a.json": GOOD_DOCUMENT})
+    table = InputTables(lake.spark, write_inputs(tmp_path / "in", staged_statistics_files=packed)).staged_files()
     ingestion.load_files(lake, table, instant_literal(LOAD_TIME))
     first_files = files_under(lake.raw_statistics.path)
     for _ in range(2):
@@ -198,3 +201,86 @@ def test_a_reload_appends_but_a_retry_does_not(lake, tmp_path):
     assert lake.raw_statistics.read().count() == 2
     assert first_files.items() <= files_under(lake.raw_statistics.path).items()
     assert lake.raw_statistics.read_with_load_ids().where("load_id = '007'").count() == 1
+
+
+def test_rare_spellings_have_these_values(spark, tmp_path):
+    counters = b'{"viewCount": 9007199254740993e0, "likeCount": 1.0000000000000000001e0, "commentCount": 12E+1}'
+    contents = {
+        "numbers.json": b'{"items": [{"id": "\\"viewCount\\": 1e0", "statistics": %b}]}' % counters,
+        "wordy.json": b'{"items": [{"id": "lost"}], "_pipeline_metadata": {"video_count": "many"}}',
+        "loose.csv": b'video_id,title\na,"q"x\n   \nb,plain\n',
+    }
+    folder = write_inputs(tmp_path, staged_statistics_files=staged("raw_statistics", contents))
+    documents = queries.load_api_statistics(spark, folder).select("video_id", "views", "likes", "comment_count")
+    assert records(documents) == [('"viewCount": 1e0', 9007199254740993, None, 120)]
+    exports = queries.load_history_statistics(spark, folder).select("video_id", "title")
+    assert records(exports) == [("a", "qx"), ("b", "plain")]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_exports_in_small_pieces_load_or_fail_as_they_do_whole(lake, tmp_path, packed):
+    exports = staged("raw_statistics", {f"{n}.csv": text for n, text in enumerate(EXPORTS + random_exports(80))})
+    table = InputTables(lake.spark, write_inputs(tmp_path / "in", staged_statistics_files=exports)).staged_files()
+    is_export, root = files.is_kind(files.HISTORY_EXPORT), str(tmp_path / "staging")
+    if packed:
+        pieces = staging.deal_packed_files(table, is_export, piece_bytes=7)
+    else:
+        staging.land_files(table, root)
+        pieces = staging.fetch_files(staging.list_staging(lake.spark, root), root, is_export, is_export, piece_bytes=7)
+    assert pieces.selectExpr("path", "spark_partition_id()").distinct().count() > 1.5 * len(exports)
+
+    result = ingestion.load_files(lake, pieces, instant_literal(LOAD_TIME))
+    report, rows = plain_loader.load_files("statistics", exports)
+    assert records(result.files) == sorted(report)
+    expected = arrow_table(rows, schemas.RAW_STATISTICS)
+    assert_same_rows(lake.raw_statistics.read().drop("loaded_at"), expected.drop("loaded_at"))
+
+
+def test_a_piece_never_ends_inside_quotes():
+    content = b'id,note\n1,"a\nb"\n2,"c\n\nd"\n3,e\n'
+    pieces = file_tasks.cut_export(io.BytesIO(content), len(content), 6)
+    bodies = [(header + content[start:end]).removeprefix(b"id,note\n") for header, start, end in pieces]
+    assert [body for body in bodies if body] == [b'1,"a\nb"\n', b'2,"c\n\nd"\n3,e\n']
+
+
+def test_a_huge_or_vanished_file_affects_no_other(lake, tmp_path):
+    folder = tmp_path / "staging" / "raw_statistics"
+    folder.mkdir(parents=True)
+    (folder / "good.json").write_bytes(GOOD_DOCUMENT)
+    for name in ("backup.zip", "endless.json"):
+        with (folder / name).open("wb") as sparse:
+            sparse.truncate(3 << 30)
+    listing = staging.list_staging(lake.spark, str(folder.parent))
+    vanished = listing.where("size < 100").replace("raw_statistics/good.json", "raw_statistics/gone.json")
+    result = ingestion.load_listed(lake, listing.union(vanished), str(folder.parent), instant_literal(LOAD_TIME))
+    statuses = {path.rpartition("/")[2]: status for _, path, status, _ in records(result.files)}
+    assert statuses == {"good.json": "loaded", "backup.zip": "ignored", "endless.json": "failed", "gone.json": "failed"}
+
+
+def test_a_load_can_pass_over_the_files_that_were_loaded_before(lake, tmp_path):
+    folder = tmp_path / "staging" / "raw_statistics"
+    folder.mkdir(parents=True)
+    for name in ("a.json", "b.json", "a.json"):
+        (folder / name).write_bytes(GOOD_DOCUMENT)
+        result = ingestion.load_staging(lake, str(folder.parent), LOAD_TIME, only_new=True)
+        assert records(result.files.select("path")) == [(f"raw_statistics/{name}",)]
+
+
+def test_staging_is_reached_with_the_clusters_storage_settings(spark):
+    session = spark.newSession()
+    # Hosts and keys made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "general.invalid",
+        "fs.s3a.bucket.charts.endpoint": "charts.invalid",
+        "fs.s3a.endpoint.region": "nowhere-1",
+        "fs.s3a.access.key": "made-up-id",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.azure.account.key.lake.invalid": "made-up-key",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    bucket = staging.open_store(session, "s3a://charts/staging%20area")
+    assert bucket.options["endpoint_override"] == "charts.invalid" and bucket.options["access_key"] == "made-up-id"
+    file_system, base = bucket.connect()
+    assert (file_system.region, base) == ("nowhere-1", "charts/staging area/")
+    assert staging.open_store(session, "abfss://staging@lake.invalid/").options == {"account_key": "made-up-key"}

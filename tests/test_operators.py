@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import january, tuples
 from tests.comparison import records
-from trendlake.operators import cooccurrence, graph, keyed, ranking, similarity, timeline
+from trendlake.operators import cooccurrence, graph, joins, keyed, ranking, similarity, timeline
 from trendlake.operators.subtotals import with_subtotals
 
 
@@ -157,3 +157,12 @@ def test_similar_sets_finds_every_pair_once(wide_spark, monkeypatch, draw, thres
     expected = [(a, b, both, both / either) for a, b, both, either in overlaps if both and both / either >= threshold]
     table = tuples(wide_spark, enumerate(sets), "id int, items array<string>")
     assert records(similarity.similar_sets(table, threshold)) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_split_without_help_from_the_session(wide_spark, how):
+    rows = wide_spark.range(900).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 1 THEN id END AS key")
+    lookup = rows.groupBy("key").count().where("key < 500")
+    joined = joins.join_splitting_hot_keys(rows, lookup, ["key"], "count", ["id"], how, rows_per_shard=10)
+    assert records(joined) == records(rows.join(lookup, "key", how))
+    assert len({task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0}) == 3

@@ -63,10 +63,11 @@ def test_standard_rules_on_missing_tables_count_as_failed(spark):
     assert records(quality_report(spark, {}, january(1)).select("observed", "passed")) == [(None, False)] * 18
 
 
-def test_too_many_rules_are_refused_rather_than_dropped(spark, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_RULES", 1)
-    with pytest.raises(ValueError, match="more than 1 rules"):
-        rules.read_rules(frame(spark, [{"rule_name": "a"}, {"rule_name": "b"}], schemas.QUALITY_RULES))
+def test_any_number_of_rules_is_evaluated(spark):
+    suite = [Rule(f"{n:05}", "t", "id", "value_range", -5, n % 600)._asdict() for n in range(10_001)]
+    own_rules = rules.read_rules(frame(spark, suite, schemas.QUALITY_RULES))
+    found = rules.evaluate_rules(spark, {"t": spark.range(600)}, own_rules)
+    assert records(found.select("rule_name", "observed")) == [(f"{n:05}", 599 - n % 600) for n in range(10_001)]
 
 
 def test_rejected_rows_keep_their_values_and_get_the_first_reason(spark):

@@ -1,18 +1,24 @@
 """Streams under the worst arrival orders, and across crashes between writing a batch and recording it."""
 
+import os
 import random
+import time
 from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import INPUT_SCHEMAS, arrow_table, awkward_tables, january, raw_row, write_inputs
+from tests.builders import INPUT_SCHEMAS, arrow_table, awkward_tables, files_under, frame, january, raw_row, write_inputs
 from tests.comparison import assert_same_rows, records, run_sql
-from trendlake.sources.lakehouse import CATEGORY_MART, TRENDING_MART
+from trendlake.sources.inputs import InputTables
+from trendlake.sources.lakehouse import CATEGORY_MART, FACT, TRENDING_MART
 from trendlake.sql_definitions import sql_definition
-from trendlake.streaming import loading, monitoring, sightings, warehouse
+from trendlake.streaming import loading, monitoring, queries, sightings, warehouse
 from trendlake.streaming.runner import watch_table
 
 RAW = ["raw_statistics"]
@@ -44,16 +50,20 @@ def catch_up(start) -> None:
 
 
 def deliver(lake, folder, job, deliveries: list[dict[str, list[dict]]]) -> None:
+    """Each delivery is dated a month before the last, as a restore that keeps file times would leave it."""
     streams = [watch_table(lake.spark, str(folder / name), INPUT_SCHEMAS[name]) for name in deliveries[0]]
     for number, tables in enumerate(deliveries):
         for name, rows in tables.items():
-            pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), folder / name / f"{number}.parquet")
+            path = folder / name / f"{len(os.listdir(folder / name))}.parquet"
+            pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), path)
+            os.utime(path, (time.time() - number * 30 * 86400,) * 2)
         catch_up(partial(job, lake, *streams))
 
 
 @pytest.mark.parametrize(
     ("job", "inputs", "spec"),
     [
+        (warehouse.stream_to_curated, RAW, FACT),
         (warehouse.stream_to_trending_mart, RAW, TRENDING_MART),
         (warehouse.stream_to_category_mart, [*RAW, "raw_reference_data"], CATEGORY_MART),
         (sightings.stream_hourly_totals, RAW, sightings.HOURLY_TOTALS),
@@ -106,3 +116,46 @@ def test_files_load_once_and_broken_ones_do_not_stop_the_stream(lake, tmp_path,
     assert records(lake.raw_categories.read().select("id")) == [("10",)] * 3
     quarantined = records(lake.quarantined_files.read().select("path"))
     assert quarantined == [("raw_statistics/cut.json",), ("raw_statistics/empty.json",)]
+
+
+def test_a_batch_leaves_the_hourly_totals_of_other_days_alone(lake, tmp_path):
+    first_day = Path(lake.keyed(sightings.HOURLY_TOTALS).path, "date=2024-01-01")
+    versions = []
+    for day in (1, 2):
+        deliver(lake, tmp_path, sightings.stream_hourly_totals, [{"raw_statistics": [raw_row("a", january(day))]}])
+        versions.append(files_under(first_day))
+    assert versions[0] and versions[0] == versions[1]
+
+
+def test_a_replay_never_reads_the_columns_that_its_job_does_not_need(spark, tmp_path, monkeypatch):
+    raw = InputTables(spark, write_inputs(tmp_path, raw_statistics=[raw_row("a", january(1))])).raw_statistics()
+    poisoned = raw.withColumn("description", F.raise_error("made-up failure").cast("string"))
+    monkeypatch.setattr(InputTables, "raw_statistics", lambda _: poisoned)
+    assert queries.stream_hourly_totals(spark, str(tmp_path)).count() == 1
+
+
+def test_the_monitor_counts_a_retried_load_once(lake):
+    log = lake.raw_statistics
+    for _ in range(2):
+        log.append(frame(lake.spark, [raw_row(f"v{n}", january(1)) for n in range(5)]), "retried")
+        monitoring.stream_quality_monitor(lake, watch_table(lake.spark, log.path, log.spec.schema)).awaitTermination()
+    assert {row.row_count for row in lake.keyed(monitoring.QUALITY_WINDOWS).read().collect()} == {5}
+
+
+def test_continuous_watching_sweeps_up_empty_and_replaced_files(lake, tmp_path, monkeypatch):
+    folder = tmp_path / "staging" / "raw_statistics_reference_data"
+    folder.mkdir(parents=True)
+    (folder / "empty.json").touch()
+    names, pauses = iter(["Old", "New"]), []
+
+    def land_next_name(pause: float | None = None) -> None:
+        pauses.append(pause)
+        (folder / "names.json").write_text('{"items": [{"id": "10", "snippet": {"title": "%s"}}]}' % next(names))
+
+    land_next_name()
+    monkeypatch.setattr(loading, "time", SimpleNamespace(sleep=land_next_name))
+    with pytest.raises(StopIteration):
+        loading.follow_staging(lake, str(folder.parent), "5 minutes")
+    assert pauses == [None, 300, 300]
+    assert records(lake.raw_categories.read().select("title")) == [("New",), ("Old",)]
+    assert records(lake.quarantined_files.read().select("error")) == [("empty file",)]

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import files_under, frame, january, raw_row, tuples
 from tests.comparison import records
+from trendlake.concurrency import run_together
+from trendlake.functions.times import epoch_micros
 from trendlake.plans.drills import HalfWritingTable, Interrupted
 from trendlake.schemas import DATE, TEXT, record
 from trendlake.sources import catalog, scratch
+from trendlake.sources.storage import Location
 from trendlake.sources.tables import TableSpec
 
 NOTES = TableSpec("test", "notes", record(key=TEXT, day=DATE, note=TEXT), ("key",), day="day")
@@ -83,6 +86,49 @@ def test_a_change_that_fails_while_it_is_computed_leaves_the_table_alone(table):
     assert content(table) == {"a": "old", "b": "old", "c": "old"}
 
 
+def test_a_failed_replacement_keeps_the_rows_for_readers_and_the_next_upsert(table):
+    with pytest.raises(PySparkException):
+        table.replace(failing(notes(table.spark, ("z", 9, "x"))))
+    assert content(table) == {"a": "old", "b": "old", "c": "old"}
+    table.upsert(notes(table.spark, ("d", 2, "new")))
+    assert content(table) == {"a": "old", "b": "old", "c": "old", "d": "new"}
+
+
+def test_staged_files_are_moved_in_and_the_superseded_ones_are_kept(table):
+    second_day = Path(table.path, "day=2024-01-02")
+    old_files = files_under(second_day)
+    with table.changing(notes(table.spark, ("b", 2, "new")), ["2024-01-02"]) as change:
+        staged = files_under(Path(f"{table.path}.journal", change.version, second_day.name))
+    assert staged and files_under(second_day) == staged
+    assert files_under(Path(f"{table.path}.superseded", change.version, second_day.name)) == old_files
+
+
+def test_an_intent_that_was_cut_short_counts_as_not_made(table):
+    # Half a note, made up for the test.
+    Location(table.spark, f"{table.path}.journal/intent").write_text('{"version": "ab')
+    table.upsert(notes(table.spark, ("a", 1, "new")))
+    assert content(table) == {"a": "new", "b": "old", "c": "old"}
+
+
+def test_a_retried_append_completes_the_first_attempt_under_the_same_file_names(lake, monkeypatch):
+    rows = frame(lake.spark, [raw_row("a", january(day)) for day in (1, 2)])
+    log, move = lake.raw_statistics, Location.move_to
+
+    def move_and_crash(source, target):
+        move(source, target)
+        raise Interrupted
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Location, "move_to", move_and_crash)
+        log.append(rows, "first")
+    first_files = files_under(log.path)
+    for _ in range(2):
+        log.append(rows, "first")
+    assert first_files.items() < files_under(log.path).items()
+    assert log.read().count() == 2
+    assert log.reading() == (2, epoch_micros(january(2)))
+
+
 def test_a_half_created_table_counts_as_missing(lake):
     fresh = lake.keyed(TableSpec("test", "flat", NOTES.schema, NOTES.keys))
     with pytest.raises(PySparkException):
@@ -125,6 +171,18 @@ def test_scratch_lies_in_the_configured_folder_and_is_cleared_after_a_block(spar
     assert not files_under(tmp_path)
 
 
+def test_a_scope_releases_its_scratch_tables_but_not_its_result(spark):
+    made = []
+
+    def compute():
+        made.extend(run_together(spark, lambda: scratch.materialize(spark.range(5))))
+        made.append(made[0].inputFiles())
+        return made[0].where("id > 1")
+
+    assert scratch.materialize_result(spark, compute).count() == 3
+    assert made[1] and not any(Location(spark, path).exists() for path in made[1])
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):

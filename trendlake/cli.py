@@ -14,13 +14,14 @@ from trendlake import schemas
 from trendlake.plans import hourly, ingestion, maintenance, refresh
 from trendlake.quality import rules
 from trendlake.registry import named_queries
-from trendlake.reports import pages
+from trendlake.reports import pages, publishing, runs
 from trendlake.reports.measures import Slicers
 from trendlake.session import build_session, single_machine_settings
 from trendlake.sources.catalog import register_tables
 from trendlake.sources.inputs import InputTables
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.tables import Table
+from trendlake.sources.scratch import scratch_scope
+from trendlake.sources.tables import LogTable
 from trendlake.streaming import loading, monitoring, sightings, warehouse
 from trendlake.streaming.runner import watch_table
 from trendlake.warehouse.marts import Marts
@@ -36,6 +37,8 @@ REPORTS = {
     "kpi_matrix": (pages.kpi_matrix, ["region", "week"]),
     "region_day_comparison": (pages.region_day_comparison, ["region", schemas.DAY]),
     "category_share_report": (pages.category_share_report, ["region", "category_name"]),
+    "top_performing_category": (pages.top_performing_category, ["region"]),
+    "top_channel_in_region": (pages.top_channel_in_region, ["region"]),
     "channel_leaderboard": (pages.channel_leaderboard, ["region", "rank_in_region"]),
 }
 
@@ -54,7 +57,8 @@ STREAMS = {
 def run_hourly(spark: SparkSession, options: Namespace) -> bool:
     """Ingest, load, refresh and check, stopping at the first stage that fails."""
     pulls, lake = InputTables(spark, options.pulls), Lakehouse(spark, options.lake)
-    outcomes = hourly.run_hourly(lake, options.staging, pulls.trending_pulls(), pulls.category_pulls(), options.now)
+    charts, names = pulls.trending_pulls(), pulls.category_pulls()
+    outcomes = hourly.run_hourly(lake, options.staging, charts, names, options.now, options.reload_all)
     return all(outcome.status == hourly.SUCCEEDED for outcome in outcomes)
 
 
@@ -74,10 +78,8 @@ def run_load(spark: SparkSession, options: Namespace) -> bool:
 
 
 def run_watch(spark: SparkSession, options: Namespace) -> bool:
-    """Append only the staged files that have not been loaded yet."""
-    lake = Lakehouse(spark, options.lake)
-    loading.stream_to_raw(lake, options.staging, interval=options.every).awaitTermination()
-    loading.sweep_staging(lake, options.staging)
+    """Append only the staged files that are new or were replaced."""
+    loading.follow_staging(Lakehouse(spark, options.lake), options.staging, options.every)
     return True
 
 
@@ -113,10 +115,15 @@ def run_backfill(spark: SparkSession, options: Namespace) -> bool:
     return _deliver(maintenance.backfill_late_rows(lake, lake.raw_statistics.read()), options)
 
 
+def run_rollback(spark: SparkSession, options: Namespace) -> bool:
+    """Withdraw the loads of a span of time from the fact and the marts."""
+    return _deliver(maintenance.roll_back_loads(Lakehouse(spark, options.lake), options.since, options.until), options)
+
+
 def run_compact(spark: SparkSession, options: Namespace) -> bool:
     """Write the statistics log, without the copies made by reloads, as a new table."""
     raw = Lakehouse(spark, options.lake).raw_statistics.read()
-    target = Table(spark, maintenance.COMPACTED_LOG, options.target)
+    target = LogTable(spark, maintenance.COMPACTED_LOG, options.target)
     return _deliver(maintenance.compact_raw_log(raw, target), options)
 
 
@@ -135,10 +142,21 @@ def run_report(spark: SparkSession, options: Namespace) -> bool:
     """Evaluate a report on the stored marts."""
     marts = Marts(*(mart.read() for mart in Lakehouse(spark, options.lake).marts()))
     page, order = REPORTS[options.report]
-    rows = page(marts, Slicers(options.regions, options.first_day, options.last_day))
+    rows = page(marts, _slicers(options))
     return _deliver(rows.orderBy(*order) if order else rows, options)
 
 
+def run_publish(spark: SparkSession, options: Namespace) -> bool:
+    """Store the data of all report pages, in place of the previous report."""
+    publishing.publish_report(Lakehouse(spark, options.lake), _slicers(options))
+    return True
+
+
+def run_history(spark: SparkSession, options: Namespace) -> bool:
+    """Show the latest hourly runs with their outcome and quality result."""
+    return _deliver(runs.recent_runs(Lakehouse(spark, options.lake), options.last), options)
+
+
 def run_sql(spark: SparkSession, options: Namespace) -> bool:
     """Run a SQL statement on the tables of the raw, curated and enriched layers."""
     lake = Lakehouse(spark, options.lake)
@@ -160,6 +178,10 @@ def run_query(spark: SparkSession, options: Namespace) -> bool:
     return _deliver(named_queries()[options.query](spark, options.data), options)
 
 
+def _slicers(options: Namespace) -> Slicers:
+    return Slicers(options.regions, options.first_day, options.last_day)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> bool:
     if options.output:
         rows.write.save(options.output, options.format, header=True)
@@ -169,7 +191,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> bool:
 
 
 _COMMANDS = {
-    "hourly": (run_hourly, "--pulls --staging --lake --now"),
+    "hourly": (run_hourly, "--pulls --staging --lake --now --reload-all"),
     "ingest": (run_ingest, "--pulls --staging"),
     "load": (run_load, "--staging --lake --now"),
     "watch": (run_watch, "--staging --lake --every"),
@@ -178,9 +200,12 @@ _COMMANDS = {
     "rebuild": (run_rebuild, "--lake"),
     "update": (run_update, "--lake --since"),
     "backfill": (run_backfill, "--lake --output --format --rows"),
+    "rollback": (run_rollback, "--lake --since --until --output --format --rows"),
     "compact": (run_compact, "--lake --target --output --format --rows"),
     "check": (run_check, "--lake --now --rules --output --format --rows"),
     "report": (run_report, "report --lake --regions --first-day --last-day --output --format --rows"),
+    "publish": (run_publish, "--lake --regions --first-day --last-day"),
+    "runs": (run_history, "--lake --last --output --format --rows"),
     "sql": (run_sql, "statement --lake --output --format --rows"),
     "stream": (run_stream, "table --lake --every"),
     "query": (run_query, "query --data --output --format --rows"),
@@ -200,7 +225,10 @@ def _parser() -> argparse.ArgumentParser:
         "--target": {"required": True, "help": "path of the new table"},
         "--rules": {"help": "Parquet table of rules"},
         "--now": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "the clock"},
-        "--since": {"type": datetime.fromisoformat, "required": True, "help": "load time of the oldest new rows"},
+        "--since": {"type": datetime.fromisoformat, "required": True, "help": "the earliest load time concerned"},
+        "--until": {"type": datetime.fromisoformat, "required": True, "help": "the first load time after those"},
+        "--reload-all": {"action": "store_true", "help": "also load the staged files that were loaded before"},
+        "--last": {"type": int, "default": 10, "help": "how many runs"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise catch up and stop"},
         "--regions": {"nargs": "+"},
         "--first-day": {"type": date.fromisoformat},
@@ -231,4 +259,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         spark = build_session(overrides=single_machine_settings(options.cores) if options.cores else None)
     run, _ = _COMMANDS[options.command]
-    return 0 if run(spark, options) else 1
+    with scratch_scope(spark):
+        return 0 if run(spark, options) else 1

@@ -17,5 +17,10 @@ EARLIER_MERGES = (
 EARLIER_REFRESH = datetime(2024, 1, 29, 12, tzinfo=timezone.utc)
 EARLIER_MART_BUILD = datetime(2024, 2, 11, tzinfo=timezone.utc)
 
+# When the scheduled job runs, each time on the pulls of the day before.
+DAILY_RUNS = tuple(datetime(2024, 2, day, tzinfo=timezone.utc) for day in range(16, 20))
+# The loads that are rolled back: from the first time up to, but without, the second.
+BAD_LOADS = (datetime(2024, 1, 8, 12, tzinfo=timezone.utc), datetime(2024, 1, 10, 12, tzinfo=timezone.utc))
+
 # Models are scored from this day on, and learn only from outcomes that were known before it.
 FIRST_SCORED_DAY = date(2024, 1, 29)

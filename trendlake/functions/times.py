@@ -36,10 +36,14 @@ def ingestion_instant() -> Column:
     return instant(F.col("_ingestion_timestamp"))
 
 
-def instant_literal(moment: datetime) -> Column:
-    """A timestamp literal. A naive ``moment`` is UTC, not the machine's local time."""
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds since 1970. A naive ``moment`` is UTC, not the machine's local time."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return F.timestamp_micros(F.lit((aware - EPOCH) // timedelta(microseconds=1)))
+    return (aware - EPOCH) // timedelta(microseconds=1)
+
+
+def instant_literal(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def history_date(text: Column) -> Column:

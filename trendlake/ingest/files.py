@@ -1,7 +1,7 @@
 """Staged files: the verdict on each one, and the raw rows of those that load.
 
-``parse_files`` reads every file once. The other functions are views of its result, which callers store
-before they take more than one of them.
+``parse_files`` reads every file, or piece of one, once. The other functions are views of its result, which
+callers store before they take more than one of them.
 """
 
 from functools import reduce
@@ -42,7 +42,12 @@ EXPORT_COLUMNS = (
     "description",
 )
 _EXPORT_COUNTERS = ("views", "likes", "dislikes", "comment_count")
-_DOCUMENT_COUNTERS = (*schemas.VIDEO_COUNTERS.names, "video_count")
+_COUNTERS = schemas.VIDEO_COUNTERS.names
+_JSON_TYPES = {
+    **dict.fromkeys(_COUNTERS, json_documents.TEXT + json_documents.NUMBER),
+    "video_count": json_documents.NUMBER,
+}
+_VERDICT_COLUMNS = (*schemas.FILE_REPORT.names, "modified_at", "error", "loaded_at")
 _DOCUMENTS = {
     "videos": (VIDEO_DOCUMENT, schemas.VIDEO_DOCUMENT),
     "categories": (CATEGORY_DOCUMENT, schemas.CATEGORY_DOCUMENT),
@@ -56,14 +61,18 @@ def is_kind(kind: tuple[str, str]) -> Column:
     return (F.col("dataset") == dataset) & decode_path(F.col("path")).endswith(suffix)
 
 
+def is_loadable() -> Column:
+    """Whether a file's name says that it is to be loaded at all."""
+    return is_kind(VIDEO_DOCUMENT) | is_kind(HISTORY_EXPORT) | is_kind(CATEGORY_DOCUMENT)
+
+
 def parse_files(files: DataFrame, loaded_at: Column) -> DataFrame:
-    """Validate and parse each file (``dataset``, ``path``, ``content``) without a shuffle.
+    """Validate and parse each fetched file, or piece of an export, without a shuffle.
 
-    One row per file with its ``status``, ``error``, ``rows_loaded`` and, if it loads, its parsed content.
-    The verdict is reached within the file's own row, so no row of a broken file can get out.
+    One row for each with its ``status``, ``error``, ``rows_loaded`` and, if it is sound, its parsed content.
     """
     parsed = reduce(DataFrame.withColumns, _parsing_steps(), files).withColumn("loaded_at", loaded_at)
-    return parsed.select(*schemas.FILE_REPORT.names, "error", "loaded_at", *_DOCUMENTS, "layout", "records")
+    return parsed.select(*_VERDICT_COLUMNS, *_DOCUMENTS, "layout", "records")
 
 
 @built_once
@@ -77,43 +86,42 @@ def _parsing_steps() -> list[dict[str, Column]]:
         "records": F.slice(records, 2, F.array_size(records)),
     }
     for name, (kind, schema) in _DOCUMENTS.items():
-        readings[name] = F.when(is_kind(kind), json_documents.parse_document(content, schema))
-        fault = json_documents.document_error(content, F.col(name), schema, _DOCUMENT_COUNTERS)
+        readings[name] = F.when(is_kind(kind), json_documents.parse_document(content, schema, _COUNTERS))
+        fault = json_documents.document_error(content, F.col(name), schema, _JSON_TYPES)
         error = error.when(is_kind(kind), fault)
         payloads[name] = json_documents.document_value(F.col(name), schema)
 
-    known = is_kind(VIDEO_DOCUMENT) | is_kind(HISTORY_EXPORT) | is_kind(CATEGORY_DOCUMENT)
     sizes = [F.array_size(rows) for rows in ("videos.items", "categories.items", "records")]
     return [
         readings,
         {"header": csv_exports.header_names(F.col("text"))},
         {"records": csv_exports.split_records(F.col("text"), header)},
-        {"error": error},
-        {"status": F.when(~known, IGNORED).when(F.col("error").isNull(), LOADED).otherwise(FAILED)},
+        {"error": F.coalesce("fault", error)},
+        {"status": F.when(~is_loadable(), IGNORED).when(F.col("error").isNull(), LOADED).otherwise(FAILED)},
         {name: F.when(F.col("status") == LOADED, payload) for name, payload in payloads.items()},
         {"rows_loaded": count_or_zero(F.coalesce(*sizes))},
     ]
 
 
-def file_verdicts(files: DataFrame, loaded_at: Column) -> DataFrame:
-    """``parse_files`` without the content, for callers that only want to know which files are broken."""
-    return parse_files(files, loaded_at).select("status", *schemas.QUARANTINED_FILES.names)
-
-
-def file_report(parsed: DataFrame) -> DataFrame:
-    """What became of each file."""
-    return parsed.select(*schemas.FILE_REPORT.names)
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """What became of each file. It fails as a whole if any of its pieces does."""
+    error = F.min("error")
+    return parsed.groupBy("dataset", "path", "modified_at", "loaded_at").agg(
+        F.when(error.isNull(), F.min("status")).otherwise(FAILED).alias("status"),
+        F.when(error.isNull(), F.sum("rows_loaded")).otherwise(0).alias("rows_loaded"),
+        error.alias("error"),
+    )
 
 
 def quarantine_files(parsed: DataFrame) -> DataFrame:
     """The files that failed, each with the reason."""
-    return parsed.where(F.col("status") == FAILED).select(*schemas.QUARANTINED_FILES.names)
+    return file_verdicts(parsed).where(F.col("status") == FAILED).select(*schemas.QUARANTINED_FILES.names)
 
 
 def load_summary(parsed: DataFrame) -> DataFrame:
     """Per dataset, the number of files by status and the number of rows that they give."""
     files = [F.count_if(F.col("status") == status).alias(f"{status}_files") for status in (LOADED, FAILED, IGNORED)]
-    return parsed.groupBy("dataset").agg(*files, F.sum("rows_loaded").alias("rows"))
+    return file_verdicts(parsed).groupBy("dataset").agg(*files, F.sum("rows_loaded").alias("rows"))
 
 
 def header_drift(files: DataFrame) -> DataFrame:
@@ -178,11 +186,10 @@ def _video_columns() -> dict[str, Column]:
 
 
 def normalize_history_statistics(parsed: DataFrame) -> DataFrame:
-    """One raw row per record of a history export, bound by that file's own header.
-
-    Exports are very uneven in size, so their records are dealt out evenly before they are split up.
-    """
-    records = attach_lineage(parsed).withColumn("record", F.explode("records"))
+    """One raw row per record of a history export, bound by that file's own header. A broken piece fails them all."""
+    broken = parsed.where(F.col("status") == FAILED).select("dataset", "path")
+    sound = parsed.where(F.col("records").isNotNull()).join(broken, ["dataset", "path"], "left_anti")
+    records = attach_lineage(sound).withColumn("record", F.explode("records"))
     dealt = records.select(*_lineage(None), "loaded_at", "layout", "record").hint("rebalance")
     return reduce(DataFrame.withColumns, _record_steps(), dealt).select(*schemas.RAW_STATISTICS.names)
 

@@ -14,7 +14,7 @@ from trendlake.schemas import API_SOURCE, CATEGORIES, HISTORY_SOURCE, STATISTICS
 from trendlake.sources.inputs import InputTables
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import materialize, scratch_path
-from trendlake.sources.staging import land_files
+from trendlake.sources.staging import deal_packed_files, land_files
 from trendlake.sources.tables import LogTable
 
 
@@ -41,13 +41,14 @@ def load_staging_to_raw(spark: SparkSession, data_dir: str, load_time: datetime
 def load_api_statistics(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Flatten the staged video documents into raw rows; broken files go to quarantine."""
     staged = InputTables(spark, data_dir).statistics_files().where(files.is_kind(files.VIDEO_DOCUMENT))
-    return _raw_rows(staged, files.normalize_api_statistics, load_time)
+    return _raw_rows(deal_packed_files(staged), files.normalize_api_statistics, load_time)
 
 
 def load_history_statistics(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Read the staged CSV exports, whatever their layout, into raw rows; broken files go to quarantine."""
-    staged = InputTables(spark, data_dir).statistics_files().where(files.is_kind(files.HISTORY_EXPORT))
-    return _raw_rows(staged, files.normalize_history_statistics, load_time)
+    is_export = files.is_kind(files.HISTORY_EXPORT)
+    staged = InputTables(spark, data_dir).statistics_files().where(is_export)
+    return _raw_rows(deal_packed_files(staged, is_export), files.normalize_history_statistics, load_time)
 
 
 def load_category_files(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -57,8 +58,8 @@ def load_category_files(spark: SparkSession, data_dir: str, load_time: datetime
 
 def quarantine_files(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """List the staged files that a load would reject, and why, so that they can be mended beforehand."""
-    verdicts = files.file_verdicts(InputTables(spark, data_dir).staged_files(), instant_literal(load_time))
-    return files.quarantine_files(materialize(verdicts)).drop("loaded_at")
+    parsed = files.parse_files(_dealt_files(InputTables(spark, data_dir)), instant_literal(load_time))
+    return files.quarantine_files(parsed).drop("loaded_at")
 
 
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def append_raw_tables(spark: SparkSession, data_dir: str, load_time: datetime =
     """Append the staged files to stored copies of both raw logs, and account for what the load added."""
     inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)
     ingestion.import_raw_logs(lake, inputs.raw_logs())
-    load = ingestion.load_files(lake, inputs.staged_files(), instant_literal(load_time))
+    load = ingestion.load_files(lake, _dealt_files(inputs), instant_literal(load_time))
 
     def account(log: LogTable, dataset: str) -> DataFrame:
         appended, source, tally = F.col("load_id") == load.load_id, F.col("source"), load.tallies[dataset]
@@ -89,6 +90,10 @@ def append_raw_tables(spark: SparkSession, data_dir: str, load_time: datetime =
     return account(lake.raw_statistics, STATISTICS).unionByName(account(lake.raw_categories, CATEGORIES))
 
 
+def _dealt_files(inputs: InputTables) -> DataFrame:
+    return deal_packed_files(inputs.staged_files(), files.is_kind(files.HISTORY_EXPORT))
+
+
 def _raw_rows(staged: DataFrame, normalize: Callable[[DataFrame], DataFrame], load_time: datetime) -> DataFrame:
     parsed = materialize(files.parse_files(staged, instant_literal(load_time)), large_rows=True)
     Lakehouse.temporary(staged.sparkSession).quarantined_files.append(files.quarantine_files(parsed))

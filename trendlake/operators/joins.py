@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # A hot key's rows are dealt into shards of about this many.
 ROWS_PER_SHARD = 10_000
-# At most this many keys are split, which bounds the broadcast. Any other key has under 1 / HOT_KEYS of the rows.
-HOT_KEYS = 10_000
+# At most this many keys are split, into at most this many shards each. That bounds the broadcast, and still
+# leaves no task more than about a ten-thousandth of the rows for one key.
+MOST_SPLITS = 10_000
 
 
 def join_splitting_hot_keys(
@@ -25,14 +26,14 @@ def join_splitting_hot_keys(
     The lookup's column ``key_rows`` says how many rows have its key. The rows of a frequent key are salted by
     ``spread_by``, and each shard meets its own copy of the lookup row. ``lookup`` is read twice, so store it.
     """
-    shards = F.greatest(F.ceil(F.col(key_rows) / rows_per_shard), F.lit(1))
+    shards = F.least(F.ceil(F.col(key_rows) / rows_per_shard), F.lit(MOST_SPLITS))
     key_hash = F.xxhash64(*keys)
     hot = (
         lookup.where(shards > 1)
         .groupBy(key_hash.alias("_key_hash"))
         .agg(F.min(shards).alias("_shards"))
         .orderBy(F.desc("_shards"), "_key_hash")
-        .limit(HOT_KEYS)
+        .limit(MOST_SPLITS)
     )
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.execution import spread, with_evaluated
-from trendlake.sources.scratch import cut_lineage, materialize
+from trendlake.operators.joins import join_splitting_hot_keys
+from trendlake.sources.scratch import cut_lineage, materialize, materialize_result
 
 # The sets that share an item, and the rows that share a set, are split into shards of about this size.
 SHARD_ROWS = 2_000
@@ -34,7 +35,8 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
         F.array_size("items").alias("shared"),
         F.lit(1.0).alias("jaccard"),
     )
-    return _expand(_match(_rarest_first(sets), threshold).unionByName(twins), members, sets)
+    matches = materialize_result(rows.sparkSession, lambda: _match(_rarest_first(sets), threshold))
+    return _expand(matches.unionByName(twins), members, sets)
 
 
 def _shards(rows: Column) -> Column:
@@ -54,7 +56,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         .withColumn("token", F.monotonically_increasing_id())
     )
     tokens = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
-    return cut_lineage(uses.join(vocabulary, "item").groupBy("set", "size").agg(tokens.alias("tokens")))
+    known = join_splitting_hot_keys(uses, vocabulary, ["item"], "uses", ["set"])
+    return cut_lineage(known.groupBy("set", "size").agg(tokens.alias("tokens")))
 
 
 def _prefix_postings(ordered: DataFrame, threshold: float) -> DataFrame:
@@ -105,7 +108,7 @@ def _match(ordered: DataFrame, threshold: float) -> DataFrame:
 def _expand(matches: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of rows, shard by shard, so that no task gets a large set whole."""
     bundles = (
-        members.join(sets.select("set", "copies"), "set")
+        join_splitting_hot_keys(members, sets.select("set", "copies"), ["set"], "copies", ["id"])
         .groupBy("set", F.pmod(F.xxhash64("id"), _shards(F.col("copies"))))
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .select("set", "ids")

@@ -1,14 +1,11 @@
 """A recovery drill: a refresh that is made to stop at the worst moment, to show that a restart mends it."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import replace
 
 from trendlake.plans import refresh
 from trendlake.sources.inputs import RawLogs
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.tables import KeyedTable, StagedChange, on_days
+from trendlake.sources.tables import KeyedTable, StagedChange
 
 
 class Interrupted(Exception):
@@ -18,18 +15,17 @@ class Interrupted(Exception):
 class HalfWritingTable(KeyedTable):
     """A table whose writer stops after the later half of a change's days, which hold its newest rows."""
 
-    def _publish(self, staged: DataFrame, change: StagedChange) -> None:
-        later_half = change.days[len(change.days) // 2 :]
-        super()._publish(staged.where(on_days(F.col(self.spec.day), later_half)), change)
+    def _publish(self, change: StagedChange) -> None:
+        super()._publish(replace(change, filled=change.filled[len(change.filled) // 2 :]))
         raise Interrupted
 
 
-def interrupt_refresh(lake: Lakehouse, as_of: datetime, raw: RawLogs | None = None) -> bool:
-    """Start a refresh and abandon it with the fact half written. False if it had nothing to merge."""
+def interrupt_refresh(lake: Lakehouse, raw: RawLogs | None = None) -> bool:
+    """Start a refresh and abandon it before the marts: with the fact half written, unless it had nothing to merge."""
     doomed = Lakehouse(lake.spark, lake.root)
     doomed.fact = HalfWritingTable(lake.spark, lake.fact.spec, lake.fact.path)
     try:
-        refresh.refresh_lakehouse(doomed, as_of, raw)
+        refresh.curate_tables(doomed, raw)
     except Interrupted:
         return True
     return False

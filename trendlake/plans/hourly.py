@@ -1,13 +1,17 @@
 """The hourly run: ingest, raw load and refresh in order, as one Spark application."""
 
 import logging
+import uuid
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake import schemas
+from trendlake.concurrency import run_together
 from trendlake.functions.times import instant_literal
 from trendlake.plans import ingestion, refresh
 from trendlake.sources.lakehouse import Lakehouse
@@ -36,28 +40,50 @@ class StageOutcome(NamedTuple):
 
 
 def run_hourly(
-    lake: Lakehouse, staging_root: str, trending_pulls: DataFrame, category_pulls: DataFrame, now: datetime
+    lake: Lakehouse,
+    staging_root: str,
+    trending_pulls: DataFrame,
+    category_pulls: DataFrame,
+    now: datetime,
+    reload_all: bool = False,
 ) -> list[StageOutcome]:
-    """Run the stages until one fails, and record how each ended in the lakehouse's audit layer."""
+    """Run the stages until one fails. How each ended, and the tables' sizes then, go into the audit layer.
+
+    Only staged files that are new or were replaced are loaded, unless ``reload_all`` is set.
+    """
+    run_id = uuid.uuid4().hex
     stages = {
         "ingest": lambda: ingestion.ingest_pulls(trending_pulls, category_pulls, staging_root),
-        "load": lambda: ingestion.load_staging(lake, staging_root, now),
+        "load": lambda: ingestion.load_staging(lake, staging_root, now, only_new=not reload_all),
         "refresh": lambda: refresh.publish_tables(lake),
-        "quality": lambda: refresh.check_lakehouse(lake, now),
+        "quality": lambda: refresh.check_lakehouse(lake, now, run_id=run_id),
     }
     outcomes: list[StageOutcome] = []
+    records = []
     for name, stage in stages.items():
+        started = datetime.now(timezone.utc)
         if all(outcome.status == SUCCEEDED for outcome in outcomes):
             outcomes.append(_attempt(name, stage))
         else:
             outcomes.append(StageOutcome(name, SKIPPED, "an earlier stage failed"))
         log.info("%s %s: %s", *outcomes[-1])
+        run_at, *times = map(instant_literal, (now, started, datetime.now(timezone.utc)))
+        records.append((run_at, *outcomes[-1], *times))
 
-    records = [(instant_literal(now), *outcome) for outcome in outcomes]
-    lake.stage_outcomes.append(literal_rows(lake.spark, schemas.STAGE_OUTCOMES, records))
+    run_together(
+        lake.spark,
+        lambda: lake.stage_outcomes.append(literal_rows(lake.spark, schemas.STAGE_OUTCOMES, records), run_id),
+        lambda: _attempt("sizes", lambda: lake.table_sizes.append(_table_sizes(lake, now), run_id)),
+    )
     return outcomes
 
 
+def _table_sizes(lake: Lakehouse, now: datetime) -> DataFrame:
+    """Counting reads only the files' footers."""
+    counts = [table.read().agg(instant_literal(now), F.lit(table.spec.name), F.count("*")) for table in lake.layered()]
+    return reduce(DataFrame.union, counts).toDF(*schemas.TABLE_SIZES.names)
+
+
 def _attempt(name: str, stage: Callable[[], Verdict | None]) -> StageOutcome:
     try:
         verdict = stage()

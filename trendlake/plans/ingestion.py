@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from trendlake.concurrency import run_together
 from trendlake.functions.times import instant_literal
 from trendlake.ingest import files, pulls
-from trendlake.schemas import CATEGORIES, STATISTICS
+from trendlake.schemas import CATEGORIES, FILE_REPORT, STATISTICS
 from trendlake.sources.inputs import RawLogs
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.scratch import materialized
-from trendlake.sources.staging import land_files, scan_staging
+from trendlake.sources.scratch import materialized, scratch_scope
+from trendlake.sources.staging import PIECE_BYTES, fetch_files, land_files, list_staging
 
 
 class IngestResult(NamedTuple):
@@ -63,7 +63,7 @@ class LoadResult:
     def files(self) -> DataFrame:
         """What became of each file."""
         reports = self.lake.loaded_files.read_with_load_ids()
-        return reports.where(F.col("load_id") == self.load_id).drop("load_id")
+        return reports.where(F.col("load_id") == self.load_id).select(*FILE_REPORT.names)
 
     def __str__(self) -> str:
         return "; ".join(f"{dataset}: {tally}" for dataset, tally in self.tallies.items())
@@ -76,14 +76,35 @@ def land_staging(trending_pulls: DataFrame, category_pulls: DataFrame, staging_r
 
 def ingest_pulls(trending_pulls: DataFrame, category_pulls: DataFrame, staging_root: str) -> IngestResult:
     """Land the pulls and count how the attempts ended."""
-    land_staging(trending_pulls, category_pulls, staging_root)
+    with scratch_scope(trending_pulls.sparkSession):
+        land_staging(trending_pulls, category_pulls, staging_root)
     attempts = pulls.attempt_outcomes(trending_pulls, category_pulls)
     return IngestResult(*attempts.agg(F.count_if(F.col("outcome") == pulls.SUCCEEDED), F.count("*")).first())
 
 
-def load_staging(lake: Lakehouse, staging_root: str, load_time: datetime) -> LoadResult:
-    """Append everything in staging to the raw logs, whether or not it was loaded before."""
-    return load_files(lake, scan_staging(lake.spark, staging_root), instant_literal(load_time))
+def load_staging(lake: Lakehouse, staging_root: str, load_time: datetime, only_new: bool = False) -> LoadResult:
+    """Append everything in staging to the raw logs; with ``only_new``, just what no finished load has seen."""
+    listing = list_staging(lake.spark, staging_root)
+    due = not_yet_loaded(lake, listing) if only_new else listing
+    return load_listed(lake, due, staging_root, instant_literal(load_time))
+
+
+def not_yet_loaded(lake: Lakehouse, listing: DataFrame) -> DataFrame:
+    """The listed files that are new, or were replaced after their latest load."""
+    return listing.join(lake.loaded_files.read(), ["path", "modified_at"], "left_anti")
+
+
+def load_listed(
+    lake: Lakehouse,
+    listing: DataFrame,
+    staging_root: str,
+    loaded_at: Column,
+    load_id: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
+) -> LoadResult:
+    """``load_files`` for files in staging. They are routed by name first, so an ignored file is never opened."""
+    staged = fetch_files(listing, staging_root, files.is_loadable(), files.is_kind(files.HISTORY_EXPORT), piece_bytes)
+    return load_files(lake, staged, loaded_at, load_id)
 
 
 def load_files(lake: Lakehouse, staged: DataFrame, loaded_at: Column, load_id: str | None = None) -> LoadResult:
@@ -104,7 +125,7 @@ def load_files(lake: Lakehouse, staged: DataFrame, loaded_at: Column, load_id: s
         appends = [partial(log.append, rows_of(parsed), load_id) for log, rows_of, size in outputs if size]
         run_together(lake.spark, *appends)
         if counted:
-            lake.loaded_files.append(files.file_report(parsed), load_id)
+            lake.loaded_files.append(files.file_verdicts(parsed), load_id)
     return LoadResult(lake, load_id, tallies)
 
 

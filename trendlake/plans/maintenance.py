@@ -1,21 +1,23 @@
 """Jobs that repair, update or shrink stored tables outside the regular refresh."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.concurrency import run_together
-from trendlake.functions.times import ingestion_instant
-from trendlake.plans import refresh
-from trendlake.schemas import DAY, FACT_KEY, RAW_STATISTICS
-from trendlake.sources.lakehouse import Lakehouse
+from trendlake import schemas
+from trendlake.functions.times import epoch_micros, ingestion_instant, instant_literal
+from trendlake.plans.updates import change_fact
+from trendlake.schemas import DAY, FACT_KEY
+from trendlake.sources.lakehouse import RAW_STATISTICS, Lakehouse
+from trendlake.sources.literals import literal_rows
 from trendlake.sources.scratch import materialize, materialized
-from trendlake.sources.tables import KeyedTable, Table, TableSpec, on_days
-from trendlake.warehouse import curation, marts
-from trendlake.warehouse.marts import CHANNEL_KEY
-
-COMPACTED_LOG = TableSpec("raw", "raw_statistics_compacted", RAW_STATISTICS)
+from trendlake.sources.tables import LogTable, on_days
+from trendlake.warehouse import curation
 
-_REGION_DAY = ("region", DAY)
+# It has the raw log's layout, so that it can take the log's place.
+COMPACTED_LOG = replace(RAW_STATISTICS, name="raw_statistics_compacted")
 
 
 def backfill_late_rows(lake: Lakehouse, raw_statistics: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def backfill_late_rows(lake: Lakehouse, raw_statistics: DataFrame) -> DataFrame:
     stored = lake.fact.read().select(
         *FACT_KEY, F.col("views").alias("old_views"), ingestion_instant().alias("old_ingested")
     )
-    complete = curation.curate_statistics(raw_statistics)
+    complete = curation.curate_statistics(lake.without_withdrawn(raw_statistics))
     is_new = F.col("old_ingested").isNull()
     missed = materialize(
         complete.withColumn("new_ingested", ingestion_instant())
@@ -46,50 +48,50 @@ def backfill_late_rows(lake: Lakehouse, raw_statistics: DataFrame) -> DataFrame:
 
 
 def apply_new_rows(lake: Lakehouse, new_raw_rows: DataFrame) -> None:
-    """Upsert newly loaded rows into the fact, and recompute only the mart rows that they affect.
+    """Upsert newly loaded rows into the fact, late ones included, and update only the mart rows that they affect."""
+    lake.fact.recover()
+    with materialized(curation.curate_statistics(lake.without_withdrawn(new_raw_rows))) as batch:
+        if days := lake.fact.days_of(batch):
+            change_fact(lake, curation.keep_latest(lake.fact.read(days), batch), days, batch)
+
 
-    A replaced row may have belonged to another channel, which only the old fact can tell. The marts are
-    therefore updated from the staged change, and the fact is published last: a run that stops anywhere can
-    simply be repeated.
+def roll_back_loads(
+    lake: Lakehouse, loaded_from: datetime, loaded_before: datetime, raw_statistics: DataFrame | None = None
+) -> DataFrame:
+    """Withdraw the loads of a span of time from the fact and the marts; list the fact rows that changed.
+
+    A key that these loads supplied goes back to its latest other row, or is deleted. The raw log stays as it is,
+    and the span is put on record so that no later job brings its rows in again.
     """
-    for table in lake.published():
-        table.recover()
-    if not all(mart.exists() for mart in lake.marts()):
-        refresh.rebuild_marts(lake)
-    with materialized(curation.curate_statistics(new_raw_rows)) as batch:
-        days = lake.fact.days_of(batch)
-        if not days:
-            return
-        stored, in_batch = lake.fact.read(), on_days(F.col(DAY), days)
-        challenged = stored.where(in_batch).join(batch, list(FACT_KEY), "left_semi")
-        with lake.fact.changing(curation.keep_latest(stored.where(in_batch), batch), days) as changed_days:
-            region_days = batch.select(*_REGION_DAY).distinct()
-            daily_rows = changed_days.join(region_days, list(_REGION_DAY), "left_semi")
-            category_rows = marts.category_analytics(daily_rows, lake.dimension.read())
-            new_fact = stored.where(~in_batch).unionByName(changed_days)
-            run_together(
-                lake.spark,
-                lambda: _patch(lake.trending_mart, region_days, marts.trending_analytics(daily_rows)),
-                lambda: _patch(lake.category_mart, region_days, category_rows),
-                lambda: _patch_channels(lake, batch.unionByName(challenged), new_fact),
-            )
-
-
-def _patch(mart: KeyedTable, affected: DataFrame, fresh: DataFrame) -> None:
-    mart.rewrite(_patched(mart.read(), affected, fresh))
-
-
-def _patch_channels(lake: Lakehouse, affected_rows: DataFrame, fact: DataFrame) -> None:
-    """Total the channels of ``affected_rows`` anew. All others keep their totals but may change rank."""
-    with materialized(affected_rows.select(*CHANNEL_KEY).distinct()) as channels:
-        fresh = marts.channel_profiles(fact.join(channels, list(CHANNEL_KEY), "left_semi"), lake.dimension.read())
-        unranked = _patched(lake.channel_mart.read().drop("rank_in_region"), channels, fresh)
-        lake.channel_mart.rewrite(marts.rank_in_region(unranked))
-
-
-def _patched(mart: DataFrame, affected: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``mart`` with the rows of the ``affected`` keys replaced; a key without fresh rows disappears."""
-    return mart.join(affected, affected.columns, "left_anti").unionByName(fresh)
+    raw = lake.raw_statistics.read() if raw_statistics is None else raw_statistics
+    start, end = instant_literal(loaded_from), instant_literal(loaded_before)
+    record = literal_rows(lake.spark, schemas.WITHDRAWN_LOADS, [(start, end)])
+    lake.withdrawn_loads.append(record, f"span_{epoch_micros(loaded_from)}_{epoch_micros(loaded_before)}")
+    lake.fact.recover()
+
+    key = list(FACT_KEY)
+    withdrawn = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+    with materialized(curation.valid_rows(withdrawn).select(*key).distinct()) as supplied:
+        days = lake.fact.days_of(supplied)
+        remaining = curation.valid_rows(lake.without_withdrawn(raw)).where(on_days(F.col(DAY), days))
+        old = lake.fact.read(days).join(supplied, key, "left_semi").select(*schemas.CURATED_STATISTICS.names)
+        new = curation.whole_fact(remaining.join(supplied, key, "left_semi"))
+        changes = materialize(
+            old.select(*key, F.struct("*").alias("old"))
+            .join(new.select(*key, F.struct("*").alias("new")), key, "left")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+        )
+
+    deleted = F.col("new").isNull()
+    if days := lake.fact.days_of(changes):
+        kept = lake.fact.read(days).join(changes, key, "left_anti")
+        change_fact(lake, kept.unionByName(changes.where(~deleted).select("new.*")), days, changes)
+    return changes.select(
+        *key,
+        F.when(deleted, "delete").otherwise("restore").alias("change_type"),
+        *(F.col(f"{side}.views").alias(f"{side}_views") for side in ("old", "new")),
+        *(F.col(f"{side}._source_file").alias(f"{side}_source_file") for side in ("old", "new")),
+    )
 
 
 def without_reloads(raw: DataFrame) -> DataFrame:
@@ -98,11 +100,11 @@ def without_reloads(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at")).select(*raw.columns)
 
 
-def compact_raw_log(raw: DataFrame, target: Table) -> DataFrame:
+def compact_raw_log(raw: DataFrame, target: LogTable) -> DataFrame:
     """Write the log without its reloaded copies as the new table ``target``; report per source file."""
     if target.exists():
         raise FileExistsError(f"{target.path} exists; a compacted log is always written as a new table")
-    target.replace(without_reloads(raw))
+    target.append(without_reloads(raw))
     before = raw.groupBy("_source_file").agg(
         F.count("*").alias("rows_before"),
         F.count_distinct("loaded_at").alias("loads"),

@@ -2,14 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.concurrency import run_together
-from trendlake.defaults import AS_OF, EARLIER_MART_BUILD, EARLIER_MERGES, EARLIER_REFRESH, LOAD_TIME
-from trendlake.plans import drills, hourly, ingestion, maintenance, refresh
+from trendlake.defaults import (
+    AS_OF,
+    BAD_LOADS,
+    DAILY_RUNS,
+    EARLIER_MART_BUILD,
+    EARLIER_MERGES,
+    EARLIER_REFRESH,
+    LOAD_TIME,
+)
+from trendlake.functions.times import instant_literal
+from trendlake.plans import drills, hourly, ingestion, maintenance, refresh, updates
+from trendlake.reports import publishing, runs
+from trendlake.reports.measures import Slicers
+from trendlake.reports.queries import DEFAULT_SLICERS
 from trendlake.sources import catalog
 from trendlake.sources.inputs import InputTables, RawLogs
 from trendlake.sources.lakehouse import RAW_CATEGORIES, RAW_STATISTICS, Lakehouse
@@ -50,7 +62,7 @@ def resume_interrupted_refresh(
     """Break off a second refresh with the fact half written, restart it, and return the channel mart."""
     raw, lake = InputTables(spark, data_dir).raw_logs(), Lakehouse.temporary(spark)
     refresh.refresh_lakehouse(lake, earlier_run, raw.loaded_before(earlier_run))
-    drills.interrupt_refresh(lake, as_of, raw)
+    drills.interrupt_refresh(lake, raw)
     restarted = Lakehouse(spark, lake.root)
     refresh.refresh_lakehouse(restarted, as_of, raw)
     return restarted.channel_mart.read()
@@ -58,25 +70,44 @@ def resume_interrupted_refresh(
 
 def hourly_run_end_to_end(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """Carry the pending pulls and files through every stage of an hourly run; return the category mart."""
-    inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)
-    staging_root = scratch_path(spark, "staging")
-    run_together(
-        spark,
-        lambda: land_files(inputs.staged_files(), staging_root),
-        lambda: ingestion.import_raw_logs(lake, inputs.raw_logs()),
-    )
-    for outcome in hourly.run_hourly(lake, staging_root, inputs.trending_pulls(), inputs.category_pulls(), now):
-        if outcome.status == hourly.CRASHED:
-            raise RuntimeError(f"stage {outcome.stage} crashed: {outcome.detail}")
+    inputs = InputTables(spark, data_dir)
+    lake, staging_root = _storage_before_run(inputs)
+    _run_on_all_files(lake, staging_root, inputs.trending_pulls(), inputs.category_pulls(), now)
     return lake.category_mart.read()
 
 
+def recent_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_RUNS) -> DataFrame:
+    """Run the scheduled job on the same storage for each day's pulls in turn, and show the history of the runs."""
+    inputs = InputTables(spark, data_dir)
+    lake, staging_root = _storage_before_run(inputs)
+    for now in run_times:
+        since, until = map(instant_literal, (now - timedelta(days=1), now))
+        charts = inputs.trending_pulls().where((F.col("run_ts") >= since) & (F.col("run_ts") < until))
+        _run_on_all_files(lake, staging_root, charts, inputs.category_pulls().join(charts, "pull_id", "left_semi"), now)
+    return runs.recent_runs(lake)
+
+
+def publish_report(spark: SparkSession, data_dir: str, slicers: Slicers = DEFAULT_SLICERS) -> DataFrame:
+    """Publish the data of all three report pages from stored marts, for the selected regions and days."""
+    lake = Lakehouse.temporary(spark)
+    refresh.rebuild_lakehouse(lake, InputTables(spark, data_dir).raw_logs())
+    return publishing.publish_report(lake, slicers)
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str, span: tuple[datetime, datetime] = BAD_LOADS) -> DataFrame:
+    """Withdraw published loads from the fact and the marts, and list the rows that were deleted or restored."""
+    raw, lake = InputTables(spark, data_dir).raw_logs(), Lakehouse.temporary(spark)
+    refresh.rebuild_lakehouse(lake, raw)
+    return maintenance.roll_back_loads(lake, *span, raw.statistics)
+
+
 def refresh_marts_incrementally(
     spark: SparkSession, data_dir: str, built_at: datetime = EARLIER_MART_BUILD
 ) -> DataFrame:
     """Update marts built at ``built_at`` from the later loads only; show each channel before and after."""
     raw, lake = InputTables(spark, data_dir).raw_logs(), Lakehouse.temporary(spark)
     refresh.rebuild_lakehouse(lake, RawLogs(raw.loaded_before(built_at).statistics, raw.categories))
+    updates.prepare_updates(lake)
     before = materialize(
         lake.channel_mart.read().select(
             *CHANNEL_KEY,
@@ -90,7 +121,7 @@ def refresh_marts_incrementally(
 
 def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw log without the copies that reloads appended, and show the saving per file."""
-    target = Lakehouse.temporary(spark).table(maintenance.COMPACTED_LOG)
+    target = Lakehouse.temporary(spark).log(maintenance.COMPACTED_LOG)
     return maintenance.compact_raw_log(InputTables(spark, data_dir).raw_statistics(), target)
 
 
@@ -107,6 +138,23 @@ def register_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_row_counts(tables)
 
 
+def _storage_before_run(inputs: InputTables) -> tuple[Lakehouse, str]:
+    """A lakehouse that holds only the raw logs, and the root of a staging area with the pending files."""
+    lake, staging_root = Lakehouse.temporary(inputs.spark), scratch_path(inputs.spark, "staging")
+    run_together(
+        inputs.spark,
+        lambda: land_files(inputs.staged_files(), staging_root),
+        lambda: ingestion.import_raw_logs(lake, inputs.raw_logs()),
+    )
+    return lake, staging_root
+
+
+def _run_on_all_files(lake: Lakehouse, staging_root: str, charts: DataFrame, names: DataFrame, now: datetime) -> None:
+    for outcome in hourly.run_hourly(lake, staging_root, charts, names, now, reload_all=True):
+        if outcome.status == hourly.CRASHED:
+            raise RuntimeError(f"stage {outcome.stage} crashed: {outcome.detail}")
+
+
 def _merged_lakehouse(spark: SparkSession, raw: RawLogs, earlier_runs: Sequence[datetime]) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
     for visible in (*(raw.loaded_before(run) for run in earlier_runs), raw):

@@ -1,6 +1,6 @@
 """The build job: from the raw logs to the fact, the dimension, the marts and a quality verdict.
 
-A step whose input is empty leaves its earlier output in place, as does a mart that fails to compute, so an
+A step whose input is empty leaves its earlier output in place, as does a table that fails to compute, so an
 outage does not blank the reports.
 """
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from trendlake.concurrency import run_together
 from trendlake.functions.numbers import count_or_zero
-from trendlake.functions.times import utc_date
-from trendlake.quality.suite import quality_report
+from trendlake.functions.times import instant_literal, utc_date
+from trendlake.quality.suite import TIMESTAMP_SUMMARY, quality_report, timestamp_summary
 from trendlake.sources.inputs import RawLogs
 from trendlake.sources.lakehouse import Lakehouse
+from trendlake.sources.literals import literal_rows
 from trendlake.sources.tables import Table
 from trendlake.warehouse import curation, marts
 
@@ -50,12 +51,16 @@ def publish_tables(lake: Lakehouse, raw: RawLogs | None = None) -> None:
 
     They are rebuilt even if there are no new rows, since the previous run may have stopped short of them.
     """
+    curate_tables(lake, raw)
+    rebuild_marts(lake)
+
+
+def curate_tables(lake: Lakehouse, raw: RawLogs | None = None) -> None:
     run_together(
         lake.spark,
         lambda: merge_fact(lake, raw.statistics if raw else None),
         lambda: rebuild_dimension(lake, raw.categories if raw else lake.raw_categories.read()),
     )
-    rebuild_marts(lake)
 
 
 def rebuild_lakehouse(lake: Lakehouse, raw: RawLogs | None = None) -> None:
@@ -77,38 +82,38 @@ def merge_fact(lake: Lakehouse, raw_statistics: DataFrame | None = None) -> None
     mark = stored_mark(lake)
     if raw_statistics is None:
         raw_statistics = lake.raw_statistics.read_since(utc_date(mark))
-    lake.fact.upsert(curation.curate_statistics(raw_statistics, mark))
+    lake.fact.upsert(curation.curate_statistics(lake.without_withdrawn(raw_statistics), mark))
 
 
 def stored_mark(lake: Lakehouse) -> Column:
     """The stored fact's high-water mark as a constant, which can prune partitions of the raw log."""
-    (micros,) = curation.high_water_mark(lake.fact.read()).select(F.unix_micros("mark")).first()
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(lake.fact.reading().latest or 0))
 
 
 def rebuild_fact(lake: Lakehouse, raw_statistics: DataFrame) -> None:
-    if not curation.valid_rows(raw_statistics).isEmpty():
-        lake.fact.replace(curation.curate_statistics(raw_statistics))
+    usable = lake.without_withdrawn(raw_statistics)
+    if not curation.valid_rows(usable).isEmpty():
+        lake.fact.replace(curation.curate_statistics(usable))
 
 
 def rebuild_dimension(lake: Lakehouse, raw_categories: DataFrame) -> None:
     if not raw_categories.isEmpty():
-        lake.dimension.renew(curation.curate_categories(raw_categories))
+        lake.dimension.replace(curation.curate_categories(raw_categories))
 
 
 def rebuild_trending_mart(lake: Lakehouse, fact: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.trending_mart.renew(marts.trending_analytics(fact))
+        lake.trending_mart.replace(marts.trending_analytics(fact))
 
 
 def rebuild_category_mart(lake: Lakehouse, fact: DataFrame, dimension: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.category_mart.renew(marts.category_analytics(fact, dimension))
+        lake.category_mart.replace(marts.category_analytics(fact, dimension))
 
 
 def rebuild_channel_mart(lake: Lakehouse, fact: DataFrame, dimension: DataFrame) -> None:
     if not fact.isEmpty():
-        lake.channel_mart.renew(marts.channel_analytics(fact, dimension))
+        lake.channel_mart.replace(marts.channel_analytics(fact, dimension))
 
 
 def rebuild_marts(lake: Lakehouse) -> None:
@@ -122,12 +127,25 @@ def rebuild_marts(lake: Lakehouse) -> None:
     )
 
 
-def check_lakehouse(lake: Lakehouse, as_of: datetime, raw_statistics: DataFrame | None = None) -> QualityVerdict:
-    """Run the standard checks on the stored tables and store the report."""
+def check_lakehouse(
+    lake: Lakehouse, as_of: datetime, raw_statistics: DataFrame | None = None, run_id: str | None = None
+) -> QualityVerdict:
+    """Run the standard checks on the stored tables, store the report as the latest one and add it to the history.
+
+    The lakehouse's own raw log is not read: each load has noted how many timestamps it brought, and the latest.
+    """
     tables = {table.spec.name: table.read() for table in lake.published()}
-    tables["raw_statistics"] = lake.raw_statistics.read() if raw_statistics is None else raw_statistics
-    lake.quality_report.replace(quality_report(lake.spark, tables, as_of))
-    report = lake.quality_report.read()
+    if raw_statistics is None:
+        rows, latest = (F.lit(value).cast("long") for value in lake.raw_statistics.reading())
+        timestamps = literal_rows(lake.spark, TIMESTAMP_SUMMARY, [(rows, F.timestamp_micros(latest))])
+    else:
+        timestamps = timestamp_summary(raw_statistics)
+    report = quality_report(lake.spark, tables | {"raw_statistics": timestamps}, as_of)
+    run_together(
+        lake.spark,
+        lambda: lake.quality_report.replace(report),
+        lambda: lake.quality_history.append(report.withColumn("run_at", instant_literal(as_of)), run_id),
+    )
     failed = report.where(~F.col("passed")).collect()
     return QualityVerdict(report, sorted(f"{r.table_name}.{r.column_name} {r.check_type}" for r in failed))
 

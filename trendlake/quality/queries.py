@@ -51,7 +51,7 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     tables = open_tables(spark, data_dir)
     fact, marts = tables.fact_and_marts(ranked=True)
     by_name = {
-        "raw_statistics": tables.raw_statistics(),
+        "raw_statistics": suite.timestamp_summary(tables.raw_statistics()),
         "curated_statistics": fact,
         "curated_reference_data": tables.dimension(),
         "trending_analytics": marts.trending,

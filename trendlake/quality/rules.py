@@ -1,24 +1,24 @@
-"""Evaluating many rules with one scan per table. No rule, failing or broken, stops another."""
+"""Evaluating any number of rules with shared scans. No rule, failing or broken, stops another."""
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType
 
 from trendlake import schemas
-from trendlake.functions.numbers import outside, percent
-from trendlake.functions.times import hours_between, instant, instant_literal
+from trendlake.concurrency import run_together
+from trendlake.functions.times import SECONDS_PER_HOUR, epoch_micros
 from trendlake.quality.checks import MAX_NULL_PERCENT
-from trendlake.sources.literals import literal_rows
-from trendlake.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ PASS = "pass"
 FAIL = "fail"
 ERROR = "error"
 
-# Rules are configuration and become part of a query plan. A table of more is refused, not cut short.
-MAX_RULES = 10_000
+# Rules that observe the same thing share an aggregate. A table with more aggregates than this takes several scans.
+AGGREGATES_PER_SCAN = 250
 
 _RULE_COLUMNS = ("rule_name", "table_name", "column_name", "check_type")
 _RESULT = schemas.record(**dict.fromkeys(_RULE_COLUMNS, schemas.TEXT), status=schemas.TEXT, observed=schemas.DOUBLE)
@@ -50,55 +50,60 @@ class BrokenRule(Exception):
 
 
 class Measurement(NamedTuple):
-    """Aggregate expressions for what a rule observes and whether that passes."""
+    """The SQL aggregate that a rule observes, and the inclusive bounds within which that passes."""
 
-    observed: Column
-    passed: Column
+    aggregate: str
+    low: float | None = None
+    high: float | None = None
+    null_passes: bool = True
+
+    def passes(self, observed: float | None) -> bool:
+        if observed is None:
+            return self.null_passes
+        return (self.low is None or observed >= self.low) and (self.high is None or observed <= self.high)
 
 
 CheckType = Callable[[Rule, DataFrame], Measurement]
 
 
-def _column(rule: Rule, table: DataFrame) -> Column:
+def _column(rule: Rule, table: DataFrame) -> str:
     if rule.column_name not in table.columns:
         raise BrokenRule(f"no column {rule.column_name!r}")
-    return F.col("`{}`".format(rule.column_name.replace("`", "``")))
+    return "`{}`".format(rule.column_name.replace("`", "``"))
 
 
 def row_count(rule: Rule, _: DataFrame) -> Measurement:
-    rows = F.count("*")
-    return Measurement(rows, ~outside(rows, rule.min_value, rule.max_value))
+    return Measurement("count(*)", rule.min_value, rule.max_value)
 
 
 def not_null(rule: Rule, table: DataFrame) -> Measurement:
-    nulls = F.count_if(_column(rule, table).isNull())
-    return Measurement(nulls, nulls == 0)
+    return Measurement(f"count_if({_column(rule, table)} IS NULL)", high=0)
 
 
 def null_percentage(rule: Rule, table: DataFrame) -> Measurement:
-    share = percent(not_null(rule, table).observed, F.count("*"))
-    return Measurement(share, ~outside(share, None, MAX_NULL_PERCENT if rule.threshold is None else rule.threshold))
+    share = f"try_divide({not_null(rule, table).aggregate} * 100.0D, count(*))"
+    return Measurement(share, high=MAX_NULL_PERCENT if rule.threshold is None else rule.threshold)
 
 
 def value_range(rule: Rule, table: DataFrame) -> Measurement:
     value = _column(rule, table)
     if not isinstance(table.schema[rule.column_name].dataType, NumericType):
         raise BrokenRule(f"column {rule.column_name!r} is not numeric")
-    strays = F.count_if(outside(value, rule.min_value, rule.max_value))
-    return Measurement(strays, strays == 0)
+    low, high = ("NULL" if bound is None else f"{bound:+}" for bound in (rule.min_value, rule.max_value))
+    return Measurement(f"count_if({value} < {low} OR {value} > {high})", high=0)
 
 
-def has_timestamp(rule: Rule, table: DataFrame) -> Measurement:
-    readable = F.count(instant(_column(rule, table)))
-    return Measurement(readable, readable > 0)
+def has_timestamp(_rule: Rule, _summary: DataFrame) -> Measurement:
+    """On a ``timestamp_summary``: some timestamp is readable."""
+    return Measurement("sum(readable)", low=1, null_passes=False)
 
 
 def freshness(as_of: datetime) -> CheckType:
-    """The check that a column's latest instant is at most ``max_value`` hours before ``as_of``."""
+    """On a ``timestamp_summary``: the latest instant is at most ``max_value`` hours before ``as_of``."""
 
-    def measure(rule: Rule, table: DataFrame) -> Measurement:
-        age = hours_between(F.max(instant(_column(rule, table))), instant_literal(as_of))
-        return Measurement(age, age.isNotNull() & ~outside(age, None, rule.max_value))
+    def measure(rule: Rule, _: DataFrame) -> Measurement:
+        age = f"({epoch_micros(as_of)} - unix_micros(max(latest))) / {SECONDS_PER_HOUR}e6"
+        return Measurement(age, high=rule.max_value, null_passes=False)
 
     return measure
 
@@ -112,22 +117,19 @@ CHECK_TYPES: Mapping[str, CheckType] = {
 }
 
 
-def read_rules(table: DataFrame) -> list[Rule]:
-    """The rules in a table with the columns of ``Rule``."""
-    rules = table.select(*Rule._fields).take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split them over several runs")
-    return [Rule(*rule) for rule in rules]
+def read_rules(table: DataFrame) -> Iterator[Rule]:
+    """The rules in a table with the columns of ``Rule``. They are configuration, and become part of query plans."""
+    return (Rule(*rule) for rule in table.select(*Rule._fields).toLocalIterator())
 
 
 def evaluate_rules(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
-    rules: Sequence[Rule],
+    rules: Iterable[Rule],
     check_types: Mapping[str, CheckType] = CHECK_TYPES,
 ) -> DataFrame:
     """One row per rule with its ``status`` and ``observed`` value, and ``run_passed`` for all together."""
-    broken: list[Rule] = []
+    results: list[tuple] = []
     usable: dict[str, list[tuple[Rule, Measurement]]] = defaultdict(list)
     for rule in rules:
         try:
@@ -137,41 +139,30 @@ def evaluate_rules(
             usable[rule.table_name].append((rule, measurement))
         except BrokenRule as fault:
             log.info("rule %s cannot be evaluated: %s", rule.rule_name, fault)
-            broken.append(rule)
+            results.append(_result(rule, ERROR))
 
-    results = [_errors(spark, broken), *_evaluate_isolated(spark, tables, usable)]
-    all_passed = F.bool_and(F.col("status") == PASS).over(Window.partitionBy())
-    return reduce(DataFrame.unionByName, results).withColumn("run_passed", all_passed)
+    for judged in run_together(spark, *(partial(_judge, tables[name], usable[name]) for name in usable)):
+        results += judged
+    report = pa.Table.from_struct_array(pa.array(results, pa.struct(to_arrow_schema(_RESULT))))
+    all_passed = all(status == PASS for *_, status, _ in results)
+    return spark.createDataFrame(report, _RESULT).coalesce(1).withColumn("run_passed", F.lit(all_passed))
 
 
-def _evaluate_isolated(
-    spark: SparkSession, tables: Mapping[str, DataFrame], usable: Mapping[str, list[tuple[Rule, Measurement]]]
-) -> list[DataFrame]:
-    """Scan all tables in one job. Only if that fails, find the unreadable ones by scanning each alone."""
-    if not usable:
-        return []
+def _judge(table: DataFrame, measurements: Sequence[tuple[Rule, Measurement]]) -> list[tuple]:
+    aggregates, observed = sorted({measurement.aggregate for _, measurement in measurements}), {}
     try:
-        scans = [_measure(tables[name], measurements) for name, measurements in usable.items()]
-        return [cut_lineage(reduce(DataFrame.unionByName, scans))]
+        for start in range(0, len(aggregates), AGGREGATES_PER_SCAN):
+            chunk = aggregates[start : start + AGGREGATES_PER_SCAN]
+            doubles = ", ".join(f"double({aggregate})" for aggregate in chunk)
+            observed.update(zip(chunk, table.agg(F.expr(f"array({doubles})")).first()[0]))
     except (PySparkException, Py4JJavaError):
-        if len(usable) > 1:
-            return [part for name in usable for part in _evaluate_isolated(spark, tables, {name: usable[name]})]
-        ((name, measurements),) = usable.items()
-        log.exception("table %s could not be checked", name)
-        return [_errors(spark, [rule for rule, _ in measurements])]
-
-
-def _measure(table: DataFrame, measurements: Sequence[tuple[Rule, Measurement]]) -> DataFrame:
-    results = [
-        F.struct(
-            *(F.lit(getattr(rule, name)).cast("string").alias(name) for name in _RULE_COLUMNS),
-            F.when(passed, PASS).otherwise(FAIL).alias("status"),
-            observed.cast("double").alias("observed"),
-        )
-        for rule, (observed, passed) in measurements
+        log.exception("table %s could not be checked", measurements[0][0].table_name)
+        return [_result(rule, ERROR) for rule, _ in measurements]
+    return [
+        _result(rule, PASS if measurement.passes(value := observed[measurement.aggregate]) else FAIL, value)
+        for rule, measurement in measurements
     ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def _errors(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    return literal_rows(spark, _RESULT, [(*rule[: len(_RULE_COLUMNS)], ERROR, None) for rule in rules])
+def _result(rule: Rule, status: str, observed: float | None = None) -> tuple:
+    return *rule[: len(_RULE_COLUMNS)], status, observed

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
+from trendlake.functions.times import ingestion_instant
 from trendlake.quality import rules
 from trendlake.quality.checks import ERROR_AFTER_HOURS, MAX_NULL_PERCENT, MAX_VIEWS, MIN_ROWS
 from trendlake.schemas import DAY
 
+TIMESTAMP_SUMMARY = schemas.record(readable=schemas.LONG, latest=schemas.INSTANT)
+
 # The columns that must never be null, by table.
 REQUIRED_COLUMNS = {
     "curated_statistics": ("video_id", "region", DAY),
@@ -36,8 +39,17 @@ STANDARD_RULES = (
 )
 
 
+def timestamp_summary(raw: DataFrame) -> DataFrame:
+    """How many raw rows have a ``readable`` ingestion time, and the ``latest``. Each text is parsed only once."""
+    stamps = raw.groupBy("_ingestion_timestamp").count().select("count", ingestion_instant().alias("instant")).dropna()
+    return stamps.agg(F.coalesce(F.sum("count"), F.lit(0)), F.max("instant")).toDF(*TIMESTAMP_SUMMARY.names)
+
+
 def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Apply the standard rules to ``tables``. A rule that cannot be evaluated counts as failed."""
+    """Apply the standard rules to ``tables``, in which ``raw_statistics`` stands for its ``timestamp_summary``.
+
+    A rule that cannot be evaluated counts as failed.
+    """
     check_types = {**rules.CHECK_TYPES, "has_timestamp": rules.has_timestamp, "freshness": rules.freshness(as_of)}
     results = rules.evaluate_rules(spark, tables, STANDARD_RULES, check_types)
     return results.withColumn("passed", F.col("status") == rules.PASS).select(*schemas.QUALITY_REPORT.names)

@@ -92,6 +92,16 @@ def category_share_report(marts: Marts, where: Slicers = EVERYTHING) -> DataFram
     return evaluate(marts, shown, ["region", "category_name"], where, subtotals=["region"])
 
 
+def top_performing_category(marts: Marts, where: Slicers = EVERYTHING) -> DataFrame:
+    """The card of the most viewed category, per selected region and over the whole selection."""
+    return measures.top_performing_category(marts, ["region"], where, subtotals=["region"])
+
+
+def top_channel_in_region(marts: Marts, where: Slicers = EVERYTHING) -> DataFrame:
+    """The card of the number one channel, per selected region and over the whole selection."""
+    return measures.top_channel_in_region(marts, ["region"], where, subtotals=["region"])
+
+
 def channel_leaderboard(marts: Marts, where: Slicers = EVERYTHING) -> DataFrame:
     """The grid of all channels of the selected regions, with their ranks."""
     channels = where.apply(marts.channel)

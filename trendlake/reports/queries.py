@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.reports import measures, pages
-from trendlake.reports.measures import Slicers
+from trendlake.reports.measures import EVERYTHING, Slicers
 from trendlake.sources.scratch import cut_lineage
 from trendlake.warehouse.access import open_tables
 from trendlake.warehouse.marts import Marts
@@ -75,10 +75,9 @@ def category_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.category_share_report(Marts(category=open_tables(spark, data_dir).category_mart()))
 
 
-def top_performing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_performing_category(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Category page: the most viewed category, per region and overall."""
-    category = open_tables(spark, data_dir).category_mart()
-    return measures.top_performing_category(Marts(category=category), ["region"], subtotals=["region"])
+    return pages.top_performing_category(Marts(category=open_tables(spark, data_dir).category_mart()), slicers)
 
 
 def channel_leaderboard(spark: SparkSession, data_dir: str, region: str | None = "us") -> DataFrame:
@@ -88,7 +87,7 @@ def channel_leaderboard(spark: SparkSession, data_dir: str, region: str | None =
     return pages.channel_leaderboard(Marts(channel=channels), Slicers(regions))
 
 
-def top_channel_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_channel_in_region(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Creator page: each region's number one channel, and what the card shows without a slicer."""
-    leaders = open_tables(spark, data_dir).channel_ranking(top=1)
-    return measures.top_channel_in_region(Marts(channel=leaders), ["region"], subtotals=["region"])
+    leaders = open_tables(spark, data_dir).channel_ranking(slicers.regions, top=1)
+    return pages.top_channel_in_region(Marts(channel=leaders), slicers)

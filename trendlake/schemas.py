@@ -172,4 +172,7 @@ QUALITY_RULES = record(
 QUALITY_REPORT = record(
     table_name=TEXT, column_name=TEXT, check_type=TEXT, observed=DOUBLE, passed=FLAG, run_passed=FLAG
 )
-STAGE_OUTCOMES = record(run_at=INSTANT, stage=TEXT, status=TEXT, detail=TEXT)
+QUALITY_HISTORY = extended(QUALITY_REPORT, run_at=INSTANT)
+STAGE_OUTCOMES = record(run_at=INSTANT, stage=TEXT, status=TEXT, detail=TEXT, started_at=INSTANT, stopped_at=INSTANT)
+TABLE_SIZES = record(run_at=INSTANT, table_name=TEXT, row_count=LONG)
+WITHDRAWN_LOADS = record(loaded_from=INSTANT, loaded_before=INSTANT)

@@ -9,7 +9,7 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from trendlake.sources.scratch import scratch_path
+from trendlake.sources.scratch import lasting_folder
 from trendlake.sources.storage import Location
 
 _PACKAGE = Path(__file__).parent
@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        stored = Location(spark, f"{scratch_path(spark, _PACKAGE.name)}.zip")
+        stored = Location(spark, f"{lasting_folder(spark)}/{_PACKAGE.name}-source.zip")
         stored.write_bytes(packed.getvalue())
         spark.sparkContext.addPyFile(stored.uri)
         _supplied.add(spark.sparkContext)

@@ -6,28 +6,76 @@ shipped to the executors by value and must import nothing else from this package
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO, NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 
+# The most that one cell can hold of what cannot be cut: a JSON document or a single CSV record.
+MAX_VALUE_BYTES = 1 << 30
+
 _BATCH_BYTES = 32 << 20
 _UNFINISHED_FOLDER = "_landing"
 # File systems that show a file while it is still being written. Object stores show it only once complete.
 _SHOW_PARTIAL_FILES = ("local", "hdfs")
 
+# A CSV field, a record with its line break, any number of records, and everything up to the end of the header.
+_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
+_RECORD = rb"%b(?:,%b)*+\n" % (_FIELD, _FIELD)
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD)
+_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+(?:[ \t]*+\r?\n)*+" + _RECORD)
+
+
+class Store(NamedTuple):
+    """A root folder, and the arguments of Arrow's file system for it where the URI alone does not do."""
+
+    uri: str
+    options: Mapping[str, object]
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        address = urlsplit(self.uri)
+        if address.scheme in ("s3", "s3a"):
+            files, base = fs.S3FileSystem(**self.options), address.netloc + unquote(address.path)
+        elif address.scheme in ("abfs", "abfss"):
+            account = address.hostname.partition(".")[0]
+            files, base = fs.AzureFileSystem(account, **self.options), address.username + unquote(address.path)
+        else:
+            files, base = fs.FileSystem.from_uri(self.uri)
+        return files, base.rstrip("/") + "/"
+
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return files, base.rstrip("/") + "/"
+class Piece(NamedTuple):
+    """A range of a file's bytes. After ``header`` it is a sound file by itself, if the whole file is."""
 
+    header: bytes
+    start: int
+    end: int
 
-def list_folders(root: str, recursive: bool, entries: Batches) -> Batches:
-    """Replace each folder among ``entries`` (``path``, ``size``; folders have no size) by what it holds."""
-    files, base = _connect(root)
+
+def cut_export(stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[Piece]:
+    """Cut a CSV file at ends of records. Only its start tells what is quoted, so this reads it through once."""
+    header, held, start = b"", b"", 0
+    while size - start > piece_bytes and len(held) <= MAX_VALUE_BYTES:
+        if not (block := stream.read(max(piece_bytes, len(held)))):
+            break
+        held += block
+        if not start and not (first := _HEADER.match(held)):
+            continue
+        if length := _RECORDS.match(held, 0 if start else first.end()).end():
+            yield Piece(header, start, start + length)
+            header, held, start = header or first[0], held[length:], start + length
+    yield Piece(header, start, size)
+
+
+def list_folders(store: Store, recursive: bool, entries: Batches) -> Batches:
+    """Replace each folder among ``entries`` (``path``, ``size``, ``modified``; it has no size) by what it holds."""
+    files, base = store.connect()
     for batch in entries:
         yield batch.filter(batch["size"].is_valid())
         for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
@@ -35,32 +83,77 @@ def list_folders(root: str, recursive: bool, entries: Batches) -> Batches:
             found = [info for info in files.get_file_info(selector) if info.is_file or not recursive]
             paths = [info.path.removeprefix(base) for info in found]
             sizes = [info.size if info.is_file else None for info in found]
-            yield pa.record_batch([paths, sizes], schema=batch.schema)
+            millis = [info.mtime_ns // 1_000_000 if info.is_file else None for info in found]
+            yield pa.record_batch([paths, sizes, millis], schema=batch.schema)
+
+
+def plan_pieces(store: Store, piece_bytes: int, entries: Batches) -> Batches:
+    """Replace each entry that is marked ``cut`` by one for every ``Piece`` of its file."""
+    files, base = store.connect()
+    for batch in entries:
+        planned = []
+        for entry in batch.to_pylist():
+            if not entry["cut"]:
+                planned.append(entry)
+                continue
+            try:
+                with files.open_input_file(base + entry["path"]) as file:
+                    planned += [entry | piece._asdict() for piece in cut_export(file, file.size(), piece_bytes)]
+            except OSError as error:
+                planned.append(entry | {"fault": f"could not be read: {error}"})
+        yield pa.RecordBatch.from_pylist(planned, batch.schema)
+
+
+def read_pieces(store: Store, entries: Batches) -> Batches:
+    """Fill in the ``content`` of each entry that is ``wanted``, or else the ``fault`` that kept it from being read."""
+    files, base = store.connect()
 
+    def read(entry: dict) -> dict:
+        if not entry["wanted"] or entry["fault"]:
+            return entry
+        try:
+            with files.open_input_file(base + entry["path"]) as file:
+                start, end = (entry["start"], entry["end"]) if entry["cut"] else (0, file.size())
+                if end - start > MAX_VALUE_BYTES:
+                    return entry | {"fault": f"a single document or record of over {MAX_VALUE_BYTES} bytes"}
+                return entry | {"content": (entry["header"] or b"") + file.read_at(end - start, start)}
+        except OSError as error:
+            return entry | {"fault": f"could not be read: {error}"}
 
-def read_files(root: str, entries: Batches) -> Batches:
-    """Fetch the ``content`` of each ``path``, in batches of limited size."""
-    files, base = _connect(root)
-    schema = pa.schema({"path": pa.string(), "content": pa.binary()})
     for batch in entries:
-        held, held_bytes = [], 0
-        for path in batch["path"].to_pylist():
-            with files.open_input_stream(base + path, compression=None) as stream:
-                content = stream.read()
-            held.append({"path": path, "content": content})
-            held_bytes += len(content)
-            if held_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, schema)
-                held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-
-def write_files(root: str, entries: Batches) -> Batches:
+        yield from _in_batches(map(read, batch.to_pylist()), batch.schema)
+
+
+def cut_contents(piece_bytes: int, files: Batches) -> Batches:
+    """Replace each file that is marked ``cut``, and whose ``content`` is at hand, by its pieces."""
+
+    def pieces(file: dict) -> Iterator[dict]:
+        content = file["content"]
+        for header, start, end in cut_export(pa.BufferReader(content), len(content), piece_bytes):
+            yield file | {"content": header + content[start:end]}
+
+    for batch in files:
+        cut = (piece for file in batch.to_pylist() for piece in (pieces(file) if file["cut"] else [file]))
+        yield from _in_batches(cut, batch.schema)
+
+
+def _in_batches(entries: Iterable[dict], schema: pa.Schema) -> Batches:
+    held, held_bytes = [], 0
+    for entry in entries:
+        held.append(entry)
+        held_bytes += len(entry["content"] or b"")
+        if held_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def write_files(store: Store, entries: Batches) -> Batches:
     """Store each ``content`` at its ``path`` and pass the other columns on.
 
     A file appears whole or not at all, so a task that is repeated does no harm.
     """
-    files, base = _connect(root)
+    files, base = store.connect()
     draft = None
     if files.type_name in _SHOW_PARTIAL_FILES:
         files.create_dir(base + _UNFINISHED_FOLDER)

@@ -62,12 +62,12 @@ class InputTables:
         return self._files("staged_category_files", schemas.CATEGORIES)
 
     def staged_files(self) -> DataFrame:
-        """All packed files, with the ``dataset``, ``path`` and ``content`` that a staging scan gives."""
+        """All packed files, with the columns that files fetched from staging have."""
         return self.statistics_files().unionByName(self.category_files())
 
     def _files(self, name: str, dataset: str) -> DataFrame:
         files = self._read(name, schemas.STAGED_FILES)
-        return files.select(F.lit(dataset).alias("dataset"), "*")
+        return files.select(F.lit(dataset).alias("dataset"), "*", F.lit(None).cast("string").alias("fault"))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

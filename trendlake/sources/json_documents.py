@@ -5,7 +5,7 @@ unwraps a top-level list, repairs bad bytes and turns a value of any type into t
 ``from_json`` with those doors closed.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import and_
 
@@ -15,6 +15,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from trendlake import schemas
 
+# The JSON types that a value may have, as Spark names them.
+TEXT = ("STRING",)
+NUMBER = ("BIGINT", "DECIMAL", "DOUBLE")
+
+_FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,24 +27,25 @@ _STRICT = {
 }
 
 
-def parse_document(content: Column, schema: StructType) -> Column:
+def parse_document(content: Column, schema: StructType, exact: Collection[str]) -> Column:
     """Parse a file's bytes. Select the result as a column before passing it to the two functions below.
 
     The text is wrapped in a list and followed by a seal made from its hash. The seal comes out as the
-    second and last element only if the file held exactly one value and nothing after it.
+    second and last element only if the file held exactly one value and nothing after it. Fractions and
+    exponents under the keys in ``exact`` are read as text, since the parser would round them to doubles.
     """
     seal = F.xxhash64(content)
-    wrapped = F.concat(
-        F.lit('{"values":['), content.cast("string"), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
+    rounded = rf'("(?:{"|".join(exact)})"\s*+:\s*+)({_FRACTIONAL_NUMBER})'
+    text = F.regexp_replace(content.cast("string"), rounded, '$1"$2"')
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     element = schemas.extended(_with_untyped_leaves(schema), _seal=schemas.TEXT)
     return F.from_json(wrapped, schemas.record(values=ArrayType(element), corrupt=schemas.TEXT), _STRICT)
 
 
-def document_error(content: Column, parsed: Column, schema: StructType, counters: Collection[str]) -> Column:
+def document_error(content: Column, parsed: Column, schema: StructType, types: Mapping[str, tuple]) -> Column:
     """Why the file is not a document of shape ``schema``, or null if it is one.
 
-    Keys may be absent, null or extra. Values must be text, or also numbers for the keys in ``counters``.
+    Keys may be absent, null or extra. Values must be text, unless ``types`` names others for their key.
     """
     values = parsed["values"]
     sealed = (F.array_size(values) == 2) & (F.get(values, 1)["_seal"] == F.xxhash64(content).cast("string"))
@@ -48,7 +54,7 @@ def document_error(content: Column, parsed: Column, schema: StructType, counters
         F.when(F.length(content) == 0, "empty file")
         .when(~F.is_valid_utf8(content.cast("string")), "not valid UTF-8")
         .when(~single, "not exactly one JSON object of the expected shape")
-        .when(~_conforms(F.get(values, 0), schema, counters), "null list element or value of the wrong type")
+        .when(~_conforms(F.get(values, 0), schema, types), "null list element or value of the wrong type")
     )
 
 
@@ -67,18 +73,16 @@ def _with_untyped_leaves(shape: DataType) -> DataType:
     return VariantType()
 
 
-def _conforms(value: Column, shape: DataType, counters: Collection[str], key: str = "") -> Column:
+def _conforms(value: Column, shape: DataType, types: Mapping[str, tuple], key: str = "") -> Column:
     if isinstance(shape, StructType):
-        return reduce(and_, (_conforms(value[f.name], f.dataType, counters, f.name) for f in shape))
+        return reduce(and_, (_conforms(value[f.name], f.dataType, types, f.name) for f in shape))
     if isinstance(shape, ArrayType):
-        return value.isNull() | F.forall(value, lambda item: _is_element(item, shape.elementType, counters))
+        return value.isNull() | F.forall(value, lambda item: _is_element(item, shape.elementType, types))
     kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    if key in counters:
-        return F.substring_index(kind, "(", 1).isin("VOID", "STRING", "BIGINT", "DECIMAL", "DOUBLE")
-    return kind.isin("VOID", "STRING")
+    return F.substring_index(kind, "(", 1).isin("VOID", *types.get(key, TEXT))
 
 
-def _is_element(item: Column, shape: DataType, counters: Collection[str]) -> Column:
+def _is_element(item: Column, shape: DataType, types: Mapping[str, tuple]) -> Column:
     if isinstance(shape, (StructType, ArrayType)):
-        return item.isNotNull() & _conforms(item, shape, counters)
+        return item.isNotNull() & _conforms(item, shape, types)
     return F.schema_of_variant(item).eqNullSafe("STRING")

@@ -1,6 +1,7 @@
 """The stored tables under one root folder, laid out as ``<root>/<layer>/<table>``."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.times import ingestion_instant, utc_date
@@ -16,10 +17,11 @@ RAW_STATISTICS = TableSpec(
     schemas.RAW_STATISTICS,
     day="ingestion_date",
     derive_day=lambda: utc_date(ingestion_instant()),
+    clock=ingestion_instant,
 )
 RAW_CATEGORIES = TableSpec("raw", "raw_reference_data", schemas.RAW_REFERENCE_DATA)
 
-FACT = TableSpec("curated", "curated_statistics", schemas.CURATED_STATISTICS, FACT_KEY, day=DAY)
+FACT = TableSpec("curated", "curated_statistics", schemas.CURATED_STATISTICS, FACT_KEY, day=DAY, clock=ingestion_instant)
 DIMENSION = TableSpec("curated", "curated_reference_data", schemas.CURATED_REFERENCE_DATA, ("id", "region"))
 
 TRENDING_MART = TableSpec("enriched", "trending_analytics", schemas.TRENDING_ANALYTICS, ("region", DAY))
@@ -31,9 +33,12 @@ CHANNEL_MART = TableSpec(
 )
 
 QUARANTINED_FILES = TableSpec("quarantine", "files", schemas.QUARANTINED_FILES)
-LOADED_FILES = TableSpec("audit", "loaded_files", schemas.FILE_REPORT)
+LOADED_FILES = TableSpec("audit", "loaded_files", schemas.extended(schemas.FILE_REPORT, modified_at=schemas.INSTANT))
 QUALITY_REPORT = TableSpec("audit", "quality_report", schemas.QUALITY_REPORT)
 STAGE_OUTCOMES = TableSpec("audit", "stage_outcomes", schemas.STAGE_OUTCOMES)
+QUALITY_HISTORY = TableSpec("audit", "quality_history", schemas.QUALITY_HISTORY)
+TABLE_SIZES = TableSpec("audit", "table_sizes", schemas.TABLE_SIZES)
+WITHDRAWN_LOADS = TableSpec("audit", "withdrawn_loads", schemas.WITHDRAWN_LOADS)
 
 
 class Lakehouse:
@@ -53,6 +58,9 @@ class Lakehouse:
         self.loaded_files = self.log(LOADED_FILES)
         self.quality_report = self.table(QUALITY_REPORT)
         self.stage_outcomes = self.log(STAGE_OUTCOMES)
+        self.quality_history = self.log(QUALITY_HISTORY)
+        self.table_sizes = self.log(TABLE_SIZES)
+        self.withdrawn_loads = self.log(WITHDRAWN_LOADS)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
@@ -71,6 +79,15 @@ class Lakehouse:
     def raw_logs(self) -> RawLogs:
         return RawLogs(self.raw_statistics.read(), self.raw_categories.read())
 
+    def without_withdrawn(self, raw_statistics: DataFrame) -> DataFrame:
+        """The raw rows that may enter the fact: all but those of the few loads that someone has rolled back."""
+        if self.withdrawn_loads.exists():
+            spans = self.withdrawn_loads.read()
+            for start, end in spans.select(*map(F.unix_micros, spans.columns)).distinct().collect():
+                withdrawn = F.unix_micros("loaded_at").between(start, end - 1)
+                raw_statistics = raw_statistics.where(~withdrawn.eqNullSafe(True))
+        return raw_statistics
+
     def marts(self) -> list[KeyedTable]:
         return [self.trending_mart, self.category_mart, self.channel_mart]
 

@@ -1,22 +1,27 @@
 """Intermediate results that outlive the loss of an executor.
 
-They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``, and are deleted at the end of
+the ``scratch_scope`` in which they were made, or else of the process.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.sources.storage import work_folder
+from trendlake.sources.storage import process_folder, work_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Parquet buffers a hundred rows or more before it looks at their size: too many if each is a whole file.
 _CHECK_SIZE_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
+_process_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -31,18 +36,37 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/trendlake-{spark.sparkContext.applicationId}"
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or lasting_folder(spark)
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """This process's own part of the shared folder, which outlives every scope."""
+    shared = shared_folder(spark).rstrip("/")
+    if shared not in _process_folders:
+        _process_folders[shared] = process_folder(spark, shared, "trendlake")
+    return _process_folders[shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """Such a path for the length of a block."""
-    return work_folder(spark, _application_folder(spark))
+    return work_folder(spark, _current_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, after the block, all scratch tables made in it. Consume the DataFrames that rest on them inside."""
+    with scratch_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -67,6 +91,13 @@ def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession, large_rows)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], large_rows: bool = False) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and release the scratch tables that it made on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _written(compute(), path, spark, large_rows)
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None, large_rows: bool = False) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that recurring jobs leave nothing behind.

@@ -1,7 +1,7 @@
 """The staging area: one file per API response or history export, written and scanned by the executors."""
 
 from functools import partial, reduce
-from itertools import starmap
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +13,48 @@ from trendlake.schemas import STAGING_FOLDERS
 from trendlake.sources import file_tasks
 from trendlake.sources.literals import literal_rows
 from trendlake.sources.scratch import materialize
-from trendlake.sources.storage import Location
+from trendlake.sources.storage import ANY_FILE_AGE, Location
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
 FILES_PER_BATCH = 100_000
+PIECE_BYTES = 8 << 20
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LISTING = schemas.record(path=schemas.TEXT, size=schemas.LONG)
+_LISTING = schemas.record(path=schemas.TEXT, size=schemas.LONG, modified=schemas.LONG)
+_PIECE_COLUMNS = {"header": "binary", "start": "long", "end": "long", "content": "binary", "fault": "string"}
+
+# The arguments of Arrow's file systems, each with Hadoop's name for the same setting.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+_AZURE_SETTINGS = {"account_key": "account.key"}
+
+
+def open_store(spark: SparkSession, uri: str) -> file_tasks.Store:
+    """How tasks reach a folder: with the endpoint and keys that the cluster's Hadoop settings give for it.
+
+    A bucket's or account's own setting comes before the general one. Without any, the machine's identity is used.
+    """
+    address, hadoop = urlsplit(uri), spark._jsc.hadoopConfiguration()
+    if address.scheme in ("s3", "s3a"):
+        settings, spellings = _S3_SETTINGS, (f"fs.s3a.bucket.{address.hostname}.{{}}", "fs.s3a.{}")
+    elif address.scheme in ("abfs", "abfss"):
+        settings, spellings = _AZURE_SETTINGS, (f"fs.azure.{{}}.{address.hostname}", "fs.azure.{}")
+    else:
+        return file_tasks.Store(uri, {})
+
+    def configured(name: str) -> str | None:
+        keys = [spelling.format(name) for spelling in spellings]
+        return next(filter(None, (spark.conf.get(key, None) or hadoop.get(key) for key in keys)), None)
+
+    return file_tasks.Store(uri, {option: value for option, name in settings.items() if (value := configured(name))})
 
 
 def land_files(files: DataFrame, root: str) -> DataFrame:
@@ -29,40 +62,57 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
 
     A path comes from data, so ``..`` segments are percent-encoded and cannot lead out of the root.
     """
-    spark = files.sparkSession
     confined = files.withColumn("path", F.regexp_replace("path", r"(?<![^/])\.\.(?![^/])", "%2E%2E"))
-    write = partial(file_tasks.write_files, Location(spark, root).uri)
+    write = partial(file_tasks.write_files, _store(files.sparkSession, root))
     return materialize(spread(confined, "path").mapInArrow(write, confined.drop("content").schema))
 
 
 def list_staging(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``size`` of every staged file.
+    """The ``dataset``, ``path``, ``size`` and ``modified_at`` of every staged file, empty ones included.
 
     The two upper levels (region and date) are opened first, and the folders found there are then walked in
     parallel, so no single process ever holds the whole listing.
     """
-    uri = Location(spark, root).uri
-    open_folders = partial(file_tasks.list_folders, uri, False)
-    walk_folders = partial(file_tasks.list_folders, uri, True)
-    datasets = literal_rows(spark, _LISTING, [(folder, None) for folder in STAGING_FOLDERS.values()])
+    store = _store(spark, root)
+    open_folders = partial(file_tasks.list_folders, store, False)
+    walk_folders = partial(file_tasks.list_folders, store, True)
+    datasets = literal_rows(spark, _LISTING, [(folder, None, None) for folder in STAGING_FOLDERS.values()])
     days = datasets.mapInArrow(lambda entries: open_folders(open_folders(entries)), _LISTING)
-    return spread(days, "path").mapInArrow(walk_folders, _LISTING)
-
+    files = spread(days, "path").mapInArrow(walk_folders, _LISTING)
+    return _as_listing(files, F.col("path"), F.col("size"), F.timestamp_millis("modified"))
 
-def fetch_files(listing: DataFrame, root: str) -> DataFrame:
-    """The listed files as ``dataset``, ``path`` and ``content``."""
-    read = partial(file_tasks.read_files, Location(listing.sparkSession, root).uri)
-    files = spread(listing.select("path"), "path").mapInArrow(read, "path string, content binary")
-    return files.select(_dataset_of(F.col("path")).alias("dataset"), "path", "content")
 
+def fetch_files(
+    listing: DataFrame, root: str, wanted: Column, is_export: Column, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The listing with the ``content`` of the ``wanted`` files, or the ``fault`` of reading it. Others stay shut.
 
-def scan_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Every staged file, empty ones included, with its path relative to ``root``."""
-    return fetch_files(list_staging(spark, root), root)
+    A CSV export of over ``piece_bytes`` comes as several rows, each with the header and read by a task of its own.
+    """
+    store = _store(listing.sparkSession, root)
+    entries = listing.withColumns(
+        {
+            "wanted": wanted,
+            "cut": wanted & is_export & (F.col("size") > piece_bytes),
+            **{name: F.lit(None).cast(kind) for name, kind in _PIECE_COLUMNS.items()},
+        }
+    )
+    planned = entries.mapInArrow(partial(file_tasks.plan_pieces, store, piece_bytes), entries.schema)
+    pieces = spread(planned, "path", "start").mapInArrow(partial(file_tasks.read_pieces, store), entries.schema)
+    return pieces.select(*listing.columns, "content", "fault")
+
+
+def deal_packed_files(files: DataFrame, is_export: Column | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Spread files whose ``content`` is in a table over the cluster, with the exports in pieces as above."""
+    if is_export is None:
+        return spread(files, "path")
+    marked = files.withColumn("cut", is_export & (F.length("content") > piece_bytes))
+    pieces = marked.mapInArrow(partial(file_tasks.cut_contents, piece_bytes), marked.schema)
+    return spread(pieces.withColumn("piece", F.xxhash64("content")), "path", "piece").select(*files.columns)
 
 
 def watch_staging(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``scan_staging`` as a stream of newly arrived files. Spark leaves out empty and hidden ones.
+    """``list_staging`` as a stream of newly arrived paths. Spark leaves out empty and hidden files.
 
     Spark would start a task for each file of a batch just to look it up, which takes far longer than
     loading it. Unless the session has its own setting, this limits the session's listings to a task per core.
@@ -70,18 +120,22 @@ def watch_staging(spark: SparkSession, root: str, files_per_batch: int = FILES_P
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
-    def watch(dataset: str, folder: str) -> DataFrame:
+    def watch(folder: str) -> DataFrame:
         location = Location(spark, f"{root}/{folder}")
         location.make_folder()
-        # By default a file is passed over if it was modified a week before the newest one seen.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
         files = spark.readStream.load(f"{root}/{folder}", "binaryFile", _BINARY_FILE, **options)
         path = F.concat(F.lit(folder), F.substr(F.col("path"), F.lit(len(location.qualified) + 1)))
-        return files.select(F.lit(dataset).alias("dataset"), path.alias("path"), "content")
+        return _as_listing(files, path, F.col("length"), F.col("modificationTime"))
+
+    return reduce(DataFrame.unionByName, map(watch, STAGING_FOLDERS.values()))
+
 
-    return reduce(DataFrame.unionByName, starmap(watch, STAGING_FOLDERS.items()))
+def _store(spark: SparkSession, root: str) -> file_tasks.Store:
+    return open_store(spark, Location(spark, root).uri)
 
 
-def _dataset_of(path: Column) -> Column:
+def _as_listing(files: DataFrame, path: Column, size: Column, modified_at: Column) -> DataFrame:
     pairs = [F.lit(text) for dataset, folder in STAGING_FOLDERS.items() for text in (folder, dataset)]
-    return F.try_element_at(F.create_map(*pairs), F.substring_index(path, "/", 1))
+    dataset = F.try_element_at(F.create_map(*pairs), F.substring_index(path, "/", 1))
+    return files.select(dataset, path, size, modified_at).toDF("dataset", "path", "size", "modified_at")

@@ -3,9 +3,13 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over any file that was modified a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Location:
     """A file or folder, reached with the same file system and credentials as Spark's readers."""
@@ -14,6 +18,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        below = copy(self)
+        below._path = self._path.suffix(f"/{name}") if name else self._path
+        return below
+
     @property
     def qualified(self) -> str:
         """The path with its scheme, which means the same on every machine of the cluster."""
@@ -31,6 +40,12 @@ class Location:
         """The bytes of the file, or of all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """What the folder holds at its top level; nothing if there is no such folder."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def read_text(self) -> str:
         """The content of a small control file; empty if there is no such file."""
         if not self.exists():
@@ -54,15 +69,16 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def move_into(self, folder: "Location") -> None:
-        folder.make_folder()
-        if not self._files.rename(self._path, folder._path):
-            raise OSError(f"could not move {self.uri} into {folder.uri}")
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder the path ``target``, which must be free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
 
 
 @contextmanager
 def work_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
-    """A new folder under ``parent`` that is deleted after the block. The library deletes nothing else."""
+    """A new folder under ``parent`` that is deleted after the block."""
     path = f"{parent}/{uuid.uuid4().hex}"
     folder = Location(spark, path)
     finished = False
@@ -72,3 +88,15 @@ def work_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -
     finally:
         if finished or not keep_on_error:
             folder._files.delete(folder._path, True)
+
+
+def process_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """A new folder under ``parent`` that is deleted when this process ends.
+
+    These and work folders are all that the library ever deletes.
+    """
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    folder = Location(spark, path)
+    folder.make_folder()
+    folder._files.deleteOnExit(folder._path)
+    return path

@@ -1,12 +1,19 @@
-"""Parquet tables that jobs read, replace, append to and upsert into. Each has one writer at a time."""
+"""Parquet tables that jobs read, replace, append to and upsert into. Each has one writer at a time.
+
+Rows are written once, into ``<table>.journal``, and their folders are then moved into the table. The folders that
+they take the place of are kept in ``<table>.superseded``.
+"""
 
 import json
+import posixpath
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -31,7 +38,8 @@ class TableSpec:
     """A table's name, columns and layout.
 
     ``day`` names the date column that it is partitioned by, if any. Where that column is not part of
-    ``schema``, ``derive_day`` computes it on writing and readers do not see it.
+    ``schema``, ``derive_day`` computes it on writing and readers do not see it. ``clock`` gives a timestamp
+    whose ``Reading`` is noted at every write, so that nobody has to scan the table for it.
     """
 
     layer: str
@@ -40,6 +48,18 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     day: str | None = None
     derive_day: Callable[[], Column] | None = None
+    clock: Callable[[], Column] | None = None
+
+
+class Reading(NamedTuple):
+    """How many rows have a time on a table's clock, and the latest of these in microseconds since 1970."""
+
+    rows: int = 0
+    latest: int | None = None
+
+    @classmethod
+    def combined(cls, readings: Collection[Sequence[int]]) -> "Reading":
+        return cls(sum(rows for rows, _ in readings), max((time for rows, time in readings if rows), default=None))
 
 
 class Table:
@@ -65,10 +85,7 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the given day partitions. A missing table reads as empty."""
-        rows = self._stored()
-        if days is not None and self.spec.day:
-            rows = rows.where(on_days(F.col(self.spec.day), days))
-        return rows.select(*self.spec.schema.names)
+        return self._stored(days).select(*self.spec.schema.names)
 
     def read_since(self, first_day: Column) -> DataFrame:
         """The rows of the partitions from a constant ``first_day`` on."""
@@ -83,12 +100,28 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._write(self._clustered(rows), self.path)
 
-    def _stored(self) -> DataFrame:
-        if not self.exists():
-            return literal_rows(self.spark, self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+    def _stored(self, days: Days = None) -> DataFrame:
+        """All stored columns. With ``days``, the folders of other days are not even listed."""
+        if days is None or self.spec.day is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            table = Location(self.spark, self.path)
+            paths = [f"{self.path}/{name}" for name in map(self._day_folder, days) if (table / name).exists()]
+        return self._scan(self.path, *paths) if paths else literal_rows(self.spark, self.stored_schema)
+
+    def _scan(self, root: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).option("basePath", root).parquet(*paths or [root])
+
+    def _day_folder(self, day: str) -> str:
+        return f"{self.spec.day}={day}"
+
+    def _day_folders(self, root: str) -> list[str]:
+        """The folders of the days under ``root``. A table without days is one folder, with the empty name."""
+        if self.spec.day is None:
+            return [""]
+        return [name for name in Location(self.spark, root).names() if name.startswith(self._day_folder(""))]
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.day, self.spec.derive_day()) if self.spec.derive_day else rows
@@ -98,8 +131,18 @@ class Table:
         stored = self._with_day(rows.select(*self.spec.schema.names))
         return stored.hint("rebalance", F.col(self.spec.day)) if self.spec.day else stored
 
-    def _writer(self, stored: DataFrame) -> DataFrameWriter:
-        return stored.write.format("parquet").partitionBy(*self.partitions).option("path", self.path)
+    def _write(self, stored: DataFrame, path: str) -> None:
+        writer = stored.write.partitionBy(*self.partitions).option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite")
+
+    def _read_clock(self, rows: DataFrame, by: str) -> dict[str, Reading]:
+        times = rows.select(F.col(by).cast("string"), F.unix_micros(self.spec.clock()).alias("time"))
+        readings = times.groupBy(by).agg(F.count("time"), F.max("time")).collect()
+        return {part: Reading(*reading) for part, *reading in readings}
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}.journal"
 
 
 class LogTable(Table):
@@ -112,44 +155,69 @@ class LogTable(Table):
     def read_with_load_ids(self) -> DataFrame:
         return self._stored().select(*self.spec.schema.names, "load_id")
 
+    def reading(self) -> Reading:
+        """The table's clock, from the receipts of its loads."""
+        if not self.exists():
+            return Reading()
+        receipts = self.spark.read.json(f"{self._journal}/receipts", "rows long, latest long")
+        return Reading(*receipts.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("latest")).first())
+
     def replace(self, rows: DataFrame) -> None:
         raise TypeError(f"{self.spec.name} is append-only")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows``. Retrying under the same ``load_id`` takes the place of the earlier attempt."""
-        stored = self._clustered(rows).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
-        self._writer(stored).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        """Add ``rows``. A retry under the same ``load_id`` only completes the earlier attempt.
+
+        A file that has been in the table thus never comes again under a new name, which a stream would count twice.
+        """
+        load_id = load_id or uuid.uuid4().hex
+        if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_.-]*", load_id):
+            raise ValueError(f"{load_id!r} cannot name a load's folders")
+        staged, receipt = f"{self._journal}/{load_id}", Location(self.spark, f"{self._journal}/receipts/{load_id}.json")
+        if not receipt.read_text():
+            self._write(self._clustered(rows).withColumn("load_id", F.lit(load_id)), staged)
+            readings = self._read_clock(self._scan(staged), "load_id") if self.spec.clock else {}
+            receipt.write_text(json.dumps(Reading.combined(readings.values())._asdict()))
+
+        source, table = Location(self.spark, staged), Location(self.spark, self.path)
+        table.make_folder()
+        for day in self._day_folders(staged):
+            folder = posixpath.join(day, f"load_id={load_id}")
+            if (source / folder).exists():
+                (source / folder).move_to(table / folder)
 
 
 @dataclass(frozen=True)
 class StagedChange:
-    """The complete new content of some days, written beside the table but not yet part of it."""
+    """The complete new content of some folders, written beside the table but not yet part of it."""
 
-    folder: str
-    days: Days
-    emptied_days: Sequence[str] = ()
+    version: str
+    filled: Sequence[str]
+    emptied: Sequence[str]
+    # The clock of every day of the table once the change is in.
+    readings: dict[str, Reading]
 
 
 class KeyedTable(Table):
     """A table with one row per key, changed by rewriting only the days concerned.
 
-    Spark swaps partitions one at a time, so a crash can leave some days new, some old and one missing.
-    Every change is therefore staged in full and named in an intent file before the table is touched, and
-    the next writer finishes it.
+    Days are swapped one at a time, so a crash can leave some new, some old and one missing. Every change is
+    therefore staged in full and named in an intent file before the table is touched, and the next writer
+    finishes it. A change that fails while it is computed leaves the table as it was.
     """
 
-    _REPLACING = "replacing"
+    @property
+    def version(self) -> str:
+        """A name for the table's present content, which every change replaces."""
+        published = self._noted_change("published")
+        return published.version if published else ""
 
-    def exists(self) -> bool:
-        """A table whose replacement was interrupted counts as missing, not as partly there."""
-        return super().exists() and self._intent.read_text() != self._REPLACING
+    def reading(self) -> Reading:
+        """The table's clock, as noted with its latest change."""
+        return Reading.combined(self._day_readings().values())
 
     def replace(self, rows: DataFrame) -> None:
-        with self._announced(self._REPLACING):
-            super().replace(rows)
-
-    def renew(self, rows: DataFrame) -> None:
-        """``replace`` for a table that is being served: the old rows stay until the new ones are complete."""
+        """Make ``rows`` the table's whole content. The old rows stay until the new ones are complete."""
         self.recover()
         self.rewrite(rows)
 
@@ -161,10 +229,9 @@ class KeyedTable(Table):
         """
         self.recover()
         if not self.exists():
-            if batch.isEmpty():
-                return []
-            self.replace(batch)
-            return None
+            if self.spec.day or not batch.isEmpty():
+                self.rewrite(batch)
+            return None if self.exists() else []
         with cached(batch):
             days = self.days_of(batch)
             if days == [] or (days is None and batch.isEmpty()):
@@ -178,68 +245,78 @@ class KeyedTable(Table):
         """Take the stored rows ``outdated`` out and put ``current`` in, which may lie on other days."""
         days = self.days_of(outdated.unionByName(current))
         if days != []:
-            rows = self.read(days).join(outdated, list(self.spec.keys), "left_anti").unionByName(current)
-            self.rewrite(rows, days, shrinking=True)
+            self.rewrite(self.read(days).join(outdated, list(self.spec.keys), "left_anti").unionByName(current), days)
 
-    def rewrite(self, rows: DataFrame, days: Days = None, shrinking: bool = False) -> None:
+    def rewrite(self, rows: DataFrame, days: Days = None) -> None:
         """Make ``rows``, which may be computed from the table itself, the content of ``days``."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        with self.changing(rows, days, shrinking):
+        with self.changing(rows, days):
             pass
 
     @contextmanager
-    def changing(self, rows: DataFrame, days: Days, shrinking: bool = False) -> Iterator[DataFrame]:
+    def changing(self, rows: DataFrame, days: Days) -> Iterator[StagedChange]:
         """Stage ``rows`` as the new content of ``days``, and publish them once the block has succeeded.
 
-        The block gets the staged rows and still sees the old table. ``shrinking`` says that some of the
-        days may be left without rows.
+        The block still sees the old table, and can read the new rows through ``staged_rows``.
         """
-        if self._unfinished_change():
+        if self._noted_change("intent"):
             raise RuntimeError(f"{self.path} is half written; recover it before computing changes from it")
         with work_folder(self.spark, self._journal, keep_on_error=True) as folder:
-            self._clustered(rows if self.spec.day else rows.hint("rebalance")).write.parquet(folder)
-            change = StagedChange(folder.rpartition("/")[2], days if self.spec.day and self.exists() else None)
-            staged = self._staged_rows(change)
-            if shrinking and change.days:
-                change = StagedChange(change.folder, days, sorted(set(days) - set(self.days_of(staged))))
-            yield staged
-            with self._announced(json.dumps(asdict(change))):
-                self._publish(staged, change)
+            self._write(self._clustered(rows if self.spec.day else rows.hint("rebalance")), folder)
+            change = self._describe(folder, days)
+            yield change
+            self._note("intent", change)
+            self._publish(change)
+            self._conclude(change)
 
-    def recover(self) -> None:
-        """Finish the change that an earlier writer was publishing, if any. Its folder is left in place."""
-        if change := self._unfinished_change():
-            self._publish(self._staged_rows(change), change)
-            self._intent.write_text("")
-
-    def _unfinished_change(self) -> StagedChange | None:
-        intent = self._intent.read_text()
-        return None if intent in ("", self._REPLACING) else StagedChange(**json.loads(intent))
-
-    def _staged_rows(self, change: StagedChange) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(f"{self._journal}/{change.folder}")
-
-    def _publish(self, staged: DataFrame, change: StagedChange) -> None:
-        scope = "static" if change.days is None else "dynamic"
-        self._writer(staged).option("partitionOverwriteMode", scope).save(mode="overwrite")
-        # A dynamic overwrite passes over the days that it has no rows for.
-        for day in change.emptied_days:
-            nothing = literal_rows(self.spark, self.spec.schema).drop(self.spec.day)
-            nothing.write.parquet(f"{self.path}/{self.spec.day}={day}", mode="overwrite")
+    def staged_rows(self, change: StagedChange) -> DataFrame:
+        return self._scan(f"{self._journal}/{change.version}").select(*self.spec.schema.names)
 
-    @contextmanager
-    def _announced(self, intent: str) -> Iterator[None]:
-        """Keep ``intent`` on record until the block has succeeded."""
-        self._intent.write_text(intent)
-        yield
-        self._intent.write_text("")
+    def recover(self) -> None:
+        """Finish the change that an earlier writer was publishing, if any."""
+        if change := self._noted_change("intent"):
+            self._publish(change)
+            self._conclude(change)
+
+    def _describe(self, folder: str, days: Days) -> StagedChange:
+        filled = self._day_folders(folder)
+        whole = days is None or self.spec.day is None
+        replaced = self._day_folders(self.path) if whole else map(self._day_folder, days)
+        readings = {}
+        if self.spec.clock:
+            kept = {} if whole else {day: noted for day, noted in self._day_readings().items() if day not in days}
+            readings = kept | self._read_clock(self._scan(folder), self.spec.day)
+        return StagedChange(posixpath.basename(folder), filled, sorted(set(replaced) - set(filled)), readings)
+
+    def _publish(self, change: StagedChange) -> None:
+        """Swap the change's folders in. One that has left the journal is in place already."""
+        table, staged, superseded = (
+            Location(self.spark, path)
+            for path in (self.path, f"{self._journal}/{change.version}", f"{self.path}.superseded/{change.version}")
+        )
+        for name in (*change.emptied, *change.filled):
+            old, new = table / name, staged / name
+            waiting = new.exists()
+            if (waiting or name in change.emptied) and old.exists():
+                old.move_to(superseded / name)
+            if waiting:
+                new.move_to(old)
+
+    def _conclude(self, change: StagedChange) -> None:
+        self._note("published", change)
+        self._note("intent", None)
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _day_readings(self) -> dict[str, Reading]:
+        """A table that was copied here without its journal is scanned, until its next change."""
+        if not self.exists():
+            return {}
+        published = self._noted_change("published")
+        return published.readings if published else self._read_clock(self._stored(), self.spec.day)
 
-    @property
-    def _intent(self) -> Location:
-        return Location(self.spark, f"{self._journal}/intent")
+    def _note(self, name: str, change: StagedChange | None) -> None:
+        Location(self.spark, f"{self._journal}/{name}").write_text(f"{json.dumps(asdict(change))}\n" if change else "")
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}.journal"
+    def _noted_change(self, name: str) -> StagedChange | None:
+        """A note without its closing line break was cut short by a crash, and counts as not made."""
+        text = Location(self.spark, f"{self._journal}/{name}").read_text()
+        return StagedChange(**json.loads(text)) if text.endswith("\n") else None

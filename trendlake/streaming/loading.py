@@ -1,5 +1,6 @@
 """Streams at the entrance of the lakehouse: staged files and API pulls."""
 
+import time
 import uuid
 from datetime import datetime
 
@@ -9,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.times import instant_literal, utc_date
 from trendlake.ingest import pulls
-from trendlake.plans.ingestion import load_files
+from trendlake.plans.ingestion import load_listed, not_yet_loaded
 from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.staging import fetch_files, list_staging, watch_staging
+from trendlake.sources.scratch import materialized
+from trendlake.sources.staging import list_staging, watch_staging
 from trendlake.sources.storage import Location
 from trendlake.sources.tables import TableSpec
 from trendlake.streaming.runner import start_batches, start_upserts
 
 # The names that Spark's file sources take for metadata or for copies in progress.
 _HIDDEN = r"/[_.]|\._COPYING_(/|\z)"
+_SWEPT_FILES = TableSpec("state", "swept_files", record(dataset=TEXT, path=TEXT, size=LONG, modified_at=INSTANT))
 
 PULL_OUTCOMES = TableSpec(
     "audit",
@@ -33,7 +36,7 @@ PULL_OUTCOMES = TableSpec(
 def stream_to_raw(
     lake: Lakehouse, staging_root: str, load_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each staged file once, as it arrives. A corrected file therefore needs a new name.
+    """Load each staged path once, as it arrives. ``sweep_staging`` takes a file that is replaced later.
 
     Without a ``load_time`` rows carry the time of their batch, which Spark keeps the same on a retry.
     """
@@ -47,19 +50,43 @@ def stream_to_raw(
     prefix = series.read_text()
 
     def load(batch: DataFrame, number: int) -> None:
-        load_files(lake, batch, F.col("loaded_at"), load_id=f"{prefix}-{number}")
+        load_listed(lake, batch, staging_root, F.col("loaded_at"), load_id=f"{prefix}-{number}")
 
     return start_batches(arrivals, load, progress, interval)
 
 
 def sweep_staging(lake: Lakehouse, staging_root: str, load_time: datetime | None = None) -> None:
-    """Load or quarantine, once each, the files that a file stream never delivers: empty and hidden ones."""
-    passed_over = list_staging(lake.spark, staging_root).where((F.col("size") == 0) | F.col("path").rlike(_HIDDEN))
+    """Load or quarantine, once each, what a file stream never delivers: empty, hidden and replaced files."""
     handled = lake.loaded_files.read_with_load_ids()
-    # The count moves on only when a sweep has finished, so an interrupted one is retried under its own id.
+    known = handled.select("path", F.lit(True).alias("replaced")).distinct()
+    passed_over = (
+        not_yet_loaded(lake, list_staging(lake.spark, staging_root))
+        .join(known, "path", "left")
+        .where(F.col("replaced") | (F.col("size") == 0) | F.col("path").rlike(_HIDDEN))
+        .drop("replaced")
+    )
+    # The count moves on only when a sweep has finished. An interrupted one is thus retried under its own id, and
+    # with the list that it began with, since part of that list may be in the logs already.
     load_id = f"sweep-{handled.where(F.col('load_id').startswith('sweep-')).count()}"
-    fresh = passed_over.join(handled, "path", "left_anti")
-    load_files(lake, fetch_files(fresh, staging_root), _clock(load_time), load_id)
+    lists = lake.log(_SWEPT_FILES)
+    with materialized(passed_over) as due:
+        if due.isEmpty():
+            return
+        lists.append(due, load_id)
+    listing = lists.read_with_load_ids().where(F.col("load_id") == load_id).drop("load_id")
+    load_listed(lake, listing, staging_root, _clock(load_time), load_id)
+
+
+def follow_staging(lake: Lakehouse, staging_root: str, interval: str | None = None) -> None:
+    """Catch up with staging through the stream and a sweep: once, or again after every ``interval``."""
+    pause = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("string").cast("interval")) / 1e6
+    (seconds,) = lake.spark.range(1).select(pause).first()
+    while True:
+        stream_to_raw(lake, staging_root).awaitTermination()
+        sweep_staging(lake, staging_root)
+        if interval is None:
+            return
+        time.sleep(seconds)
 
 
 def _clock(load_time: datetime | None) -> Column:

@@ -11,6 +11,9 @@ from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import TableSpec
 from trendlake.streaming.runner import start_upserts
 
+# The columns of the raw log that the monitor reads.
+RAW_INPUTS = ("title", "channel_title", "views", "loaded_at")
+
 QUALITY_WINDOWS = TableSpec(
     "audit",
     "quality_windows",

@@ -1,6 +1,6 @@
 """Named streaming queries. Each replays input tables through a job and returns the table that it kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,14 +13,16 @@ from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import scratch_path
 from trendlake.sources.staging import land_files
 from trendlake.streaming import loading, monitoring, sightings, warehouse
-from trendlake.streaming.replay import cut_into_deliveries, replay
+from trendlake.streaming.replay import DELIVERIES, delivery_number, replay
 
 
 def stream_staging_to_raw(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load staged files into the raw logs as they arrive, each exactly once."""
     lake, staging_root = Lakehouse.temporary(spark), scratch_path(spark, "staging")
-    for delivery in cut_into_deliveries(InputTables(spark, data_dir).staged_files(), "modified_at"):
-        land_files(delivery, staging_root)
+    files = InputTables(spark, data_dir).staged_files()
+    delivery = delivery_number(files, "modified_at")
+    for due in range(DELIVERIES):
+        land_files(files.where(delivery == due), staging_root)
         loading.stream_to_raw(lake, staging_root, load_time).awaitTermination()
     loading.sweep_staging(lake, staging_root, load_time)
     return lake.raw_statistics.read().drop("loaded_at")
@@ -52,31 +54,34 @@ def stream_category_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each region's hourly chart totals current despite reloaded and late files."""
-    lake = _replay_statistics(spark, data_dir, sightings.stream_hourly_totals)
+    lake = _replay_statistics(spark, data_dir, sightings.stream_hourly_totals, sightings.RAW_INPUTS)
     return lake.keyed(sightings.HOURLY_TOTALS).read()
 
 
 def stream_chart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of sightings into each video's stays on a region's chart."""
-    lake = _replay_statistics(spark, data_dir, sightings.stream_chart_sessions)
+    lake = _replay_statistics(spark, data_dir, sightings.stream_chart_sessions, sightings.RAW_INPUTS)
     return lake.keyed(sightings.CHART_SESSIONS).read()
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each video is first seen past 100,000, one million and ten million views."""
-    lake = _replay_statistics(spark, data_dir, sightings.stream_view_milestones)
+    lake = _replay_statistics(spark, data_dir, sightings.stream_view_milestones, sightings.RAW_INPUTS)
     return lake.keyed(sightings.VIEW_MILESTONES).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the last 24 hours of loaded rows every six hours, as they come in."""
-    lake = _replay_statistics(spark, data_dir, monitoring.stream_quality_monitor)
+    lake = _replay_statistics(spark, data_dir, monitoring.stream_quality_monitor, monitoring.RAW_INPUTS)
     return lake.keyed(monitoring.QUALITY_WINDOWS).read()
 
 
 def _replay_statistics(
-    spark: SparkSession, data_dir: str, job: Callable[[Lakehouse, DataFrame], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[Lakehouse, DataFrame], StreamingQuery],
+    columns: Sequence[str] = ("*",),
 ) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
-    replay([InputTables(spark, data_dir).raw_statistics()], "loaded_at", partial(job, lake))
+    replay([InputTables(spark, data_dir).raw_statistics()], "loaded_at", partial(job, lake), columns)
     return lake

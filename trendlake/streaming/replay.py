@@ -7,7 +7,7 @@ job is started for each delivery, catches up from its saved progress and stops.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,36 +19,36 @@ from trendlake.streaming.runner import watch_table
 DELIVERIES = 3
 
 
-def cut_into_deliveries(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """``rows`` in parts of about equal size, in order of the time or serial number ``arrival``."""
+def delivery_number(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
+    """Numbers parts of ``rows`` of about equal size from 0, in order of the time or serial number ``arrival``."""
     position = F.col(arrival).cast("long")
     fractions = [part / deliveries for part in range(1, deliveries)]
     bounds = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
-    parts = []
-    for bound in bounds:
-        limit = F.lit(int(bound)).cast(rows.schema[arrival].dataType)
-        parts.append(rows.where(F.col(arrival).isNull() | (F.col(arrival) < limit)))
-        rows = rows.where(F.col(arrival) >= limit)
-    return [*parts, rows]
+    return sum((F.when(position >= int(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
 
 
 def replay(
-    tables: Sequence[DataFrame], arrival: str, start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
+    tables: Sequence[DataFrame],
+    arrival: str,
+    start: Callable[..., StreamingQuery],
+    columns: Sequence[str] = ("*",),
+    deliveries: int = DELIVERIES,
 ) -> None:
-    """Run ``start``, which takes one stream per table, over each of the tables' deliveries in turn."""
+    """Run ``start``, which takes one stream per table, over each of the tables' deliveries in turn.
+
+    The deliveries are written in one pass, with only the ``columns`` that the job reads.
+    """
     spark = tables[0].sparkSession
     with scratch_folder(spark) as root:
-        parts = {
-            (table, delivery): part
-            for table, rows in enumerate(tables)
-            for delivery, part in enumerate(cut_into_deliveries(rows, arrival, deliveries))
-        }
-        waiting = {(table, delivery): f"{root}/waiting/{table}/{delivery}" for table, delivery in parts}
-        run_together(spark, *(partial(part.write.parquet, waiting[key]) for key, part in parts.items()))
 
+        def pack(table: int, rows: DataFrame) -> None:
+            numbered = rows.select(*columns, delivery_number(rows, arrival, deliveries).alias("delivery"))
+            numbered.write.partitionBy("delivery").parquet(f"{root}/waiting/{table}")
+
+        run_together(spark, *(partial(pack, table, rows) for table, rows in enumerate(tables)))
         streams = [watch_table(spark, f"{root}/arrived/{table}", rows.schema) for table, rows in enumerate(tables)]
         for due in range(deliveries):
-            for (table, delivery), path in waiting.items():
-                if delivery == due:
-                    Location(spark, path).move_into(Location(spark, f"{root}/arrived/{table}"))
+            for table in range(len(tables)):
+                if (waiting := Location(spark, f"{root}/waiting/{table}/delivery={due}")).exists():
+                    waiting.move_to(Location(spark, f"{root}/arrived/{table}/{due}"))
             start(*streams).awaitTermination()

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trendlake.sources.scratch import materialized
-from trendlake.sources.storage import Location
+from trendlake.sources.scratch import materialized, scratch_scope
+from trendlake.sources.storage import ANY_FILE_AGE, Location
 from trendlake.sources.tables import KeyedTable
 
 
 def watch_table(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 1 << 40) -> DataFrame:
-    """The rows of the Parquet files that are, or come to be, anywhere under ``path``.
+    """The rows of the Parquet files that are, or come to be, anywhere under ``path``, however old.
 
     A backlog is worked off in batches of limited size, so that a failure costs no more than one of them.
     """
     Location(spark, path).make_folder()
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.schema(schema).parquet(path)
+    return reader.option("maxFileAge", ANY_FILE_AGE).schema(schema).parquet(path)
 
 
 def start_batches(
@@ -28,8 +28,13 @@ def start_batches(
 
     With an ``interval`` such as ``5 minutes`` the query keeps running; without, it ends once caught up.
     """
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply_batch(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode("update").trigger(**trigger)
     return writer.option("checkpointLocation", progress_path).start()
 
 

@@ -10,13 +10,15 @@ from trendlake.functions.times import hour_number, hour_start, utc_date
 from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import cached, materialized
-from trendlake.sources.tables import Days, KeyedTable, TableSpec, on_days
+from trendlake.sources.tables import Days, KeyedTable, TableSpec
 from trendlake.streaming.runner import start_batches
 from trendlake.warehouse.curation import INGESTED, api_rows
 
 MILESTONES = (100_000, 1_000_000, 10_000_000)
 # Pulls are hourly, so a longer silence means that the video was missing from at least one of them.
 SESSION_GAP = timedelta(minutes=90)
+# The columns of the raw log that a sighting is made from.
+RAW_INPUTS = ("video_id", "region", "source", "trending_date_raw", "_ingestion_timestamp", "views")
 
 _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
 _ENTRY = ["video_id", "region"]
@@ -28,6 +30,8 @@ HOURLY_TOTALS = TableSpec(
     "hourly_totals",
     record(region=TEXT, hour_start=INSTANT, videos=LONG, sightings=LONG, total_views=LONG),
     keys=("region", "hour_start"),
+    day="date",
+    derive_day=lambda: utc_date(F.col("hour_start")),
 )
 CHART_SESSIONS = TableSpec(
     "enriched",
@@ -55,8 +59,7 @@ def stream_hourly_totals(lake: Lakehouse, raw: DataFrame, interval: str | None =
         days = _remember(seen, _distinct(batch))
         if days != []:
             totals.recover()
-            kept = totals.read().where(~on_days(utc_date(F.col("hour_start")), days))
-            totals.rewrite(kept.unionByName(hourly_totals(seen.read(days))))
+            totals.rewrite(hourly_totals(seen.read(days)), days)
 
     return start_batches(_sightings(raw), apply, lake.progress_path(totals.spec.name), interval)
 
@@ -136,15 +139,15 @@ def stream_view_milestones(lake: Lakehouse, raw: DataFrame, interval: str | None
 
     def apply(batch: DataFrame, _: int) -> None:
         table.recover()
-        stored = table.read()
-        standing = stored.select(*_MILESTONE_KEY, _precedence().alias("standing"))
+        standing = table.read().select(*_MILESTONE_KEY, _precedence().alias("standing"))
         better = (
             first_milestones(batch)
             .join(standing, list(_MILESTONE_KEY), "left")
             .where(F.col("standing").isNull() | (_precedence() < F.col("standing")))
         )
-        with materialized(better.drop("standing"), lake.spark) as records:
-            table.exchange(stored.join(records, list(_MILESTONE_KEY), "left_semi"), records)
+        with materialized(better, lake.spark) as records:
+            beaten = records.dropna(subset="standing").withColumn("reached_at", F.col("standing.reached_at"))
+            table.exchange(beaten.drop("standing"), records.drop("standing"))
 
     notable = _sightings(raw).where(F.col("views") >= min(MILESTONES))
     return start_batches(notable, apply, lake.progress_path(table.spec.name), interval)

@@ -114,15 +114,16 @@ def fact_columns(raw: DataFrame, *columns: str) -> DataFrame:
 
 def curate_statistics(raw: DataFrame, mark: Column | None = None) -> DataFrame:
     """The fact: per video, region and trending day the latest valid row ingested after ``mark``."""
-    return _whole_fact(valid_rows(raw, mark))
+    return whole_fact(valid_rows(raw, mark))
 
 
 def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge two sets of fact rows so that the later row of a key wins, whichever arrived first."""
-    return _whole_fact(stored.unionByName(batch).withColumn(INGESTED, ingestion_instant()))
+    return whole_fact(stored.unionByName(batch).withColumn(INGESTED, ingestion_instant()))
 
 
-def _whole_fact(valid: DataFrame) -> DataFrame:
+def whole_fact(valid: DataFrame) -> DataFrame:
+    """The fact, with all its columns, that the given valid rows make."""
     names = schemas.CURATED_STATISTICS.names
     return latest_rows(valid, FACT_KEY, [name for name in names if name not in FACT_KEY]).select(*names)
 
