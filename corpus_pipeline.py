@@ -4,11 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 of the input tables. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.byte_bpe import round_trip
-from trendlake.llm.columns import pack
+from trendlake.llm.columns import restore, set_aside
 from trendlake.llm.corpus import Corpus
 from trendlake.llm.decontamination import find_contamination
 from trendlake.llm.quality_rules import apply_quality_rules
@@ -16,12 +18,13 @@ from trendlake.llm.queries import BYTE_RANKS
 from trendlake.llm.simhash import drop_near_duplicates
 from trendlake.llm.suffix_dedup import remove_repeated_passages
 from trendlake.llm.vocabularies import vocabulary_path
-from trendlake.sources.scratch import materialize
+from trendlake.sources.scratch import materialize_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that pass the quality rules, unchanged. Null and empty texts fail; repeated rows fare alike."""
-    return apply_quality_rules(pack(docs, F.col("text"), F.col("lang"))).where("kept").select("row.*")
+    judged = apply_quality_rules(set_aside(docs, text=F.col("text"), lang=F.col("lang")))
+    return restore(judged.where("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that hold no window of a benchmark item, unchanged. Null, empty and repeated rows are no exception."""
-    found = find_contamination(pack(docs, F.col("text")), Corpus(spark, sf_dir).benchmark())
-    return found.where(~F.col("contaminated")).select("row.*")
+    found = find_contamination(set_aside(docs, text=F.col("text")), Corpus(spark, sf_dir).benchmark())
+    return restore(found.where(~F.col("contaminated")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder and read again."""
     docs = Corpus(spark, sf_dir).documents()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), large_rows=True)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), large_rows=True)
     return docs

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.batches import batch_function, row_function
-from trendlake.llm.columns import pack, text_or_empty, unpack, with_fields
+from trendlake.llm.columns import restore, set_aside, text_or_empty
 from trendlake.llm.vocabularies import broadcast_vocabulary
 
 # The pieces that are encoded separately: contractions, then letters, digits or other characters after an
@@ -34,7 +34,7 @@ def encode_texts(documents: DataFrame, rank_file: str, text: str = "text") -> Da
     """
     ranks = broadcast_vocabulary(documents.sparkSession, rank_file)
     encode = row_function(documents.sparkSession, lambda text: _codec(ranks.value).encode(text), _TOKEN_IDS)
-    return with_fields(documents, F.struct(encode(text_or_empty(text)).alias("token_ids")))
+    return documents.withColumn("token_ids", encode(text_or_empty(text)))
 
 
 def decode_tokens(rows: DataFrame, rank_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -47,8 +47,7 @@ def decode_tokens(rows: DataFrame, rank_file: str, token_ids: str = "token_ids")
     def decode(lists: pa.Array) -> pa.Array:
         return pa.array([_codec(ranks.value).decode(ids.values) for ids in lists], pa.binary())
 
-    decoded = batch_function(rows.sparkSession, decode, pa.binary())(token_ids)
-    return with_fields(rows, F.struct(decoded.alias("decoded")))
+    return rows.withColumn("decoded", batch_function(rows.sparkSession, decode, pa.binary())(token_ids))
 
 
 def round_trip(documents: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
@@ -56,9 +55,9 @@ def round_trip(documents: DataFrame, rank_file: str, text: str = "text") -> Data
 
     The ids are digested as decimal numbers joined by commas. The other digest equals that of the text.
     """
-    rows = pack(documents, F.col(text).alias("text"))
-    return unpack(
-        decode_tokens(encode_texts(rows, rank_file), rank_file),
+    return restore(
+        decode_tokens(encode_texts(set_aside(documents, text=F.col(text)), rank_file), rank_file),
+        documents,
         "token_ids",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

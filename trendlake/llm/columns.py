@@ -1,9 +1,8 @@
 """Adding results to a caller's rows without touching columns that happen to have a working name."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 IDENTITY = ["id_order", "digest"]
 _LAST_ID = 2**63 - 1
@@ -14,35 +13,36 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def identity(text: str) -> list[Column]:
+def identity(text: str) -> dict[str, Column]:
     """The ``IDENTITY`` columns, which tell documents apart and order them even if ids are repeated or null.
 
     The order is by ``doc_id``, nulls last, then by a hash of the text. Rows equal in both are one document.
     """
-    parts = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.xxhash64(text)
-    return [part.alias(name) for part, name in zip(parts, IDENTITY)]
+    return dict(zip(IDENTITY, (F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.xxhash64(text))))
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Append the fields of the struct ``result``, in place of any columns of the same names."""
-    holder = _unused_name()
-    return _expand(rows.select("*", result.alias(holder)), holder)
+def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
+    """``rows`` with their columns named by position, which frees every other name, and the ``working`` columns."""
+    return rows.select("*", *working.values()).toDF(*_places(rows), *working)
 
 
-def pack(rows: DataFrame, *working: Column) -> DataFrame:
-    """Put each input row away in the struct ``row``, which frees every other name for ``working`` columns."""
-    return rows.select(F.struct("*").alias("row"), *working)
+def aside(rows: DataFrame, name: str) -> Column:
+    """Where ``set_aside`` has put the column ``name`` of ``rows``."""
+    return F.col(_places(rows)[rows.columns.index(name)])
 
 
-def unpack(packed: DataFrame, *results: str | Column) -> DataFrame:
-    """The rows that ``pack`` put away, with ``results`` appended."""
-    holder = _unused_name()
-    return _expand(packed.select("row.*", F.struct(*results).alias(holder)), holder)
+def restore(worked: DataFrame, rows: DataFrame, *results: str | Column) -> DataFrame:
+    """The columns of ``rows`` under their own names again, and ``results`` in place of any with the same names."""
+    added = worked.select(*results).columns
+    taken = {name.lower() for name in added}
+    kept = {place: name for place, name in zip(_places(rows), rows.columns) if name.lower() not in taken}
+    return worked.select(*kept, *results).toDF(*kept.values(), *added)
 
 
-def _unused_name() -> str:
-    return f"result_{uuid.uuid4().hex}"
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """Ids and other numbers, which tell rows apart at little cost when a hot key is to be salted."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def _expand(rows: DataFrame, holder: str) -> DataFrame:
-    return rows.drop(*rows.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
+def _places(rows: DataFrame) -> list[str]:
+    return [f"_input_{place}" for place in range(len(rows.columns))]

@@ -14,12 +14,12 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trendlake.llm.batches import row_function
-from trendlake.llm.columns import pack, text_or_empty, unpack
+from trendlake.llm.columns import aside, restore, set_aside, text_or_empty
 from trendlake.llm.ranges import merge_ranges
 from trendlake.sources.scratch import materialize
 
@@ -65,11 +65,12 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
     parts = size // automaton_text_bytes + 1
 
-    rows = pack(documents, F.lit(None).cast(from_arrow_type(_FINDINGS)).alias("found"))
+    rows = set_aside(documents, found=F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = _scan(materialize(rows) if part else rows, Scanner(list(map(tuple, chosen.collect())), window), text)
-    return unpack(rows, "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
+        scanner = Scanner(list(map(tuple, chosen.collect())), window)
+        rows = _scan(materialize(rows) if part else rows, scanner, aside(documents, text))
+    return restore(rows, documents, "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
 
 
 def _normal_words(text: str) -> list[bytes]:
@@ -117,7 +118,7 @@ class Scanner:
         return len(words), sum(end - first for first, end in runs), spans, sorted(item_ids)
 
 
-def _scan(rows: DataFrame, scanner: Scanner, text: str) -> DataFrame:
+def _scan(rows: DataFrame, scanner: Scanner, text: Column) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(scanner)
     scan = row_function(rows.sparkSession, lambda row: shared.value.scan(**row), _FINDINGS)
-    return rows.withColumn("found", scan(F.struct(text_or_empty(F.col("row")[text]).alias("text"), "found")))
+    return rows.withColumn("found", scan(F.struct(text_or_empty(text).alias("text"), "found")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.batches import batch_function, row_function
 from trendlake.llm.boosted_trees import BoostingSettings, Forest, fit_forest
-from trendlake.llm.columns import text_or_empty, with_fields
+from trendlake.llm.columns import text_or_empty
 from trendlake.llm.training import labelled_sample
 
 _UPPER, _DIGITS, _STOPS, _PAUSES, _SYMBOLS = (
@@ -109,4 +109,4 @@ def score_quality(documents: DataFrame, model: Forest, text: str = "text") -> Da
         return pa.array(model.predict(np.array([text_statistics(text) for text in texts.to_pylist()])))
 
     scored = batch_function(documents.sparkSession, score, pa.float64())
-    return with_fields(documents, F.struct(scored(text_or_empty(text)).alias("score")))
+    return documents.withColumn("score", scored(text_or_empty(text)))

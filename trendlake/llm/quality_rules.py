@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.columns import pack, text_or_empty, unpack
+from trendlake.llm.columns import aside, numeric_columns, restore, set_aside, text_or_empty
 from trendlake.operators.execution import with_evaluated
 from trendlake.operators.joins import join_splitting_hot_keys
 from trendlake.sources.scratch import materialize
@@ -113,12 +113,14 @@ def apply_quality_rules(
     or the language has no such reference. Each row is judged by itself, whole.
     """
     references = fit_references(documents, text, language) if references is None else references
-    rows = pack(documents, _language(language).alias("language"))
+    rows = set_aside(documents, language=_language(language))
     if references.count() <= BROADCAST_REFERENCES:
         rows = rows.join(F.broadcast(references), "language", "left")
     else:
-        rows = join_splitting_hot_keys(rows, references, ["language"], "documents", [F.to_json("row")], "left")
-    rows = _with_repeated_windows(_with_histogram_inputs(rows.withColumn("text", text_or_empty(F.col("row")[text]))))
+        salt = [aside(documents, text), *numeric_columns(rows)]
+        rows = join_splitting_hot_keys(rows, references, ["language"], "documents", salt, "left")
+    rows = rows.withColumn("text", text_or_empty(aside(documents, text)))
+    rows = _with_repeated_windows(_with_histogram_inputs(rows))
 
     ranks = F.transform("short_words", lambda word: F.array_position("common_words", word))
     rows = with_evaluated(rows, "ranks", F.array_remove(ranks, 0))
@@ -149,8 +151,9 @@ def apply_quality_rules(
     base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
     class_excess = excess("measured.classes", _CLASS_BINS, limits.max_class_distance)
     word_excess = excess("measured.words", _size("common_words") + 1, limits.max_word_distance)
-    return unpack(
+    return restore(
         rows,
+        documents,
         *(f"measured.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         base_failed.alias("base_failed"),
         (~base_failed & (class_excess + word_excess <= 1)).alias("kept"),

@@ -91,11 +91,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     _, path = url_filter.split_url("url")
     served = F.try_element_at(F.regexp_extract_all(path, F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("long")
-    pages = corpus.pages().select("page_id", "url", served.alias("doc_id"))
     bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
-    labels = corpus.labels().groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    labelled = url_filter.attach_labels(pages, labels, "doc_id")
-    return url_filter.judge_urls(labelled, F.col("bad"), URL_RULES).drop("url", "doc_id", "bad")
+    labels = corpus.labels().select(F.col("doc_id").alias("key"), bad.alias("bad"))
+    pages = url_filter.attach_labels(corpus.pages().select("page_id", "url"), served, labels)
+    return url_filter.judge_urls(pages, F.col("bad"), URL_RULES).drop("url", "bad")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

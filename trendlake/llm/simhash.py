@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trendlake.llm.batches import row_function
-from trendlake.llm.columns import IDENTITY, identity, pack, text_or_empty
+from trendlake.llm.columns import IDENTITY, identity, restore, set_aside, text_or_empty
 from trendlake.llm.gray_index import spanning_links
 from trendlake.operators.graph import connected_components
 from trendlake.operators.joins import join_splitting_hot_keys
@@ -58,15 +58,16 @@ def drop_near_duplicates(
     """
     classes = _classes(_fingerprints(documents, shingle_words, text), max_distance)
     leaders = materialize(classes.where(F.col("first") == F.col("leader")).select("leader.*"))
-    rows = pack(documents, *identity(text)).dropDuplicates(IDENTITY)
-    return rows.join(leaders, IDENTITY, "left_semi").select("row.*")
+    rows = set_aside(documents, **identity(text)).dropDuplicates(IDENTITY)
+    return restore(rows.join(leaders, IDENTITY, "left_semi"), documents)
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int, text: str) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     compute = row_function(documents.sparkSession, partial(fingerprint, shingle_words=shingle_words), pa.int64())
-    return materialize(documents.select("doc_id", *identity(text), compute(text_or_empty(text)).alias("fingerprint")))
+    columns = {**identity(text), "fingerprint": compute(text_or_empty(text))}
+    return materialize(documents.withColumns(columns).select("doc_id", *columns))
 
 
 def _classes(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trendlake.llm.batches import as_batch, map_batches, row_function
-from trendlake.llm.columns import IDENTITY, identity, pack, text_or_empty, unpack
+from trendlake.llm.columns import IDENTITY, aside, identity, restore, set_aside, text_or_empty
 from trendlake.llm.ranges import merge_ranges
 from trendlake.llm.sparse_suffixes import SuffixSampler
 from trendlake.operators.joins import join_splitting_hot_keys
@@ -71,8 +71,8 @@ def remove_repeated_passages(
     last and equal ids are ordered by a hash of the text. Repeated rows are one document and get the same result.
     """
     sampler = SuffixSampler(min_words, min(seed_words, min_words))
-    rows = pack(documents, *identity(text))
-    original = F.col("row")[text]
+    rows = set_aside(documents, **identity(text))
+    original = aside(documents, text)
     wanted = _repeated_seeds(rows.select(*IDENTITY, text_or_empty(original).alias("text")), sampler, shard_suffixes)
 
     # Both joins read whole rows, so that Spark shuffles the documents once and uses that shuffle twice.
@@ -88,8 +88,9 @@ def remove_repeated_passages(
 
     marked = F.when(F.col("marks").isNotNull(), F.struct(text_or_empty(original).alias("text"), "marks"))
     cut = row_function(documents.sparkSession, lambda row: row and _cut(**row), _CUT)(marked)
-    return unpack(
+    return restore(
         rows.join(gathered, IDENTITY, "left").withColumn("cut", cut),
+        documents,
         F.coalesce("cut.text", original).alias(text),
         F.coalesce("cut.repeated", F.lit(0)).alias("n_repeated_words"),
         F.coalesce("cut.removed", F.lit(0)).alias("n_removed_words"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.batches import batch_function
-from trendlake.llm.columns import text_or_empty, with_fields
+from trendlake.llm.columns import text_or_empty
 from trendlake.llm.transducer import START, CountingTransducer
 from trendlake.llm.vocabularies import broadcast_vocabulary, is_word_end_bpe
 
@@ -45,8 +45,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text: str = "text")
 
     whole_text = text_or_empty(text)
     n_tokens = batch_function(documents.sparkSession, count, pa.int64())(whole_text)
-    n_bytes = F.octet_length(whole_text).cast("long")
-    return with_fields(documents, F.struct(n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens")))
+    return documents.withColumns({"n_bytes": F.octet_length(whole_text).cast("long"), "n_tokens": n_tokens})
 
 
 def scan_token_counts(machine: CountingTransducer, texts: list[str], width: int = CHUNK_CHARACTERS) -> np.ndarray:

@@ -49,7 +49,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Documents differ widely in length, so sizes are checked every few rows, not every few thousand.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 8,
             "compression": self.compression,
         }
 

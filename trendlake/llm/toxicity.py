@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.batches import row_function
 from trendlake.llm.boosted_trees import sigmoid
-from trendlake.llm.columns import text_or_empty, with_fields
+from trendlake.llm.columns import text_or_empty
 from trendlake.llm.training import labelled_sample
 from trendlake.operators.execution import spread
 from trendlake.sources.scratch import materialized
@@ -114,7 +114,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     Texts of any length are read whole. A null or empty text gets the model's lowest score.
     """
     score = row_function(documents.sparkSession, model.score, pa.float64())
-    return with_fields(documents, F.struct(score(text_or_empty(text)).alias("score")))
+    return documents.withColumn("score", score(text_or_empty(text)))
 
 
 def counterfactual_pairs(documents: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.columns import pack, unpack
+from trendlake.llm.columns import numeric_columns, restore, set_aside
 from trendlake.operators.joins import join_splitting_hot_keys
 from trendlake.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def judge_urls(
     settings: TreeSettings = TreeSettings(),
     url: str = "url",
 ) -> DataFrame:
-    """Add ``host``, ``path``, the longest fitting ``rule``, ``verdict``, and the URL's ``template`` and its ``purity``.
+    """Add ``host``, ``path``, the longest fitting ``rule``, ``verdict``, the URL's ``template`` and its ``purity``.
 
     ``bad`` labels a page, and is null for those that nobody has judged. A rule's verdict comes first, and ``block``
     among equally long rules. Without one, a URL is blocked if its template's smoothed share of bad labels reaches
@@ -67,29 +67,28 @@ def judge_urls(
     other. Repeated rows each count, and each get the same verdict.
     """
     host, path = split_url(url)
-    rows = pack(pages, host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("shape", _shape(F.col("path"), settings.depth))
+    rows = set_aside(pages, host=host, path=path, shape=_shape(path, settings.depth))
     templates = learn_templates(pages, bad, settings, url).select("host", "shape", "n_urls", "template", "purity")
-    rows = join_splitting_hot_keys(rows, templates, ["host", "shape"], "n_urls", [F.to_json("row")])
+    rows = join_splitting_hot_keys(rows, templates, ["host", "shape"], "n_urls", ["path", *numeric_columns(rows)])
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
     rule = F.coalesce(*map(_if_fitting, ranked), F.lit(None).cast("struct<name: string, verdict: string>"))
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule.verdict", learned).alias("verdict")
-    return unpack(
-        rows.withColumn("rule", rule), "host", "path", F.col("rule.name").alias("rule"), verdict, "template", "purity"
-    )
+    results = "host", "path", F.col("rule.name").alias("rule"), verdict, "template", "purity"
+    return restore(rows.withColumn("rule", rule), pages, *results)
+
 
+def attach_labels(pages: DataFrame, key: Column, labels: DataFrame) -> DataFrame:
+    """Add ``bad`` from the ``labels`` (``key``, ``bad``) that a page's ``key`` finds; bad wins a conflict.
 
-def attach_labels(pages: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """The left join of ``pages`` with ``labels``, one for each ``key``, however many pages share a key or have none."""
-    label_key = F.concat_ws("", key).alias("_label_key")
-    demand = pages.groupBy(label_key).agg(F.count("*").alias("_pages"))
-    known = labels.where(F.col(key).isNotNull()).select(label_key, "*").drop(key)
-    lookup = materialize(demand.join(known, "_label_key", "left"))
-    keyed = pages.select("*", label_key)
-    joined = join_splitting_hot_keys(keyed, lookup, ["_label_key"], "_pages", pages.columns, "left")
-    return materialize(joined.drop("_label_key", "_pages"))
+    Any number of pages may share a key or have none.
+    """
+    rows = set_aside(pages, key=F.concat_ws("", key))
+    known = labels.groupBy(F.col("key").cast("string").alias("key")).agg(F.max("bad").alias("bad"))
+    lookup = materialize(rows.groupBy("key").count().join(known, "key", "left"))
+    labelled = join_splitting_hot_keys(rows, lookup, ["key"], "count", ["key", *numeric_columns(rows)])
+    return materialize(restore(labelled, pages, "bad"))
 
 
 def split_url(url: str | Column) -> tuple[Column, Column]:
