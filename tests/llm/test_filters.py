@@ -60,7 +60,7 @@ def test_divergent_texts_go_even_if_a_third_of_the_corpus_copies_one(spark, monk
 def test_distances_are_jensen_shannon_and_need_a_minimum_length(spark):
     references = fit_references(documents(spark, [prose(seed, 100 + 20 * seed) for seed in range(20)]))
     (reference,), text = references.collect(), prose(77, 300)
-    words = re.findall("[a-z]+", text.lower())
+    words = text.split()
     own_shares = [words.count(word) / len(words) for word in reference.common_words]
     p, q = ([*shares, 1 - sum(shares)] for shares in (own_shares, reference.word_shares))
     divergence = sum(x * math.log2(2 * x / (a + b)) / 2 for a, b in zip(p, q) for x in (a, b) if x)

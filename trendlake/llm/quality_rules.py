@@ -1,10 +1,11 @@
 """Quality rules from built-in functions alone: repetition counts, and divergence from a language's usual text.
 
-A document has two histograms, of character classes and of its language's most common words. Each is compared
-with the language's reference by the Jensen-Shannon distance, which runs from 0 for equal to 1 for disjoint ones.
+A document has two histograms, of character classes and of its language's most common words as they are
+written. Each is compared with the language's reference by the Jensen-Shannon distance, which runs from 0 for
+equal histograms to 1 for disjoint ones.
 """
 
-from collections.abc import Callable
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,8 @@ COMMON_WORDS = 20
 # A reference takes under 1 KB. More than this many are joined by shuffle, with the large languages split.
 BROADCAST_REFERENCES = 20_000
 
-_SPACE = r"\x20\x09-\x0D"
-_WORD = f"[^{_SPACE}]+"
+# To Java, white space is the space and the characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOLS = "#*$%&|<>"
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Character classes beside white space, small or caseless letters and the rest: capitals, digits, the
@@ -28,7 +29,7 @@ _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:?¿…。、，", "!¡", r"'\"\p{Pi}\p{Pf}\p{Ps}\p{Pe}\p{Pd}")
 _CLASS_BINS = len(_CLASSES) + 3
 # The words that a language uses most, its articles, particles and pronouns, are short.
-_SHORT_WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{1,6}+(?![\p{L}\p{M}])"
+_LONGEST_COMMON_WORD = 6
 _LEAST_COMMON_SHARE = 0.001
 _FOLDS = 9
 _FEWEST_FOLDS = 3
@@ -65,17 +66,18 @@ def fit_references(documents: DataFrame, text: str = "text", language: str = "la
     rows = _with_histogram_inputs(rows)
     plain = (F.col("length") > 0) & (F.length("marked") <= (1 - _LEAST_PLAIN_SHARE) * F.col("length"))
     # The totals travel through the same aggregate as the words, under names that no word can have.
-    totals = F.concat("class_counts", F.array("word_total", F.lit(1)))
-    names = [str(index) for index in range(_CLASS_BINS + 2)]
+    totals = F.concat("class_counts", F.array(F.array_size("words"), F.lit(1)))
+    names = [f" {index}" for index in range(_CLASS_BINS + 2)]
     counts = materialize(
         rows.where(plain)
         .select(
             "language",
             F.pmod(F.floor(_FOLDS * F.log("length")), F.lit(_FOLDS)).alias("fold"),
             totals.alias("totals"),
-            F.concat(F.lit(names), "short_words").alias("terms"),
+            F.concat(F.lit(names), "words").alias("terms"),
         )
         .select("language", "fold", "totals", F.posexplode("terms").alias("index", "term"))
+        .where(F.length("term") <= _LONGEST_COMMON_WORD)
         .groupBy("language", "fold", "term")
         .agg(F.sum(F.coalesce(F.get("totals", "index"), F.lit(1))).alias("count"))
     )
@@ -91,7 +93,8 @@ def fit_references(documents: DataFrame, text: str = "text", language: str = "la
         .agg(F.count("*").alias("folds"), F.sum("documents").alias("documents"), _shares(medians).alias("class_shares"))
         .where(F.col("folds") >= _FEWEST_FOLDS)
     )
-    common = _common_words(counts.where(~F.col("term").isin(names) & (F.col("language") != "")), folds, languages)
+    lettered = counts.where(F.col("term").rlike(r"\A[\p{L}\p{M}]+\z") & (F.col("language") != ""))
+    common = _common_words(lettered, folds, languages)
     return materialize(languages.drop("folds").join(common, "language", "left"))
 
 
@@ -122,16 +125,18 @@ def apply_quality_rules(
     rows = rows.withColumn("text", text_or_empty(aside(documents, text)))
     rows = _with_repeated_windows(_with_histogram_inputs(rows))
 
-    ranks = F.transform("short_words", lambda word: F.array_position("common_words", word))
+    rows = with_evaluated(rows, "common_list", F.array_join("common_words", ","))
+    short_words = F.filter("words", lambda word: F.length(word) <= _LONGEST_COMMON_WORD)
+    ranks = F.transform(short_words, lambda word: F.find_in_set(word, "common_list"))
     rows = with_evaluated(rows, "ranks", F.array_remove(ranks, 0))
     uses = F.transform("common_words", lambda _, index: _size("ranks") - _size(F.array_remove("ranks", index + 1)))
-    word_counts = F.array_append(uses, F.col("word_total") - _size("ranks"))
+    word_counts = F.array_append(uses, _size("words") - _size("ranks"))
     word_shares = F.array_append("word_shares", F.greatest(1 - _total("word_shares"), F.lit(0.0)))
-    enough_words = F.col("word_total") * _total("word_shares") >= limits.min_expected_common_words
+    enough_words = _size("words") * _total("word_shares") >= limits.min_expected_common_words
     enough_characters = F.col("length") >= limits.min_characters_for_classes
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    covered = F.flatten(F.transform("repeated", lambda start: F.array(start, start + 1, start + 2)))
+    covered = F.flatten(F.transform(F.array_distinct("repeated"), lambda start: F.array(start, start + 1, start + 2)))
     measures = F.struct(
         _size("words").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
@@ -139,12 +144,12 @@ def apply_quality_rules(
         (_size("lines") - _size(F.array_distinct("lines"))).alias("n_dup_lines"),
         _size(F.array_distinct(covered)).alias("n_repeat_words"),
         F.when(enough_characters, _distance(F.col("class_counts"), "length", F.col("class_shares"))).alias("classes"),
-        F.when(enough_words, _distance(word_counts, "word_total", word_shares)).alias("words"),
+        F.when(enough_words, _distance(word_counts, _size("words"), word_shares)).alias("words"),
     )
     rows = with_evaluated(rows.withColumn("lines", lines), "measured", measures)
 
     def excess(distance: str, bins: Column | int, limit: float) -> Column:
-        by_chance = F.try_divide(F.lit(limits.chance_allowance) * bins, "word_total")
+        by_chance = F.try_divide(F.lit(limits.chance_allowance) * bins, "measured.n_words")
         return F.greatest(F.col(distance) ** 2 - by_chance, F.lit(0.0)) / limit**2
 
     n_words, n_repeat_words = F.col("measured.n_words"), F.col("measured.n_repeat_words")
@@ -178,7 +183,7 @@ def _shares(values: Column) -> Column:
     return F.transform(values, lambda value: value / _total(values))
 
 
-def _distance(counts: Column, observations: str, reference: Column) -> Column:
+def _distance(counts: Column, observations: Column | str, reference: Column) -> Column:
     """The Jensen-Shannon distance of a histogram from the ``reference`` shares."""
 
     def divergence(count: Column, q: Column) -> Column:
@@ -190,24 +195,18 @@ def _distance(counts: Column, observations: str, reference: Column) -> Column:
 
 
 def _with_histogram_inputs(rows: DataFrame) -> DataFrame:
-    """Add the ``words``, ``short_words`` and ``class_counts`` of ``text``, and the totals that go with them."""
-    rows = with_evaluated(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    """Add the ``words`` and ``class_counts`` of ``text``, and the totals that go with them."""
     # Most of a text is small letters and spaces. The other classes are counted in the little that is left.
-    rows = with_evaluated(rows, "marked", F.regexp_replace("text", f"[a-z{_SPACE}{_SMALL_LETTERS}]+", ""))
-    rows = rows.withColumns(
-        {
-            "length": F.length("text"),
-            "word_chars": F.length(F.concat_ws("", "words")),
-            "short_words": F.regexp_extract_all(F.lower("text"), F.lit(_SHORT_WORD), 0),
-        }
-    )
+    not_plain = F.regexp_replace("text", f"[{string.ascii_lowercase} ]+", "")
+    rows = with_evaluated(rows, "marked", F.regexp_replace(not_plain, rf"[\s{_SMALL_LETTERS}]+", ""))
+    rows = with_evaluated(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    rows = rows.withColumns({"length": F.length("text"), "word_chars": F.length(F.concat_ws("", "words"))})
     others = [*(f"[^{members}]+" for members in _CLASSES), f"[{''.join(_CLASSES)}]+"]
     class_counts = F.array(
         F.col("length") - F.col("word_chars"),
         F.col("word_chars") - F.length("marked"),
         *(F.length(F.regexp_replace("marked", other, "")) for other in others),
     )
-    rows = rows.withColumn("word_total", F.greatest(_size("words"), _size("short_words")))
     return with_evaluated(rows, "class_counts", class_counts)
 
 
@@ -228,31 +227,17 @@ def _common_words(counts: DataFrame, folds: DataFrame, languages: DataFrame) ->
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:
-    """Add ``repeated``: where the runs of three ``words`` start that occur more than once.
-
-    Sorting brings equal runs together. Numbers made of hash and position sort fast and leave few suspects, which
-    are then sorted by their words.
-    """
-
-    def window(start: Column) -> list[Column]:
-        return [F.col("words")[start + offset] for offset in range(3)]
-
-    def keyed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
-
-    def spelled(key: Column) -> Column:
-        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
-
-    openers = F.slice("words", 1, F.greatest(F.array_size("words") - 2, F.lit(0)))
-    rows = with_evaluated(rows, "keys", F.sort_array(F.transform(openers, keyed)))
-    suspects = _like_a_neighbour("keys", lambda key: F.shiftright(key, 32))
-    rows = with_evaluated(rows, "suspects", F.sort_array(F.transform(suspects, spelled)))
-    return rows.withColumn("repeated", _like_a_neighbour("suspects", lambda suspect: suspect["window"])["start"])
+    """Add ``repeated``: where the runs of three ``words`` start that occur more than once. Sorting pairs them up."""
+    count = F.greatest(F.array_size("words") - 2, F.lit(0))
+    parts = [F.slice("words", place, count).alias(name) for place, name in enumerate("abc", 1)]
+    starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")
+    rows = rows.withColumn("windows", F.sort_array(F.arrays_zip(*parts, starts)))
 
+    def equals_next(index: Column) -> Column:
+        one, other = F.get("windows", index), F.get("windows", index + 1)
+        return (one["c"] == other["c"]) & (one["b"] == other["b"]) & (one["a"] == other["a"])
 
-def _like_a_neighbour(ordered: str, part: Callable[[Column], Column]) -> Column:
-    def is_like(item: Column, index: Column) -> Column:
-        return (part(item) == part(F.get(ordered, index - 1))) | (part(item) == part(F.get(ordered, index + 1)))
+    def both_starts(index: Column) -> Column:
+        return F.array(F.get("windows", index)["start"], F.get("windows", index + 1)["start"])
 
-    return F.filter(ordered, is_like)
+    return with_evaluated(rows, "repeated", F.flatten(F.transform(F.filter(starts, equals_next), both_starts)))
