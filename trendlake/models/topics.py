@@ -47,13 +47,13 @@ def video_topics(fact: DataFrame, topics: int = 24, term_features: int = TERM_FE
     if videos.where(linked).select(weighty).distinct().limit(2).count() < 2:
         return videos.select("video_id", *unplaced)
     model = KMeans(k=topics, distanceMeasure="cosine", tol=0.002, seed=0).fit(videos.where(linked))
-    topic = (F.col("prediction") + 1).alias("topic")
-    placed = materialize(model.transform(videos.where(linked)).select("video_id", "terms", topic))
-    named = placed.join(materialize(_topic_names(placed, rarity.numDocs)), "topic", "left").fillna({"top_terms": ""})
-    return named.select("video_id", "topic", "top_terms").union(videos.where(~linked).select("video_id", *unplaced))
+    placed = model.transform(videos.where(linked)).select("video_id", "terms", (F.col("prediction") + 1).alias("topic"))
+    everyone = materialize(placed.union(videos.where(~linked).select("video_id", "terms", F.lit(NO_TOPIC))))
+    named = everyone.join(materialize(_topic_names(everyone, rarity.numDocs)), "topic", "left")
+    return named.select("video_id", "topic", F.coalesce("top_terms", F.lit("")).alias("top_terms"))
 
 
-def _topic_names(placed: DataFrame, all_videos: int) -> DataFrame:
+def _topic_names(videos: DataFrame, all_videos: int) -> DataFrame:
     """Each topic's heaviest terms; a tag and the word that it consists of are named once."""
 
     def without_mark(term: Column) -> Column:
@@ -62,8 +62,9 @@ def _topic_names(placed: DataFrame, all_videos: int) -> DataFrame:
     terms = F.explode(F.array_distinct(F.transform("terms", without_mark))).alias("term")
     users = F.sum("count").over(Window.partitionBy("term"))
     weight = F.col("count") * F.log((all_videos + 1) / (users + 1)) * (1 - 1 / users)
-    weighed = placed.select("topic", terms).groupBy("topic", "term").count().withColumn("weight", weight)
-    best = top_per_group(weighed.where("weight > 0"), ["topic"], [F.desc("weight"), "term"], "place", _NAMING_TERMS)
+    weighed = videos.select("topic", terms).groupBy("topic", "term").count().withColumn("weight", weight)
+    telling = weighed.where((F.col("weight") > 0) & (F.col("topic") != NO_TOPIC))
+    best = top_per_group(telling, ["topic"], [F.desc("weight"), "term"], "place", _NAMING_TERMS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
