@@ -13,7 +13,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import INPUT_SCHEMAS, arrow_table, awkward_tables, files_under, frame, january, raw_row, write_inputs
+from tests.builders import (
+    INPUT_SCHEMAS,
+    arrow_table,
+    awkward_tables,
+    files_under,
+    frame,
+    january,
+    raw_row,
+    write_inputs,
+)
 from tests.comparison import assert_same_rows, records, run_sql
 from trendlake.sources.inputs import InputTables
 from trendlake.sources.lakehouse import CATEGORY_MART, FACT, TRENDING_MART

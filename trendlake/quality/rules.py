@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -117,9 +117,9 @@ CHECK_TYPES: Mapping[str, CheckType] = {
 }
 
 
-def read_rules(table: DataFrame) -> Iterator[Rule]:
+def read_rules(table: DataFrame) -> list[Rule]:
     """The rules in a table with the columns of ``Rule``. They are configuration, and become part of query plans."""
-    return (Rule(*rule) for rule in table.select(*Rule._fields).toLocalIterator())
+    return [Rule(*rule) for rule in table.select(*Rule._fields).collect()]
 
 
 def evaluate_rules(

@@ -21,7 +21,9 @@ RAW_STATISTICS = TableSpec(
 )
 RAW_CATEGORIES = TableSpec("raw", "raw_reference_data", schemas.RAW_REFERENCE_DATA)
 
-FACT = TableSpec("curated", "curated_statistics", schemas.CURATED_STATISTICS, FACT_KEY, day=DAY, clock=ingestion_instant)
+FACT = TableSpec(
+    "curated", "curated_statistics", schemas.CURATED_STATISTICS, FACT_KEY, day=DAY, clock=ingestion_instant
+)
 DIMENSION = TableSpec("curated", "curated_reference_data", schemas.CURATED_REFERENCE_DATA, ("id", "region"))
 
 TRENDING_MART = TableSpec("enriched", "trending_analytics", schemas.TRENDING_ANALYTICS, ("region", DAY))

@@ -85,7 +85,10 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the given day partitions. A missing table reads as empty."""
-        return self._stored(days).select(*self.spec.schema.names)
+        rows = self._stored(days)
+        if days is not None and self.spec.day:
+            rows = rows.where(on_days(F.col(self.spec.day), days))
+        return rows.select(*self.spec.schema.names)
 
     def read_since(self, first_day: Column) -> DataFrame:
         """The rows of the partitions from a constant ``first_day`` on."""
