@@ -33,6 +33,7 @@ _LONGEST_COMMON_WORD = 6
 _LEAST_COMMON_SHARE = 0.001
 _FOLDS = 9
 _FEWEST_FOLDS = 3
+_FEWEST_WORDS_IN_FOLD = 200
 # The part of a text that must be small letters and white space for it to shape a reference.
 _LEAST_PLAIN_SHARE = 0.9
 
@@ -59,8 +60,8 @@ def fit_references(documents: DataFrame, text: str = "text", language: str = "la
     """For each ``language``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
 
     All documents that are mostly running text are counted. They are dealt into folds by length, and a share is the
-    median over the folds, so copies of one text spoil one or two folds however many they are. A language that
-    fills fewer than three folds gets no reference. Documents of no language get one for character classes only.
+    median over the folds, so copies of one text spoil one or two folds however many they are. A language without
+    three folds of 200 words gets no reference. Documents of no language get one for character classes only.
     """
     rows = documents.select(_language(language).alias("language"), text_or_empty(text).alias("text"))
     rows = _with_histogram_inputs(rows)
@@ -86,6 +87,7 @@ def fit_references(documents: DataFrame, text: str = "text", language: str = "la
         counts.where(F.col("term").isin(names))
         .groupBy("language", "fold")
         .agg(_shares(F.array(*classes)).alias("class_shares"), words.alias("words"), texts.alias("documents"))
+        .where(F.col("words") >= _FEWEST_WORDS_IN_FOLD)
     )
     medians = F.array(*(F.median(F.col("class_shares")[index]) for index in range(_CLASS_BINS)))
     languages = (
@@ -122,9 +124,30 @@ def apply_quality_rules(
     else:
         salt = [aside(documents, text), *numeric_columns(rows)]
         rows = join_splitting_hot_keys(rows, references, ["language"], "documents", salt, "left")
-    rows = rows.withColumn("text", text_or_empty(aside(documents, text)))
-    rows = _with_repeated_windows(_with_histogram_inputs(rows))
+    rows = _with_measures(rows.withColumn("text", text_or_empty(aside(documents, text))), limits)
+
+    def excess(distance: str, bins: Column | int, limit: float) -> Column:
+        by_chance = F.try_divide(F.lit(limits.chance_allowance) * bins, "measured.n_words")
+        return F.greatest(F.col(distance) ** 2 - by_chance, F.lit(0.0)) / limit**2
+
+    n_words, n_repeat_words = F.col("measured.n_words"), F.col("measured.n_repeat_words")
+    base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
+    class_excess = excess("measured.classes", _CLASS_BINS, limits.max_class_distance)
+    word_excess = excess("measured.words", _size("common_words") + 1, limits.max_word_distance)
+    return restore(
+        rows,
+        documents,
+        *(f"measured.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        base_failed.alias("base_failed"),
+        (~base_failed & (class_excess + word_excess <= 1)).alias("kept"),
+        F.col("measured.classes").alias("class_distance"),
+        F.col("measured.words").alias("word_distance"),
+    )
+
 
+def _with_measures(rows: DataFrame, limits: Limits) -> DataFrame:
+    """Add ``measured``: the counts of ``text``, and its distances from the reference in the same row."""
+    rows = _with_repeated_windows(_with_histogram_inputs(rows))
     rows = with_evaluated(rows, "common_list", F.array_join("common_words", ","))
     short_words = F.filter("words", lambda word: F.length(word) <= _LONGEST_COMMON_WORD)
     ranks = F.transform(short_words, lambda word: F.find_in_set(word, "common_list"))
@@ -146,25 +169,7 @@ def apply_quality_rules(
         F.when(enough_characters, _distance(F.col("class_counts"), "length", F.col("class_shares"))).alias("classes"),
         F.when(enough_words, _distance(word_counts, _size("words"), word_shares)).alias("words"),
     )
-    rows = with_evaluated(rows.withColumn("lines", lines), "measured", measures)
-
-    def excess(distance: str, bins: Column | int, limit: float) -> Column:
-        by_chance = F.try_divide(F.lit(limits.chance_allowance) * bins, "measured.n_words")
-        return F.greatest(F.col(distance) ** 2 - by_chance, F.lit(0.0)) / limit**2
-
-    n_words, n_repeat_words = F.col("measured.n_words"), F.col("measured.n_repeat_words")
-    base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
-    class_excess = excess("measured.classes", _CLASS_BINS, limits.max_class_distance)
-    word_excess = excess("measured.words", _size("common_words") + 1, limits.max_word_distance)
-    return restore(
-        rows,
-        documents,
-        *(f"measured.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        base_failed.alias("base_failed"),
-        (~base_failed & (class_excess + word_excess <= 1)).alias("kept"),
-        F.col("measured.classes").alias("class_distance"),
-        F.col("measured.words").alias("word_distance"),
-    )
+    return with_evaluated(rows.withColumn("lines", lines), "measured", measures)
 
 
 def _language(column: str) -> Column:
