@@ -50,8 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that hold no window of a benchmark item, unchanged. Null, empty and repeated rows are no exception."""
-    found = find_contamination(set_aside(docs, text=F.col("text")), Corpus(spark, sf_dir).benchmark())
+    """The rows that hold no window of a benchmark item, unchanged. Null and empty texts stay; repeats fare alike."""
+    rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    found = find_contamination(rows, Corpus(spark, sf_dir).benchmark())
     return restore(found.where(~F.col("contaminated")), docs)
 
 

@@ -9,22 +9,23 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
 from trendlake.llm.batches import row_function
-from trendlake.llm.columns import aside, restore, set_aside, text_or_empty
+from trendlake.llm.columns import IDENTITY, aside, identity, restore, set_aside, text_or_empty
 from trendlake.llm.ranges import merge_ranges
 from trendlake.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes up to about 400 bytes in each Python worker for a byte of items.
+# An automaton takes up to about 600 bytes in each Python worker for a byte of items.
 AUTOMATON_TEXT_BYTES = 1 << 20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -46,7 +47,7 @@ def find_contamination(
     text: str = "text",
     automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
 ) -> DataFrame:
-    """Add what each document shares with the ``benchmark``, without shuffling the documents.
+    """Add what each document shares with the ``benchmark``, in one pass without a shuffle.
 
     An item has an ``item_id`` and the columns ``item_texts``, such as a question and an answer. Each gives its
     runs of ``window`` words, or all its words if it has fewer. Added are ``n_words``; ``n_hit``, the words inside
@@ -58,6 +59,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
+    spark = documents.sparkSession
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(text_or_empty, item_texts))).alias("text")
     ).distinct()
@@ -65,12 +67,19 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
     parts = size // automaton_text_bytes + 1
 
-    rows = set_aside(documents, found=F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for part in range(parts):
+    def scan(rows: DataFrame, part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        scanner = Scanner(list(map(tuple, chosen.collect())), window)
-        rows = _scan(materialize(rows) if part else rows, scanner, aside(documents, text))
-    return restore(rows, documents, "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
+        scanner = spark.sparkContext.broadcast(Scanner(list(map(tuple, chosen.collect())), window))
+        find = row_function(spark, lambda row: scanner.value.scan(**row), _FINDINGS)
+        return rows.withColumn("found", find(F.struct(text_or_empty(aside(documents, text)).alias("text"), "earlier")))
+
+    rows = set_aside(documents, **identity(text), earlier=F.array().cast(ArrayType(from_arrow_type(_FINDINGS))))
+    # Every pass but the last stores only what it finds, and the last takes that in.
+    if hits := [scan(rows, part).where("found.n_hit > 0").select(*IDENTITY, "found") for part in range(1, parts)]:
+        stored = reduce(DataFrame.union, map(materialize, hits))
+        earlier = stored.groupBy(*IDENTITY).agg(F.collect_set("found").alias("earlier"))
+        rows = rows.drop("earlier").join(earlier, IDENTITY, "left")
+    return restore(scan(rows, 0), documents, "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
 
 
 def _normal_words(text: str) -> list[bytes]:
@@ -102,11 +111,11 @@ class Scanner:
         automaton.make_automaton()
         return automaton
 
-    def scan(self, text: str, found: dict | None) -> tuple:
-        """The findings in a text, together with those ``found`` in earlier passes."""
+    def scan(self, text: str, earlier: list[dict] | None) -> tuple:
+        """The findings in a text, together with those of ``earlier`` passes."""
         words = _normal_words(text)
-        ranges = [(span["first_word"], span["end_word"]) for span in found["spans"]] if found else []
-        item_ids = set(found["item_ids"] if found else ())
+        ranges = [(span["first_word"], span["end_word"]) for found in earlier or () for span in found["spans"]]
+        item_ids = {item_id for found in earlier or () for item_id in found["item_ids"]}
         if matches := list(self._automaton.iter(_spelled(words))) if len(self._automaton) else []:
             closing_spaces = np.cumsum([len(word) + 1 for word in words])
             ends = np.searchsorted(closing_spaces, [place for place, _ in matches]) + 1
@@ -116,9 +125,3 @@ class Scanner:
         places = [word.span() for word in _WORD.finditer(text)] if runs else []
         spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
         return len(words), sum(end - first for first, end in runs), spans, sorted(item_ids)
-
-
-def _scan(rows: DataFrame, scanner: Scanner, text: Column) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(scanner)
-    scan = row_function(rows.sparkSession, lambda row: shared.value.scan(**row), _FINDINGS)
-    return rows.withColumn("found", scan(F.struct(text_or_empty(text).alias("text"), "found")))
