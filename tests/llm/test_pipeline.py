@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import tuples
-from tests.llm.samples import documents, prose
+from tests.llm.samples import by_id, documents, prose
+from trendlake.llm.__main__ import main
 
 SHARED, ITEM = prose(500, 60), prose(501, 24)
 
@@ -49,3 +50,9 @@ def test_stages_on_nulls_repeats_clashing_names_and_no_rows(spark, folder, stage
     assert [row.doc_id for row in rows] == kept and {row[name] for row in rows for name in extras} == {"mine"}
     assert stage is corpus_pipeline.encode or found.dtypes == table.dtypes
     assert not stage(spark, table.limit(0), folder).collect()
+
+
+def test_an_operator_runs_from_the_command_line(spark, folder):
+    documents(spark, [ITEM, SHARED]).write.parquet(f"{folder}/documents.parquet")
+    main(["benchmark_overlap", "--data", folder, "--output", f"{folder}/result"], spark)
+    assert by_id(spark.read.parquet(f"{folder}/result"), "n_hit") == [24, 0]
