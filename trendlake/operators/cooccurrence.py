@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.execution import spread
+from trendlake.operators.joins import join_splitting_hot_keys
 from trendlake.sources.scratch import materialize
 
 # A longer list is cut into blocks of this many items, and each two blocks are combined in a task of their own.
@@ -48,13 +49,15 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     """
     uses = baskets.select("id", F.explode("items").alias("item"))
     supports = materialize(uses.groupBy("item").count().where(F.col("count") >= min_support))
-    pruned = uses.join(supports, "item").groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    frequent = join_splitting_hot_keys(uses, supports, ["item"], "count", ["id"])
+    pruned = frequent.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
     pairs = (
         item_combinations(pruned)
         .groupBy("first", "second")
         .agg(F.sum("weight").alias("support"))
         .where(F.col("support") >= min_support)
     )
-    for side in ("first", "second"):
-        pairs = pairs.join(supports.toDF(side, f"{side}_support"), side)
+    for side, other in (("first", "second"), ("second", "first")):
+        own_support = f"{side}_support"
+        pairs = join_splitting_hot_keys(pairs, supports.toDF(side, own_support), [side], own_support, [other])
     return pairs

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import join_splitting_hot_keys
 from trendlake.sources.scratch import cached, cut_lineage, materialize
 
 # Node states up to this size are broadcast to the edges; larger ones are joined by shuffle.
@@ -117,7 +118,8 @@ def _routed_by_broadcast(arcs: DataFrame) -> tuple[DataFrame, Step]:
 def _routed_by_shuffle(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Step]:
     """Keep arcs with their sender, a hub's in several shards that each get a copy of its state."""
     shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
-    sharded = arcs.join(nodes, "node").select(*arcs.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard"))
+    with_degree = join_splitting_hot_keys(arcs, nodes, ["node"], "degree", ["neighbour"])
+    sharded = with_degree.select(*arcs.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard"))
     placed = sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     return placed, lambda state: placed.join(state.withColumn("shard", every_shard), ["node", "shard"])

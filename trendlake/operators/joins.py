@@ -24,8 +24,11 @@ def join_splitting_hot_keys(
     """The inner or left join of ``rows`` with a ``lookup`` that has one row for each value of ``keys``.
 
     The lookup's column ``key_rows`` says how many rows have its key. The rows of a frequent key are salted by
-    ``spread_by``, and each shard meets its own copy of the lookup row. ``lookup`` is read twice, so store it.
+    ``spread_by``, and each shard meets its own copy of the lookup row. ``lookup`` is read twice, so store it;
+    Spark then also knows its size, and one that is small enough is simply left to be broadcast.
     """
+    if _is_under_broadcast_threshold(lookup):
+        return rows.join(lookup, list(keys), how)
     shards = F.least(F.ceil(F.col(key_rows) / rows_per_shard), F.lit(MOST_SPLITS))
     key_hash = F.xxhash64(*keys)
     hot = (
@@ -44,3 +47,8 @@ def join_splitting_hot_keys(
     salted = with_shard(rows, F.pmod(F.xxhash64(*spread_by), split))
     copied = with_shard(lookup, F.explode(F.sequence(F.lit(0), split - 1)))
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
+def _is_under_broadcast_threshold(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
