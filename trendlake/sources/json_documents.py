@@ -35,7 +35,8 @@ def parse_document(content: Column, schema: StructType, exact: Collection[str])
     exponents under the keys in ``exact`` are read as text, since the parser would round them to doubles.
     """
     seal = F.xxhash64(content)
-    rounded = rf'("(?:{"|".join(exact)})"\s*+:\s*+)({_FRACTIONAL_NUMBER})'
+    keys = "|".join(exact)
+    rounded = rf'("(?:{keys})"\s*+:\s*+)({_FRACTIONAL_NUMBER})'
     text = F.regexp_replace(content.cast("string"), rounded, '$1"$2"')
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     element = schemas.extended(_with_untyped_leaves(schema), _seal=schemas.TEXT)
