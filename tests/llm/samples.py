@@ -15,18 +15,18 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "It's THEY'RE 'tis we'LL ''s !'s 'r 'l'v don't'",
-    "İstanbul ΟΔΟΣ ẞ ǅ é J̌ ǰ 각 Å ﬁ",
-    "a b c d\x85e\x1cf​g﻿h\x00i",
-    "12,345.6 ½ ٣ x² 👩‍👩‍👧 \U0001d400\U000e0041\U0010ffff",
+    "İstanbul ΟΔΟΣ ẞ ǅ e\u0301 J\u030c j\u030c \u1100\u1161\u11a8 \u212b \ufb01",
+    "a\xa0b\u2028c\u3000d\x85e\x1cf\u200bg\ufeffh\x00i",
+    "12,345.6 ½ \u0663 x² 👩\u200d👧 \U0001d400\U000e0041\U0010ffff",
     "日本語の文章、スペースなし。" * 40,
-    "a<|endoftext|>b <|startoftext|><|endoftext|>́ <|ENDOFTEXT|> !<|endoftext|",
+    "a<|endoftext|>b <|startoftext|><|endoftext|>\u0301 <|ENDOFTEXT|> !<|endoftext|",
     "same line\nsame line\n\n \n \nsame line\r\nsame line # $%&|<>*",
     "again " * 300,
     "a" * 1500 + "b" + "ab" * 700 + "!" * 900,
 ]
 
 _SYLLABLES = "ka lo mi ren tus val or en dil sha pre quo nex bar".split()
-_FRAGMENTS = [*"aAbeslrtvdm'''   \n\t.,!<|019éÉß́  日本😀", "the", "ing", "<|endoftext|>", "  "]
+_FRAGMENTS = [*"aAbeslrtvdm'''   \n\t.,!<|019éÉß\u0301\xa0\u2028日本😀", "the", "ing", "<|endoftext|>", "  "]
 
 
 def prose(seed: int, words: int, language: str = "en") -> str:

@@ -24,7 +24,7 @@ _SYMBOL_BITS = 21
 _TABLE_BITS = 21
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # No character below U+0300 is changed by canonical composition.
-_MAY_COMPOSE = re.compile("[^\x00-˿]")
+_MAY_COMPOSE = re.compile(r"[^\x00-\u02ff]")
 
 # The previous token, the beginning of the current one, and the tokens completed but not emitted yet.
 Guess = tuple[str, str, int]
