@@ -32,9 +32,9 @@ def machine(tokenizer_file) -> CountingTransducer:
     return CountingTransducer(Path(tokenizer_file).read_bytes(), max_states=500)
 
 
-@pytest.mark.parametrize("width", [1, 3, 16, 128])
-def test_counts_do_not_depend_on_where_chunks_are_cut(machine, word_ids, width):
-    assert scan_token_counts(machine, TEXTS, width).tolist() == [len(word_ids(text)) for text in TEXTS]
+@pytest.mark.parametrize(("width", "block"), [(1, 10**6), (3, 10**6), (16, 40), (128, 10**6)])
+def test_counts_do_not_depend_on_where_chunks_are_cut(machine, word_ids, width, block):
+    assert scan_token_counts(machine, TEXTS, width, block).tolist() == [len(word_ids(text)) for text in TEXTS]
 
 
 def test_counts_hold_for_any_characters_and_for_tokens_run_together(machine, tokenizer_file, word_ids):

@@ -6,6 +6,7 @@ State maps compose associatively, so a parallel prefix scan yields the running c
 """
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,8 @@ from trendlake.llm.transducer import START, CountingTransducer
 from trendlake.llm.vocabularies import broadcast_vocabulary, is_word_end_bpe
 
 CHUNK_CHARACTERS = 128
+# A longer text is scanned block after block, which bounds the arrays and the number of compiled states.
+BLOCK_CHARACTERS = 1 << 20
 
 # White space takes every state to START, so only a chunk's head, up to its first space, depends on the entry
 # state. A state map is thus: run the symbols from `head` to `body`, add `tokens`, and leave in `exit`. A chunk
@@ -48,8 +51,27 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text: str = "text")
     return documents.withColumns({"n_bytes": F.octet_length(whole_text).cast("long"), "n_tokens": n_tokens})
 
 
-def scan_token_counts(machine: CountingTransducer, texts: list[str], width: int = CHUNK_CHARACTERS) -> np.ndarray:
-    """The token count of each text. Padded with spaces to whole chunks, the texts are scanned as one."""
+def scan_token_counts(
+    machine: CountingTransducer, texts: list[str], width: int = CHUNK_CHARACTERS, block: int = BLOCK_CHARACTERS
+) -> np.ndarray:
+    """The token count of each text."""
+    counts = np.zeros(len(texts), np.int64)
+    for owners, stretches in _blocks(texts, block):
+        counts[owners] += _scan_block(machine, stretches, width)
+    return counts
+
+
+def _blocks(texts: list[str], length: int) -> Iterator[tuple[list[int], list[str]]]:
+    """The first ``length`` characters of every text, then the next, and so on, each up to the following space."""
+    starts = dict.fromkeys(range(len(texts)), 0)
+    while starts:
+        ends = {owner: texts[owner].find(" ", start + length) + 1 or None for owner, start in starts.items()}
+        yield list(starts), [texts[owner][start : ends[owner]] for owner, start in starts.items()]
+        starts = {owner: end for owner, end in ends.items() if end}
+
+
+def _scan_block(machine: CountingTransducer, texts: list[str], width: int) -> np.ndarray:
+    """Padded with spaces to whole chunks, the texts are scanned as one."""
     machine.limit_memory()
     prepared, markers = zip(*map(machine.prepare, ["", *texts]))
     chunks = [len(text) // width + 1 for text in prepared]
