@@ -1,5 +1,6 @@
 """Stored tables, their SQL names and the scratch folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from trendlake.schemas import DATE, TEXT, record
 from trendlake.sources import catalog, scratch
 from trendlake.sources.storage import Location
 from trendlake.sources.tables import TableSpec
+from trendlake.warehouse.curation import curate_statistics
 
 NOTES = TableSpec("test", "notes", record(key=TEXT, day=DATE, note=TEXT), ("key",), day="day")
 
@@ -129,6 +131,15 @@ def test_a_retried_append_completes_the_first_attempt_under_the_same_file_names(
     assert log.reading() == (2, epoch_micros(january(2)))
 
 
+def test_tables_copied_without_their_journals_still_tell_their_clocks(lake, tmp_path):
+    rows = frame(lake.spark, [raw_row("a", january(day)) for day in (1, 2)])
+    lake.raw_statistics.append(rows)
+    lake.fact.upsert(curate_statistics(rows))
+    for table in (lake.raw_statistics, lake.fact):
+        copied = type(table)(lake.spark, table.spec, str(shutil.copytree(table.path, tmp_path / table.spec.name)))
+        assert copied.reading() == table.reading() == (2, epoch_micros(january(2)))
+
+
 def test_a_half_created_table_counts_as_missing(lake):
     fresh = lake.keyed(TableSpec("test", "flat", NOTES.schema, NOTES.keys))
     with pytest.raises(PySparkException):

@@ -73,6 +73,7 @@ def run_hourly(
     run_together(
         lake.spark,
         lambda: lake.stage_outcomes.append(literal_rows(lake.spark, schemas.STAGE_OUTCOMES, records), run_id),
+        # A table that made a stage crash may not be countable either, which must not hide the outcomes.
         lambda: _attempt("sizes", lambda: lake.table_sizes.append(_table_sizes(lake, now), run_id)),
     )
     return outcomes

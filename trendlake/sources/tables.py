@@ -159,9 +159,9 @@ class LogTable(Table):
         return self._stored().select(*self.spec.schema.names, "load_id")
 
     def reading(self) -> Reading:
-        """The table's clock, from the receipts of its loads."""
-        if not self.exists():
-            return Reading()
+        """The table's clock, from the receipts of its loads. A log that was copied here without them is scanned."""
+        if not Location(self.spark, f"{self._journal}/receipts").exists():
+            return Reading.combined(self._read_clock(self._stored(), self.spec.day).values())
         receipts = self.spark.read.json(f"{self._journal}/receipts", "rows long, latest long")
         return Reading(*receipts.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.max("latest")).first())
 
