@@ -18,6 +18,7 @@ from trendlake.sources.inputs import InputTables, RawLogs
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.tables import LogTable
 from trendlake.sql_definitions import sql_definition
+from trendlake.streaming.warehouse import upsert_fact
 from trendlake.warehouse import curation
 
 ROWS = [
@@ -199,6 +200,7 @@ def test_a_rollback_restores_superseded_rows_and_lasts(built):
     assert_equals_rebuild(built, ROWS)
     assert maintenance.roll_back_loads(built, january(5), january(7)).isEmpty()
     refresh.merge_fact(built)
+    upsert_fact(built, built.raw_statistics.read())
     assert built.fact.read().count() == 5 and files_under(built.raw_statistics.path) == raw_files
 
 

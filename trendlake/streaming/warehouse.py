@@ -52,7 +52,7 @@ def stream_to_category_mart(
 
 def upsert_fact(lake: Lakehouse, raw: DataFrame) -> Days:
     """Merge raw rows into the fact so that the latest row of a key wins; return the days concerned."""
-    return lake.fact.upsert(curation.curate_statistics(raw), curation.keep_latest)
+    return lake.fact.upsert(curation.curate_statistics(lake.without_withdrawn(raw)), curation.keep_latest)
 
 
 def upsert_dimension(lake: Lakehouse, raw_categories: DataFrame) -> None:
