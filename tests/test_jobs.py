@@ -150,7 +150,8 @@ def test_an_incremental_update_equals_a_rebuild_even_after_a_crash(built, monkey
     with monkeypatch.context() as patch, pytest.raises(drills.Interrupted):
         patch.setattr(built.channel_mart, "rewrite", crash)
         maintenance.apply_new_rows(built, frame(built.spark, NEWER_ROWS))
-    maintenance.apply_new_rows(built, frame(built.spark, NEWER_ROWS))
+    with unreadable(built.fact, "2024-01-02", "2024-01-04"):
+        maintenance.apply_new_rows(built, frame(built.spark, NEWER_ROWS))
     assert "Beta" not in {row.channel_title for row in built.channel_mart.read().collect()}
     assert_equals_rebuild(built, ROWS + NEWER_ROWS)
 
@@ -190,6 +191,28 @@ def test_updates_open_only_the_changed_days_of_the_fact(built):
     assert_equals_rebuild(built, ROWS + NEWER_ROWS)
 
 
+def test_updates_store_only_their_differences_until_those_are_folded(built, monkeypatch):
+    monkeypatch.setattr(updates, "MOST_DIFFERENCES", 2)
+    more_views = raw_row("a", january(2, 11), views=700)
+    totals = built.keyed(updates.VIDEO_TOTALS)
+    updates.prepare_updates(built)
+    first_files, untouched = files_under(totals.path), []
+    for row in (more_views, *NEWER_ROWS):
+        maintenance.apply_new_rows(built, frame(built.spark, [row]))
+        untouched.append(files_under(totals.path) == first_files)
+    assert untouched == [True, True, False]
+    folded = records(totals.read().select("channel_title", "video_id", "days", "views"))
+    assert folded == [("Alpha", "a", 2, 800), ("Alpha", "d", 1, 0), ("Gamma", "b", 1, 100)]
+    assert_equals_rebuild(built, [*ROWS, more_views, *NEWER_ROWS])
+
+
+def test_updates_can_start_from_an_empty_lakehouse(lake):
+    refresh.rebuild_dimension(lake, logs(lake.spark, ROWS).categories)
+    for rows in (ROWS, NEWER_ROWS):
+        maintenance.apply_new_rows(lake, frame(lake.spark, rows))
+    assert_equals_rebuild(lake, ROWS + NEWER_ROWS)
+
+
 def test_a_rollback_restores_superseded_rows_and_lasts(built):
     built.raw_statistics.append(frame(built.spark, NEWER_ROWS))
     refresh.publish_tables(built)

@@ -1,7 +1,7 @@
 """Carrying a change of the fact into the marts while reading only the changed days of the fact.
 
-The channel mart spans all days, so it is updated from totals per channel, region, video and category, from which
-the old rows are subtracted and to which the new ones are added.
+The channel mart spans all days, so it is updated from totals per channel, region, video and category. An update
+stores only its difference to them: the new rows added and the old ones subtracted.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from trendlake.concurrency import run_together
 from trendlake.plans import refresh
 from trendlake.schemas import DAY, FACT_KEY, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
-from trendlake.sources.scratch import materialized
 from trendlake.sources.storage import Location
 from trendlake.sources.tables import Days, KeyedTable, TableSpec
 from trendlake.warehouse import marts
@@ -30,16 +29,62 @@ VIDEO_TOTALS = TableSpec(
     _VIDEO_KEY,
 )
 
+# Differences are folded into the totals once there are this many: daily, if updates are hourly.
+MOST_DIFFERENCES = 24
+
+
+class RunningTotals:
+    """``VIDEO_TOTALS`` as of one version of the fact, and the difference that each later version made.
+
+    A note lists these versions in order. Any beginning of that list is true by itself, so the difference of an
+    update that stopped before it published the fact is simply passed over.
+    """
+
+    def __init__(self, lake: Lakehouse) -> None:
+        self._spark, self._base = lake.spark, lake.keyed(VIDEO_TOTALS)
+        self._differences = f"{self._base.path}.differences"
+        self._note = Location(lake.spark, f"{self._base.path}.fact_version")
+
+    def history(self, version: str) -> list[str]:
+        """The noted versions up to ``version``; none if that one is not among them."""
+        noted = self._note.read_text().split("\n")
+        return noted[: noted.index(version) + 1] if version in noted else []
+
+    def terms(self, version: str) -> DataFrame:
+        """Rows that add up to the totals of a noted version."""
+        return self._read(self._base.path, *(f"{self._differences}/{later}" for later in self.history(version)[1:]))
+
+    def restart(self, terms: DataFrame, version: str) -> None:
+        """Store the sum of ``terms`` as the totals of ``version``. A crash in between leaves no version noted."""
+        self._note.write_text("")
+        self._base.replace(_totals(terms))
+        folded = Location(self._spark, self._differences)
+        if folded.exists():
+            folded.move_to(Location(self._spark, f"{self._base.path}.superseded/{self._base.version}.differences"))
+        self._note.write_text(version)
+
+    def add(self, terms: DataFrame, previous: str, version: str) -> DataFrame:
+        """Store the sum of ``terms`` as what leads from the noted version ``previous`` to ``version``; return it."""
+        path = f"{self._differences}/{version}"
+        _summed(terms).write.parquet(path)
+        self._note.write_text("\n".join([*self.history(previous), version]))
+        return self._read(path)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(VIDEO_TOTALS.schema).parquet(*paths)
+
 
 def prepare_updates(lake: Lakehouse) -> None:
     """Build what ``change_fact`` patches, unless it is in step. After any other writer, this scans the fact once."""
-    totals = lake.keyed(VIDEO_TOTALS)
-    for table in (*lake.published(), totals):
+    for table in lake.published():
         table.recover()
     if not all(mart.exists() for mart in lake.marts()):
         refresh.rebuild_marts(lake)
-    if not lake.fact.version or _totalled_version(totals).read_text() != lake.fact.version:
-        _store_totals(totals, _summed(_contributions(lake.fact.read(), 1)), lake.fact.version)
+    totals, version = RunningTotals(lake), lake.fact.version
+    if not version or not totals.history(version):
+        totals.restart(_contributions(lake.fact.read(), 1), version)
+    elif len(totals.history(version)) > MOST_DIFFERENCES:
+        totals.restart(totals.terms(version), version)
 
 
 def change_fact(lake: Lakehouse, rows: DataFrame, days: Days, touched: DataFrame) -> None:
@@ -73,20 +118,12 @@ def _contributions(fact: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _summed(contributions: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("days", "views", "engagement"))
-    return contributions.groupBy(*_VIDEO_KEY).agg(*sums).where(F.col("days") > 0)
-
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_VIDEO_KEY).agg(*(F.sum(name).alias(name) for name in ("days", "views", "engagement")))
 
-def _totalled_version(totals: KeyedTable) -> Location:
-    return Location(totals.spark, f"{totals.path}.fact_version")
 
-
-def _store_totals(totals: KeyedTable, rows: DataFrame, fact_version: str) -> None:
-    """A crash in between leaves the totals without a version, so that they are built anew, not patched twice."""
-    _totalled_version(totals).write_text("")
-    totals.rewrite(rows)
-    _totalled_version(totals).write_text(fact_version)
+def _totals(terms: DataFrame) -> DataFrame:
+    return _summed(terms).where(F.col("days") > 0)
 
 
 def _patch(mart: KeyedTable, affected: DataFrame, fresh: DataFrame) -> None:
@@ -95,20 +132,18 @@ def _patch(mart: KeyedTable, affected: DataFrame, fresh: DataFrame) -> None:
 
 def _patch_channels(lake: Lakehouse, contributions: DataFrame, fact_version: str) -> None:
     """Total the contributing channels anew. All others keep their totals but may change rank."""
-    totals = lake.keyed(VIDEO_TOTALS)
-    with materialized(contributions) as delta:
-        _store_totals(totals, _summed(totals.read().unionByName(delta)), fact_version)
-        channels = delta.select(*CHANNEL_KEY).distinct()
-        videos = totals.read().join(channels, list(CHANNEL_KEY), "left_semi")
-        figures = marts.channel_views(
-            videos,
-            F.count_distinct("video_id").alias("total_videos"),
-            (F.sum("engagement").cast("double") / F.sum("days")).alias("avg_engagement_rate"),
-        )
-        lists = marts.channel_category_list(marts.distinct_channel_categories(videos, lake.dimension.read()))
-        fresh = marts.with_channel_categories(figures, lists)
-        unranked = _patched(lake.channel_mart.read().drop("rank_in_region"), channels, fresh)
-        lake.channel_mart.rewrite(marts.rank_in_region(unranked))
+    totals = RunningTotals(lake)
+    channels = totals.add(contributions, lake.fact.version, fact_version).select(*CHANNEL_KEY).distinct()
+    videos = _totals(totals.terms(fact_version).join(channels, list(CHANNEL_KEY), "left_semi"))
+    figures = marts.channel_views(
+        videos,
+        F.count_distinct("video_id").alias("total_videos"),
+        (F.sum("engagement").cast("double") / F.sum("days")).alias("avg_engagement_rate"),
+    )
+    lists = marts.channel_category_list(marts.distinct_channel_categories(videos, lake.dimension.read()))
+    fresh = marts.with_channel_categories(figures, lists)
+    unranked = _patched(lake.channel_mart.read().drop("rank_in_region"), channels, fresh)
+    lake.channel_mart.rewrite(marts.rank_in_region(unranked))
 
 
 def _patched(mart: DataFrame, affected: DataFrame, fresh: DataFrame) -> DataFrame:
