@@ -136,6 +136,21 @@ def test_a_batch_leaves_the_hourly_totals_of_other_days_alone(lake, tmp_path):
     assert versions[0] and versions[0] == versions[1]
 
 
+def test_a_batch_adds_only_its_news_to_the_remembered_sightings(lake, tmp_path):
+    nine, ten = january(1, 9), january(1, 10)
+    first = [raw_row("a", nine, views=5), raw_row("b", nine, views=7)]
+    corrected = [raw_row("a", nine, views=6), raw_row("b", nine, views=1)]
+    memory, versions = Path(lake.root, "state", "hourly_totals_sightings"), []
+    for rows in (first, [*first, raw_row("a", ten, views=9)], corrected):
+        deliver(lake, tmp_path, sightings.stream_hourly_totals, [{"raw_statistics": rows}])
+        versions.append(files_under(memory).items())
+    assert versions[0] < versions[1] < versions[2]
+    remembered = records(lake.spark.read.parquet(str(memory)).select("video_id", "seen", "views"))
+    assert remembered == [("a", 0, 6), ("a", 1, 5), ("a", 1, 9), ("b", 1, 7)]
+    totals = lake.keyed(sightings.HOURLY_TOTALS).read().select("videos", "sightings", "total_views")
+    assert records(totals) == [(1, 1, 9), (2, 2, 13)]
+
+
 def test_a_replay_never_reads_the_columns_that_its_job_does_not_need(spark, tmp_path, monkeypatch):
     raw = InputTables(spark, write_inputs(tmp_path, raw_statistics=[raw_row("a", january(1))])).raw_statistics()
     poisoned = raw.withColumn("description", F.raise_error("made-up failure").cast("string"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.times import hour_number, hour_start, utc_date
+from trendlake.operators.unions import stack
 from trendlake.schemas import INSTANT, LONG, TEXT, record
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.sources.scratch import cached, materialized
-from trendlake.sources.tables import Days, KeyedTable, TableSpec
+from trendlake.sources.tables import KeyedTable, LogTable, TableSpec
 from trendlake.streaming.runner import start_batches
 from trendlake.warehouse.curation import INGESTED, api_rows
 
@@ -25,6 +26,10 @@ _ENTRY = ["video_id", "region"]
 _SIGHTING = (*_ENTRY, INGESTED)
 _MILESTONE_KEY = ("video_id", "milestone")
 
+# A row of a job's memory. `seen` is 1 for a new sighting, and 0 where a row only raises the views of a known one.
+# By `hour`, a reader skips the files of other hours.
+SIGHTINGS = record(video_id=TEXT, region=TEXT, **{INGESTED: INSTANT}, hour=LONG, seen=LONG, views=LONG)
+
 HOURLY_TOTALS = TableSpec(
     "enriched",
     "hourly_totals",
@@ -52,22 +57,28 @@ VIEW_MILESTONES = TableSpec(
 
 
 def stream_hourly_totals(lake: Lakehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each region's chart totals per hour in a table, counting reloaded files once."""
-    totals, seen = lake.keyed(HOURLY_TOTALS), _sightings_table(lake, HOURLY_TOTALS)
+    """Keep each region's chart totals per hour in a table, counting reloaded files once.
+
+    A batch recomputes only the hours that it has sightings of.
+    """
+    totals, seen = lake.keyed(HOURLY_TOTALS), _sightings_log(lake, HOURLY_TOTALS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        days = _remember(seen, _distinct(batch))
-        if days != []:
+        with cached(batch):
+            days, hours = _remember(seen, batch)
+        if hours:
             totals.recover()
-            totals.rewrite(hourly_totals(seen.read(days)), days)
+            kept = totals.read(days).where(~hour_number(F.col("hour_start")).isin(hours))
+            fresh = hourly_totals(seen.read(days).where(F.col("hour").isin(hours)))
+            totals.rewrite(kept.unionByName(fresh), days)
 
     return start_batches(_sightings(raw), apply, lake.progress_path(totals.spec.name), interval)
 
 
 def hourly_totals(sightings: DataFrame) -> DataFrame:
-    """Per region and hour. Views are running totals, so a video seen twice counts with its greatest."""
-    hour = hour_start(hour_number(F.col(INGESTED))).alias("hour_start")
-    videos = sightings.groupBy(*_ENTRY, hour).agg(F.count("*").alias("seen"), F.max("views").alias("views"))
+    """``SIGHTINGS`` per region and hour. Views are running totals, so a video seen twice counts with its greatest."""
+    hour = hour_start(F.col("hour")).alias("hour_start")
+    videos = sightings.groupBy(*_ENTRY, hour).agg(F.sum("seen").alias("seen"), F.max("views").alias("views"))
     return videos.groupBy("region", "hour_start").agg(
         F.count("*").alias("videos"), F.sum("seen").alias("sightings"), F.sum("views").alias("total_views")
     )
@@ -75,17 +86,18 @@ def hourly_totals(sightings: DataFrame) -> DataFrame:
 
 def stream_chart_sessions(lake: Lakehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each video's uninterrupted stays on a chart in a table. A late sighting can join two stays."""
-    sessions, seen = lake.keyed(CHART_SESSIONS), _sightings_table(lake, CHART_SESSIONS)
+    sessions, seen = lake.keyed(CHART_SESSIONS), _sightings_log(lake, CHART_SESSIONS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(_distinct(batch)) as sightings:
-            if _remember(seen, sightings) != []:
-                _rebuild_sessions(sessions, seen, sightings)
+        with cached(batch):
+            _, hours = _remember(seen, batch)
+            if hours:
+                _rebuild_sessions(sessions, seen, batch)
 
     return start_batches(_sightings(raw), apply, lake.progress_path(sessions.spec.name), interval)
 
 
-def _rebuild_sessions(sessions: KeyedTable, seen: KeyedTable, new_sightings: DataFrame) -> None:
+def _rebuild_sessions(sessions: KeyedTable, seen: LogTable, new_sightings: DataFrame) -> None:
     """Rebuild the stays that can have changed: those that end within reach of their video's new sightings.
 
     The remembered sightings are read no further back than the oldest of these stays began.
@@ -105,7 +117,7 @@ def _rebuild_sessions(sessions: KeyedTable, seen: KeyedTable, new_sightings: Dat
 
 
 def chart_sessions(sightings: DataFrame) -> DataFrame:
-    """Cut each video's distinct sightings in a region into stays, at every silence over ``SESSION_GAP``.
+    """Cut each video's ``SIGHTINGS`` in a region into stays, at every silence over ``SESSION_GAP``.
 
     Sightings within one slot of that length always belong together. Reducing them to slots first bounds a
     video's window by the calendar, however often it was seen.
@@ -114,7 +126,7 @@ def chart_sessions(sightings: DataFrame) -> DataFrame:
     slots = sightings.groupBy(*_ENTRY, slot).agg(
         F.min(INGESTED).alias("first"),
         F.max(INGESTED).alias("last"),
-        F.count("*").alias("seen"),
+        F.sum("seen").alias("seen"),
         F.max("views").alias("views"),
     )
     in_time = Window.partitionBy(*_ENTRY).orderBy("first")
@@ -176,19 +188,28 @@ def _sightings(raw: DataFrame) -> DataFrame:
     return api_rows(raw).select(*_SIGHTING, "views")
 
 
-def _sightings_table(lake: Lakehouse, result: TableSpec) -> KeyedTable:
+def _sightings_log(lake: Lakehouse, result: TableSpec) -> LogTable:
     """A job's memory of the distinct sightings. Each job has its own, as a table takes one writer."""
-    schema = record(video_id=TEXT, region=TEXT, **{INGESTED: INSTANT}, views=LONG)
     name = f"{result.name}_sightings"
-    return lake.keyed(TableSpec("state", name, schema, _SIGHTING, "date", lambda: utc_date(F.col(INGESTED))))
-
-
-def _distinct(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_SIGHTING).agg(F.max("views").alias("views"))
-
-
-def _remember(seen: KeyedTable, sightings: DataFrame) -> Days:
-    return seen.upsert(sightings, lambda stored, batch: _distinct(stored.unionByName(batch)))
+    return lake.log(TableSpec("state", name, SIGHTINGS, day="date", derive_day=lambda: utc_date(F.col(INGESTED))))
+
+
+def _remember(seen: LogTable, batch: DataFrame) -> tuple[list[str], list[int]]:
+    """Append what is news in a batch, which makes a replay harmless. Return all of its days and hour numbers."""
+    hour = hour_number(F.col(INGESTED))
+    calendar = dict(batch.select(hour, utc_date(F.col(INGESTED)).cast("string")).distinct().collect())
+    days, hours = sorted(set(calendar.values())), sorted(calendar)
+    if hours:
+        known = seen.read(days).where(F.col("hour").isin(hours)).select(*_SIGHTING, F.col("views").alias("known"))
+        is_new = F.col("known").isNull()
+        seen.append(
+            stack(known, batch)
+            .groupBy(*_SIGHTING)
+            .agg(F.max("views").alias("views"), F.max("known").alias("known"))
+            .where(is_new | (F.col("views") > F.col("known")))
+            .withColumns({"hour": hour, "seen": is_new.cast("long")})
+        )
+    return days, hours
 
 
 def _earliest_day(rows: DataFrame, time: str) -> Column:
