@@ -204,8 +204,11 @@ def _with_histogram_inputs(rows: DataFrame) -> DataFrame:
     # Most of a text is small letters and spaces. The other classes are counted in the little that is left.
     not_plain = F.regexp_replace("text", f"[{string.ascii_lowercase} ]+", "")
     rows = with_evaluated(rows, "marked", F.regexp_replace(not_plain, rf"[\s{_SMALL_LETTERS}]+", ""))
-    rows = with_evaluated(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
-    rows = rows.withColumns({"length": F.length("text"), "word_chars": F.length(F.concat_ws("", "words"))})
+    # Cutting at one fixed character is cheaper than matching words, and counts the white space as well.
+    rows = with_evaluated(rows, "pieces", F.split(F.regexp_replace("text", r"[\t-\r]", " "), " "))
+    rows = with_evaluated(rows, "length", F.length("text"))
+    word_chars = F.col("length") - (F.array_size("pieces") - 1)
+    rows = rows.withColumns({"words": F.array_remove("pieces", ""), "word_chars": word_chars})
     others = [*(f"[^{members}]+" for members in _CLASSES), f"[{''.join(_CLASSES)}]+"]
     class_counts = F.array(
         F.col("length") - F.col("word_chars"),
