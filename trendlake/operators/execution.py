@@ -1,8 +1,16 @@
-"""Two nudges for steps whose cost the optimizer cannot see."""
+"""Nudges for steps whose cost the optimizer cannot see."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SORTABLE_SCAN_BYTES = 32 << 20
+
+_UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that is filtered on afterwards.
@@ -22,3 +30,26 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *columns)
+
+
+def sortable_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the scans of a block into tasks that can sort their rows in memory.
+
+    Parquet stores a repeated text once, so rows with descriptions unpack to ten times their size or more.
+    """
+    return size_limited(spark, "spark.sql.files.maxPartitionBytes", SORTABLE_SCAN_BYTES)
+
+
+@contextmanager
+def size_limited(spark: SparkSession, setting: str, most_bytes: int) -> Iterator[None]:
+    """Lower a size in the session's settings for the length of a block, unless it is lower already."""
+    before = spark.conf.get(setting)
+    amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", before.lower()).groups()
+    if 0 < int(amount) << _UNIT_BITS[unit] <= most_bytes:
+        yield
+        return
+    spark.conf.set(setting, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

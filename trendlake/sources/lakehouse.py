@@ -18,11 +18,18 @@ RAW_STATISTICS = TableSpec(
     day="ingestion_date",
     derive_day=lambda: utc_date(ingestion_instant()),
     clock=ingestion_instant,
+    subject="video_id",
 )
 RAW_CATEGORIES = TableSpec("raw", "raw_reference_data", schemas.RAW_REFERENCE_DATA)
 
 FACT = TableSpec(
-    "curated", "curated_statistics", schemas.CURATED_STATISTICS, FACT_KEY, day=DAY, clock=ingestion_instant
+    "curated",
+    "curated_statistics",
+    schemas.CURATED_STATISTICS,
+    FACT_KEY,
+    day=DAY,
+    clock=ingestion_instant,
+    subject="video_id",
 )
 DIMENSION = TableSpec("curated", "curated_reference_data", schemas.CURATED_REFERENCE_DATA, ("id", "region"))
 

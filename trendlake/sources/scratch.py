@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.sources.storage import process_folder, work_folder
+from trendlake.sources.storage import PARQUET_CODEC, process_folder, work_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -76,7 +76,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession, large_rows: bool) -> DataFrame:
-    rows.write.options(**(_CHECK_SIZE_EVERY_ROW if large_rows else {})).parquet(path)
+    options = {**_CHECK_SIZE_EVERY_ROW, "compression": PARQUET_CODEC} if large_rows else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # By default a file stream passes over any file that was modified a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
+# Most stored bytes are prose, which Spark's default codec barely shrinks.
+PARQUET_CODEC = "zstd"
 
 
 class Location:

@@ -9,7 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from trendlake import schemas
+from trendlake.operators.execution import sortable_scans
 from trendlake.operators.keyed import merge_rows
 from trendlake.sources.literals import literal_rows
 from trendlake.sources.scratch import cached
-from trendlake.sources.storage import Location, work_folder
+from trendlake.sources.storage import PARQUET_CODEC, Location, work_folder
 
 # Day partitions as yyyy-MM-dd text; None stands for the whole table.
 Days = Sequence[str] | None
@@ -40,6 +41,9 @@ class TableSpec:
     ``day`` names the date column that it is partitioned by, if any. Where that column is not part of
     ``schema``, ``derive_day`` computes it on writing and readers do not see it. ``clock`` gives a timestamp
     whose ``Reading`` is noted at every write, so that nobody has to scan the table for it.
+
+    A table of wide rows names the ``subject`` whose texts they repeat. Such rows are not shuffled to be written:
+    each task stores its own, sorted by subject, in a file for each day that it holds.
     """
 
     layer: str
@@ -49,6 +53,7 @@ class TableSpec:
     day: str | None = None
     derive_day: Callable[[], Column] | None = None
     clock: Callable[[], Column] | None = None
+    subject: str | None = None
 
 
 class Reading(NamedTuple):
@@ -130,13 +135,19 @@ class Table:
         return rows.withColumn(self.spec.day, self.spec.derive_day()) if self.spec.derive_day else rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by day, so that a day gets few files; rebalancing splits a large day over tasks."""
+        """Narrow rows grouped by day, so that a day gets few files; rebalancing splits a large day over tasks."""
         stored = self._with_day(rows.select(*self.spec.schema.names))
-        return stored.hint("rebalance", F.col(self.spec.day)) if self.spec.day else stored
+        return stored.hint("rebalance", F.col(self.spec.day)) if self.spec.day and not self.spec.subject else stored
+
+    def _sized_scans(self) -> AbstractContextManager[None]:
+        return sortable_scans(self.spark) if self.spec.subject else nullcontext()
 
     def _write(self, stored: DataFrame, path: str) -> None:
+        if self.spec.subject:
+            stored = stored.sortWithinPartitions(*self.partitions, self.spec.subject)
         writer = stored.write.partitionBy(*self.partitions).option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite")
+        with self._sized_scans():
+            writer.parquet(path, mode="overwrite", compression=PARQUET_CODEC)
 
     def _read_clock(self, rows: DataFrame, by: str) -> dict[str, Reading]:
         times = rows.select(F.col(by).cast("string"), F.unix_micros(self.spec.clock()).alias("time"))
@@ -235,7 +246,7 @@ class KeyedTable(Table):
             if self.spec.day or not batch.isEmpty():
                 self.rewrite(batch)
             return None if self.exists() else []
-        with cached(batch):
+        with self._sized_scans(), cached(batch):
             days = self.days_of(batch)
             if days == [] or (days is None and batch.isEmpty()):
                 return []

@@ -10,6 +10,7 @@ from trendlake.functions.numbers import count_or_zero, engagement_rate, like_rat
 from trendlake.functions.reuse import built_once
 from trendlake.functions.text import normalize_region
 from trendlake.functions.times import EPOCH, ingestion_instant, instant_literal, parse_trending_date, utc_date
+from trendlake.operators.days import TASK, deal_by_day, dealt_keys
 from trendlake.operators.execution import with_evaluated
 from trendlake.operators.keyed import latest_per_key, merge_rows
 from trendlake.schemas import API_SOURCE, DAY, FACT_KEY, HISTORY_SOURCE
@@ -123,9 +124,14 @@ def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def whole_fact(valid: DataFrame) -> DataFrame:
-    """The fact, with all its columns, that the given valid rows make."""
+    """The fact, with all its columns, that the given valid rows make.
+
+    The rows are counted now and dealt by day, so that one shuffle serves both to pick winners and to store them.
+    """
     names = schemas.CURATED_STATISTICS.names
-    return latest_rows(valid, FACT_KEY, [name for name in names if name not in FACT_KEY]).select(*names)
+    dealt = deal_by_day(valid, DAY, *FACT_KEY, INGESTED)
+    values = [name for name in names if name not in FACT_KEY]
+    return latest_rows(dealt, dealt_keys(FACT_KEY, DAY), values).select(*names)
 
 
 def api_rows(raw: DataFrame) -> DataFrame:
