@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, january, raw_row
 from tests.volume import measured
-from trendlake.operators import days
+from trendlake.operators import days, sieve
 from trendlake.operators.execution import sortable_scans
 from trendlake.plans import refresh
 from trendlake.schemas import DAY
+from trendlake.streaming import warehouse
 from trendlake.warehouse import curation
 
 VIDEOS, TEXT_BYTES = 200, 4000
@@ -48,3 +49,21 @@ def test_the_scan_size_is_lowered_only_within_its_block(spark):
         with sortable_scans(session):
             assert session.conf.get(setting) == within
         assert session.conf.get(setting) == own
+
+
+def test_a_late_batch_does_not_shuffle_the_stored_rows_of_its_day(lake):
+    warehouse.upsert_fact(lake, frame(lake.spark, chart(january(1, 5))))
+    late = chart(january(1, 4), [0, VIDEOS], views=1) + chart(january(1, 6), [1], views=2)
+    with measured(lake.spark) as moved:
+        warehouse.upsert_fact(lake, frame(lake.spark, late))
+    assert moved["shuffled"] < 0.2 * TEXTS
+    assert dict(lake.fact.read().groupBy("views").count().collect()) == {100: VIDEOS - 1, 1: 1, 2: 1}
+
+
+def test_an_overfull_sieve_loses_neither_rows_nor_partners(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MOST_WORDS", 4)
+    rows = spark.range(1000).select(F.nullif(F.col("id"), F.lit(0)).alias("id"))
+    parts = sieve.sift(rows, rows.where("id is null or id < 100"), ["id"])
+    possible, unmatched = ([key for key, in part.collect()] for part in parts)
+    assert {None, *range(1, 100)} < set(possible) and unmatched
+    assert len(possible + unmatched) == len({*possible, *unmatched}) == 1000

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql.types import DataType, StructType
 from trendlake import schemas
 from trendlake.operators.execution import sortable_scans
 from trendlake.operators.keyed import merge_rows
+from trendlake.operators.sieve import sift
+from trendlake.operators.unions import stack
 from trendlake.sources.literals import literal_rows
 from trendlake.sources.scratch import cached
 from trendlake.sources.storage import PARQUET_CODEC, Location, work_folder
@@ -239,7 +242,7 @@ class KeyedTable(Table):
         """Merge in a batch of unique keys and return the days that were written.
 
         By default a batch row replaces the whole stored row with its key; ``merge(stored, batch)`` can
-        decide otherwise. A missing table is created, and an empty batch writes nothing.
+        decide otherwise, key by key. A missing table is created, and an empty batch writes nothing.
         """
         self.recover()
         if not self.exists():
@@ -250,11 +253,23 @@ class KeyedTable(Table):
             days = self.days_of(batch)
             if days == [] or (days is None and batch.isEmpty()):
                 return []
-            stored = self.read(days)
-            merged = merge(stored, batch) if merge else merge_rows(stored, batch, self.spec.keys)
-            self.rewrite(merged, days)
+            self.rewrite(self.merged(batch, days, merge), days)
         return days
 
+    def merged(self, batch: DataFrame, days: Days, merge: Merge | None = None) -> DataFrame:
+        """The content of a batch's ``days`` once it is upserted. Wide rows that meet no rival are not shuffled."""
+        keys, day = self.spec.keys, self.spec.day
+        merge = merge or partial(merge_rows, keys=keys)
+        if not (self.spec.subject and day in keys):
+            return merge(self.read(days), batch)
+        folders = set(self._day_folders(self.path))
+        if not (shared := [each for each in days if self._day_folder(each) in folders]):
+            return batch
+        is_shared = on_days(F.col(day), shared)
+        rivals = batch.where(is_shared)
+        contested, untouched = sift(self.read(shared), rivals, keys)
+        return stack(merge(contested, rivals), untouched, batch.where(~is_shared))
+
     def exchange(self, outdated: DataFrame, current: DataFrame) -> None:
         """Take the stored rows ``outdated`` out and put ``current`` in, which may lie on other days."""
         days = self.days_of(outdated.unionByName(current))

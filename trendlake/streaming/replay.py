@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.concurrency import run_together
+from trendlake.operators.execution import sortable_scans
 from trendlake.sources.scratch import scratch_folder
-from trendlake.sources.storage import Location
+from trendlake.sources.storage import PARQUET_CODEC, Location
 from trendlake.streaming.runner import watch_table
 
 DELIVERIES = 3
@@ -36,14 +37,20 @@ def replay(
 ) -> None:
     """Run ``start``, which takes one stream per table, over each of the tables' deliveries in turn.
 
-    The deliveries are written in one pass, with only the ``columns`` that the job reads.
+    Each row is written once, with only the ``columns`` that the job reads. Every delivery has a scan of its own,
+    since a partitioned write would sort, and so spill, all rows.
     """
     spark = tables[0].sparkSession
-    with scratch_folder(spark) as root:
+    with scratch_folder(spark) as root, sortable_scans(spark):
 
         def pack(table: int, rows: DataFrame) -> None:
-            numbered = rows.select(*columns, delivery_number(rows, arrival, deliveries).alias("delivery"))
-            numbered.write.partitionBy("delivery").parquet(f"{root}/waiting/{table}")
+            delivery = delivery_number(rows, arrival, deliveries)
+
+            def write(due: int) -> None:
+                writer = rows.where(delivery == due).select(*columns).write
+                writer.parquet(f"{root}/waiting/{table}/delivery={due}", compression=PARQUET_CODEC)
+
+            run_together(spark, *(partial(write, due) for due, in rows.select(delivery).distinct().collect()))
 
         run_together(spark, *(partial(pack, table, rows) for table, rows in enumerate(tables)))
         streams = [watch_table(spark, f"{root}/arrived/{table}", rows.schema) for table, rows in enumerate(tables)]
