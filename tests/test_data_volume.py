@@ -4,12 +4,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.builders import frame, january, raw_row
+from tests.builders import frame, january, raw_row, write_inputs
 from tests.volume import measured
 from trendlake.operators import days, sieve
 from trendlake.operators.execution import sortable_scans
 from trendlake.plans import refresh
 from trendlake.schemas import DAY
+from trendlake.streaming import queries as streams
 from trendlake.streaming import warehouse
 from trendlake.warehouse import curation
 
@@ -67,3 +68,15 @@ def test_an_overfull_sieve_loses_neither_rows_nor_partners(spark, monkeypatch):
     possible, unmatched = ([key for key, in part.collect()] for part in parts)
     assert {None, *range(1, 100)} < set(possible) and unmatched
     assert len(possible + unmatched) == len({*possible, *unmatched}) == 1000
+
+
+def day_in_three_loads(folder) -> str:
+    rows = [row for hour in range(3) for row in chart(january(1, hour), range(hour, VIDEOS, 3))]
+    return write_inputs(folder, raw_statistics=rows)
+
+
+def test_the_daily_mart_stream_does_not_reshuffle_earlier_batches(spark, tmp_path):
+    with measured(spark) as moved:
+        mart = streams.stream_trending_analytics(spark, day_in_three_loads(tmp_path))
+    assert moved["shuffled"] < 2.2 * TEXTS
+    assert mart.select("total_videos", "total_views").collect() == [(VIDEOS, 100 * VIDEOS)]
