@@ -80,3 +80,10 @@ def test_the_daily_mart_stream_does_not_reshuffle_earlier_batches(spark, tmp_pat
         mart = streams.stream_trending_analytics(spark, day_in_three_loads(tmp_path))
     assert moved["shuffled"] < 2.2 * TEXTS
     assert mart.select("total_videos", "total_views").collect() == [(VIDEOS, 100 * VIDEOS)]
+
+
+def test_the_category_mart_stream_does_not_reshuffle_earlier_batches(spark, tmp_path):
+    with measured(spark) as moved:
+        mart = streams.stream_category_analytics(spark, day_in_three_loads(tmp_path))
+    assert moved["shuffled"] < 2.2 * TEXTS
+    assert mart.select("category_name", "total_videos").collect() == [("Unknown", VIDEOS)]
