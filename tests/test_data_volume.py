@@ -2,14 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, january, raw_row, write_inputs
+from tests.builders import frame, january, raw_row, tuples, write_inputs
 from tests.volume import measured
 from trendlake.operators import days, sieve
 from trendlake.operators.execution import sortable_scans
-from trendlake.plans import refresh
+from trendlake.plans import ingestion, refresh
 from trendlake.schemas import DAY
+from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming import queries as streams
 from trendlake.streaming import warehouse
 from trendlake.warehouse import curation
@@ -87,3 +89,26 @@ def test_the_category_mart_stream_does_not_reshuffle_earlier_batches(spark, tmp_
         mart = streams.stream_category_analytics(spark, day_in_three_loads(tmp_path))
     assert moved["shuffled"] < 2.2 * TEXTS
     assert mart.select("category_name", "total_videos").collect() == [("Unknown", VIDEOS)]
+
+
+@pytest.fixture
+def wide_lake(wide_spark, tmp_path) -> Lakehouse:
+    return Lakehouse(wide_spark, str(tmp_path / "lake"))
+
+
+def export(videos) -> bytes:
+    records = (f"{row['video_id']},{row['description']}\n" for row in chart(january(1), videos))
+    return f"video_id,description\n{''.join(records)}".encode()
+
+
+def packed(spark, contents):
+    rows = [("statistics", f"{number}.csv", january(1), content) for number, content in enumerate(contents)]
+    return tuples(spark, rows, "dataset string, path string, modified_at timestamp, content binary, fault string")
+
+
+def test_a_load_does_not_shuffle_the_records_of_an_export(wide_lake):
+    files = packed(wide_lake.spark, [export(range(VIDEOS)), b'video_id\n"never closed'])
+    with measured(wide_lake.spark) as moved:
+        ingestion.load_files(wide_lake, files, F.lit(january(2)))
+    assert moved["shuffled"] < 0.1 * TEXTS
+    assert (wide_lake.raw_statistics.read().count(), wide_lake.quarantined_files.read().count()) == (VIDEOS, 1)

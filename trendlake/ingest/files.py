@@ -14,6 +14,7 @@ from trendlake.functions.numbers import coerce_count, count_or_zero
 from trendlake.functions.reuse import built_once
 from trendlake.functions.text import category_key, decode_path, join_tags, region_from_path
 from trendlake.functions.times import iso_text
+from trendlake.operators.sieve import sift
 from trendlake.schemas import API_SOURCE, CATEGORIES, HISTORY_SOURCE, STATISTICS
 from trendlake.sources import csv_exports, json_documents
 
@@ -186,12 +187,16 @@ def _video_columns() -> dict[str, Column]:
 
 
 def normalize_history_statistics(parsed: DataFrame) -> DataFrame:
-    """One raw row per record of a history export, bound by that file's own header. A broken piece fails them all."""
+    """One raw row per record of a history export, bound by that file's own header. A broken piece fails them all.
+
+    Pieces are small and already spread over the cluster, so their records are split where they lie.
+    """
     broken = parsed.where(F.col("status") == FAILED).select("dataset", "path")
-    sound = parsed.where(F.col("records").isNotNull()).join(broken, ["dataset", "path"], "left_anti")
+    doubtful, cleared = sift(parsed.where(F.col("records").isNotNull()), broken, broken.columns)
+    sound = cleared.unionByName(doubtful.join(broken, broken.columns, "left_anti"))
     records = attach_lineage(sound).withColumn("record", F.explode("records"))
-    dealt = records.select(*_lineage(None), "loaded_at", "layout", "record").hint("rebalance")
-    return reduce(DataFrame.withColumns, _record_steps(), dealt).select(*schemas.RAW_STATISTICS.names)
+    single = records.select(*_lineage(None), "loaded_at", "layout", "record")
+    return reduce(DataFrame.withColumns, _record_steps(), single).select(*schemas.RAW_STATISTICS.names)
 
 
 @built_once
