@@ -9,7 +9,7 @@ from tests.builders import frame, january, raw_row, tuples, write_inputs
 from tests.volume import measured
 from trendlake.operators import days, sieve
 from trendlake.operators.execution import sortable_scans
-from trendlake.plans import ingestion, refresh
+from trendlake.plans import ingestion, maintenance, refresh
 from trendlake.schemas import DAY
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming import queries as streams
@@ -112,3 +112,14 @@ def test_a_load_does_not_shuffle_the_records_of_an_export(wide_lake):
         ingestion.load_files(wide_lake, files, F.lit(january(2)))
     assert moved["shuffled"] < 0.1 * TEXTS
     assert (wide_lake.raw_statistics.read().count(), wide_lake.quarantined_files.read().count()) == (VIDEOS, 1)
+
+
+def test_a_backfill_shuffles_only_the_texts_of_late_rows(wide_lake):
+    rows = chart(january(1, 5))
+    refresh.merge_fact(wide_lake, frame(wide_lake.spark, rows))
+    raw = frame(wide_lake.spark, rows + chart(january(1, 4), [VIDEOS]))
+    with measured(wide_lake.spark) as moved:
+        changes = maintenance.backfill_late_rows(wide_lake, raw)
+    assert moved["shuffled"] < 0.2 * TEXTS
+    assert changes.select("video_id", "change_type").collect() == [(f"v{VIDEOS}", "insert")]
+    assert wide_lake.fact.read().count() == VIDEOS + 1

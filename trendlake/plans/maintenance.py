@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.times import epoch_micros, ingestion_instant, instant_literal
+from trendlake.operators.execution import sortable_scans
+from trendlake.operators.sieve import sift
 from trendlake.plans.updates import change_fact
 from trendlake.schemas import DAY, FACT_KEY
 from trendlake.sources.lakehouse import RAW_STATISTICS, Lakehouse
@@ -24,19 +26,23 @@ def backfill_late_rows(lake: Lakehouse, raw_statistics: DataFrame) -> DataFrame:
     """Upsert the rows that merges passed over because they came in behind the mark; list the changes.
 
     A stored row gives way only to a strictly later one. The next refresh carries the repair into the marts.
+    Keys and times are compared first, so that only the rows of the keys that are behind are curated with their texts.
     """
     lake.fact.recover()
     stored = lake.fact.read().select(
         *FACT_KEY, F.col("views").alias("old_views"), ingestion_instant().alias("old_ingested")
     )
-    complete = curation.curate_statistics(lake.without_withdrawn(raw_statistics))
     is_new = F.col("old_ingested").isNull()
-    missed = materialize(
-        complete.withColumn("new_ingested", ingestion_instant())
-        .join(stored, list(FACT_KEY), "left")
-        .where(is_new | (F.col("new_ingested") > F.col("old_ingested")))
-    )
-    lake.fact.upsert(missed.select(*complete.columns))
+
+    def ahead_of_stored(rows: DataFrame) -> DataFrame:
+        return rows.join(stored, list(FACT_KEY), "left").where(is_new | (F.col("new_ingested") > F.col("old_ingested")))
+
+    valid = curation.valid_rows(lake.without_withdrawn(raw_statistics))
+    latest = valid.groupBy(*FACT_KEY).agg(F.max(curation.INGESTED).alias("new_ingested"))
+    with sortable_scans(lake.spark), materialized(ahead_of_stored(latest).select(*FACT_KEY)) as behind:
+        complete = curation.whole_fact(sift(valid, behind, FACT_KEY).possible)
+        missed = materialize(ahead_of_stored(complete.withColumn("new_ingested", ingestion_instant())))
+    lake.fact.upsert(missed.select(*complete.columns).hint("rebalance", DAY))
     return missed.select(
         *FACT_KEY,
         F.when(is_new, "insert").otherwise("update").alias("change_type"),
