@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from trendlake.operators import days, sieve
 from trendlake.operators.execution import sortable_scans
 from trendlake.plans import ingestion, maintenance, refresh
 from trendlake.schemas import DAY
+from trendlake.sources import file_tasks, staging
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming import queries as streams
 from trendlake.streaming import warehouse
@@ -123,3 +125,20 @@ def test_a_backfill_shuffles_only_the_texts_of_late_rows(wide_lake):
     assert moved["shuffled"] < 0.2 * TEXTS
     assert changes.select("video_id", "change_type").collect() == [(f"v{VIDEOS}", "insert")]
     assert wide_lake.fact.read().count() == VIDEOS + 1
+
+
+def test_files_pass_through_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def batch_sizes(store, batches):
+        for batch in batches:
+            yield pa.record_batch({"path": [str(batch.nbytes)]})
+
+    files = spark.range(100).selectExpr("string(id) as path", "binary(repeat('x', 200000)) as content")
+    monkeypatch.setattr(file_tasks, "write_files", batch_sizes)
+    landed = [int(size) for size, in staging.land_files(files, str(tmp_path)).collect()]
+
+    (tmp_path / "file").write_bytes(b"x" * 200_000)
+    entry = {"path": "file", "wanted": True, "cut": False, "header": b"", "fault": "", "content": b""}
+    entries = [pa.RecordBatch.from_pylist([entry] * 100)]
+    read = [batch.nbytes for batch in file_tasks.read_pieces(file_tasks.Store(tmp_path.as_uri(), {}), entries)]
+    for sizes in (landed, read):
+        assert sum(sizes) > 20_000_000 and max(sizes) < 2_000_000

@@ -19,8 +19,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # The most that one cell can hold of what cannot be cut: a JSON document or a single CSV record.
 MAX_VALUE_BYTES = 1 << 30
+# Contents pass between the JVM and Python in batches of about this size; a worker holds several copies of one.
+BATCH_BYTES = 1 << 20
 
-_BATCH_BYTES = 32 << 20
 _UNFINISHED_FOLDER = "_landing"
 # File systems that show a file while it is still being written. Object stores show it only once complete.
 _SHOW_PARTIAL_FILES = ("local", "hdfs")
@@ -142,7 +143,7 @@ def _in_batches(entries: Iterable[dict], schema: pa.Schema) -> Batches:
     for entry in entries:
         held.append(entry)
         held_bytes += len(entry["content"] or b"")
-        if held_bytes >= _BATCH_BYTES:
+        if held_bytes >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, held_bytes = [], 0
     yield pa.RecordBatch.from_pylist(held, schema)

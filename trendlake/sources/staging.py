@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
-from trendlake.operators.execution import spread
+from trendlake.operators.execution import size_limited, spread
 from trendlake.schemas import STAGING_FOLDERS
 from trendlake.sources import file_tasks
 from trendlake.sources.literals import literal_rows
@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(file_tasks)
 FILES_PER_BATCH = 100_000
 PIECE_BYTES = 8 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = schemas.record(path=schemas.TEXT, size=schemas.LONG, modified=schemas.LONG)
@@ -64,7 +65,8 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
     """
     confined = files.withColumn("path", F.regexp_replace("path", r"(?<![^/])\.\.(?![^/])", "%2E%2E"))
     write = partial(file_tasks.write_files, _store(files.sparkSession, root))
-    return materialize(spread(confined, "path").mapInArrow(write, confined.drop("content").schema))
+    with size_limited(files.sparkSession, _ARROW_BATCH_BYTES, file_tasks.BATCH_BYTES):
+        return materialize(spread(confined, "path").mapInArrow(write, confined.drop("content").schema))
 
 
 def list_staging(spark: SparkSession, root: str) -> DataFrame:
