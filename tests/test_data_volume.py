@@ -13,6 +13,7 @@ from trendlake.operators.execution import sortable_scans
 from trendlake.plans import ingestion, maintenance, refresh
 from trendlake.schemas import DAY
 from trendlake.sources import file_tasks, staging
+from trendlake.sources.inputs import RawLogs
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming import queries as streams
 from trendlake.streaming import warehouse
@@ -142,3 +143,18 @@ def test_files_pass_through_python_in_small_batches(spark, tmp_path, monkeypatch
     read = [batch.nbytes for batch in file_tasks.read_pieces(file_tasks.Store(tmp_path.as_uri(), {}), entries)]
     for sizes in (landed, read):
         assert sum(sizes) > 20_000_000 and max(sizes) < 2_000_000
+
+
+def build(lake, rows):
+    raw = frame(lake.spark, rows)
+    refresh.rebuild_lakehouse(lake, RawLogs(raw, lake.raw_categories.read()))
+    return raw
+
+
+def test_a_rollback_shuffles_only_the_texts_of_the_withdrawn_keys(wide_lake):
+    raw = build(wide_lake, chart(january(1, 5)) + chart(january(1, 6), [0], views=7))
+    with measured(wide_lake.spark) as moved:
+        changes = maintenance.roll_back_loads(wide_lake, january(1, 6), january(1, 7), raw)
+    assert moved["shuffled"] < 0.3 * TEXTS
+    assert changes.select("video_id", "old_views", "new_views").collect() == [("v0", 7, 100)]
+    assert wide_lake.fact.read().groupBy("views").count().collect() == [(100, VIDEOS)]

@@ -77,11 +77,12 @@ def roll_back_loads(
 
     key = list(FACT_KEY)
     withdrawn = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-    with materialized(curation.valid_rows(withdrawn).select(*key).distinct()) as supplied:
+    with sortable_scans(lake.spark), materialized(curation.valid_rows(withdrawn).select(*key).distinct()) as supplied:
         days = lake.fact.days_of(supplied)
         remaining = curation.valid_rows(lake.without_withdrawn(raw)).where(on_days(F.col(DAY), days))
-        old = lake.fact.read(days).join(supplied, key, "left_semi").select(*schemas.CURATED_STATISTICS.names)
-        new = curation.whole_fact(remaining.join(supplied, key, "left_semi"))
+        stored, rivals = (sift(rows, supplied, key).possible for rows in (lake.fact.read(days), remaining))
+        old = stored.join(supplied, key, "left_semi").select(*schemas.CURATED_STATISTICS.names)
+        new = curation.whole_fact(rivals)
         changes = materialize(
             old.select(*key, F.struct("*").alias("old"))
             .join(new.select(*key, F.struct("*").alias("new")), key, "left")
@@ -90,8 +91,9 @@ def roll_back_loads(
 
     deleted = F.col("new").isNull()
     if days := lake.fact.days_of(changes):
-        kept = lake.fact.read(days).join(changes, key, "left_anti")
-        change_fact(lake, kept.unionByName(changes.where(~deleted).select("new.*")), days, changes)
+        contested, untouched = sift(lake.fact.read(days), changes, key)
+        settled = contested.join(changes, key, "left_anti").unionByName(changes.where(~deleted).select("new.*"))
+        change_fact(lake, untouched.unionByName(settled.hint("rebalance", DAY)), days, changes)
     return changes.select(
         *key,
         F.when(deleted, "delete").otherwise("restore").alias("change_type"),
