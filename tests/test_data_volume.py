@@ -158,3 +158,13 @@ def test_a_rollback_shuffles_only_the_texts_of_the_withdrawn_keys(wide_lake):
     assert moved["shuffled"] < 0.3 * TEXTS
     assert changes.select("video_id", "old_views", "new_views").collect() == [("v0", 7, 100)]
     assert wide_lake.fact.read().groupBy("views").count().collect() == [(100, VIDEOS)]
+
+
+def test_only_exports_that_must_be_cut_pass_through_python(spark, monkeypatch):
+    def swallow(piece_bytes, batches):
+        return (batch.slice(0, 0) for batch in batches)
+
+    files = packed(spark, [export([0]), export(range(10)), None])
+    monkeypatch.setattr(file_tasks, "cut_contents", swallow)
+    dealt = staging.deal_packed_files(files, F.lit(True), piece_bytes=2 * TEXT_BYTES)
+    assert sorted(row.path for row in dealt.collect()) == ["0.csv", "2.csv"]

@@ -126,7 +126,7 @@ def read_pieces(store: Store, entries: Batches) -> Batches:
 
 
 def cut_contents(piece_bytes: int, files: Batches) -> Batches:
-    """Replace each file that is marked ``cut``, and whose ``content`` is at hand, by its pieces."""
+    """Replace each export, whose ``content`` is at hand, by its pieces. One file at a time is unpacked."""
 
     def pieces(file: dict) -> Iterator[dict]:
         content = file["content"]
@@ -134,7 +134,7 @@ def cut_contents(piece_bytes: int, files: Batches) -> Batches:
             yield file | {"content": header + content[start:end]}
 
     for batch in files:
-        cut = (piece for file in batch.to_pylist() for piece in (pieces(file) if file["cut"] else [file]))
+        cut = (piece for row in range(batch.num_rows) for piece in pieces(batch.slice(row, 1).to_pylist()[0]))
         yield from _in_batches(cut, batch.schema)
 
 

@@ -105,11 +105,15 @@ def fetch_files(
 
 
 def deal_packed_files(files: DataFrame, is_export: Column | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Spread files whose ``content`` is in a table over the cluster, with the exports in pieces as above."""
+    """Spread files whose ``content`` is in a table over the cluster, with the exports in pieces as above.
+
+    Only the exports that have to be cut pass through Python.
+    """
     if is_export is None:
         return spread(files, "path")
-    marked = files.withColumn("cut", is_export & (F.length("content") > piece_bytes))
-    pieces = marked.mapInArrow(partial(file_tasks.cut_contents, piece_bytes), marked.schema)
+    is_large = (is_export & (F.length("content") > piece_bytes)).eqNullSafe(True)
+    cut = files.where(is_large).mapInArrow(partial(file_tasks.cut_contents, piece_bytes), files.schema)
+    pieces = files.where(~is_large).unionByName(cut)
     return spread(pieces.withColumn("piece", F.xxhash64("content")), "path", "piece").select(*files.columns)
 
 
