@@ -168,3 +168,12 @@ def test_only_exports_that_must_be_cut_pass_through_python(spark, monkeypatch):
     monkeypatch.setattr(file_tasks, "cut_contents", swallow)
     dealt = staging.deal_packed_files(files, F.lit(True), piece_bytes=2 * TEXT_BYTES)
     assert sorted(row.path for row in dealt.collect()) == ["0.csv", "2.csv"]
+
+
+def test_compaction_shuffles_a_text_once(lake):
+    undated = 2 * chart(january(1), [0], _ingestion_timestamp="?")
+    raw = frame(lake.spark, chart(january(1)) + chart(january(1), loaded_at=january(2)) + undated).coalesce(1)
+    with measured(lake.spark) as moved:
+        report = maintenance.compact_raw_log(raw, lake.log(maintenance.COMPACTED_LOG))
+    assert moved["shuffled"] < 1.5 * TEXTS
+    assert report.select("rows_before", "rows_after").collect() == [(2 * VIDEOS + 2, VIDEOS + 1)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.functions.times import epoch_micros, ingestion_instant, instant_literal
+from trendlake.operators.days import TASK, deal_by_day
 from trendlake.operators.execution import sortable_scans
 from trendlake.operators.sieve import sift
 from trendlake.plans.updates import change_fact
@@ -103,9 +104,13 @@ def roll_back_loads(
 
 
 def without_reloads(raw: DataFrame) -> DataFrame:
-    """A raw log with one row, the first loaded, for all rows that differ in nothing but ``loaded_at``."""
-    content = raw.drop("loaded_at").columns
-    return raw.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at")).select(*raw.columns)
+    """A raw log with one row, the first loaded, for all rows that differ in nothing but ``loaded_at``.
+
+    Copies share their video and day of ingestion, so they meet in the shuffle that lays the log out by day.
+    """
+    content, day = raw.drop("loaded_at").columns, COMPACTED_LOG.day
+    dealt = deal_by_day(raw.withColumn(day, COMPACTED_LOG.derive_day()), day, COMPACTED_LOG.subject, "_source_file")
+    return dealt.groupBy(day, *content, TASK).agg(F.min("loaded_at").alias("loaded_at")).select(*raw.columns)
 
 
 def compact_raw_log(raw: DataFrame, target: LogTable) -> DataFrame:
