@@ -177,3 +177,11 @@ def test_compaction_shuffles_a_text_once(lake):
         report = maintenance.compact_raw_log(raw, lake.log(maintenance.COMPACTED_LOG))
     assert moved["shuffled"] < 1.5 * TEXTS
     assert report.select("rows_before", "rows_after").collect() == [(2 * VIDEOS + 2, VIDEOS + 1)]
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(wide_lake):
+    refresh.merge_fact(wide_lake, frame(wide_lake.spark, chart(january(1, 5))))
+    with measured(wide_lake.spark) as moved:
+        refresh.merge_fact(wide_lake, frame(wide_lake.spark, chart(january(1, 6), [0], views=7)))
+    assert moved["shuffled"] < 0.2 * TEXTS
+    assert dict(wide_lake.fact.read().groupBy("views").count().collect()) == {100: VIDEOS - 1, 7: 1}
