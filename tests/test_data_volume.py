@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, january, raw_row, tuples, write_inputs
 from tests.volume import measured
-from trendlake.operators import days, sieve
+from trendlake.operators import days, graph, sieve
 from trendlake.operators.execution import sortable_scans
 from trendlake.plans import ingestion, maintenance, refresh
 from trendlake.schemas import DAY
@@ -185,3 +185,14 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(wide_lake):
         refresh.merge_fact(wide_lake, frame(wide_lake.spark, chart(january(1, 6), [0], views=7)))
     assert moved["shuffled"] < 0.2 * TEXTS
     assert dict(wide_lake.fact.read().groupBy("views").count().collect()) == {100: VIDEOS - 1, 7: 1}
+
+
+def test_the_broadcast_limit_holds_for_all_iterations_together(spark, monkeypatch):
+    edges = [(str(node), str((node + 1) % 10), 1) for node in range(10)]
+    ring = tuples(spark, edges, "a string, b string, weight long")
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    monkeypatch.setattr(graph, "BROADCAST_BYTES", 1000)
+    for iterations, broadcasts in ((3, 0), (1, 1)):
+        assert [row.score for row in graph.page_rank(ring, iterations).collect()] == pytest.approx([0.1] * 10)
+        assert len(sent) == broadcasts

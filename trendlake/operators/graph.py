@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trendlake.operators.joins import join_splitting_hot_keys
 from trendlake.sources.scratch import cached, cut_lineage, materialize
 
-# Node states up to this size are broadcast to the edges; larger ones are joined by shuffle.
+# Node states are broadcast to the edges if those of all iterations together stay under this size.
+# Larger ones are joined by shuffle.
 BROADCAST_BYTES = 64 << 20
 # In that shuffle a hub is split into shards of about this many edges.
 EDGES_PER_SHARD = 100_000
@@ -55,19 +56,31 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank from a uniform start: ``node``, ``degree``, ``strength`` and ``score``."""
+    """Weighted PageRank from a uniform start: ``node``, ``degree``, ``strength`` and ``score``.
+
+    The iterations work on node numbers and on weights that are already divided by the sender's strength, so
+    neither names nor strengths are sent again and again.
+    """
     arcs = materialize(_both_directions(edges))
-    totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-    nodes = cut_lineage(arcs.groupBy("node").agg(*totals))
+    degree = F.count("*").alias("degree")
+    totals = arcs.groupBy("node").agg(degree, F.sum("weight").alias("strength"))
+    nodes = materialize(totals.withColumn("number", F.monotonically_increasing_id()))
     share = 1.0 / max(nodes.count(), 1)
 
-    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    sent = join_splitting_hot_keys(arcs, nodes, ["node"], "degree", ["neighbour"])
+    sent = sent.select("number", "neighbour", F.col("weight") / F.col("strength")).toDF("sender", "node", "weight")
+    received = join_splitting_hot_keys(sent, nodes, ["node"], "degree", ["sender"])
+    numbered = materialize(received.select("sender", "number", "weight").toDF(*arcs.columns))
+
+    inflow = F.sum(F.col("score") * F.col("weight"))
     score = ((1.0 - damping) * share + damping * inflow).alias("score")
 
     def receive(messages: DataFrame) -> DataFrame:
-        return messages.groupBy(F.col("neighbour").alias("node")).agg(*totals, score)
+        return messages.groupBy(F.col("neighbour").alias("node")).agg(degree, score)
 
-    return _pass_messages(arcs, nodes.withColumn("score", F.lit(share)), receive, iterations)
+    start = nodes.select(F.col("number").alias("node"), "degree", F.lit(share).alias("score"))
+    scores = _pass_messages(numbered, start, receive, iterations).select(F.col("node").alias("number"), "score")
+    return nodes.join(scores, "number").drop("number")
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -98,7 +111,8 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def _pass_messages(arcs: DataFrame, state: DataFrame, receive: Step, iterations: int) -> DataFrame:
     """Repeatedly join each node's state (with its ``degree``) to its arcs and ``receive`` the next state."""
-    placed, send = _routed_by_broadcast(arcs) if _fits_broadcast(state) else _routed_by_shuffle(arcs, state)
+    is_small = _fits_broadcast(state, iterations)
+    placed, send = _routed_by_broadcast(arcs) if is_small else _routed_by_shuffle(arcs, state)
     with cached(placed):
         # The planner sees how a cached table is partitioned only once it has been filled.
         placed.count()
@@ -116,16 +130,19 @@ def _routed_by_broadcast(arcs: DataFrame) -> tuple[DataFrame, Step]:
 
 
 def _routed_by_shuffle(arcs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Step]:
-    """Keep arcs with their sender, a hub's in several shards that each get a copy of its state."""
+    """Keep arcs with their sender, a hub's in several shards that each get a copy of its state.
+
+    The hint keeps Spark from broadcasting every iteration's state after all, because each alone is small.
+    """
     shards = F.ceil(F.col("degree") / EDGES_PER_SHARD)
     with_degree = join_splitting_hot_keys(arcs, nodes, ["node"], "degree", ["neighbour"])
     sharded = with_degree.select(*arcs.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard"))
     placed = sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    return placed, lambda state: placed.join(state.withColumn("shard", every_shard), ["node", "shard"])
+    return placed, lambda state: placed.join(state.withColumn("shard", every_shard).hint("merge"), ["node", "shard"])
 
 
-def _fits_broadcast(nodes: DataFrame) -> bool:
-    """Whether a state with two node names and a few numbers per node is sure to stay under the limit."""
+def _fits_broadcast(nodes: DataFrame, iterations: int) -> bool:
+    """Whether all states, with two node names and a few numbers per node, are sure to stay under the limit."""
     count, longest = nodes.agg(F.count("*"), F.max(F.octet_length(F.col("node").cast("string")))).first()
-    return count * (2 * (longest or 0) + _STATE_ROW_BYTES) <= BROADCAST_BYTES
+    return iterations * count * (2 * (longest or 0) + _STATE_ROW_BYTES) <= BROADCAST_BYTES
