@@ -196,3 +196,12 @@ def test_the_broadcast_limit_holds_for_all_iterations_together(spark, monkeypatc
     for iterations, broadcasts in ((3, 0), (1, 1)):
         assert [row.score for row in graph.page_rank(ring, iterations).collect()] == pytest.approx([0.1] * 10)
         assert len(sent) == broadcasts
+
+
+def test_an_append_to_the_raw_log_shuffles_no_rows_and_stores_them_by_video(lake):
+    rows = frame(lake.spark, chart(january(1)) + chart(january(1, 1))).coalesce(1)
+    with measured(lake.spark) as moved:
+        lake.raw_statistics.append(rows)
+    assert moved["shuffled"] < 0.01 * TEXTS and moved["written"] < 0.7 * TEXTS
+    videos = [row.video_id for row in lake.raw_statistics.read().collect()]
+    assert len(videos) == 2 * VIDEOS and videos == sorted(videos)
