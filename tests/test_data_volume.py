@@ -205,3 +205,12 @@ def test_an_append_to_the_raw_log_shuffles_no_rows_and_stores_them_by_video(lake
     assert moved["shuffled"] < 0.01 * TEXTS and moved["written"] < 0.7 * TEXTS
     videos = [row.video_id for row in lake.raw_statistics.read().collect()]
     assert len(videos) == 2 * VIDEOS and videos == sorted(videos)
+
+
+def test_an_update_of_the_marts_does_not_shuffle_the_rows_that_it_keeps(wide_lake):
+    build(wide_lake, chart(january(1, 5)))
+    with measured(wide_lake.spark) as moved:
+        maintenance.apply_new_rows(wide_lake, frame(wide_lake.spark, chart(january(1, 6), [0], views=107)))
+    assert moved["shuffled"] < 0.3 * TEXTS
+    totals = wide_lake.channel_mart.read().select("total_videos", "total_views")
+    assert totals.collect() == [(VIDEOS, 100 * VIDEOS + 7)]

@@ -57,9 +57,10 @@ def backfill_late_rows(lake: Lakehouse, raw_statistics: DataFrame) -> DataFrame:
 def apply_new_rows(lake: Lakehouse, new_raw_rows: DataFrame) -> None:
     """Upsert newly loaded rows into the fact, late ones included, and update only the mart rows that they affect."""
     lake.fact.recover()
-    with materialized(curation.curate_statistics(lake.without_withdrawn(new_raw_rows))) as batch:
+    curated = curation.curate_statistics(lake.without_withdrawn(new_raw_rows))
+    with sortable_scans(lake.spark), materialized(curated) as batch:
         if days := lake.fact.days_of(batch):
-            change_fact(lake, curation.keep_latest(lake.fact.read(days), batch), days, batch)
+            change_fact(lake, lake.fact.merged(batch, days, curation.keep_latest), days, batch)
 
 
 def roll_back_loads(
