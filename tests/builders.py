@@ -69,6 +69,15 @@ def tuples(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame
     return frame(spark, (dict(zip(schema.names, row)) for row in rows), schema)
 
 
+def write_files(folder: Path, table: str, files: Mapping[str, Sequence[Mapping]]) -> str:
+    """The path of one input table that is stored as the given files."""
+    root = folder / f"{table}.parquet"
+    for name, rows in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(rows, INPUT_SCHEMAS[table]), root / name)
+    return str(root)
+
+
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A folder of all input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

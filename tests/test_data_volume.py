@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, january, raw_row, tuples, write_inputs
+from tests.builders import category_row, frame, january, raw_row, tuples, write_files, write_inputs
 from tests.volume import measured
 from trendlake.operators import days, graph, sieve
 from trendlake.operators.execution import sortable_scans
@@ -214,3 +214,20 @@ def test_an_update_of_the_marts_does_not_shuffle_the_rows_that_it_keeps(wide_lak
     assert moved["shuffled"] < 0.3 * TEXTS
     totals = wide_lake.channel_mart.read().select("total_videos", "total_views")
     assert totals.collect() == [(VIDEOS, 100 * VIDEOS + 7)]
+
+
+def file_a_day(folder) -> str:
+    """Three days of other videos each, the last with a correction of the first, and a new name every day."""
+    charts = [chart(january(1), [0]), chart(january(2), range(1, 100)), chart(january(3), range(100, VIDEOS))]
+    charts[2] += chart(january(3), [0], trending_date_raw=january(1).isoformat(), views=7)
+    names = [[category_row("10", f"Name {day}", january(day))] for day in (1, 2, 3)]
+    for table, files in (("raw_statistics", charts), ("raw_reference_data", names)):
+        write_files(folder, table, {f"{number}.parquet": rows for number, rows in enumerate(files)})
+    return str(folder)
+
+
+def test_the_daily_mart_stream_does_not_copy_a_log_of_several_files(spark, tmp_path):
+    with measured(spark) as moved:
+        mart = streams.stream_trending_analytics(spark, file_a_day(tmp_path))
+    assert 0.5 * TEXTS < moved["written"] < 0.9 * TEXTS
+    assert sorted(mart.select("total_videos", "total_views").collect()) == [(1, 7), (99, 9900), (100, 10000)]

@@ -21,6 +21,7 @@ from tests.builders import (
     frame,
     january,
     raw_row,
+    write_files,
     write_inputs,
 )
 from tests.comparison import assert_same_rows, records, run_sql
@@ -28,7 +29,8 @@ from trendlake.sources.inputs import InputTables
 from trendlake.sources.lakehouse import CATEGORY_MART, FACT, TRENDING_MART
 from trendlake.sql_definitions import sql_definition
 from trendlake.streaming import loading, monitoring, queries, sightings, warehouse
-from trendlake.streaming.runner import watch_table
+from trendlake.streaming.replay import replay
+from trendlake.streaming.runner import start_batches, watch_table
 
 RAW = ["raw_statistics"]
 
@@ -183,3 +185,19 @@ def test_continuous_watching_sweeps_up_empty_and_replaced_files(lake, tmp_path,
     assert pauses == [None, 300, 300]
     assert records(lake.raw_categories.read().select("title")) == [("New",), ("Old",)]
     assert records(lake.quarantined_files.read().select("error")) == [("empty file",)]
+
+
+@pytest.mark.parametrize("file_name", ["{}.parquet", "odd,[{}].parquet", "load={}/rows.parquet"])
+def test_a_replay_delivers_each_row_of_several_files_once_in_order_of_arrival(lake, tmp_path, file_name):
+    files = {file_name.format(9 - day): [raw_row(f"v{day}", january(day))] for day in range(1, 8)}
+    path, batches = write_files(tmp_path, "raw_statistics", files), []
+
+    def job(stream):
+        def note(batch, _):
+            batches.append(records(batch.select("video_id", "title")))
+
+        return start_batches(stream, note, lake.progress_path("notes"), None)
+
+    replay([InputTables(lake.spark, str(tmp_path)).raw_statistics()], "loaded_at", job, ["video_id"], paths=[path])
+    assert len(batches) == 3 and all(batches)
+    assert [row for batch in batches for row in batch] == [(f"v{day}", None) for day in range(1, 8)]

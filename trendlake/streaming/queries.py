@@ -31,7 +31,9 @@ def stream_staging_to_raw(spark: SparkSession, data_dir: str, load_time: datetim
 def stream_pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match chart pulls with category pulls as they arrive, and keep each attempt's outcome."""
     inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)
-    replay([inputs.trending_pulls(), inputs.category_pulls()], "pull_id", partial(loading.stream_pull_outcomes, lake))
+    pulls = [inputs.trending_pulls(), inputs.category_pulls()]
+    paths = [inputs.path("trending_pulls"), inputs.path("category_pulls")]
+    replay(pulls, "pull_id", partial(loading.stream_pull_outcomes, lake), paths=paths)
     return lake.keyed(loading.PULL_OUTCOMES).read()
 
 
@@ -82,6 +84,6 @@ def _replay_statistics(
     job: Callable[[Lakehouse, DataFrame], StreamingQuery],
     columns: Sequence[str] = ("*",),
 ) -> Lakehouse:
-    lake = Lakehouse.temporary(spark)
-    replay([InputTables(spark, data_dir).raw_statistics()], "loaded_at", partial(job, lake), columns)
+    inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)
+    replay([inputs.raw_statistics()], "loaded_at", partial(job, lake), columns, paths=[inputs.path("raw_statistics")])
     return lake

@@ -4,6 +4,7 @@ This brings a new job up to date with history, and shows how it behaves across b
 job is started for each delivery, catches up from its saved progress and stops.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -19,6 +20,12 @@ from trendlake.streaming.runner import watch_table
 
 DELIVERIES = 3
 
+# Lets the delivery of the given number arrive, and returns the table's stream.
+Feed = Callable[[int], DataFrame]
+
+# A file name that stands for itself in a glob pattern.
+_PLAIN_NAME = re.compile(r"[0-9A-Za-z_.-]+")
+
 
 def delivery_number(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
     """Numbers parts of ``rows`` of about equal size from 0, in order of the time or serial number ``arrival``."""
@@ -34,28 +41,59 @@ def replay(
     start: Callable[..., StreamingQuery],
     columns: Sequence[str] = ("*",),
     deliveries: int = DELIVERIES,
+    paths: Sequence[str] = (),
 ) -> None:
     """Run ``start``, which takes one stream per table, over each of the tables' deliveries in turn.
 
-    Each row is written once, with only the ``columns`` that the job reads. Every delivery has a scan of its own,
-    since a partitioned write would sort, and so spill, all rows.
+    The streams fill only the ``columns`` that the job reads. If the tables are stored just as they are, give their
+    ``paths``: one that has a file for each delivery is then streamed from where it lies, and not copied.
     """
     spark = tables[0].sparkSession
     with scratch_folder(spark) as root, sortable_scans(spark):
 
-        def pack(table: int, rows: DataFrame) -> None:
-            delivery = delivery_number(rows, arrival, deliveries)
+        def prepare(table: int, rows: DataFrame) -> Feed:
+            if paths and len(rows.inputFiles()) >= deliveries:
+                names = _files_by_arrival(rows, paths[table], arrival)
+                if len(names) >= deliveries:
+                    return _file_feed(rows, paths[table], names, columns, deliveries)
+            return _copied_feed(rows, f"{root}/{table}", delivery_number(rows, arrival, deliveries), columns)
 
-            def write(due: int) -> None:
-                writer = rows.where(delivery == due).select(*columns).write
-                writer.parquet(f"{root}/waiting/{table}/delivery={due}", compression=PARQUET_CODEC)
+        feeds = run_together(spark, *(partial(prepare, table, rows) for table, rows in enumerate(tables)))
+        for due in range(deliveries):
+            start(*(feed(due) for feed in feeds)).awaitTermination()
 
-            run_together(spark, *(partial(write, due) for due, in rows.select(delivery).distinct().collect()))
 
-        run_together(spark, *(partial(pack, table, rows) for table, rows in enumerate(tables)))
-        streams = [watch_table(spark, f"{root}/arrived/{table}", rows.schema) for table, rows in enumerate(tables)]
-        for due in range(deliveries):
-            for table in range(len(tables)):
-                if (waiting := Location(spark, f"{root}/waiting/{table}/delivery={due}")).exists():
-                    waiting.move_to(Location(spark, f"{root}/arrived/{table}/{due}"))
-            start(*streams).awaitTermination()
+def _files_by_arrival(rows: DataFrame, path: str, arrival: str) -> list[str]:
+    """The files that have rows, by their first arrival; none unless all have plain names and lie right in ``path``."""
+    files = rows.groupBy(F.col("_metadata.file_name").alias("name")).agg(F.min(arrival).alias("first"))
+    names = [name for name, in files.orderBy("first", "name").select("name").collect()]
+    return names if set(names) <= set(filter(_PLAIN_NAME.fullmatch, Location(rows.sparkSession, path).names())) else []
+
+
+def _file_feed(rows: DataFrame, path: str, names: Sequence[str], columns: Sequence[str], deliveries: int) -> Feed:
+    """Each delivery shows the stream more of the table's own files. Its saved progress tells which are new."""
+    unread = set(rows.columns) - set(rows.select(*columns).columns)
+    blanks = {name: F.lit(None).cast(rows.schema[name].dataType) for name in unread}
+
+    def feed(due: int) -> DataFrame:
+        arrived = ",".join(sorted(names[: len(names) * (due + 1) // deliveries]))
+        return watch_table(rows.sparkSession, path, rows.schema, file_pattern=f"{{{arrived}}}").withColumns(blanks)
+
+    return feed
+
+
+def _copied_feed(rows: DataFrame, root: str, delivery: Column, columns: Sequence[str]) -> Feed:
+    """Each row is written once. Every delivery has a scan of its own, since a partitioned write would sort all rows."""
+    spark = rows.sparkSession
+
+    def write(due: int) -> None:
+        writer = rows.where(delivery == due).select(*columns).write
+        writer.parquet(f"{root}/waiting/{due}", compression=PARQUET_CODEC)
+
+    def feed(due: int) -> DataFrame:
+        if (waiting := Location(spark, f"{root}/waiting/{due}")).exists():
+            waiting.move_to(Location(spark, f"{root}/arrived/{due}"))
+        return watch_table(spark, f"{root}/arrived", rows.schema)
+
+    run_together(spark, *(partial(write, due) for due, in rows.select(delivery).distinct().collect()))
+    return feed

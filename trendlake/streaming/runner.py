@@ -11,13 +11,18 @@ from trendlake.sources.storage import ANY_FILE_AGE, Location
 from trendlake.sources.tables import KeyedTable
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 1 << 40) -> DataFrame:
+def watch_table(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 1 << 40, file_pattern: str | None = None
+) -> DataFrame:
     """The rows of the Parquet files that are, or come to be, anywhere under ``path``, however old.
 
     A backlog is worked off in batches of limited size, so that a failure costs no more than one of them.
+    With a glob ``file_pattern``, only the files right in ``path`` whose names fit it are read.
     """
-    Location(spark, path).make_folder()
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+    if not (folder := Location(spark, path)).exists():
+        folder.make_folder()
+    lookup = {"pathGlobFilter": file_pattern} if file_pattern else {"recursiveFileLookup": True}
+    reader = spark.readStream.options(**lookup, maxBytesPerTrigger=bytes_per_batch)
     return reader.option("maxFileAge", ANY_FILE_AGE).schema(schema).parquet(path)
 
 
