@@ -231,3 +231,11 @@ def test_the_daily_mart_stream_does_not_copy_a_log_of_several_files(spark, tmp_p
         mart = streams.stream_trending_analytics(spark, file_a_day(tmp_path))
     assert 0.5 * TEXTS < moved["written"] < 0.9 * TEXTS
     assert sorted(mart.select("total_videos", "total_views").collect()) == [(1, 7), (99, 9900), (100, 10000)]
+
+
+def test_the_category_mart_stream_does_not_copy_logs_of_several_files(spark, tmp_path):
+    with measured(spark) as moved:
+        mart = streams.stream_category_analytics(spark, file_a_day(tmp_path))
+    assert 0.5 * TEXTS < moved["written"] < 0.9 * TEXTS
+    totals = sorted(mart.select("category_name", "total_views").collect())
+    assert totals == [("Name 3", 7), ("Name 3", 9900), ("Name 3", 10000)]

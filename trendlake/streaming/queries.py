@@ -49,8 +49,9 @@ def stream_trending_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category mart current while both rows and category names arrive."""
-    lake = Lakehouse.temporary(spark)
-    replay(InputTables(spark, data_dir).raw_logs(), "loaded_at", partial(warehouse.stream_to_category_mart, lake))
+    inputs, lake = InputTables(spark, data_dir), Lakehouse.temporary(spark)
+    paths = [inputs.path("raw_statistics"), inputs.path("raw_reference_data")]
+    replay(inputs.raw_logs(), "loaded_at", partial(warehouse.stream_to_category_mart, lake), paths=paths)
     return lake.category_mart.read()
 
 
