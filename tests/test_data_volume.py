@@ -13,7 +13,7 @@ from trendlake.operators.execution import sortable_scans
 from trendlake.plans import ingestion, maintenance, refresh
 from trendlake.schemas import DAY
 from trendlake.sources import file_tasks, staging
-from trendlake.sources.inputs import RawLogs
+from trendlake.sources.inputs import InputTables, RawLogs
 from trendlake.sources.lakehouse import Lakehouse
 from trendlake.streaming import queries as streams
 from trendlake.streaming import warehouse
@@ -239,3 +239,18 @@ def test_the_category_mart_stream_does_not_copy_logs_of_several_files(spark, tmp
     assert 0.5 * TEXTS < moved["written"] < 0.9 * TEXTS
     totals = sorted(mart.select("category_name", "total_views").collect())
     assert totals == [("Name 3", 7), ("Name 3", 9900), ("Name 3", 10000)]
+
+
+@pytest.fixture
+def large_row_group(spark, tmp_path, monkeypatch) -> RawLogs:
+    """A log that Spark reads in one task, with four times the rows that a task is meant to sort."""
+    monkeypatch.setattr(days, "ROWS_PER_TASK", VIDEOS // 2)
+    rows = chart(january(1)) + chart(january(1, 1), views=7) + [raw_row(None, january(1))]
+    return InputTables(spark, write_inputs(tmp_path / "inputs", raw_statistics=rows)).raw_logs()
+
+
+def test_a_merge_sorts_a_large_row_group_in_several_tasks(lake, large_row_group):
+    with measured(lake.spark) as moved:
+        refresh.merge_fact(lake, large_row_group.statistics)
+    assert moved["most_rows"] < 1.5 * days.ROWS_PER_TASK and moved["shuffled"] < 1.6 * TEXTS
+    assert lake.fact.read().groupBy("views").count().collect() == [(7, VIDEOS)]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter holds the bytes ``shuffled`` and ``written``."""
+    """After the block, the counter holds the bytes ``shuffled`` and ``written``, and the ``most_rows`` of a task."""
     jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -32,3 +32,5 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             if task := event.get("Task Metrics"):
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 moved["written"] += task["Output Metrics"]["Bytes Written"]
+                sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["most_rows"] = max(moved["most_rows"], sent, task["Output Metrics"]["Records Written"])

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.execution import with_evaluated
+from trendlake.operators.execution import sortable_scans, with_evaluated
+from trendlake.operators.unions import stack
 
 # The task that holds a dealt row. Grouping by it, beside any other keys, needs no further shuffle.
 TASK = "_task"
@@ -16,6 +17,8 @@ TASK = "_task"
 ROWS_PER_TASK = 250_000
 # Fewer rows than this are not worth a task, and so a file, of their own.
 _LEAST_ROWS_PER_TASK = 10_000
+# No more tasks than this read the same rows. If their shares are still too large, they sort them on disk.
+_MOST_SHARES = 8
 
 _NO_DAY = -(1 << 31)
 
@@ -28,7 +31,7 @@ def deal_by_day(rows: DataFrame, day: str, subject: str, *order: str) -> DataFra
     by side and are compressed away.
     """
     number = F.coalesce(F.unix_date(day), F.lit(_NO_DAY))
-    sizes = dict(sorted(rows.groupBy(number).count().collect()))
+    sizes, largest_task = _census(rows, number)
     starts = list(accumulate(sizes.values(), initial=0))
     total = max(starts[-1], 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -37,8 +40,9 @@ def deal_by_day(rows: DataFrame, day: str, subject: str, *order: str) -> DataFra
     index = (F.array_position(_numbers(list(sizes)), number.cast("long")) - 1).cast("int")
     place = F.get(_numbers(starts), index) + F.pmod(F.xxhash64(subject), F.get(_numbers(list(sizes.values())), index))
     task = F.coalesce((place * tasks / total).cast("int"), F.lit(0))
+    ordered = _shared_out(rows, subject, largest_task).sortWithinPartitions(subject, *order)
     # The generator also keeps the optimizer from dropping the sort, which it sees no use for.
-    return with_evaluated(rows.sortWithinPartitions(subject, *order), TASK, task).repartitionById(tasks, TASK)
+    return with_evaluated(ordered, TASK, task).repartitionById(tasks, TASK)
 
 
 def dealt_keys(keys: Sequence[str], day: str) -> list[str]:
@@ -46,6 +50,27 @@ def dealt_keys(keys: Sequence[str], day: str) -> list[str]:
     return [day, *(key for key in keys if key != day), TASK]
 
 
+def _census(rows: DataFrame, day_number: Column) -> tuple[dict[int, int], int]:
+    """From one scan, the number of rows of each day in order, and the most rows that a task reads."""
+    placed = rows.select(day_number.alias("day"), F.spark_partition_id().alias("task"))
+    with sortable_scans(rows.sparkSession):
+        counts = placed.groupingSets([["day"], ["task"]], "day", "task").count().collect()
+    sizes = dict(sorted((day, size) for day, task, size in counts if task is None))
+    return sizes, max((size for _, task, size in counts if task is not None), default=0)
+
+
+def _shared_out(rows: DataFrame, subject: str, largest_task: int) -> DataFrame:
+    """The same rows, without a shuffle, in tasks of about ``ROWS_PER_TASK`` at most.
+
+    No setting splits a Parquet row group, which can hold millions of rows. Several tasks then read it, and each
+    keeps its share of the subjects, so a subject's rows stay together.
+    """
+    shares = min(round(largest_task / ROWS_PER_TASK), _MOST_SHARES)
+    if shares <= 1:
+        return rows
+    return stack(*(rows.where(F.pmod(F.hash(subject), shares) == share) for share in range(shares)))
+
+
 def _numbers(values: list[int]) -> Column:
     """A constant array that is built in one call to the JVM, not one for each element."""
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
