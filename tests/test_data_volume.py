@@ -254,3 +254,11 @@ def test_a_merge_sorts_a_large_row_group_in_several_tasks(lake, large_row_group)
         refresh.merge_fact(lake, large_row_group.statistics)
     assert moved["most_rows"] < 1.5 * days.ROWS_PER_TASK and moved["shuffled"] < 1.6 * TEXTS
     assert lake.fact.read().groupBy("views").count().collect() == [(7, VIDEOS)]
+
+
+def test_an_import_sorts_a_large_row_group_in_several_tasks(lake, large_row_group):
+    with measured(lake.spark) as moved:
+        ingestion.import_raw_logs(lake, large_row_group)
+    assert moved["most_rows"] < 1.5 * days.ROWS_PER_TASK and moved["shuffled"] < 0.01 * TEXTS
+    stored = lake.raw_statistics.read()
+    assert stored.count() == 2 * VIDEOS + 1 and large_row_group.statistics.exceptAll(stored).collect() == []

@@ -45,6 +45,11 @@ def deal_by_day(rows: DataFrame, day: str, subject: str, *order: str) -> DataFra
     return with_evaluated(ordered, TASK, task).repartitionById(tasks, TASK)
 
 
+def in_sortable_tasks(rows: DataFrame, subject: str) -> DataFrame:
+    """Stored rows, which are counted now, in tasks that can sort them in memory however their files were written."""
+    return _shared_out(rows, subject, _census(rows, F.lit(_NO_DAY))[1])
+
+
 def dealt_keys(keys: Sequence[str], day: str) -> list[str]:
     """``keys`` for grouping dealt rows where they are, in an order that leaves them sorted for writing."""
     return [day, *(key for key in keys if key != day), TASK]

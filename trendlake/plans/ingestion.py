@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlake.concurrency import run_together
 from trendlake.functions.times import instant_literal
 from trendlake.ingest import files, pulls
+from trendlake.operators.days import in_sortable_tasks
 from trendlake.schemas import CATEGORIES, FILE_REPORT, STATISTICS
 from trendlake.sources.inputs import RawLogs
 from trendlake.sources.lakehouse import Lakehouse
@@ -133,6 +134,6 @@ def import_raw_logs(lake: Lakehouse, raw: RawLogs) -> None:
     """Take over raw logs that were collected elsewhere, keeping their load times."""
     run_together(
         lake.spark,
-        lambda: lake.raw_statistics.append(raw.statistics),
+        lambda: lake.raw_statistics.append(in_sortable_tasks(raw.statistics, lake.raw_statistics.spec.subject)),
         lambda: lake.raw_categories.append(raw.categories),
     )
